@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkpi.operators import analysis, clean, views
+from fieldkpi.operators import analysis, clean, diagnostics, routines, views
 from fieldkpi.plans.star import load_clean_star
 from fieldkpi.sources.tables import read_table
 
@@ -128,3 +128,63 @@ def call_decile_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effort_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.effort_correlation(load_clean_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- table functions and procedures
+
+def top_doctors(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return routines.top_doctors(load_clean_star(spark, data_dir), **kw)
+
+
+def top_hospitals(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return routines.top_hospitals(load_clean_star(spark, data_dir), **kw)
+
+
+def underserved_territories(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return routines.underserved_territories(load_clean_star(spark, data_dir), **kw)
+
+
+def data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routines.data_summary(load_clean_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- diagnostics
+
+def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.revenue_trend(load_clean_star(spark, data_dir))
+
+
+def brand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.brand_growth(load_clean_star(spark, data_dir))
+
+
+def lifecycle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.lifecycle_mix(load_clean_star(spark, data_dir))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.revenue_concentration(load_clean_star(spark, data_dir))
+
+
+def white_space_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.white_space_doctors(load_clean_star(spark, data_dir))
+
+
+def effort_corr_ttm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.effort_corr_ttm(load_clean_star(spark, data_dir))
+
+
+def call_diminishing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.call_diminishing_returns(load_clean_star(spark, data_dir))
+
+
+def territory_coverage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.territory_coverage_flags(load_clean_star(spark, data_dir))
+
+
+def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.channel_economics(load_clean_star(spark, data_dir))
+
+
+def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.share_trend(load_clean_star(spark, data_dir))
