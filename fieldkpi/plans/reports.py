@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkpi.operators import analysis, clean, diagnostics, routines, views
+from fieldkpi.operators import analysis, clean, diagnostics, quality, routines, views
 from fieldkpi.plans.star import load_clean_star
-from fieldkpi.sources.tables import read_table
+from fieldkpi.sources.tables import read_star, read_table
 
 
 # ---------------------------------------------------------------- cleaning
@@ -188,3 +188,74 @@ def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.share_trend(load_clean_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data-quality checks
+# Structural checks audit the tables as given (here: the raw extracts, with the
+# doctor's hospital key parsed); plausibility and planted-pattern checks read
+# the cleaned tables.
+
+def _raw_star(spark: SparkSession, data_dir: str):
+    star = read_star(spark, data_dir)
+    return star.with_tables(dim_doctor=clean.clean_doctors(star.dim_doctor))
+
+
+def fk_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fk_orphan_check(_raw_star(spark, data_dir))
+
+
+def grain_surplus_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.grain_surplus_check(_raw_star(spark, data_dir))
+
+
+def business_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.business_rule_check(_raw_star(spark, data_dir))
+
+
+def entity_count_check(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return quality.entity_count_check(_raw_star(spark, data_dir), **kw)
+
+
+def rx_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rx_not_null_check(_raw_star(spark, data_dir))
+
+
+def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.contract_check(_raw_star(spark, data_dir))
+
+
+def revenue_target_check(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return quality.revenue_target_check(load_clean_star(spark, data_dir), **kw)
+
+
+def spend_ratio_check(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return quality.spend_ratio_check(load_clean_star(spark, data_dir), **kw)
+
+
+def effort_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.effort_bias_check(load_clean_star(spark, data_dir))
+
+
+def diminishing_returns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.diminishing_returns_check(load_clean_star(spark, data_dir))
+
+
+def underserved_check(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return quality.underserved_check(load_clean_star(spark, data_dir), **kw)
+
+
+def brand_divergence_check(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return quality.brand_divergence_check(load_clean_star(spark, data_dir), **kw)
+
+
+def channel_skew_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.channel_skew_check(load_clean_star(spark, data_dir))
+
+
+def share_erosion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.share_erosion_check(load_clean_star(spark, data_dir))
+
+
+def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldkpi.plans import jobs
+    return jobs.assign_fact_keys(load_clean_star(spark, data_dir))
