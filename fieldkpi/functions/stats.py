@@ -49,6 +49,11 @@ def minmax_scale(df: DataFrame, column: str, name: str, *, by: Sequence[str] = (
     return out.withColumn(name, _scaled(x, F.col("_lo"), F.col("_hi"), eps)).drop("_lo", "_hi")
 
 
+def scaled(x: Column, lo: Column, hi: Column, eps: float = 1e-12) -> Column:
+    """(x - lo) / (hi - lo), or 0.5 when the range is below eps."""
+    return _scaled(x, lo, hi, eps)
+
+
 def _scaled(x: Column, lo: Column, hi: Column, eps: float) -> Column:
     return F.when(hi - lo < eps, F.lit(0.5)).otherwise((x - lo) / (hi - lo))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkpi.operators import analysis, clean, diagnostics, quality, routines, views
+from fieldkpi.operators import analysis, clean, diagnostics, opportunity, quality, routines, views
 from fieldkpi.plans.star import load_clean_star
 from fieldkpi.sources.tables import read_star, read_table
 
@@ -259,3 +259,58 @@ def share_erosion_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     from fieldkpi.plans import jobs
     return jobs.assign_fact_keys(load_clean_star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- opportunity sizing
+
+
+def doctor_white_space(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.doctor_white_space(load_clean_star(spark, data_dir), **kw)
+
+
+def white_space_total(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.white_space_total(load_clean_star(spark, data_dir), **kw)
+
+
+def market_by_ta(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.market_by_ta(load_clean_star(spark, data_dir), **kw)
+
+
+def share_recapture(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.share_recapture(load_clean_star(spark, data_dir), **kw)
+
+
+def reallocation_uplift(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.reallocation_uplift(load_clean_star(spark, data_dir), **kw)
+
+
+def opportunity_bridge(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.opportunity_bridge(load_clean_star(spark, data_dir), **kw)
+
+
+def region_metrics(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.region_metrics(load_clean_star(spark, data_dir), **kw)
+
+
+def laggard_regions(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.laggard_regions(load_clean_star(spark, data_dir), **kw)
+
+
+def top_white_space_regions(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.top_white_space_regions(load_clean_star(spark, data_dir), **kw)
+
+
+def product_metrics(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.product_metrics(load_clean_star(spark, data_dir), **kw)
+
+
+def recommended_mix(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.recommended_mix(load_clean_star(spark, data_dir), **kw)
+
+
+def potential_index(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.potential_index(load_clean_star(spark, data_dir), **kw)
+
+
+def opportunity_score(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return opportunity.opportunity_score(load_clean_star(spark, data_dir), **kw)
