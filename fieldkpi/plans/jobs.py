@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkpi.functions.calendar import build_calendar
-from fieldkpi.operators import clean, diagnostics, quality, routines, views
+from fieldkpi.operators import clean, diagnostics, measures, opportunity, quality, routines, views
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_KEYS
 from fieldkpi.sources.snapshots import default_root, read_snapshot_table, snapshot_path, write_snapshot
@@ -152,3 +152,28 @@ def rep_incentives(spark: SparkSession, data_dir: str, root: str | None = None,
     star = clean.clean_star(read_star(spark, data_dir))
     write_snapshot(spark, root, "incentives", {"rep_incentives": routines.rep_incentives(star, **tiers)})
     return read_snapshot_table(spark, root, "incentives", "rep_incentives")
+
+
+def dashboard_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the monthly, product and region extracts and the KPI extract; return the KPI extract."""
+    root = root or default_root(spark)
+    star = clean.clean_star(read_star(spark, data_dir))
+    tables = {"monthly_revenue_extract": measures.monthly_revenue_extract(star),
+              "product_revenue_extract": measures.product_revenue_extract(star),
+              "region_revenue_extract": measures.region_revenue_extract(star),
+              "kpi_extract": measures.kpi_extract(star)}
+    write_snapshot(spark, root, "dashboard", tables)
+    return read_snapshot_table(spark, root, "dashboard", "kpi_extract")
+
+
+def opportunity_register(spark: SparkSession, data_dir: str, root: str | None = None,
+                         fraction: float = 0.5) -> DataFrame:
+    """Write the opportunity register with region, laggard and product metrics; return the register."""
+    root = root or default_root(spark)
+    star = clean.clean_star(read_star(spark, data_dir))
+    tables = {"opportunity_register": opportunity.opportunity_register(star, fraction),
+              "region_metrics": opportunity.region_metrics(star),
+              "laggard_regions": opportunity.laggard_regions(star),
+              "product_metrics": opportunity.product_metrics(star)}
+    write_snapshot(spark, root, "opportunity", tables)
+    return read_snapshot_table(spark, root, "opportunity", "opportunity_register")

@@ -8,8 +8,22 @@ computes the report. Keyword arguments pass through to the operator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from fieldkpi.operators import analysis, clean, diagnostics, opportunity, quality, routines, views
+from pyspark.sql import functions as F
+
+from fieldkpi.operators import (
+    analysis,
+    clean,
+    diagnostics,
+    forecasting,
+    measures,
+    opportunity,
+    planning,
+    quality,
+    routines,
+    segmentation,
+    views,
+)
+from fieldkpi.settings import REVENUE_TARGET_CR
 from fieldkpi.plans.star import load_clean_star
 from fieldkpi.sources.tables import read_star, read_table
 
@@ -314,3 +328,109 @@ def potential_index(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 def opportunity_score(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return opportunity.opportunity_score(load_clean_star(spark, data_dir), **kw)
+
+
+# ---------------------------------------------------------------- dashboard extracts and measures
+
+
+def monthly_revenue_extract(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.monthly_revenue_extract(load_clean_star(spark, data_dir), **kw)
+
+
+def product_revenue_extract(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.product_revenue_extract(load_clean_star(spark, data_dir), **kw)
+
+
+def region_revenue_extract(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.region_revenue_extract(load_clean_star(spark, data_dir), **kw)
+
+
+def sales_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.sales_measures(load_clean_star(spark, data_dir), **kw)
+
+
+def time_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.time_measures(load_clean_star(spark, data_dir), **kw)
+
+
+def market_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.market_measures(load_clean_star(spark, data_dir), **kw)
+
+
+def field_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.field_measures(load_clean_star(spark, data_dir), **kw)
+
+
+def marketing_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.marketing_measures(load_clean_star(spark, data_dir), **kw)
+
+
+def opportunity_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.opportunity_measures(load_clean_star(spark, data_dir), **kw)
+
+
+def coverage_rag(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.coverage_rag(load_clean_star(spark, data_dir), **kw)
+
+
+def geo_drill(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.geo_drill(load_clean_star(spark, data_dir), **kw)
+
+
+# ---------------------------------------------------------------- planning
+
+
+def allocate_calls(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.allocate_calls(load_clean_star(spark, data_dir), **kw)
+
+
+def spend_intensity(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.spend_intensity(load_clean_star(spark, data_dir), **kw)
+
+
+def growth_kpis(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.growth_kpis(load_clean_star(spark, data_dir), **kw)
+
+
+def efficiency_kpis(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.efficiency_kpis(load_clean_star(spark, data_dir), **kw)
+
+
+def reallocate_calls(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.reallocate_calls(load_clean_star(spark, data_dir), **kw)
+
+
+def value_deciles(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.value_deciles(load_clean_star(spark, data_dir), **kw)
+
+
+def nine_box(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.nine_box(load_clean_star(spark, data_dir), **kw)
+
+
+def approx_coverage_thresholds(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.approx_coverage_thresholds(load_clean_star(spark, data_dir), **kw)
+
+
+def approx_active_doctors(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return planning.approx_active_doctors(load_clean_star(spark, data_dir), **kw)
+
+
+def phase_budget(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """Phase per-channel budgets; by default each channel's actual all-history spend is re-phased."""
+    star = load_clean_star(spark, data_dir)
+    if budget is None:
+        budget = views.spend_by_channel(star).select("channel", F.col("spend").cast("double").alias("budget"))
+    return planning.phase_budget(star, budget)
+
+
+def calibrate_to_total(spark: SparkSession, data_dir: str, target_cr: float = REVENUE_TARGET_CR) -> DataFrame:
+    return planning.calibrate_to_total(load_clean_star(spark, data_dir), target_cr)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return forecasting.revenue_forecast(load_clean_star(spark, data_dir), **kw)
+
+
+def doctor_segmentation(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return segmentation.doctor_segmentation(load_clean_star(spark, data_dir), **kw)
