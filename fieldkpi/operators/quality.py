@@ -491,23 +491,23 @@ ENUMERATIONS = {
 }
 NULLABLE = {("dim_region", "rm_id"), ("dim_territory", "rep_id"), ("dim_doctor", "hospital_id")}
 RANGE_RULES = {
-    "dim_sales_rep": {"experience_years >= 0": F.col("experience_years") >= 0,
-                      "monthly_call_target > 0": F.col("monthly_call_target") > 0},
-    "dim_hospital": {"bed_count >= 0": F.col("bed_count") >= 0,
-                     "annual_patient_volume >= 0": F.col("annual_patient_volume") >= 0},
-    "dim_doctor": {"years_in_practice >= 0": F.col("years_in_practice") >= 0,
-                   "patient_panel_size >= 0": F.col("patient_panel_size") >= 0},
-    "dim_product": {"unit_price > cost_per_unit": F.col("unit_price") > F.col("cost_per_unit"),
-                    "cost_per_unit >= 0": F.col("cost_per_unit") >= 0},
-    "fact_prescriptions": {"units_prescribed >= 0": F.col("units_prescribed") >= 0, "revenue >= 0": F.col("revenue") >= 0,
-                           "new_patient_count >= 0": F.col("new_patient_count") >= 0},
-    "fact_competitor_rx": {"competitor_units >= 0": F.col("competitor_units") >= 0},
-    "fact_sales_calls": {"calls_planned >= 0": F.col("calls_planned") >= 0, "calls_made >= 0": F.col("calls_made") >= 0,
-                         "samples_dropped >= 0": F.col("samples_dropped") >= 0,
-                         "calls_made <= calls_planned + 2": F.col("calls_made") <= F.col("calls_planned") + 2},
-    "fact_marketing_spend": {"spend >= 0": F.col("spend") >= 0, "leads >= 0": F.col("leads") >= 0,
-                             "conversions >= 0": F.col("conversions") >= 0,
-                             "conversions <= leads": F.col("conversions") <= F.col("leads")},
+    "dim_sales_rep": ("experience_years >= 0",
+                      "monthly_call_target > 0"),
+    "dim_hospital": ("bed_count >= 0",
+                     "annual_patient_volume >= 0"),
+    "dim_doctor": ("years_in_practice >= 0",
+                   "patient_panel_size >= 0"),
+    "dim_product": ("unit_price > cost_per_unit",
+                    "cost_per_unit >= 0"),
+    "fact_prescriptions": ("units_prescribed >= 0", "revenue >= 0",
+                           "new_patient_count >= 0"),
+    "fact_competitor_rx": ("competitor_units >= 0",),
+    "fact_sales_calls": ("calls_planned >= 0", "calls_made >= 0",
+                         "samples_dropped >= 0",
+                         "calls_made <= calls_planned + 2"),
+    "fact_marketing_spend": ("spend >= 0", "leads >= 0",
+                             "conversions >= 0",
+                             "conversions <= leads"),
 }
 UNIQUE_KEYS = {
     "dim_therapeutic_area": (("ta_id",), ("ta_name",)), "dim_product": (("product_id",), ("brand_name",)),
@@ -552,8 +552,8 @@ def contract_check(star: Star) -> DataFrame:
         for (t, col), allowed in ENUMERATIONS.items():
             if t == table:
                 rules.append((f"{table}.{col} in enumeration", "enumeration", F.col(col).isin(list(allowed))))
-        for name, rule in RANGE_RULES.get(table, {}).items():
-            rules.append((f"{table} {name}", "range", rule))
+        for rule in RANGE_RULES.get(table, ()):
+            rules.append((f"{table} {rule}", "range", F.expr(rule)))
         agg = df.agg(*[F.count_if(~rule if kind == "not_null" else ~F.coalesce(rule, F.lit(True)))
                        .alias(f"r{i}") for i, (_, kind, rule) in enumerate(rules)])
         rows = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.lit(kind).alias("constraint_type"),
