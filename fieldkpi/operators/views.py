@@ -309,7 +309,7 @@ doctor_kpi AS (
          CAST(COALESCE(rx.new_patients, 0) AS BIGINT) AS ttm_new_patients,
          CAST(COALESCE(cl.calls, 0) AS BIGINT) AS ttm_calls,
          CASE WHEN rx.units IS NOT NULL AND COALESCE(cl.calls, 0) > 0
-              THEN round(rx.units::DOUBLE / cl.calls, 2) END AS rx_per_call
+              THEN ((200 * rx.units + cl.calls) // (2 * cl.calls)) / 100.0 END AS rx_per_call
   FROM c_doctor d JOIN doctor_geo g ON g.doctor_id = d.doctor_id
   LEFT JOIN rx_ttm_doc rx ON rx.doctor_id = d.doctor_id
   LEFT JOIN calls_ttm_doc cl ON cl.doctor_id = d.doctor_id),

@@ -1,5 +1,7 @@
 """Each report against its DuckDB twin over the same sample tables."""
 
+import os
+
 import pytest
 
 from fieldkpi.operators import (
@@ -14,7 +16,7 @@ from fieldkpi.operators import (
     views,
 )
 from fieldkpi.plans import reports
-from tests.support import assert_same, sf_dir
+from tests.support import assert_same, data_root, sf_dir
 
 TWINS = {
     "clean_prescriptions": clean.CLEAN_PRESCRIPTIONS_SQL,
@@ -113,5 +115,5 @@ def test_matches_sql_twin(spark, name):
 @pytest.mark.parametrize("name", ["doctor_kpi", "territory_kpi", "top_prescribers", "clean_prescriptions",
                                   "rep_scorecard", "share_trend", "fk_orphan_check", "decile_migration"])
 def test_matches_sql_twin_on_odd_rows(spark, name):
-    folder = sf_dir("../odd")
+    folder = os.path.join(data_root(), "odd")
     assert_same(_plan(name)(spark, folder), TWINS[name], folder, tol=1e-6)
