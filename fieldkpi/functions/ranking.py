@@ -36,7 +36,8 @@ def _partitions(df: DataFrame) -> int:
 def ordered(df: DataFrame, order: Sequence[Column], *, group: str | None = None,
             running: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` (1..n in ``order`` within ``group``), ``group_rows`` (n) and
-    ``running_<c>`` (sum of ``c`` over positions up to this one) for each ``running`` column.
+    ``running_<c>`` (sum of ``c`` over positions up to this one) and ``total_<c>`` (its sum
+    over the whole group) for each ``running`` column.
 
     ``order`` must be a total order (end it with a key) for positions to be reproducible.
     """
@@ -58,7 +59,8 @@ def ordered(df: DataFrame, order: Sequence[Column], *, group: str | None = None,
         *[F.col(c).alias(f"_o{c}") for c in part],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         F.sum("_n").over(scope).alias(GROUP_ROWS),
-        *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_start_{c}") for c in running])
+        *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_start_{c}") for c in running],
+        *[F.sum(f"_sum_{c}").over(scope).alias(f"total_{c}") for c in running])
 
     if group is None:
         # One row per range partition: a size bounded by the partition count.
@@ -70,7 +72,8 @@ def ordered(df: DataFrame, order: Sequence[Column], *, group: str | None = None,
         *[local[c] for c in df.columns],
         (F.col("_start") + F.col("_local")).cast("long").alias(POSITION),
         F.col(GROUP_ROWS),
-        *[(F.col(f"_start_{c}") + F.col(f"_run_{c}")).alias(f"running_{c}") for c in running])
+        *[(F.col(f"_start_{c}") + F.col(f"_run_{c}")).alias(f"running_{c}") for c in running],
+        *[F.col(f"total_{c}") for c in running])
     return out
 
 

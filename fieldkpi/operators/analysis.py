@@ -18,16 +18,20 @@ from fieldkpi.functions.stats import safe_corr
 from fieldkpi.operators import views
 from fieldkpi.operators.views import MONEY, exact_round, money_round
 from fieldkpi.settings import CRORE, LAKH
-from fieldkpi.sources.tables import Star
+from fieldkpi.sources.tables import Star, durable
 
 
-def top_prefix(df: DataFrame, value: str, key: str, n: int) -> DataFrame:
+def top_prefix(df: DataFrame, value: str, key: str, n: int, *, materialized: bool = False) -> DataFrame:
     """The first ``n`` rows by ``value`` descending, ``key`` ascending, with global tie facts.
 
     Adds: ``position`` (1..n), ``rows_all`` (rows in ``df``), ``rnk`` (RANK),
     ``dense_rnk`` (DENSE_RANK), ``at_least`` (rows of ``df`` whose value is >= this one),
     ``sum_at_least`` (their summed value) and ``ties`` (rows of ``df`` sharing the value).
+    ``df`` is materialised once (unless the caller already did), so the prefix and
+    the global facts read it instead of re-aggregating the facts behind it.
     """
+    if not materialized:
+        df = durable(df)
     top = df.orderBy(F.col(value).desc_nulls_last(), F.col(key).asc()).limit(n)
     rows_all = df.select(F.count(F.lit(1))).scalar()
     cut = top.select(F.min(value)).scalar()
@@ -53,9 +57,9 @@ def top_prefix(df: DataFrame, value: str, key: str, n: int) -> DataFrame:
 
 def top_prescribers(star: Star, n: int = 25) -> DataFrame:
     """Top doctors by TTM revenue: rank, decile over all doctors, lakh, share and cumulative share."""
-    dk = views.doctor_kpi(star)
+    dk = durable(views.doctor_kpi(star))
     total = dk.select(F.sum("ttm_revenue")).scalar()
-    top = top_prefix(dk, "ttm_revenue", "doctor_id", n)
+    top = top_prefix(dk, "ttm_revenue", "doctor_id", n, materialized=True)
     tiles = top.withColumn("group_rows", F.col("rows_all")).orderBy("position")
     return tiles.select(
         F.col("rnk"),
@@ -145,7 +149,8 @@ def rx_bands_by_region(star: Star) -> DataFrame:
 def regional_scorecard(star: Star) -> DataFrame:
     """Per region: TTM revenue in crore, YoY growth, revenue rank and share of national TTM."""
     reg = rx_bands_by_region(star)
-    national = reg.select(F.sum("ttm")).scalar()
+    # Regions are few; a whole-table window gives the national total in the same pass.
+    national = F.sum("ttm").over(Window.partitionBy())
     rank_w = Window.orderBy(F.col("ttm").desc_nulls_last())
     return reg.select(
         "region_id", "region_name", "zone_name",

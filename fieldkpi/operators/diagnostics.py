@@ -71,8 +71,8 @@ def lifecycle_mix(star: Star, stages: tuple[str, ...] = LIFECYCLE_STAGES) -> Dat
 def revenue_concentration(star: Star, top: float = 0.2) -> DataFrame:
     """Cumulative % of doctors against cumulative % of TTM revenue; the top-``top`` headline row."""
     ds = views.doctor_summary(star).select("doctor_id", "ttm_revenue")
-    total = ds.select(F.sum("ttm_revenue")).scalar()
     o = ranking.ordered(ds, [F.col("ttm_revenue").desc(), F.col("doctor_id").asc()], running=["ttm_revenue"])
+    total = F.col("total_ttm_revenue")
     n = F.col("group_rows")
     return o.select(
         "doctor_id", F.col("position"),
