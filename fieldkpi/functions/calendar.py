@@ -49,7 +49,12 @@ def period_flags(dim_month: DataFrame) -> DataFrame:
     return ranked.select("month_id", band.alias("period_band"), "rnk")
 
 
-def in_months(column: str | Column, months: list[int]) -> Column:
-    """Membership in a literal month list; Parquet scans receive it as a pushed filter."""
-    col = F.col(column) if isinstance(column, str) else column
-    return col.isin(months)
+def in_period(months: list[int], column: str = "month_id") -> Column:
+    """Membership in a literal month list, plus the equivalent range.
+
+    The list is exact; the range (first to last month) is what a Parquet scan can
+    use to skip row groups and what partition pruning uses on month-partitioned
+    facts, since long IN lists are not pushed into the Parquet reader.
+    """
+    col = F.col(column)
+    return col.between(min(months), max(months)) & col.isin(months)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import safe_corr
 from fieldkpi.operators import views
@@ -91,7 +92,7 @@ def decile_migration(star: Star) -> DataFrame:
     """Histogram of PY decile minus TTM decile over doctors with Rx in any calendar month."""
     cal = star.calendar
     m = F.col("month_id")
-    docs = (star.fact_prescriptions.filter(m.isin(cal.months())).groupBy("doctor_id").agg(
+    docs = (star.fact_prescriptions.filter(in_period(cal.months())).groupBy("doctor_id").agg(
         F.coalesce(F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))), F.lit(0)).alias("ttm"),
         F.coalesce(F.sum(F.when(m.isin(cal.py), F.col("revenue"))), F.lit(0)).alias("py")))
     by_ttm = ranking.ordered(docs, [F.col("ttm").desc(), F.col("doctor_id").asc()])
@@ -137,7 +138,7 @@ def rx_bands_by_region(star: Star) -> DataFrame:
     """TTM and PY revenue per region of the doctor's territory (NULL for an empty band)."""
     cal = star.calendar
     m = F.col("month_id")
-    per_doc = star.fact_prescriptions.filter(m.isin(cal.months())).groupBy("doctor_id").agg(
+    per_doc = star.fact_prescriptions.filter(in_period(cal.months())).groupBy("doctor_id").agg(
         F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm"),
         F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py"),
         F.count(F.lit(1)).alias("rows"))
@@ -177,7 +178,7 @@ def portfolio_momentum(star: Star) -> DataFrame:
 
 def zone_rollup(star: Star) -> DataFrame:
     """TTM revenue in crore and active doctors per zone, plus an 'ALL ZONES' total row."""
-    per_doc = star.fact_prescriptions.filter(F.col("month_id").isin(star.calendar.ttm)) \
+    per_doc = star.fact_prescriptions.filter(in_period(star.calendar.ttm)) \
         .groupBy("doctor_id").agg(F.sum("revenue").alias("revenue"))
     geo = views.doctor_geo(star).select("doctor_id", "zone_name")
     rolled = per_doc.join(geo, "doctor_id").rollup("zone_name").agg(
@@ -231,7 +232,7 @@ def mix_shift(star: Star) -> DataFrame:
     """Each product's share of TTM and PY revenue and the shift between the unrounded shares."""
     cal = star.calendar
     m = F.col("month_id")
-    per_prod = star.fact_prescriptions.filter(m.isin(cal.months())).groupBy("product_id").agg(
+    per_prod = star.fact_prescriptions.filter(in_period(cal.months())).groupBy("product_id").agg(
         F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm"),
         F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py"))
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import pct, ratio, safe_corr
 from fieldkpi.operators import views
@@ -44,7 +45,7 @@ def brand_growth(star: Star) -> DataFrame:
     cal = star.calendar
     m = F.col("month_id")
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
-    g = (star.fact_prescriptions.filter(m.isin(cal.ttm + cal.py)).join(F.broadcast(p), "product_id")
+    g = (star.fact_prescriptions.filter(in_period(cal.ttm + cal.py)).join(F.broadcast(p), "product_id")
          .groupBy("brand_name", "lifecycle_stage").agg(
              F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm"),
              F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py")))

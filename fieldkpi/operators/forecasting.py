@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.operators import views
 from fieldkpi.settings import month_id_of, month_index
 from fieldkpi.sources.tables import Star
@@ -58,7 +59,7 @@ def _forecaster(keys: list[str], future_months: list[int], grid: tuple[float, ..
 def revenue_forecast(star: Star, horizon: int = 12, by: Sequence[str] = ()) -> DataFrame:
     """Next ``horizon`` months of revenue per series (the portfolio when ``by`` is empty)."""
     months = views.calendar(star).filter(~F.col("is_forecast")).select("month_id")
-    rx = star.fact_prescriptions.filter(F.col("month_id").isin(star.calendar.months()))
+    rx = star.fact_prescriptions.filter(in_period(star.calendar.months()))
     keys = list(by) or ["series"]
     if by:
         per = rx.groupBy(*by, "month_id").agg(F.sum("revenue").cast("double").alias("revenue"))

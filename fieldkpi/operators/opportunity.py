@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import minmax_scale, pct, ratio, scaled
 from fieldkpi.operators import diagnostics, views
@@ -26,7 +27,7 @@ from fieldkpi.sources.tables import Star, durable
 
 def _ttm_price(star: Star) -> Column:
     """Average TTM price per unit over all cleaned Rx rows (a scalar subquery)."""
-    ttm = star.fact_prescriptions.filter(F.col("month_id").isin(star.calendar.ttm))
+    ttm = star.fact_prescriptions.filter(in_period(star.calendar.ttm))
     return ttm.agg(ratio(F.sum("revenue"), F.sum("units_prescribed")).alias("p")).select("p").scalar()
 
 
@@ -60,9 +61,9 @@ def market_by_ta(star: Star) -> DataFrame:
     """Per TA, TTM: our and competitor units, unit share, average price and market size in crore."""
     ttm = star.calendar.ttm
     p = star.dim_product.select("product_id", "ta_id")
-    ours = (star.fact_prescriptions.filter(F.col("month_id").isin(ttm)).join(F.broadcast(p), "product_id")
+    ours = (star.fact_prescriptions.filter(in_period(ttm)).join(F.broadcast(p), "product_id")
             .groupBy("ta_id").agg(F.sum("units_prescribed").alias("our_units"), F.sum("revenue").alias("our_rev")))
-    comp = (star.fact_competitor_rx.filter(F.col("month_id").isin(ttm)).groupBy("ta_id")
+    comp = (star.fact_competitor_rx.filter(in_period(ttm)).groupBy("ta_id")
             .agg(F.sum("competitor_units").alias("comp_units")))
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
     out = ours.join(comp, "ta_id").join(F.broadcast(ta), "ta_id")
@@ -110,7 +111,7 @@ def reallocation_uplift(star: Star, source: str = PRINT, dest: str = DIGITAL, fr
 
 def opportunity_bridge(star: Star, fraction: float = 0.5) -> DataFrame:
     """Current TTM revenue + white space + share recapture = addressable revenue, in crore, with bar bases."""
-    ttm = star.fact_prescriptions.filter(F.col("month_id").isin(star.calendar.ttm))
+    ttm = star.fact_prescriptions.filter(in_period(star.calendar.ttm))
     current = ttm.select(F.sum("revenue").cast("double") / CRORE).scalar()
     ws = white_space_total(star).select("white_space_cr").scalar()
     sr = share_recapture(star, fraction).select(F.col("value") / CRORE).scalar()
@@ -130,13 +131,13 @@ def region_metrics(star: Star) -> DataFrame:
     cal = star.calendar
     m = F.col("month_id")
     geo = views.doctor_geo(star).select("doctor_id", "region_id", "region_name", "zone_name")
-    rx = star.fact_prescriptions.filter(m.isin(cal.ttm + cal.py)).groupBy("doctor_id").agg(
+    rx = star.fact_prescriptions.filter(in_period(cal.ttm + cal.py)).groupBy("doctor_id").agg(
         F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm_rev"),
         F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py_rev"),
         F.sum(F.when(m.isin(cal.ttm), F.col("units_prescribed"))).alias("our"))
     rx = rx.join(geo, "doctor_id").groupBy("region_id", "region_name", "zone_name").agg(
         F.sum("ttm_rev").alias("ttm_rev"), F.sum("py_rev").alias("py_rev"), F.sum("our").alias("our"))
-    comp = (star.fact_competitor_rx.filter(m.isin(cal.ttm)).groupBy("doctor_id")
+    comp = (star.fact_competitor_rx.filter(in_period(cal.ttm)).groupBy("doctor_id")
             .agg(F.sum("competitor_units").alias("comp")).join(geo.select("doctor_id", "region_id"), "doctor_id")
             .groupBy("region_id").agg(F.sum("comp").alias("comp")))
     ws = (doctor_white_space(star).join(geo.select("doctor_id", "region_id"), "doctor_id")
@@ -170,7 +171,7 @@ def product_metrics(star: Star) -> DataFrame:
     bands = views.rx_bands_by_product(star)
     p = star.dim_product.select("product_id", "ta_id", "brand_name", "lifecycle_stage", "unit_price", "cost_per_unit")
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
-    spend = (star.fact_marketing_spend.filter(F.col("month_id").isin(star.calendar.ttm)).groupBy("product_id")
+    spend = (star.fact_marketing_spend.filter(in_period(star.calendar.ttm)).groupBy("product_id")
              .agg(F.sum("spend").alias("spend")))
     out = (p.join(bands.filter(F.col("ttm_revenue").isNotNull() & F.col("py_revenue").isNotNull()), "product_id")
            .join(F.broadcast(ta), "ta_id", "left").join(spend, "product_id", "left"))
@@ -236,9 +237,9 @@ def opportunity_score(star: Star, weights: dict[str, float] | None = None,
     cal = star.calendar
     m = F.col("month_id")
     ds = views.doctor_summary(star).select("doctor_id", "ttm_units", "ttm_calls")
-    py = star.fact_prescriptions.filter(m.isin(cal.py)).groupBy("doctor_id").agg(
+    py = star.fact_prescriptions.filter(in_period(cal.py)).groupBy("doctor_id").agg(
         F.sum("units_prescribed").alias("py_units"))
-    comp = star.fact_competitor_rx.filter(m.isin(cal.ttm)).groupBy("doctor_id").agg(
+    comp = star.fact_competitor_rx.filter(in_period(cal.ttm)).groupBy("doctor_id").agg(
         F.sum("competitor_units").alias("comp"))
     pi = potential_index(star).select("doctor_id", "potential_index")
     ws = doctor_white_space(star).select("doctor_id", "white_space_value")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import pct, ratio, scaled, zscore
 from fieldkpi.operators import opportunity, views
@@ -108,7 +109,7 @@ def spend_intensity(star: Star) -> DataFrame:
 def calibrate_to_total(star: Star, target_cr: float) -> DataFrame:
     """TTM units per (doctor, product) scaled so that list-price revenue equals ``target_cr`` crore."""
     p = star.dim_product.select("product_id", "unit_price")
-    pairs = (star.fact_prescriptions.filter(F.col("month_id").isin(star.calendar.ttm)).join(F.broadcast(p), "product_id")
+    pairs = (star.fact_prescriptions.filter(in_period(star.calendar.ttm)).join(F.broadcast(p), "product_id")
              .groupBy("doctor_id", "product_id", "unit_price").agg(F.sum("units_prescribed").cast("long").alias("units")))
     total = pairs.select(F.sum(F.col("units") * F.col("unit_price"))).scalar()
     scale = ratio(F.lit(float(target_cr) * 1e7), total)
@@ -126,10 +127,10 @@ def growth_kpis(star: Star, by: Sequence[str] = ("region_id", "ta_id")) -> DataF
         raise ValueError(f"growth KPIs cannot be grouped by {bad}")
     cal = star.calendar
     m = F.col("month_id")
-    rx = views.rx_enriched(star).filter(m.isin(cal.ttm + cal.py)).groupBy(*by).agg(
+    rx = views.rx_enriched(star).filter(in_period(cal.ttm + cal.py)).groupBy(*by).agg(
         F.sum(F.when(m.isin(cal.ttm), F.col("units_prescribed"))).alias("ttm_units"),
         F.sum(F.when(m.isin(cal.py), F.col("units_prescribed"))).alias("py_units"))
-    comp = (star.fact_competitor_rx.filter(m.isin(cal.ttm + cal.py)).join(views.doctor_geo(star), "doctor_id")
+    comp = (star.fact_competitor_rx.filter(in_period(cal.ttm + cal.py)).join(views.doctor_geo(star), "doctor_id")
             .groupBy(*by).agg(F.sum(F.when(m.isin(cal.ttm), F.col("competitor_units"))).alias("ttm_comp"),
                               F.sum(F.when(m.isin(cal.py), F.col("competitor_units"))).alias("py_comp")))
     out = rx.join(comp, list(by), "full")
@@ -154,11 +155,12 @@ def efficiency_kpis(star: Star, margin: float = MARGIN_PER_CONVERSION) -> DataFr
     rx = star.fact_prescriptions.groupBy("doctor_id").agg(
         F.min("month_id").alias("first_rx"), F.max("month_id").alias("last_rx"),
         F.sum("units_prescribed").alias("units"))
-    per_doc = geo.join(calls, "doctor_id", "left").join(rx, "doctor_id", "left")
+    # Only doctors with a call or an Rx row place their region in the output.
+    per_doc = (geo.join(calls, "doctor_id", "left").join(rx, "doctor_id", "left")
+               .filter(F.col("calls_made").isNotNull() | F.col("first_rx").isNotNull()))
     called = F.col("first_call").isNotNull()
     doc = per_doc.groupBy("region_id").agg(
-        F.count_if(called).alias("called"), F.sum(F.when(called | F.col("calls_made").isNotNull(),
-                                                         F.col("calls_made"))).alias("calls_made"),
+        F.count_if(called).alias("called"), F.sum("calls_made").alias("calls_made"),
         F.count_if(called & (F.col("last_rx") >= F.col("first_call"))).alias("converted"),
         F.sum("units").alias("units"), F.count_if(F.col("first_rx") > first_month).alias("new_prescribers"))
     spend = star.fact_marketing_spend.groupBy("region_id").agg(
@@ -198,7 +200,7 @@ def value_deciles(star: Star, within: str = "region") -> DataFrame:
         members = views.doctor_kpi(star).select(F.col("region_id").alias("group_id"), "doctor_id",
                                                 F.col("ttm_revenue").alias("value"))
     elif within == "ta":
-        rx = views.rx_enriched(star).filter(F.col("month_id").isin(star.calendar.ttm))
+        rx = views.rx_enriched(star).filter(in_period(star.calendar.ttm))
         members = rx.groupBy(F.col("ta_id").alias("group_id"), "doctor_id").agg(
             F.sum("revenue").cast(MONEY).alias("value"))
     else:
@@ -238,7 +240,7 @@ def approx_coverage_thresholds(star: Star, accuracy: int = 10000) -> DataFrame:
 def approx_active_doctors(star: Star, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct prescribing doctors per zone and month (mergeable sketches)."""
     geo = views.doctor_geo(star).select("doctor_id", "zone_name")
-    rx = star.fact_prescriptions.filter(F.col("month_id").isin(star.calendar.months())).select("doctor_id", "month_id")
+    rx = star.fact_prescriptions.filter(in_period(star.calendar.months())).select("doctor_id", "month_id")
     return rx.join(geo, "doctor_id").groupBy("zone_name", "month_id").agg(
         F.approx_count_distinct("doctor_id", rsd).alias("active_doctors"))
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import pct, ratio, safe_corr
 from fieldkpi.operators import analysis, diagnostics, views
@@ -193,7 +194,7 @@ def brand_divergence_check(star: Star, brand: str | None = None) -> DataFrame:
     first, last = cal.oldest(12), cal.newest(12)
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
     hero = F.lit(brand) if brand is not None else default_hero_brand(star)
-    rx = star.fact_prescriptions.filter(F.col("month_id").isin(first + last)).join(F.broadcast(p), "product_id")
+    rx = star.fact_prescriptions.filter(in_period(first + last)).join(F.broadcast(p), "product_id")
     m = F.col("month_id")
 
     def change(sel: Column) -> tuple[Column, Column]:
@@ -242,9 +243,9 @@ def share_erosion_check(star: Star, zones=PRESSURED_ZONES, tas=PRESSURED_TAS) ->
     first, last = cal.oldest(6), cal.newest(6)
     months = first + last
     p = star.dim_product.select("product_id", "ta_id")
-    ours = (star.fact_prescriptions.filter(F.col("month_id").isin(months)).join(F.broadcast(p), "product_id")
+    ours = (star.fact_prescriptions.filter(in_period(months)).join(F.broadcast(p), "product_id")
             .groupBy("doctor_id", "ta_id", "month_id").agg(F.sum("units_prescribed").alias("our")))
-    comp = (star.fact_competitor_rx.filter(F.col("month_id").isin(months))
+    comp = (star.fact_competitor_rx.filter(in_period(months))
             .groupBy("doctor_id", "ta_id", "month_id").agg(F.sum("competitor_units").alias("comp")))
     geo = views.doctor_geo(star).select("doctor_id", "zone_name")
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")

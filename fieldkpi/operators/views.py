@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldkpi.functions.calendar import build_calendar, period_flags
+from fieldkpi.functions.calendar import build_calendar, in_period, period_flags
 from fieldkpi.functions.stats import ratio
 from fieldkpi.operators.clean import CLEANED_STAR_SQL
 from fieldkpi.settings import MARGIN_PER_CONVERSION
@@ -74,7 +74,7 @@ def rx_enriched(star: Star) -> DataFrame:
 
 def rx_by_doctor(star: Star, months: list[int]) -> DataFrame:
     """Revenue, units and new patients per doctor over the given months (doctors with rows only)."""
-    return (star.fact_prescriptions.filter(F.col("month_id").isin(months))
+    return (star.fact_prescriptions.filter(in_period(months))
             .groupBy("doctor_id")
             .agg(F.sum("revenue").alias("revenue"), F.sum("units_prescribed").alias("units"),
                  F.sum("new_patient_count").alias("new_patients")))
@@ -84,7 +84,7 @@ def calls_by_doctor(star: Star, months: list[int] | None = None) -> DataFrame:
     """Calls made per doctor, whichever rep logged them, and whether any call row had a call."""
     c = star.fact_sales_calls
     if months is not None:
-        c = c.filter(F.col("month_id").isin(months))
+        c = c.filter(in_period(months))
     return c.groupBy("doctor_id").agg(
         F.sum("calls_made").alias("calls"), F.max(F.col("calls_made") > 0).alias("covered"))
 
@@ -170,7 +170,7 @@ def rx_bands_by_product(star: Star) -> DataFrame:
     """TTM and PY revenue and units per product in one pass of the Rx fact."""
     ttm, py = star.calendar.ttm, star.calendar.py
     m = F.col("month_id")
-    return (star.fact_prescriptions.filter(m.isin(ttm + py)).groupBy("product_id").agg(
+    return (star.fact_prescriptions.filter(in_period(ttm + py)).groupBy("product_id").agg(
         F.sum(F.when(m.isin(ttm), F.col("revenue"))).alias("ttm_revenue"),
         F.sum(F.when(m.isin(py), F.col("revenue"))).alias("py_revenue"),
         F.sum(F.when(m.isin(ttm), F.col("units_prescribed"))).alias("ttm_units"),
@@ -200,14 +200,14 @@ def product_performance(star: Star) -> DataFrame:
 def units_by_doctor_ta(star: Star, months: list[int]) -> DataFrame:
     """Our units per (doctor, product's TA) over the months; products without a match drop out."""
     p = star.dim_product.select("product_id", "ta_id")
-    return (star.fact_prescriptions.filter(F.col("month_id").isin(months))
+    return (star.fact_prescriptions.filter(in_period(months))
             .join(F.broadcast(p), "product_id")
             .groupBy("doctor_id", "ta_id")
             .agg(F.sum("units_prescribed").alias("our_units"), F.sum("revenue").alias("our_revenue")))
 
 
 def competitor_by_doctor_ta(star: Star, months: list[int]) -> DataFrame:
-    return (star.fact_competitor_rx.filter(F.col("month_id").isin(months))
+    return (star.fact_competitor_rx.filter(in_period(months))
             .groupBy("doctor_id", "ta_id").agg(F.sum("competitor_units").alias("competitor_units")))
 
 
@@ -234,7 +234,7 @@ def spend_by_channel(star: Star, months: list[int] | None = None) -> DataFrame:
     """Spend, leads and conversions per channel of spend rows with a matching campaign."""
     s = star.fact_marketing_spend
     if months is not None:
-        s = s.filter(F.col("month_id").isin(months))
+        s = s.filter(in_period(months))
     c = star.dim_campaign.select("campaign_id", "channel")
     return s.join(F.broadcast(c), "campaign_id").groupBy("channel").agg(
         F.sum("spend").alias("spend"), F.sum("leads").cast("long").alias("leads"),
