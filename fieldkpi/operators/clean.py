@@ -28,6 +28,40 @@ def parse_hospital_id(text: Column) -> Column:
     return F.when(trimmed.rlike(HOSPITAL_KEY_PATTERN), digits.try_cast("bigint"))
 
 
+def enforce_types(df: DataFrame, schema) -> DataFrame:
+    """Coerce text columns of an extract (such as a header CSV read as strings) to ``schema``.
+
+    Integers go through decimal first, so '1403.0' becomes 1403 instead of
+    failing; booleans accept true/false, t/f, yes/no and 1/0 and keep a missing
+    flag missing; anything unparseable becomes NULL for the checks to count.
+    Columns already of the target type pass through unchanged.
+    """
+    from pyspark.sql.types import BooleanType, IntegralType, StringType
+
+    current = dict(df.dtypes)
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if field.name not in current:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        if current[field.name] != "string" or isinstance(field.dataType, StringType):
+            cols.append(c.cast(field.dataType).alias(field.name))
+            continue
+        text = F.trim(c)
+        if isinstance(field.dataType, IntegralType):
+            value = text.try_cast("decimal(38,6)")
+            typed = F.when(value == F.floor(value), value.try_cast(field.dataType))
+        elif isinstance(field.dataType, BooleanType):
+            low = F.lower(text)
+            typed = (F.when(low.isin("true", "t", "yes", "y", "1"), F.lit(True))
+                     .when(low.isin("false", "f", "no", "n", "0"), F.lit(False)))
+        else:
+            typed = text.try_cast(field.dataType)
+        cols.append(F.when(text != "", typed).alias(field.name))
+    return df.select(*cols)
+
+
 def clean_doctors(dim_doctor: DataFrame) -> DataFrame:
     """The doctor dimension with ``hospital_id`` as bigint; every other column untouched."""
     cols = [parse_hospital_id(F.col("hospital_id")).alias("hospital_id") if c == "hospital_id" else F.col(c)

@@ -204,6 +204,34 @@ def coverage_rag(star: Star, by: Sequence[str] = ("territory_id",), green: float
     return fm.select(*by, "coverage", rag.alias("rag"))
 
 
+# Drill hierarchies: the rollup columns from the top level down, and each level's name.
+HIERARCHIES = {
+    "geography": (("zone_name", "zone"), ("region_id", "region"), ("territory_id", "territory")),
+    "date": (("year", "year"), ("quarter", "quarter"), ("month_id", "month")),
+    "product": (("ta_id", "ta"), ("product_id", "product")),
+}
+
+
+def drill(star: Star, hierarchy: str = "geography", where: Column | str | None = None) -> DataFrame:
+    """Revenue, units and gross margin at every level of a hierarchy, with a grand total.
+
+    One rollup over rx_enriched; ``level`` names the deepest grouped column
+    ('all' for the total). Each level's sums equal the sums of its children.
+    """
+    levels = HIERARCHIES[hierarchy]
+    cols = [c for c, _ in levels]
+    rx = _slice(views.rx_enriched(star), where)
+    rolled = rx.rollup(*cols).agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units_prescribed").cast("long").alias("units"),
+        F.sum("margin").cast(MARGIN_SUM).alias("gross_margin"), F.grouping_id(*cols).alias("gid"))
+    level = F.lit("all")
+    for depth in range(len(cols)):
+        # grouping_id has a 1 bit for every rolled-up column, the last column in the lowest bit.
+        gid = (1 << (len(cols) - depth - 1)) - 1
+        level = F.when(F.col("gid") == gid, F.lit(levels[depth][1])).otherwise(level)
+    return rolled.select(level.alias("level"), *cols, "revenue", "units", "gross_margin")
+
+
 def geo_drill(star: Star) -> DataFrame:
     """Revenue, units and gross margin at territory, region, zone and total level (a rollup)."""
     rx = views.rx_enriched(star)

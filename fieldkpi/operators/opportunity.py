@@ -254,14 +254,13 @@ def opportunity_score(star: Star, weights: dict[str, float] | None = None,
            "competitive": "comp_raw"}
     bounds = df.agg(*[F.min(F.col(c).cast("double")).alias(f"{k}_lo") for k, c in raw.items()],
                     *[F.max(F.col(c).cast("double")).alias(f"{k}_hi") for k, c in raw.items()])
-    bounds = durable(bounds)
     df = df.withColumns({k: scaled(F.col(c).cast("double"), bounds.select(f"{k}_lo").scalar(),
                                    bounds.select(f"{k}_hi").scalar()) for k, c in raw.items()})
     score = F.lit(100.0) * (F.lit(w["potential"]) * F.col("potential_index") + F.lit(w["headroom"]) * F.col("headroom")
                             + F.lit(w["momentum"]) * F.col("momentum")
                             + F.lit(w["accessibility"]) * F.col("accessibility")
                             + F.lit(w["competitive"]) * F.col("competitive"))
-    df = durable(df.withColumn("opportunity_score", score))
+    df = df.withColumn("opportunity_score", score)
     th = ranking.percentiles(df, "opportunity_score", {"hi": cuts[0], "mid": cuts[1]})
     med_calls = ranking.percentiles(df, "ttm_calls", {"p": 0.5}).select("p").scalar()
     tier = (F.when(F.col("opportunity_score") >= th.select("hi").scalar(), "P1")
