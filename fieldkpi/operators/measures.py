@@ -326,3 +326,29 @@ SELECT CASE GROUPING(zone_name, region_id, territory_id) WHEN 0 THEN 'territory'
        zone_name, region_id, territory_id, CAST(SUM(revenue) AS DECIMAL(24,2)) AS revenue,
        CAST(SUM(units_prescribed) AS BIGINT) AS units, CAST(SUM(margin) AS DECIMAL(32,2)) AS gross_margin
 FROM rx_enriched GROUP BY ROLLUP (zone_name, region_id, territory_id)""")
+
+COVERAGE_RAG_SQL = ("SELECT territory_id, coverage, CASE WHEN COALESCE(coverage, 0) >= 0.85 THEN 'green' "
+                    "WHEN COALESCE(coverage, 0) >= 0.70 THEN 'amber' ELSE 'red' END AS rag FROM ("
+                    + FIELD_MEASURES_SQL + ")")
+
+DATE_DRILL_SQL = view_sql("""
+SELECT CASE GROUPING(year, quarter, month_id) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter'
+            WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       year, quarter, month_id, CAST(SUM(revenue) AS DECIMAL(24,2)) AS revenue,
+       CAST(SUM(units_prescribed) AS BIGINT) AS units, CAST(SUM(margin) AS DECIMAL(32,2)) AS gross_margin
+FROM rx_enriched GROUP BY ROLLUP (year, quarter, month_id)""")
+
+PRODUCT_DRILL_SQL = view_sql("""
+SELECT CASE GROUPING(ta_id, product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'ta' ELSE 'all' END AS level,
+       ta_id, product_id, CAST(SUM(revenue) AS DECIMAL(24,2)) AS revenue,
+       CAST(SUM(units_prescribed) AS BIGINT) AS units, CAST(SUM(margin) AS DECIMAL(32,2)) AS gross_margin
+FROM rx_enriched GROUP BY ROLLUP (ta_id, product_id)""")
+
+OPPORTUNITY_MEASURES_SQL = view_sql(opportunity.OPPORTUNITY_SCORE_SQL_CTE + """
+, wsr AS (SELECT g.region_id, SUM(w.white_space_value) AS ws FROM dws w JOIN doctor_geo g ON g.doctor_id = w.doctor_id
+          GROUP BY 1),
+scr AS (SELECT g.region_id, AVG(o.opportunity_score) AS avg_score, COUNT(*) FILTER (WHERE o.priority_tier = 'P1') AS p1
+        FROM os o JOIN doctor_geo g ON g.doctor_id = o.doctor_id GROUP BY 1)
+SELECT COALESCE(wsr.region_id, scr.region_id) AS region_id, COALESCE(wsr.ws, 0) / 1e7 AS white_space_cr,
+       scr.avg_score, CAST(COALESCE(scr.p1, 0) AS BIGINT) AS p1_doctors
+FROM wsr FULL JOIN scr ON scr.region_id = wsr.region_id""")

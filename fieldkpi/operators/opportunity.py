@@ -366,3 +366,72 @@ POTENTIAL_INDEX_SQL = view_sql("""
 SELECT doctor_id, raw, CASE WHEN MAX(raw) OVER () - MIN(raw) OVER () < 1e-12 THEN 0.5
                             ELSE (raw - MIN(raw) OVER ()) / (MAX(raw) OVER () - MIN(raw) OVER ()) END AS potential_index
 FROM r""")
+
+OPPORTUNITY_BRIDGE_SQL = view_sql(DOCTOR_WHITE_SPACE_SQL_CTE + PRESSURED_TTM_SQL_CTE + """
+, v AS (SELECT (SELECT SUM(revenue)::DOUBLE / 1e7 FROM c_rx WHERE month_id BETWEEN 202401 AND 202412) AS cur_cr,
+               (SELECT COALESCE(SUM(white_space_value), 0) / 1e7 FROM dws) AS ws_cr,
+               (SELECT mkt * (0.5 * (rest - cur)) * price / 1e7 FROM sr) AS sr_cr)
+SELECT 1 AS step_order, 'Current revenue' AS step, cur_cr AS value_cr, 0.0::DOUBLE AS base_cr,
+       100 * (ws_cr + sr_cr) / NULLIF(cur_cr, 0) AS upside_pct FROM v
+UNION ALL SELECT 2, 'White space', ws_cr, cur_cr, 100 * (ws_cr + sr_cr) / NULLIF(cur_cr, 0) FROM v
+UNION ALL SELECT 3, 'Share recapture', sr_cr, cur_cr + ws_cr, 100 * (ws_cr + sr_cr) / NULLIF(cur_cr, 0) FROM v
+UNION ALL SELECT 4, 'Addressable revenue', cur_cr + ws_cr + sr_cr, 0.0, 100 * (ws_cr + sr_cr) / NULLIF(cur_cr, 0) FROM v""")
+
+REGION_METRICS_SQL_CTE = DOCTOR_WHITE_SPACE_SQL_CTE + """
+, rr AS (SELECT g.region_id, g.region_name, g.zone_name,
+                SUM(x.revenue) FILTER (WHERE x.month_id BETWEEN 202401 AND 202412)::DOUBLE AS ttm_rev,
+                SUM(x.revenue) FILTER (WHERE x.month_id BETWEEN 202301 AND 202312)::DOUBLE AS py_rev,
+                SUM(x.units_prescribed) FILTER (WHERE x.month_id BETWEEN 202401 AND 202412) AS our
+         FROM c_rx x JOIN doctor_geo g ON g.doctor_id = x.doctor_id
+         WHERE x.month_id BETWEEN 202301 AND 202412 GROUP BY 1, 2, 3),
+cc AS (SELECT g.region_id, SUM(c.competitor_units) AS comp FROM c_comp c JOIN doctor_geo g ON g.doctor_id = c.doctor_id
+       WHERE c.month_id BETWEEN 202401 AND 202412 GROUP BY 1),
+ww AS (SELECT g.region_id, SUM(w.white_space_value) / 1e7 AS white_space_cr
+       FROM dws w JOIN doctor_geo g ON g.doctor_id = w.doctor_id GROUP BY 1),
+rm AS (SELECT rr.region_id, rr.region_name, rr.zone_name, rr.ttm_rev / 1e7 AS ttm_rev_cr,
+              100 * (rr.ttm_rev - rr.py_rev) / NULLIF(rr.py_rev, 0) AS growth_pct,
+              100.0 * rr.our / NULLIF(rr.our + cc.comp, 0) AS share_pct, ww.white_space_cr
+       FROM rr JOIN cc ON cc.region_id = rr.region_id JOIN ww ON ww.region_id = rr.region_id
+       WHERE rr.ttm_rev IS NOT NULL AND rr.py_rev IS NOT NULL)
+"""
+
+REGION_METRICS_SQL = view_sql(REGION_METRICS_SQL_CTE + "SELECT * FROM rm")
+
+LAGGARD_REGIONS_SQL = view_sql(REGION_METRICS_SQL_CTE + """
+, m AS (SELECT quantile_cont(share_pct, 0.5) AS sm, quantile_cont(growth_pct, 0.5) AS gm FROM rm)
+SELECT region_id, region_name, share_pct, growth_pct, white_space_cr,
+       CAST(row_number() OVER (ORDER BY white_space_cr DESC, region_id) AS INTEGER) AS rank_order
+FROM rm, m WHERE share_pct < sm AND growth_pct < gm""")
+
+TOP_WHITE_SPACE_REGIONS_SQL = view_sql(REGION_METRICS_SQL_CTE + """
+SELECT region_id, region_name, zone_name, white_space_cr, ttm_rev_cr FROM rm
+ORDER BY white_space_cr DESC, region_id LIMIT 12""")
+
+OPPORTUNITY_SCORE_SQL_CTE = DOCTOR_WHITE_SPACE_SQL_CTE + """
+, pi AS (SELECT doctor_id, patient_panel_size * (1 + 0.15 * CASE WHEN kol_flag THEN 1 ELSE 0 END)::DOUBLE AS raw
+         FROM c_doctor),
+pin AS (SELECT doctor_id, CASE WHEN MAX(raw) OVER () - MIN(raw) OVER () < 1e-12 THEN 0.5
+                               ELSE (raw - MIN(raw) OVER ()) / (MAX(raw) OVER () - MIN(raw) OVER ()) END AS pidx FROM pi),
+pyu AS (SELECT doctor_id, SUM(units_prescribed) AS py_units FROM c_rx WHERE month_id BETWEEN 202301 AND 202312 GROUP BY 1),
+cpu AS (SELECT doctor_id, SUM(competitor_units) AS comp FROM c_comp WHERE month_id BETWEEN 202401 AND 202412 GROUP BY 1),
+j AS (SELECT s.doctor_id, s.ttm_calls::DOUBLE AS calls, pin.pidx, w.white_space_value AS wsv,
+             (s.ttm_units - COALESCE(pyu.py_units, 0))::DOUBLE AS mom, COALESCE(cpu.comp, 0)::DOUBLE AS comp
+      FROM doctor_summary s LEFT JOIN pyu ON pyu.doctor_id = s.doctor_id LEFT JOIN cpu ON cpu.doctor_id = s.doctor_id
+      LEFT JOIN pin ON pin.doctor_id = s.doctor_id LEFT JOIN dws w ON w.doctor_id = s.doctor_id),
+b AS (SELECT MIN(wsv) AS a1, MAX(wsv) AS b1, MIN(mom) AS a2, MAX(mom) AS b2, MIN(calls) AS a3, MAX(calls) AS b3,
+             MIN(comp) AS a4, MAX(comp) AS b4 FROM j),
+sc AS (SELECT j.doctor_id, j.calls,
+              100 * (0.30 * pidx
+                     + 0.30 * CASE WHEN b1 - a1 < 1e-12 THEN 0.5 ELSE (wsv - a1) / (b1 - a1) END
+                     + 0.15 * CASE WHEN b2 - a2 < 1e-12 THEN 0.5 ELSE (mom - a2) / (b2 - a2) END
+                     + 0.15 * CASE WHEN b3 - a3 < 1e-12 THEN 0.5 ELSE (calls - a3) / (b3 - a3) END
+                     + 0.10 * CASE WHEN b4 - a4 < 1e-12 THEN 0.5 ELSE (comp - a4) / (b4 - a4) END) AS score
+       FROM j, b),
+th AS (SELECT quantile_cont(score, 0.8) AS p80, quantile_cont(score, 0.5) AS p50, quantile_cont(calls, 0.5) AS cm FROM sc),
+os AS (SELECT doctor_id, score AS opportunity_score,
+              CASE WHEN score >= p80 THEN 'P1' WHEN score >= p50 THEN 'P2' ELSE 'P3' END AS priority_tier,
+              score >= p80 AND calls < cm AS act_now
+       FROM sc, th)
+"""
+
+OPPORTUNITY_SCORE_SQL = view_sql(OPPORTUNITY_SCORE_SQL_CTE + "SELECT * FROM os")

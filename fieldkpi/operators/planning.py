@@ -286,3 +286,83 @@ CALIBRATE_TO_TOTAL_SQL = view_sql("""
 SELECT doctor_id, product_id, units, unit_price,
        units * (1450.0 * 1e7 / NULLIF((SELECT SUM(units * unit_price) FROM pr)::DOUBLE, 0)) AS scaled_units FROM pr""")
 
+
+EFFICIENCY_KPIS_SQL = view_sql("""
+, cd AS (SELECT doctor_id, SUM(calls_made) AS calls_made, MIN(month_id) FILTER (WHERE calls_made > 0) AS first_call
+         FROM c_calls GROUP BY 1),
+rd AS (SELECT doctor_id, MIN(month_id) AS first_rx, MAX(month_id) AS last_rx, SUM(units_prescribed) AS units
+       FROM c_rx GROUP BY 1),
+pd AS (SELECT g.region_id, cd.calls_made, cd.first_call, rd.first_rx, rd.last_rx, rd.units
+       FROM doctor_geo g LEFT JOIN cd ON cd.doctor_id = g.doctor_id LEFT JOIN rd ON rd.doctor_id = g.doctor_id
+       WHERE cd.calls_made IS NOT NULL OR rd.first_rx IS NOT NULL),
+dr AS (SELECT region_id, COUNT(*) FILTER (WHERE first_call IS NOT NULL) AS called, SUM(calls_made) AS calls_made,
+              COUNT(*) FILTER (WHERE first_call IS NOT NULL AND last_rx >= first_call) AS converted,
+              SUM(units) AS units, COUNT(*) FILTER (WHERE first_rx > 202201) AS new_prescribers
+       FROM pd GROUP BY 1),
+sp AS (SELECT region_id, SUM(spend)::DOUBLE AS spend, SUM(leads) AS leads, SUM(conversions) AS conversions
+       FROM c_spend GROUP BY 1)
+SELECT COALESCE(dr.region_id, sp.region_id) AS region_id,
+       dr.calls_made::DOUBLE / NULLIF(dr.called, 0) AS calls_per_covered_doctor,
+       dr.converted::DOUBLE / NULLIF(dr.called, 0) AS call_conversion,
+       sp.conversions::DOUBLE / NULLIF(sp.leads, 0) AS lead_conversion,
+       (sp.conversions * 5000.0 - sp.spend) / NULLIF(sp.spend, 0) AS net_roi,
+       sp.spend / NULLIF(dr.units, 0) AS spend_per_unit,
+       sp.spend / NULLIF(dr.new_prescribers, 0) AS spend_per_new_prescriber
+FROM dr FULL JOIN sp ON sp.region_id = dr.region_id""")
+
+ALLOCATE_CALLS_SQL = view_sql("""
+, pi AS (SELECT doctor_id, patient_panel_size * (1 + 0.15 * CASE WHEN kol_flag THEN 1 ELSE 0 END)::DOUBLE AS raw
+         FROM c_doctor),
+pin AS (SELECT doctor_id, CASE WHEN MAX(raw) OVER () - MIN(raw) OVER () < 1e-12 THEN 0.5
+                               ELSE (raw - MIN(raw) OVER ()) / (MAX(raw) OVER () - MIN(raw) OVER ()) END AS pidx FROM pi),
+d AS (SELECT dd.doctor_id, dd.territory_id, s.rep_id, s.monthly_call_target AS tgt, s.employment_status AS st,
+             COALESCE(v.units, 0)::DOUBLE AS vol, pin.pidx
+      FROM c_doctor dd JOIN dim_sales_rep s ON s.territory_id = dd.territory_id
+      LEFT JOIN rx_ttm_doc v ON v.doctor_id = dd.doctor_id LEFT JOIN pin ON pin.doctor_id = dd.doctor_id),
+z AS (SELECT *,
+             CASE WHEN stddev_samp(vol) OVER w IS NULL OR stddev_samp(vol) OVER w < 1e-9 THEN 0.0
+                  ELSE (vol - AVG(vol) OVER w) / stddev_samp(vol) OVER w END AS zv,
+             CASE WHEN stddev_samp(pidx) OVER w IS NULL OR stddev_samp(pidx) OVER w < 1e-9 THEN 0.0
+                  ELSE (pidx - AVG(pidx) OVER w) / stddev_samp(pidx) OVER w END AS zp
+      FROM d WINDOW w AS (PARTITION BY rep_id)),
+e AS (SELECT *, exp(0.72 * zv + 0.28 * zp) AS wt FROM z),
+p AS (SELECT rep_id, doctor_id, st, tgt * wt / SUM(wt) OVER (PARTITION BY rep_id) AS base FROM e),
+q AS (SELECT rep_id, doctor_id,
+             least(greatest(CASE WHEN st = 'Vacant' THEN 0.0 WHEN st = 'On-Leave' THEN base / 2 ELSE base END, 0.0), 6.0)
+               AS planned FROM p)
+SELECT rep_id, doctor_id, planned, CAST(round_even(planned, 0) AS INTEGER) AS calls_planned
+FROM q WHERE round_even(planned, 0) >= 1""")
+
+SPEND_INTENSITY_SQL = view_sql("""
+, grid AS (SELECT p.product_id, r.region_id, c.month_id FROM dim_product p, dim_region r, cal c),
+s AS (SELECT product_id, region_id, month_id, SUM(spend) AS spend FROM c_spend GROUP BY 1, 2, 3),
+g AS (SELECT grid.product_id, grid.region_id, grid.month_id, CAST(COALESCE(s.spend, 0) AS DECIMAL(24,2)) AS spend
+      FROM grid LEFT JOIN s ON s.product_id = grid.product_id AND s.region_id = grid.region_id
+      AND s.month_id = grid.month_id)
+SELECT *, CASE WHEN MAX(spend) OVER () - MIN(spend) OVER () < 1e-12 THEN 0.5
+               ELSE (spend - MIN(spend) OVER ())::DOUBLE / (MAX(spend) OVER () - MIN(spend) OVER ())::DOUBLE END
+          AS intensity
+FROM g""")
+
+PHASE_BUDGET_SQL = view_sql("""
+, nc AS (SELECT channel, COUNT(*) AS n FROM dim_campaign GROUP BY 1),
+ci AS (SELECT campaign_id, channel, (start_month_id // 100) * 12 + start_month_id % 100 - 1 AS si,
+              (end_month_id // 100) * 12 + end_month_id % 100 - 1 AS ei FROM dim_campaign),
+fl AS (SELECT ci.campaign_id, ca.spend::DOUBLE / nc.n / (ci.ei - ci.si + 1) AS per_month,
+              unnest(range(ci.si, ci.ei + 1)) AS idx
+       FROM ci JOIN nc ON nc.channel = ci.channel JOIN channel_all ca ON ca.channel = ci.channel),
+dn AS (SELECT t.region_id, COUNT(*) AS n FROM c_doctor d JOIN dim_territory t ON t.territory_id = d.territory_id GROUP BY 1),
+wt AS (SELECT r.region_id, COALESCE(dn.n, 1)::DOUBLE AS w FROM dim_region r LEFT JOIN dn ON dn.region_id = r.region_id)
+SELECT fl.campaign_id, wt.region_id, CAST((fl.idx // 12) * 100 + fl.idx % 12 + 1 AS INTEGER) AS month_id,
+       fl.per_month * wt.w / (SELECT SUM(w) FROM wt) AS planned_spend
+FROM fl, wt""")
+
+REALLOCATE_CALLS_SQL = view_sql(opportunity.OPPORTUNITY_SCORE_SQL_CTE + """
+, dr AS (SELECT s.rep_id, d.doctor_id, s.monthly_call_target AS tgt, o.priority_tier, ds.ttm_calls,
+                CASE o.priority_tier WHEN 'P1' THEN 18.0 WHEN 'P2' THEN 9.0 WHEN 'P3' THEN 3.0 END AS cad
+         FROM c_doctor d JOIN dim_sales_rep s ON s.territory_id = d.territory_id
+         JOIN doctor_summary ds ON ds.doctor_id = d.doctor_id JOIN os o ON o.doctor_id = d.doctor_id)
+SELECT rep_id, doctor_id, priority_tier, ttm_calls AS current_calls,
+       SUM(ttm_calls) OVER (PARTITION BY rep_id) * cad / SUM(cad) OVER (PARTITION BY rep_id) AS new_calls,
+       SUM(cad) OVER (PARTITION BY rep_id) / NULLIF(12 * tgt, 0) AS workload
+FROM dr""")
