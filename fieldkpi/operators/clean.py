@@ -125,40 +125,46 @@ def contract_columns(star: Star) -> dict[str, DataFrame]:
     return out
 
 
-# The cleaned tables and the calendar as DuckDB common table expressions over
-# the raw tables; the body of a WITH clause that the SQL twins of the queries
-# build on. The calendar spans month indexes 24264..24299, that is 202201..202412.
-CLEANED_STAR_SQL = r"""
-c_doctor AS (
-  SELECT doctor_id,
-         CASE WHEN regexp_full_match(trim(hospital_id), '[0-9]+(\.0)?')
-              THEN CAST(regexp_extract(trim(hospital_id), '^([0-9]+)', 1) AS BIGINT) END AS hospital_id,
-         territory_id, doctor_name, specialty, years_in_practice, patient_panel_size, kol_flag
-  FROM dim_doctor),
-c_rx AS (
+# The cleaning of each fact as a DuckDB query over the raw table of the same name.
+CLEAN_FACT_SQL = {
+    "fact_prescriptions": """
   SELECT doctor_id, product_id, month_id, units_prescribed, revenue, new_patient_count, extracted_at
   FROM fact_prescriptions
   WHERE units_prescribed >= 0 AND revenue >= 0 AND new_patient_count >= 0
   QUALIFY row_number() OVER (PARTITION BY doctor_id, product_id, month_id
-                             ORDER BY extracted_at, units_prescribed, revenue, new_patient_count) = 1),
-c_comp AS (
+                             ORDER BY extracted_at, units_prescribed, revenue, new_patient_count) = 1""",
+    "fact_competitor_rx": """
   SELECT doctor_id, ta_id, month_id, competitor_units, extracted_at
   FROM fact_competitor_rx
   WHERE competitor_units >= 0
-  QUALIFY row_number() OVER (PARTITION BY doctor_id, ta_id, month_id
-                             ORDER BY extracted_at, competitor_units) = 1),
-c_calls AS (
+  QUALIFY row_number() OVER (PARTITION BY doctor_id, ta_id, month_id ORDER BY extracted_at, competitor_units) = 1""",
+    "fact_sales_calls": """
   SELECT rep_id, doctor_id, month_id, calls_planned, calls_made, samples_dropped, extracted_at
   FROM fact_sales_calls
   WHERE calls_planned >= 0 AND calls_made >= 0 AND samples_dropped >= 0
   QUALIFY row_number() OVER (PARTITION BY rep_id, doctor_id, month_id
-                             ORDER BY extracted_at, calls_planned, calls_made, samples_dropped) = 1),
-c_spend AS (
+                             ORDER BY extracted_at, calls_planned, calls_made, samples_dropped) = 1""",
+    "fact_marketing_spend": """
   SELECT campaign_id, product_id, region_id, month_id, spend, leads, conversions, extracted_at
   FROM fact_marketing_spend
   WHERE spend >= 0 AND leads >= 0 AND conversions >= 0
   QUALIFY row_number() OVER (PARTITION BY campaign_id, region_id, month_id
-                             ORDER BY extracted_at, product_id, spend, leads, conversions) = 1),
+                             ORDER BY extracted_at, product_id, spend, leads, conversions) = 1""",
+}
+
+# The cleaned tables and the calendar as DuckDB common table expressions over
+# the raw tables; the body of a WITH clause that the SQL twins of the queries
+# build on. The calendar spans month indexes 24264..24299, that is 202201..202412.
+CLEANED_STAR_SQL = r"""
+c_doctor AS (
+  SELECT doctor_id,
+         CASE WHEN regexp_full_match(trim(hospital_id), '[0-9]+(\.0)?')
+              THEN CAST(regexp_extract(trim(hospital_id), '^([0-9]+)', 1) AS BIGINT) END AS hospital_id,
+         territory_id, doctor_name, specialty, years_in_practice, patient_panel_size, kol_flag
+  FROM dim_doctor),
+""" + ",\n".join(f"{alias} AS ({CLEAN_FACT_SQL[table]})" for alias, table in (
+    ("c_rx", "fact_prescriptions"), ("c_comp", "fact_competitor_rx"), ("c_calls", "fact_sales_calls"),
+    ("c_spend", "fact_marketing_spend"))) + r""",
 cal AS (
   SELECT CAST(y * 100 + m AS INTEGER) AS month_id, make_date(y, m, 1) AS month_date,
          CAST(y AS INTEGER) AS year, CAST((m - 1) // 3 + 1 AS INTEGER) AS quarter,

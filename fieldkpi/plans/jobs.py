@@ -16,6 +16,7 @@ from fieldkpi.operators import clean, diagnostics, measures, opportunity, qualit
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_KEYS
 from fieldkpi.sources.snapshots import default_root, read_snapshot_table, snapshot_path, write_snapshot
+from fieldkpi.plans.star import materialized_clean_star
 from fieldkpi.sources.tables import Star, read_star
 
 
@@ -41,7 +42,7 @@ def validate_tables(spark: SparkSession, data_dir: str, root: str | None = None,
                     fail: bool = False, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Clean, run every check on the cleaned tables, write the report; optionally raise on a failure."""
     root = root or default_root(spark)
-    star = clean.clean_star(read_star(spark, data_dir, calendar=calendar))
+    star = materialized_clean_star(spark, data_dir, calendar=calendar)
     report = quality.summarize_checks(quality.run_checks(star))
     write_snapshot(spark, root, "checks", {"check_report": report})
     out = read_snapshot_table(spark, root, "checks", "check_report")
@@ -95,7 +96,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
     its files), analysed, and the eight KPI views registered over them.
     """
     root = root or default_root(spark)
-    star = clean.clean_star(read_star(spark, data_dir, calendar=calendar))
+    star = materialized_clean_star(spark, data_dir, calendar=calendar)
     keys = assign_fact_keys(star)
     tables = {"dim_month": build_calendar(spark, calendar)}
     tables.update({name: df for name, df in clean.contract_columns(star).items() if name.startswith("dim_")})
@@ -139,7 +140,7 @@ def diagnostic_report(spark: SparkSession, data_dir: str, root: str | None = Non
                       calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Write the eleven diagnostic data sets and the headline KPI table; return the KPIs."""
     root = root or default_root(spark)
-    star = clean.clean_star(read_star(spark, data_dir, calendar=calendar))
+    star = materialized_clean_star(spark, data_dir, calendar=calendar)
     tables = {name: build(star) for name, build in DIAGNOSTICS.items()}
     tables["headline_kpis"] = diagnostics.headline_kpis(star)
     write_snapshot(spark, root, "diagnostics", tables)
@@ -157,7 +158,7 @@ def rep_incentives(spark: SparkSession, data_dir: str, root: str | None = None,
 def dashboard_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the monthly, product and region extracts and the KPI extract; return the KPI extract."""
     root = root or default_root(spark)
-    star = clean.clean_star(read_star(spark, data_dir))
+    star = materialized_clean_star(spark, data_dir)
     tables = {"monthly_revenue_extract": measures.monthly_revenue_extract(star),
               "product_revenue_extract": measures.product_revenue_extract(star),
               "region_revenue_extract": measures.region_revenue_extract(star),
@@ -170,10 +171,99 @@ def opportunity_register(spark: SparkSession, data_dir: str, root: str | None =
                          fraction: float = 0.5) -> DataFrame:
     """Write the opportunity register with region, laggard and product metrics; return the register."""
     root = root or default_root(spark)
-    star = clean.clean_star(read_star(spark, data_dir))
+    star = materialized_clean_star(spark, data_dir)
     tables = {"opportunity_register": opportunity.opportunity_register(star, fraction),
               "region_metrics": opportunity.region_metrics(star),
               "laggard_regions": opportunity.laggard_regions(star),
               "product_metrics": opportunity.product_metrics(star)}
     write_snapshot(spark, root, "opportunity", tables)
     return read_snapshot_table(spark, root, "opportunity", "opportunity_register")
+
+
+def _clean_count_sql() -> str:
+    from fieldkpi.sources.schemas import DIMENSIONS
+    cleaned = {"fact_prescriptions": "c_rx", "fact_competitor_rx": "c_comp", "fact_sales_calls": "c_calls",
+               "fact_marketing_spend": "c_spend"}
+    rows = [f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows_read, "
+            f"(SELECT COUNT(*) FROM {cleaned.get(t, t)}) AS rows_kept" for t in DIMENSIONS + tuple(cleaned)]
+    return ", cc AS (" + " UNION ALL ".join(rows) + ") SELECT *, rows_read - rows_kept AS rows_dropped FROM cc"
+
+
+def _published_count_sql() -> str:
+    from fieldkpi.sources.schemas import DIMENSIONS
+    cleaned = {"fact_prescriptions": "c_rx", "fact_competitor_rx": "c_comp", "fact_sales_calls": "c_calls",
+               "fact_marketing_spend": "c_spend"}
+    rows = ["SELECT 'dim_month' AS table_name, (SELECT COUNT(*) FROM cal) AS row_count"]
+    rows += [f"SELECT '{t}', (SELECT COUNT(*) FROM {cleaned.get(t, t)})" for t in DIMENSIONS + tuple(cleaned)]
+    return " " + " UNION ALL ".join(rows)
+
+
+# SQL twins of the jobs' returned tables, in DuckDB over the raw tables.
+CLEAN_TABLES_SQL = views.view_sql(_clean_count_sql())
+
+PUBLISH_WAREHOUSE_SQL = views.view_sql(_published_count_sql())
+
+ASSIGN_FACT_KEYS_SQL = views.view_sql("""
+, k AS (SELECT 'fact_prescriptions' AS fact, doctor_id AS grain_1, product_id AS grain_2, month_id AS grain_3 FROM c_rx
+        UNION ALL SELECT 'fact_competitor_rx', doctor_id, ta_id, month_id FROM c_comp
+        UNION ALL SELECT 'fact_sales_calls', rep_id, doctor_id, month_id FROM c_calls
+        UNION ALL SELECT 'fact_marketing_spend', campaign_id, region_id, month_id FROM c_spend)
+SELECT fact, row_number() OVER (PARTITION BY fact ORDER BY grain_1, grain_2, grain_3) AS fact_key,
+       grain_1, grain_2, CAST(grain_3 AS INTEGER) AS grain_3
+FROM k""")
+
+DASHBOARD_EXTRACTS_SQL = views.view_sql("""
+, m AS (SELECT month_id, SUM(revenue)::DOUBLE / 1e7 AS revenue_cr FROM c_rx GROUP BY 1),
+r AS (SELECT g.region_id FROM c_rx x JOIN doctor_geo g ON g.doctor_id = x.doctor_id GROUP BY 1)
+SELECT 'Annual revenue (₹ Cr)' AS metric,
+       format('{:,}', CAST(round((SELECT SUM(revenue_cr) FROM (SELECT revenue_cr FROM m ORDER BY month_id DESC LIMIT 12)))
+                           AS BIGINT)) AS value
+UNION ALL SELECT 'Total Products', CAST((SELECT COUNT(*) FROM dim_product) AS VARCHAR)
+UNION ALL SELECT 'Total Regions', CAST((SELECT COUNT(*) FROM r) AS VARCHAR)""")
+
+OPPORTUNITY_REGISTER_SQL = views.view_sql(
+    opportunity.DOCTOR_WHITE_SPACE_SQL_CTE + opportunity.PRESSURED_TTM_SQL_CTE + """
+, ch AS (SELECT c.channel, SUM(s.spend)::DOUBLE AS spend, SUM(s.conversions) AS conversions
+         FROM c_spend s JOIN dim_campaign c ON c.campaign_id = s.campaign_id
+         WHERE s.month_id BETWEEN 202401 AND 202412 GROUP BY 1),
+up AS (SELECT 0.5 * (SELECT spend FROM ch WHERE channel = 'Print & Conferences')
+              * ((SELECT conversions * 5000.0 / NULLIF(spend, 0) FROM ch WHERE channel = 'Digital & CME')
+                 - (SELECT conversions * 5000.0 / NULLIF(spend, 0) FROM ch WHERE channel = 'Print & Conferences'))
+              AS uplift)
+SELECT 'White space (under-served doctors)' AS lever, 'Revenue' AS type,
+       round_even((SELECT COALESCE(SUM(white_space_value), 0) / 1e7 FROM dws), 1)::DOUBLE AS value_cr
+UNION ALL SELECT 'Share recapture (pressured zones/TAs)', 'Revenue',
+       round_even((SELECT mkt * (0.5 * (rest - cur)) * price / 1e7 FROM sr), 1)::DOUBLE
+UNION ALL SELECT 'Marketing reallocation (Print→Digital)', 'Margin', round_even((SELECT uplift / 1e7 FROM up), 1)::DOUBLE""")
+
+DIAGNOSTIC_REPORT_SQL = views.view_sql(f"""
+, b AS (SELECT SUM(revenue) FILTER (WHERE month_id BETWEEN 202401 AND 202412)::DOUBLE AS ttm,
+               SUM(revenue) FILTER (WHERE month_id BETWEEN 202301 AND 202312)::DOUBLE AS py FROM c_rx)
+SELECT 'ttm_revenue_cr' AS metric, ttm / 1e7 AS value FROM b
+UNION ALL SELECT 'yoy_pct', 100 * (ttm - py) / NULLIF(py, 0) FROM b
+UNION ALL SELECT 'top20_share_pct',
+       (SELECT MAX(cum_revenue_pct) FROM ({diagnostics.REVENUE_CONCENTRATION_SQL}) WHERE is_headline)
+UNION ALL SELECT 'blended_roi', (SELECT SUM(conversions) * 5000.0 / NULLIF(SUM(spend)::DOUBLE, 0) FROM c_spend)
+UNION ALL SELECT 'underserved_territories',
+       (SELECT COUNT(*) FILTER (WHERE underserved)::DOUBLE FROM ({diagnostics.TERRITORY_COVERAGE_FLAGS_SQL}))""")
+
+
+def _validate_sql() -> str:
+    """The check report over the cleaned tables: each fact is shadowed by its cleaned version."""
+    shadow = ", ".join(f"{t} AS ({body})" for t, body in clean.CLEAN_FACT_SQL.items())
+    groups = (("structural", ("FK_ORPHAN_CHECK_SQL", "GRAIN_SURPLUS_CHECK_SQL", "BUSINESS_RULE_CHECK_SQL",
+                              "ENTITY_COUNT_CHECK_SQL", "RX_NOT_NULL_CHECK_SQL")),
+              ("plausibility", ("REVENUE_TARGET_CHECK_SQL", "SPEND_RATIO_CHECK_SQL")),
+              ("planted", ("EFFORT_BIAS_CHECK_SQL", "DIMINISHING_RETURNS_CHECK_SQL", "UNDERSERVED_CHECK_SQL",
+                           "BRAND_DIVERGENCE_CHECK_SQL", "CHANNEL_SKEW_CHECK_SQL", "SHARE_EROSION_CHECK_SQL")))
+    parts = [f"SELECT check_name, '{cat}' AS category, passed FROM ({getattr(quality, name)})"
+             for cat, names in groups for name in names]
+    return (f"WITH {shadow}, chk AS ({' UNION ALL '.join(parts)}) "
+            "SELECT * FROM chk "
+            "UNION ALL SELECT 'summary:' || category, 'summary', bool_and(passed) FROM chk GROUP BY category "
+            "UNION ALL SELECT 'gate', 'summary', COALESCE(bool_and(passed) FILTER (WHERE category = 'structural'), TRUE) "
+            "FROM chk "
+            "UNION ALL SELECT 'all', 'summary', COALESCE(bool_and(passed), TRUE) FROM chk")
+
+
+VALIDATE_TABLES_SQL = _validate_sql()

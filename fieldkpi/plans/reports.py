@@ -434,3 +434,13 @@ def revenue_forecast(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 def doctor_segmentation(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return segmentation.doctor_segmentation(load_clean_star(spark, data_dir), **kw)
+
+
+def date_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures at year, quarter and month level with a grand total."""
+    return measures.drill(load_clean_star(spark, data_dir), "date")
+
+
+def product_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures at therapeutic-area and product level with a grand total."""
+    return measures.drill(load_clean_star(spark, data_dir), "product")

@@ -12,14 +12,25 @@ from pyspark.sql import SparkSession
 
 from fieldkpi.operators.clean import clean_star
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
-from fieldkpi.sources.tables import Star, read_star
+from fieldkpi.sources.tables import Star, durable, read_star
 
 
 def load_clean_star(spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR,
                     fmt: str = "parquet", cleaned: bool = False) -> Star:
     """The cleaned star of a folder: cleaned on the fly from raw extracts, or read as already cleaned."""
-    star = read_star(spark, data_dir, fmt=fmt, calendar=calendar)
     if cleaned:
-        from fieldkpi.operators.clean import clean_doctors
-        return star.with_tables(dim_doctor=clean_doctors(star.dim_doctor))
-    return clean_star(star)
+        return read_star(spark, data_dir, fmt=fmt, calendar=calendar, cleaned=True)
+    return clean_star(read_star(spark, data_dir, fmt=fmt, calendar=calendar))
+
+
+def materialized_clean_star(spark: SparkSession, data_dir: str, *, calendar: Calendar = DEFAULT_CALENDAR,
+                            fmt: str = "parquet") -> Star:
+    """The cleaned star with its facts and doctors materialised once in the checkpoint folder.
+
+    Jobs that derive many outputs from the same cleaned tables use this, so the
+    raw facts are scanned and de-duplicated once rather than once per output.
+    """
+    star = clean_star(read_star(spark, data_dir, fmt=fmt, calendar=calendar))
+    fixed = {name: durable(getattr(star, name)) for name in
+             ("fact_prescriptions", "fact_competitor_rx", "fact_sales_calls", "fact_marketing_spend", "dim_doctor")}
+    return star.with_tables(**fixed)

@@ -116,3 +116,11 @@ FACT_KEYS: dict[str, str] = {
     "fact_sales_calls": "call_id",
     "fact_marketing_spend": "spend_id",
 }
+
+
+# Schemas of the cleaned tables: as raw, except the doctor's hospital key, parsed to an integer.
+CLEAN_SCHEMAS: dict[str, StructType] = {
+    **RAW_SCHEMAS,
+    "dim_doctor": StructType([StructField(f.name, LongType() if f.name == "hospital_id" else f.dataType, True)
+                              for f in RAW_SCHEMAS["dim_doctor"].fields]),
+}

@@ -32,9 +32,8 @@ def write_snapshot(spark: SparkSession, root: str, dataset: str, tables: dict[st
     """Write every table into a new snapshot of ``dataset``, then commit it; returns the snapshot id."""
     now = dt.datetime.now(dt.timezone.utc)
     sid = now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-    base = f"{_dataset(root, dataset)}/snapshots/{sid}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        df.write.mode("errorifexists").parquet(snapshot_path(root, dataset, sid, name))
     commit = spark.createDataFrame([(sid, now.replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{_dataset(root, dataset)}/_commits")
     return sid
@@ -51,7 +50,12 @@ def latest_snapshot(spark: SparkSession, root: str, dataset: str) -> str | None:
 
 
 def snapshot_path(root: str, dataset: str, snapshot_id: str, table: str) -> str:
-    return f"{_dataset(root, dataset)}/snapshots/{snapshot_id}/{table}"
+    """Where a snapshot keeps a table; a snapshot folder reads back like a folder of extracts."""
+    return f"{snapshot_folder(root, dataset, snapshot_id)}/{table}.parquet"
+
+
+def snapshot_folder(root: str, dataset: str, snapshot_id: str) -> str:
+    return f"{_dataset(root, dataset)}/snapshots/{snapshot_id}"
 
 
 def read_snapshot_table(spark: SparkSession, root: str, dataset: str, table: str,

@@ -13,7 +13,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
-from fieldkpi.sources.schemas import RAW_SCHEMAS, TABLES
+from fieldkpi.sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, TABLES
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,9 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema (parquet, or CSV with a header)."""
-    reader = spark.read.schema(RAW_SCHEMAS[name])
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", cleaned: bool = False) -> DataFrame:
+    """Read one table with its declared schema (parquet, or CSV with a header); raw unless ``cleaned``."""
+    reader = spark.read.schema((CLEAN_SCHEMAS if cleaned else RAW_SCHEMAS)[name])
     if fmt == "parquet":
         return reader.parquet(table_path(folder, name, fmt))
     if fmt == "csv":
@@ -61,15 +61,20 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def read_star(spark: SparkSession, folder: str, fmt: str = "parquet",
-              calendar: Calendar = DEFAULT_CALENDAR) -> Star:
-    """All twelve raw tables of a folder as a ``Star``."""
-    return Star(**{name: read_table(spark, folder, name, fmt) for name in TABLES}, calendar=calendar)
+              calendar: Calendar = DEFAULT_CALENDAR, cleaned: bool = False) -> Star:
+    """All twelve tables of a folder as a ``Star`` (raw extracts, or tables written by cleaning)."""
+    return Star(**{name: read_table(spark, folder, name, fmt, cleaned) for name in TABLES}, calendar=calendar)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> None:
-    """Write each table, replacing what was there; columns keep their order."""
+def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet",
+                 mode: str = "errorifexists") -> None:
+    """Write each table as ``<folder>/<name>``; columns keep their order.
+
+    By default an existing table is an error; replacing output sets belongs to
+    ``fieldkpi.sources.snapshots``, which never deletes.
+    """
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode(mode)
         if fmt == "parquet":
             writer.parquet(table_path(folder, name, fmt))
         elif fmt == "csv":

@@ -15,7 +15,7 @@ from fieldkpi.operators import (
     routines,
     views,
 )
-from fieldkpi.plans import reports
+from fieldkpi.plans import jobs, reports
 from tests.support import assert_same, data_root, sf_dir
 
 TWINS = {
@@ -95,6 +95,21 @@ TWINS = {
     "value_deciles": planning.VALUE_DECILES_SQL,
     "calibrate_to_total": planning.CALIBRATE_TO_TOTAL_SQL,
     "rep_incentives": routines.REP_INCENTIVES_SQL,
+    "opportunity_bridge": opportunity.OPPORTUNITY_BRIDGE_SQL,
+    "region_metrics": opportunity.REGION_METRICS_SQL,
+    "laggard_regions": opportunity.LAGGARD_REGIONS_SQL,
+    "top_white_space_regions": opportunity.TOP_WHITE_SPACE_REGIONS_SQL,
+    "opportunity_score": opportunity.OPPORTUNITY_SCORE_SQL,
+    "coverage_rag": measures.COVERAGE_RAG_SQL,
+    "opportunity_measures": measures.OPPORTUNITY_MEASURES_SQL,
+    "date_drill": measures.DATE_DRILL_SQL,
+    "product_drill": measures.PRODUCT_DRILL_SQL,
+    "efficiency_kpis": planning.EFFICIENCY_KPIS_SQL,
+    "allocate_calls": planning.ALLOCATE_CALLS_SQL,
+    "spend_intensity": planning.SPEND_INTENSITY_SQL,
+    "phase_budget": planning.PHASE_BUDGET_SQL,
+    "reallocate_calls": planning.REALLOCATE_CALLS_SQL,
+    "assign_fact_keys": jobs.ASSIGN_FACT_KEYS_SQL,
 }
 
 
@@ -117,3 +132,19 @@ def test_matches_sql_twin(spark, name):
 def test_matches_sql_twin_on_odd_rows(spark, name):
     folder = os.path.join(data_root(), "odd")
     assert_same(_plan(name)(spark, folder), TWINS[name], folder, tol=1e-6)
+
+
+JOB_TWINS = {
+    "clean_tables": jobs.CLEAN_TABLES_SQL,
+    "validate_tables": jobs.VALIDATE_TABLES_SQL,
+    "publish_warehouse": jobs.PUBLISH_WAREHOUSE_SQL,
+    "diagnostic_report": jobs.DIAGNOSTIC_REPORT_SQL,
+    "dashboard_extracts": jobs.DASHBOARD_EXTRACTS_SQL,
+    "opportunity_register": jobs.OPPORTUNITY_REGISTER_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_TWINS))
+def test_job_output_matches_sql_twin(spark, scratch_dir, name):
+    folder = sf_dir("sf0.01")
+    assert_same(getattr(jobs, name)(spark, folder, scratch_dir), JOB_TWINS[name], folder, tol=1e-6)
