@@ -164,3 +164,40 @@ def percentiles(df: DataFrame, column: str | Column, probs: Mapping[str, float],
     if group:
         return picked.groupBy(group).agg(*aggs)
     return picked.agg(*aggs)
+
+
+def percentiles_of(df: DataFrame, specs: Mapping[str, tuple[str | Column, float]]) -> DataFrame:
+    """Exact interpolated percentiles of several columns in one ordering pass; one row.
+
+    ``specs`` maps an output name to (column, p). The columns are stacked as
+    (measure, value) rows and ordered within each measure, so the whole set
+    costs a single range partition and checkpoint whatever the number of columns.
+    """
+    sources: list[str | Column] = []
+    for col, _ in specs.values():
+        if not any(col is s or (isinstance(col, str) and col == s) for s in sources):
+            sources.append(col)
+
+    def index_of(col) -> int:
+        return next(i for i, s in enumerate(sources) if col is s or (isinstance(col, str) and col == s))
+
+    items = [F.struct(F.lit(i).alias("_m"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("_v"))
+             for i, c in enumerate(sources)]
+    stacked = df.select(F.explode(F.array(*items)).alias("_s")).select("_s._m", "_s._v").filter(
+        F.col("_v").isNotNull())
+    o = ordered(stacked, [F.col("_v").asc()], group="_m")
+    pos, n, m = F.col(POSITION), F.col(GROUP_ROWS), F.col("_m")
+    wanted = None
+    aggs = []
+    for name, (col, p) in specs.items():
+        i = index_of(col)
+        h = (n - 1) * F.lit(float(p))
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        mine = m == i
+        hit = mine & ((pos == lo) | (pos == hi))
+        wanted = hit if wanted is None else wanted | hit
+        v_lo = F.max(F.when(mine & (pos == lo), F.col("_v")))
+        v_hi = F.max(F.when(mine & (pos == hi), F.col("_v")))
+        frac = F.max(F.when(mine, h - F.floor(h)))
+        aggs.append((v_lo + (v_hi - v_lo) * frac).alias(name))
+    return o.filter(wanted).agg(*aggs)

@@ -288,10 +288,9 @@ def rep_scorecard(star: Star, n: int = 30) -> DataFrame:
 def coverage_gap_watchlist(star: Star, n: int = 20) -> DataFrame:
     """High-potential territories with bottom-quartile coverage, with their potential quartile."""
     tk = views.territory_kpi(star)
-    cov = ranking.percentiles(tk, "coverage_pct", {"cov_p25": 0.25})
-    pan = ranking.percentiles(tk, "total_panel", {"panel_p50": 0.5})
-    kept = tk.filter((F.col("coverage_pct") < cov.select("cov_p25").scalar())
-                     & (F.col("total_panel") > pan.select("panel_p50").scalar()))
+    th = ranking.percentiles_of(tk, {"cov_p25": ("coverage_pct", 0.25), "panel_p50": ("total_panel", 0.5)})
+    kept = tk.filter((F.col("coverage_pct") < th.select("cov_p25").scalar())
+                     & (F.col("total_panel") > th.select("panel_p50").scalar()))
     n_kept = kept.select(F.count(F.lit(1))).scalar()
     top = kept.orderBy(F.col("total_panel").desc(), "territory_id").limit(n)
     w = Window.orderBy(F.col("total_panel").desc(), "territory_id")

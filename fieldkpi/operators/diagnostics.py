@@ -85,8 +85,8 @@ def revenue_concentration(star: Star, top: float = 0.2) -> DataFrame:
 def white_space_doctors(star: Star) -> DataFrame:
     """Doctors above the median panel with TTM calls below the first quartile, and their share."""
     ds = views.doctor_summary(star)
-    pan_med = ranking.percentiles(ds, "patient_panel_size", {"p": 0.5}).select("p").scalar()
-    call_q1 = ranking.percentiles(ds, "ttm_calls", {"p": 0.25}).select("p").scalar()
+    th = ranking.percentiles_of(ds, {"pan_med": ("patient_panel_size", 0.5), "call_q1": ("ttm_calls", 0.25)})
+    pan_med, call_q1 = th.select("pan_med").scalar(), th.select("call_q1").scalar()
     high = F.col("patient_panel_size") > pan_med
     ws = high & (F.col("ttm_calls") < call_q1)
     counts = ds.agg(F.count_if(ws).alias("ws"), F.count_if(high).alias("high"))
@@ -131,8 +131,8 @@ def territory_coverage_flags(star: Star) -> DataFrame:
         F.sum("ttm_calls").cast("long").alias("calls"),
         F.count_if(F.coalesce(F.col("covered"), F.lit(False))).alias("covered"))
     terr = terr.withColumn("coverage_pct", pct(F.col("covered"), F.col("n_doc")))
-    pan_med = ranking.percentiles(terr, "panel", {"p": 0.5}).select("p").scalar()
-    cov_q1 = ranking.percentiles(terr, "coverage_pct", {"p": 0.25}).select("p").scalar()
+    th = ranking.percentiles_of(terr, {"pan_med": ("panel", 0.5), "cov_q1": ("coverage_pct", 0.25)})
+    pan_med, cov_q1 = th.select("pan_med").scalar(), th.select("cov_q1").scalar()
     high = F.coalesce(F.col("panel") > pan_med, F.lit(False))
     low = F.coalesce(F.col("coverage_pct") < cov_q1, F.lit(False))
     return terr.select("territory_id", "panel", "n_doc", "calls", F.col("covered").cast("long"), "coverage_pct",

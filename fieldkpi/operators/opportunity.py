@@ -261,8 +261,9 @@ def opportunity_score(star: Star, weights: dict[str, float] | None = None,
                             + F.lit(w["accessibility"]) * F.col("accessibility")
                             + F.lit(w["competitive"]) * F.col("competitive"))
     df = df.withColumn("opportunity_score", score)
-    th = ranking.percentiles(df, "opportunity_score", {"hi": cuts[0], "mid": cuts[1]})
-    med_calls = ranking.percentiles(df, "ttm_calls", {"p": 0.5}).select("p").scalar()
+    th = ranking.percentiles_of(df, {"hi": ("opportunity_score", cuts[0]), "mid": ("opportunity_score", cuts[1]),
+                                     "calls": ("ttm_calls", 0.5)})
+    med_calls = th.select("calls").scalar()
     tier = (F.when(F.col("opportunity_score") >= th.select("hi").scalar(), "P1")
             .when(F.col("opportunity_score") >= th.select("mid").scalar(), "P2").otherwise("P3"))
     return df.select("doctor_id", "opportunity_score", tier.alias("priority_tier"),

@@ -172,8 +172,8 @@ def underserved_check(star: Star, min_count: int = 3) -> DataFrame:
         F.sum("patient_panel_size").alias("panel"), F.count(F.lit(1)).alias("doctors"),
         F.sum("calls").alias("calls"))
     terr = terr.withColumn("cpd", ratio(F.col("calls"), F.col("doctors")))
-    med = ranking.percentiles(terr, "panel", {"p": 0.5}).select("p").scalar()
-    q1 = ranking.percentiles(terr, "cpd", {"p": 0.25}).select("p").scalar()
+    th = ranking.percentiles_of(terr, {"med": ("panel", 0.5), "q1": ("cpd", 0.25)})
+    med, q1 = th.select("med").scalar(), th.select("q1").scalar()
     n = terr.agg(F.count_if((F.col("panel") > med) & (F.col("cpd") < q1)).cast("long").alias("underserved"))
     return n.select(F.lit("P3 Under-served high-potential territories").alias("check_name"), "underserved",
                     (F.col("underserved") >= min_count).alias("passed"))

@@ -63,3 +63,11 @@ def test_spread_decile_matches_formula(spark):
     got = [r.d for r in df.select(ranking.spread_decile(10).alias("d")).orderBy("position").collect()]
     want = [max(1, int(np.ceil(10 * (r - 1) / 90))) for r in range(1, 92)]
     assert got == want
+
+
+def test_stacked_percentiles_match_single_ones(spark):
+    df, pdf = _frame(spark, n=257)
+    got = ranking.percentiles_of(df, {"v50": ("v", 0.5), "v80": ("v", 0.8), "id25": ("id", 0.25)}).first()
+    assert abs(got.v50 - float(np.percentile(pdf["v"], 50))) < 1e-9
+    assert abs(got.v80 - float(np.percentile(pdf["v"], 80))) < 1e-9
+    assert abs(got.id25 - float(np.percentile(pdf["id"], 25))) < 1e-9
