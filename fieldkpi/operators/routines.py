@@ -37,6 +37,12 @@ def top_doctors(star: Star, region_id: int | None = None, limit: int = 20) -> Da
 
 def top_hospitals(star: Star, limit: int = 20) -> DataFrame:
     """Hospitals by affiliated doctors' TTM revenue, hospitals without doctors kept at 0."""
+    out = hospital_values(star)
+    return out.orderBy(F.col("ttm_revenue").desc(), F.col("hospital_id").asc()).limit(limit)
+
+
+def hospital_values(star: Star) -> DataFrame:
+    """Every hospital whose territory and region exist, with affiliated doctors and their TTM revenue."""
     dk = views.doctor_kpi(star).select("doctor_id", "ttm_revenue")
     d = star.dim_doctor.select("doctor_id", "hospital_id").filter(F.col("hospital_id").isNotNull())
     per_hosp = d.join(dk, "doctor_id", "left").groupBy("hospital_id").agg(
@@ -48,7 +54,7 @@ def top_hospitals(star: Star, limit: int = 20) -> DataFrame:
         "hospital_id", "hospital_name", "hospital_type", "region_name", "bed_count",
         F.coalesce(F.col("affiliated_doctors"), F.lit(0)).cast("long").alias("affiliated_doctors"),
         F.coalesce(F.col("ttm_revenue"), F.lit(0)).cast(MONEY).alias("ttm_revenue"))
-    return out.orderBy(F.col("ttm_revenue").desc(), F.col("hospital_id").asc()).limit(limit)
+    return out
 
 
 def underserved_territories(star: Star, limit: int = 20) -> DataFrame:

@@ -16,6 +16,7 @@ from fieldkpi.operators import clean, diagnostics, measures, opportunity, qualit
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_KEYS
 from fieldkpi.sources.snapshots import default_root, read_snapshot_table, snapshot_path, write_snapshot
+from fieldkpi.plans.sql_functions import register_sql_functions
 from fieldkpi.plans.star import materialized_clean_star
 from fieldkpi.sources.tables import Star, read_star
 
@@ -87,13 +88,15 @@ VIEW_BUILDERS = {
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = None, *,
-                      database: str = "fieldkpi_published", calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+                      database: str = "fieldkpi_published", calendar: Calendar = DEFAULT_CALENDAR,
+                      sql_functions: bool = True) -> DataFrame:
     """Publish calendar, dimensions and keyed facts together; register the KPI views; gather statistics.
 
     The thirteen tables land in one committed snapshot, so readers switch from
     the old set to the new set at once. The catalog tables of ``database`` are
     then pointed at the snapshot (external tables: dropping one never touches
-    its files), analysed, and the eight KPI views registered over them.
+    its files), analysed, and the eight KPI views registered over them, with the
+    SQL table functions fn_top_doctors, fn_top_hospitals and fn_underserved_territories.
     """
     root = root or default_root(spark)
     star = materialized_clean_star(spark, data_dir, calendar=calendar)
@@ -113,6 +116,8 @@ def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
                         for name in tables if name != "dim_month"}, calendar=calendar)
     for view, build in VIEW_BUILDERS.items():
         build(published).createOrReplaceTempView(view)
+    if sql_functions:
+        register_sql_functions(spark, published)
     counts = [spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     out = counts[0]

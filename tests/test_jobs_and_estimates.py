@@ -26,6 +26,7 @@ def test_publish_is_repeatable_and_switches_whole_snapshots(spark, scratch_dir):
     b = spark.read.parquet(snapshots.snapshot_path(scratch_dir, "published", sid_2, "fact_prescriptions"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert spark.table("period_flags").filter(F.col("period_band") == "TTM").count() == 12
+    assert spark.sql("SELECT * FROM fn_top_hospitals(5)").count() <= 5
 
 
 def test_validation_gate_and_failure(spark, scratch_dir):
