@@ -201,3 +201,20 @@ def percentiles_of(df: DataFrame, specs: Mapping[str, tuple[str | Column, float]
         frac = F.max(F.when(mine, h - F.floor(h)))
         aggs.append((v_lo + (v_hi - v_lo) * frac).alias(name))
     return o.filter(wanted).agg(*aggs)
+
+
+def tiles(df: DataFrame, key: str, values: Mapping[str, str], k: int, *, descending: bool = True) -> DataFrame:
+    """NTILE(k) of several value columns, each ordered by value then ``key``, in one ordering pass.
+
+    The value columns are stacked as (measure, key, value) rows and ordered
+    within each measure, so every tiling shares one range partition and one
+    checkpoint. Returns one row per ``key`` with a column per entry of ``values``.
+    """
+    items = [F.struct(F.lit(name).alias("_m"), F.col(key).alias("_k"), F.col(col).cast("double").alias("_v"))
+             for name, col in values.items()]
+    stacked = df.select(F.explode(F.array(*items)).alias("_s")).select("_s._m", "_s._k", "_s._v")
+    direction = F.col("_v").desc() if descending else F.col("_v").asc()
+    o = ordered(stacked, [direction, F.col("_k").asc()], group="_m")
+    tiled = o.select("_m", "_k", ntile(k).alias("_t"))
+    return tiled.groupBy(F.col("_k").alias(key)).agg(
+        *[F.max(F.when(F.col("_m") == name, F.col("_t"))).alias(name) for name in values])

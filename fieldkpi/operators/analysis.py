@@ -95,10 +95,8 @@ def decile_migration(star: Star) -> DataFrame:
     docs = (star.fact_prescriptions.filter(in_period(cal.months())).groupBy("doctor_id").agg(
         F.coalesce(F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))), F.lit(0)).alias("ttm"),
         F.coalesce(F.sum(F.when(m.isin(cal.py), F.col("revenue"))), F.lit(0)).alias("py")))
-    by_ttm = ranking.ordered(docs, [F.col("ttm").desc(), F.col("doctor_id").asc()])
-    by_ttm = by_ttm.select("doctor_id", "py", ranking.ntile(10).alias("ttm_decile"))
-    by_py = ranking.ordered(by_ttm, [F.col("py").desc(), F.col("doctor_id").asc()])
-    moved = by_py.select((ranking.ntile(10) - F.col("ttm_decile")).cast("int").alias("deciles_improved"))
+    deciles = ranking.tiles(docs, "doctor_id", {"ttm_decile": "ttm", "py_decile": "py"}, 10)
+    moved = deciles.select((F.col("py_decile") - F.col("ttm_decile")).cast("int").alias("deciles_improved"))
     return moved.groupBy("deciles_improved").agg(F.count(F.lit(1)).alias("doctors"))
 
 

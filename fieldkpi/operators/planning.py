@@ -215,10 +215,9 @@ def nine_box(star: Star) -> DataFrame:
     pi = opportunity.potential_index(star).select("doctor_id", "potential_index")
     df = dk.join(pi, "doctor_id")
     names = F.array(F.lit("High"), F.lit("Medium"), F.lit("Low"))
-    by_pot = ranking.ordered(df, [F.col("potential_index").desc(), F.col("doctor_id").asc()])
-    by_pot = by_pot.select("doctor_id", "ttm_revenue", F.element_at(names, ranking.ntile(3)).alias("potential_tier"))
-    by_val = ranking.ordered(by_pot, [F.col("ttm_revenue").desc(), F.col("doctor_id").asc()])
-    tiers = by_val.select("potential_tier", F.element_at(names, ranking.ntile(3)).alias("value_tier"))
+    terciles = ranking.tiles(df, "doctor_id", {"pot": "potential_index", "val": "ttm_revenue"}, 3)
+    tiers = terciles.select(F.element_at(names, F.col("pot")).alias("potential_tier"),
+                            F.element_at(names, F.col("val")).alias("value_tier"))
     return tiers.groupBy("potential_tier", "value_tier").agg(F.count(F.lit(1)).alias("doctors"))
 
 
