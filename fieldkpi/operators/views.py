@@ -57,12 +57,12 @@ def rx_enriched(star: Star) -> DataFrame:
     """Rx rows with product, doctor, geography and calendar attributes and exact margin."""
     p = star.dim_product.select("product_id", "brand_name", "ta_id", "lifecycle_stage", "unit_price",
                                 "cost_per_unit")
-    d = star.dim_doctor.select("doctor_id", "specialty", "kol_flag")
+    # Doctor attributes and geography are joined on the dimension side first, so the fact meets one table.
+    d = star.dim_doctor.select("doctor_id", "specialty", "kol_flag").join(doctor_geo(star), "doctor_id")
     m = calendar(star).select("month_id", "year", "quarter", "month_num", "fiscal_year")
     rx = (star.fact_prescriptions
           .join(F.broadcast(p), "product_id")
           .join(d, "doctor_id")
-          .join(doctor_geo(star), "doctor_id")
           .join(F.broadcast(m), "month_id"))
     margin = (F.col("units_prescribed") * (F.col("unit_price") - F.col("cost_per_unit"))).cast("decimal(22,2)")
     return rx.select(

@@ -187,3 +187,21 @@ def test_assigned_fact_keys_are_dense_in_grain_order(spark):
     from fieldkpi.plans.jobs import assign_fact_keys
     keys = assign_fact_keys(_tie_star(spark)).filter(F.col("fact") == "fact_prescriptions").orderBy("fact_key")
     assert [(r.fact_key, r.grain_1) for r in keys.collect()] == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_measure_slicer_equals_filtering_the_full_grain(spark):
+    from fieldkpi.operators import measures
+    rows = {**geography(2), **catalogue()}
+    rows["fact_prescriptions"] = [rx(1, 202401, 2, 20), rx(2, 202402, 3, 30), rx(1, 202402, 1, 10)]
+    star = star_of(spark, **rows)
+    sliced = measures.sales_measures(star, by=("month_id",), where="month_id = 202402").collect()
+    full = [r for r in measures.sales_measures(star, by=("month_id",)).collect() if r.month_id == 202402]
+    assert sliced == full and sliced[0].units == 4
+
+
+def test_measures_reject_columns_a_fact_cannot_reach(spark):
+    import pytest
+    from fieldkpi.operators import measures
+    star = star_of(spark, **{**geography(1), **catalogue()})
+    with pytest.raises(ValueError):
+        measures.market_measures(star, by=("product_id",))
