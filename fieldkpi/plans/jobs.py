@@ -111,7 +111,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
         path = snapshot_path(root, "published", sid, name)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
-        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS")
+        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
     published = Star(**{name: spark.table(f"{database}.{name}").drop(FACT_KEYS.get(name, "_none"))
                         for name in tables if name != "dim_month"}, calendar=calendar)
     for view, build in VIEW_BUILDERS.items():

@@ -24,6 +24,8 @@ from fieldkpi.operators.clean import drop_impossible, first_load_per_grain
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_MEASURES, RAW_SCHEMAS
 
 TABLE = "fact_prescriptions"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RANKED = ("extracted_at", "units_prescribed", "revenue", "new_patient_count")
 
 
@@ -48,6 +50,9 @@ def start_refresh(spark: SparkSession, source_dir: str, log_dir: str, checkpoint
     ``checkpoint_dir`` keeps source offsets and aggregation state, so a restart
     resumes where the last committed batch stopped.
     """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        # One state row per grain for the whole fact: keep it in RocksDB rather than on the JVM heap.
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     raw = (spark.readStream.schema(RAW_SCHEMAS[TABLE]).option("maxFilesPerTrigger", files_per_batch)
            .parquet(source_dir))
     writer = (best_per_grain(raw).writeStream.outputMode("update").foreachBatch(_append_to_log(log_dir))

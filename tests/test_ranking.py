@@ -71,3 +71,14 @@ def test_stacked_percentiles_match_single_ones(spark):
     assert abs(got.v50 - float(np.percentile(pdf["v"], 50))) < 1e-9
     assert abs(got.v80 - float(np.percentile(pdf["v"], 80))) < 1e-9
     assert abs(got.id25 - float(np.percentile(pdf["id"], 25))) < 1e-9
+
+
+def test_a_hot_value_is_spread_over_range_partitions(spark):
+    # A third of the rows share one value, as zero-revenue doctors would.
+    n = 3000
+    df = spark.range(n).select(F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("v"))
+    o = ranking.ordered(df, [F.col("v").desc(), F.col("id").asc()])
+    sizes = [r[1] for r in o.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1
+    assert max(sizes) < n / 3
+    assert sorted(r.position for r in o.select("position").collect()) == list(range(1, n + 1))
