@@ -11,6 +11,7 @@ import tempfile
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, TABLES
@@ -52,11 +53,16 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", cleaned: bool = False) -> DataFrame:
     """Read one table with its declared schema (parquet, or CSV with a header); raw unless ``cleaned``."""
-    reader = spark.read.schema((CLEAN_SCHEMAS if cleaned else RAW_SCHEMAS)[name])
+    schema = (CLEAN_SCHEMAS if cleaned else RAW_SCHEMAS)[name]
     if fmt == "parquet":
-        return reader.parquet(table_path(folder, name, fmt))
+        return spark.read.schema(schema).parquet(table_path(folder, name, fmt))
     if fmt == "csv":
-        return reader.option("header", True).csv(table_path(folder, name, fmt))
+        # Header CSV is read as text and coerced column by column, so '1403.0' in an
+        # integer column or 't' in a flag becomes a value instead of a dropped field.
+        from fieldkpi.operators.clean import enforce_types
+        text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+        raw = spark.read.schema(text).option("header", True).csv(table_path(folder, name, fmt))
+        return enforce_types(raw, schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -78,7 +84,9 @@ def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
         if fmt == "parquet":
             writer.parquet(table_path(folder, name, fmt))
         elif fmt == "csv":
-            writer.option("header", True).csv(table_path(folder, name, fmt))
+            # Keep microseconds and the offset, so load times survive the round trip exactly.
+            (writer.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+             .csv(table_path(folder, name, fmt)))
         else:
             raise ValueError(f"unsupported format {fmt!r}")
 
