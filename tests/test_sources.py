@@ -22,3 +22,14 @@ def test_csv_round_trip_matches_parquet(spark, scratch_dir):
     assert _same(from_csv.fact_prescriptions, from_parquet.fact_prescriptions)
     assert _same(from_csv.dim_doctor, from_parquet.dim_doctor)
     assert _same(views.doctor_kpi(from_csv), views.doctor_kpi(from_parquet))
+
+
+def test_command_line_runs_a_report_and_signals_failed_checks(spark, scratch_dir, capsys):
+    from fieldkpi.__main__ import main
+    assert main(["report", "data_summary", sf_dir("sf0.001")]) == 0
+    assert "rx_rows" in capsys.readouterr().out
+    code = main(["validate", sf_dir("sf0.001"), "--root", os.path.join(scratch_dir, "out")])
+    from fieldkpi.plans import jobs
+    report = jobs.validate_tables(spark, sf_dir("sf0.001"), os.path.join(scratch_dir, "again"))
+    all_passed = report.filter("check_name = 'all'").first().passed
+    assert code == (0 if all_passed else 1)
