@@ -41,12 +41,20 @@ def build_calendar(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -
 
 
 def period_flags(dim_month: DataFrame) -> DataFrame:
-    """Closed months ranked newest first: 1-12 'TTM', 13-24 'PY', older NULL."""
-    w = Window.orderBy(F.col("month_id").desc())
+    """Closed months ranked newest first: 1-12 'TTM', 13-24 'PY', older NULL.
+
+    Also flags the first and last 6 and 12 closed months, the windows the
+    planted-pattern checks compare. The calendar is months long, so a
+    whole-table window is fine here.
+    """
+    newest = Window.orderBy(F.col("month_id").desc())
+    oldest = Window.orderBy(F.col("month_id").asc())
     ranked = dim_month.filter(~F.col("is_forecast")).select(
-        "month_id", F.row_number().over(w).alias("rnk"))
+        "month_id", F.row_number().over(newest).alias("rnk"), F.row_number().over(oldest).alias("age"))
     band = F.when(F.col("rnk") <= 12, "TTM").when(F.col("rnk") <= 24, "PY")
-    return ranked.select("month_id", band.alias("period_band"), "rnk")
+    return ranked.select("month_id", band.alias("period_band"), "rnk",
+                         (F.col("age") <= 6).alias("first6"), (F.col("rnk") <= 6).alias("last6"),
+                         (F.col("age") <= 12).alias("first12"), (F.col("rnk") <= 12).alias("last12"))
 
 
 def in_period(months: list[int], column: str = "month_id") -> Column:

@@ -218,3 +218,9 @@ def tiles(df: DataFrame, key: str, values: Mapping[str, str], k: int, *, descend
     tiled = o.select("_m", "_k", ntile(k).alias("_t"))
     return tiled.groupBy(F.col("_k").alias(key)).agg(
         *[F.max(F.when(F.col("_m") == name, F.col("_t"))).alias(name) for name in values])
+
+
+def with_serial_key(df: DataFrame, name: str, order: Sequence[Column], *, group: str | None = None) -> DataFrame:
+    """A dense 1..n key in ``order`` (within ``group``), as a load would assign a serial column."""
+    o = ordered(df, order, group=group)
+    return o.select(F.col(POSITION).alias(name), *df.columns)

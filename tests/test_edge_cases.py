@@ -205,3 +205,18 @@ def test_measures_reject_columns_a_fact_cannot_reach(spark):
     star = star_of(spark, **{**geography(1), **catalogue()})
     with pytest.raises(ValueError):
         measures.market_measures(star, by=("product_id",))
+
+
+def test_period_flags_bands_and_windows(spark):
+    from fieldkpi.functions.calendar import period_flags
+    flags = {r.month_id: r for r in period_flags(build_calendar(spark)).collect()}
+    assert flags[202412].period_band == "TTM" and flags[202301].period_band == "PY"
+    assert flags[202212].period_band is None
+    assert flags[202206].first6 and not flags[202207].first6 and flags[202407].last6 and flags[202212].first12
+
+
+def test_serial_key_is_dense_in_order(spark):
+    from fieldkpi.functions.ranking import with_serial_key
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
+    out = with_serial_key(df, "row_id", [F.col("k").asc()]).orderBy("row_id").collect()
+    assert [(r.row_id, r.k) for r in out] == [(1, 1), (2, 2), (3, 3)]
