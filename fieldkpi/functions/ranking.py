@@ -40,23 +40,27 @@ def ordered(df: DataFrame, order: Sequence[Column], *, group: str | None = None,
     over the whole group) for each ``running`` column.
 
     ``order`` must be a total order (end it with a key) for positions to be reproducible.
+    Rows are range-partitioned, sorted within each partition and numbered there
+    (``monotonically_increasing_id`` counts consecutively inside a partition), and
+    that numbering is checkpointed; positions then need only a table with one row
+    per partition and group. Running sums add one window per range partition.
     """
     keys = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
-    ranged = durable(df.repartitionByRange(_partitions(df), *keys)
-                     .withColumn("_pid", F.spark_partition_id()))
+    ranged = durable(df.repartitionByRange(_partitions(df), *keys).sortWithinPartitions(*keys)
+                     .withColumn("_pid", F.spark_partition_id())
+                     .withColumn("_row", F.monotonically_increasing_id()))
     part = ["_pid"] + ([group] if group else [])
-    w = Window.partitionBy(*part).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select(
-        "*", F.row_number().over(w).alias("_local"),
-        *[F.sum(c).over(upto).alias(f"_run_{c}") for c in running])
+    if running:
+        w = Window.partitionBy(*part).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranged = ranged.select("*", *[F.sum(c).over(w).alias(f"_run_{c}") for c in running])
 
     stats = ranged.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_sum_{c}") for c in running])
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in running])
     scope = Window.partitionBy(*([group] if group else []))
     before = scope.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
-        *[F.col(c).alias(f"_o{c}") for c in part],
+        *[F.col(c).alias(f"_o{c}") for c in part], "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         F.sum("_n").over(scope).alias(GROUP_ROWS),
         *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_start_{c}") for c in running],
@@ -64,13 +68,13 @@ def ordered(df: DataFrame, order: Sequence[Column], *, group: str | None = None,
 
     if group is None:
         # One row per range partition: a size bounded by the partition count.
-        joined = local.join(F.broadcast(offsets), local["_pid"] == offsets["_o_pid"])
+        joined = ranged.join(F.broadcast(offsets), ranged["_pid"] == offsets["_o_pid"])
     else:
-        cond = (local["_pid"] == offsets["_o_pid"]) & local[group].eqNullSafe(offsets[f"_o{group}"])
-        joined = local.join(offsets, cond)
+        cond = (ranged["_pid"] == offsets["_o_pid"]) & ranged[group].eqNullSafe(offsets[f"_o{group}"])
+        joined = ranged.join(offsets, cond)
     out = joined.select(
-        *[local[c] for c in df.columns],
-        (F.col("_start") + F.col("_local")).cast("long").alias(POSITION),
+        *[ranged[c] for c in df.columns],
+        (F.col("_start") + F.col("_row") - F.col("_first") + 1).cast("long").alias(POSITION),
         F.col(GROUP_ROWS),
         *[(F.col(f"_start_{c}") + F.col(f"_run_{c}")).alias(f"running_{c}") for c in running],
         *[F.col(f"total_{c}") for c in running])
