@@ -117,7 +117,7 @@ def clean_counts(raw: Star, clean: Star) -> DataFrame:
     return counts.withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
 
 
-def contract_columns(star: Star) -> dict[str, DataFrame]:
+def declared_columns(star: Star) -> dict[str, DataFrame]:
     """Each table projected to its contract columns, in contract order."""
     out = {}
     for name, df in star.tables().items():

@@ -27,11 +27,11 @@ class ChecksFailed(RuntimeError):
 
 def clean_tables(spark: SparkSession, data_dir: str, root: str | None = None,
                  calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Clean all twelve tables, write them with contract columns in order, report rows kept and dropped."""
+    """Clean all twelve tables, write them with their declared columns in order, report rows kept and dropped."""
     root = root or default_root(spark)
     raw = read_star(spark, data_dir, calendar=calendar)
     cleaned = clean.clean_star(raw)
-    sid = write_snapshot(spark, root, "clean", clean.contract_columns(cleaned))
+    sid = write_snapshot(spark, root, "clean", clean.declared_columns(cleaned))
     written = Star(**{name: spark.read.parquet(snapshot_path(root, "clean", sid, name))
                       for name in cleaned.tables()}, calendar=calendar)
     counts = clean.clean_counts(raw, written)
@@ -102,7 +102,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
     star = materialized_clean_star(spark, data_dir, calendar=calendar)
     keys = assign_fact_keys(star)
     tables = {"dim_month": build_calendar(spark, calendar)}
-    tables.update({name: df for name, df in clean.contract_columns(star).items() if name.startswith("dim_")})
+    tables.update({name: df for name, df in clean.declared_columns(star).items() if name.startswith("dim_")})
     tables.update({name: with_fact_key(star, name, keys) for name in FACT_GRAINS})
     sid = write_snapshot(spark, root, "published", tables)
 

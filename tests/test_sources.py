@@ -3,7 +3,7 @@
 import os
 
 from fieldkpi.operators import views
-from fieldkpi.operators.clean import contract_columns
+from fieldkpi.operators.clean import declared_columns
 from fieldkpi.plans.star import load_clean_star
 from fieldkpi.sources.tables import read_star, write_tables
 from tests.support import sf_dir
@@ -16,7 +16,7 @@ def _same(a, b):
 def test_csv_round_trip_matches_parquet(spark, scratch_dir):
     raw = read_star(spark, sf_dir("sf0.001"))
     folder = os.path.join(scratch_dir, "csv")
-    write_tables(contract_columns(raw), folder, fmt="csv")
+    write_tables(declared_columns(raw), folder, fmt="csv")
     from_csv = load_clean_star(spark, folder, fmt="csv")
     from_parquet = load_clean_star(spark, sf_dir("sf0.001"))
     assert _same(from_csv.fact_prescriptions, from_parquet.fact_prescriptions)
