@@ -118,7 +118,7 @@ def clean_counts(raw: Star, clean: Star) -> DataFrame:
 
 
 def declared_columns(star: Star) -> dict[str, DataFrame]:
-    """Each table projected to its contract columns, in contract order."""
+    """Each table projected to its declared columns, in declared order."""
     out = {}
     for name, df in star.tables().items():
         out[name] = df.select(*[f.name for f in RAW_SCHEMAS[name].fields])
