@@ -235,8 +235,9 @@ def mix_shift(star: Star) -> DataFrame:
         F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py"))
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
     out = per_prod.join(F.broadcast(p), "product_id")
-    t_ttm = out.select(F.sum("ttm")).scalar()
-    t_py = out.select(F.sum("py")).scalar()
+    # The catalogue is small, so whole-table windows give the portfolio totals in the same pass.
+    whole = Window.partitionBy()
+    t_ttm, t_py = F.sum("ttm").over(whole), F.sum("py").over(whole)
     shift = (F.col("ttm").cast("decimal(38,6)") * 100 / t_ttm.cast("decimal(38,6)")
              - F.col("py").cast("decimal(38,6)") * 100 / t_py.cast("decimal(38,6)"))
     return out.select(
@@ -251,8 +252,11 @@ def voice_vs_market(star: Star) -> DataFrame:
     """Per product, all history: share of spend against share of our units (shares of whole facts)."""
     units = star.fact_prescriptions.groupBy("product_id").agg(F.sum("units_prescribed").alias("units"))
     spend = star.fact_marketing_spend.groupBy("product_id").agg(F.sum("spend").alias("spend"))
-    t_units = units.select(F.sum("units")).scalar()
-    t_spend = spend.select(F.sum("spend")).scalar()
+    # Shares use totals over the whole facts, taken per product first (a catalogue-sized table).
+    whole = Window.partitionBy()
+    units = units.withColumn("t_units", F.sum("units").over(whole))
+    spend = spend.withColumn("t_spend", F.sum("spend").over(whole))
+    t_units, t_spend = F.col("t_units"), F.col("t_spend")
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
     out = units.join(spend, "product_id").join(F.broadcast(p), "product_id")
     sov = F.col("spend").cast("decimal(38,6)") * 100 / t_spend.cast("decimal(38,6)")

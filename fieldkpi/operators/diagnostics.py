@@ -143,7 +143,7 @@ def territory_coverage_flags(star: Star) -> DataFrame:
 def channel_economics(star: Star, margin: float = MARGIN_PER_CONVERSION) -> DataFrame:
     """Per channel: unrounded ROI and budget share, a return band, and the blended ROI of all spend."""
     ch = views.spend_by_channel(star)
-    total = ch.select(F.sum("spend")).scalar()
+    total = F.sum("spend").over(Window.partitionBy())
     all_spend = star.fact_marketing_spend.agg(F.sum("conversions").alias("c"), F.sum("spend").alias("s"))
     blended = all_spend.select(ratio(F.col("c") * F.lit(margin), F.col("s"))).scalar()
     roi = ratio(F.col("conversions") * F.lit(margin), F.col("spend"))

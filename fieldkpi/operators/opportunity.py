@@ -193,10 +193,12 @@ def recommended_mix(star: Star, source: str = PRINT, fraction: float = 0.5,
     """TTM budget shares before and after moving ``fraction`` of the source channel's share to others."""
     split = split or {DIGITAL: 0.6, KOL: 0.4}
     ch = views.spend_by_channel(star, star.calendar.ttm)
-    total = ch.select(F.sum("spend")).scalar()
-    cur = pct(F.col("spend"), total)
-    move = ch.select(F.sum(F.when(F.col("channel") == source, pct(F.col("spend"), total)))).scalar()
-    move = F.coalesce(move, F.lit(0.0)) * F.lit(fraction)
+    # A handful of channels: whole-table windows give the totals without another scan of the fact.
+    whole = Window.partitionBy()
+    ch = ch.withColumn("cur", pct(F.col("spend"), F.sum("spend").over(whole)))
+    ch = ch.withColumn("moved", F.coalesce(F.sum(F.when(F.col("channel") == source, F.col("cur"))).over(whole),
+                                           F.lit(0.0)) * F.lit(fraction))
+    cur, move = F.col("cur"), F.col("moved")
     rec = F.when(F.col("channel") == source, cur - move)
     for name, w in split.items():
         rec = rec.when(F.col("channel") == name, cur + F.lit(w) * move)

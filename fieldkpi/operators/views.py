@@ -10,7 +10,7 @@ to the optimizer, which broadcasts them only under its size threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldkpi.functions.calendar import build_calendar, in_period, period_flags
@@ -244,7 +244,8 @@ def spend_by_channel(star: Star, months: list[int] | None = None) -> DataFrame:
 def marketing_roi(star: Star, margin: float = MARGIN_PER_CONVERSION) -> DataFrame:
     """Per channel, all history: spend, leads, conversions, gross ROI, cost per conversion, budget share."""
     ch = spend_by_channel(star)
-    total = ch.agg(F.sum("spend")).scalar()
+    # One row per channel: a whole-table window gives the total budget in the same pass.
+    total = F.sum("spend").over(Window.partitionBy())
     return ch.select(
         "channel",
         F.col("spend").cast(MONEY).alias("total_spend"),
