@@ -289,7 +289,7 @@ def rep_scorecard(star: Star, n: int = 30) -> DataFrame:
 
 def coverage_gap_watchlist(star: Star, n: int = 20) -> DataFrame:
     """High-potential territories with bottom-quartile coverage, with their potential quartile."""
-    tk = views.territory_kpi(star)
+    tk = durable(views.territory_kpi(star))
     th = ranking.percentiles_of(tk, {"cov_p25": ("coverage_pct", 0.25), "panel_p50": ("total_panel", 0.5)})
     kept = tk.filter((F.col("coverage_pct") < th.select("cov_p25").scalar())
                      & (F.col("total_panel") > th.select("panel_p50").scalar()))

@@ -23,7 +23,7 @@ from fieldkpi.settings import (
     PRESSURED_TAS,
     PRESSURED_ZONES,
 )
-from fieldkpi.sources.tables import Star
+from fieldkpi.sources.tables import Star, durable
 
 
 def crore(amount: Column) -> Column:
@@ -84,7 +84,7 @@ def revenue_concentration(star: Star, top: float = 0.2) -> DataFrame:
 
 def white_space_doctors(star: Star) -> DataFrame:
     """Doctors above the median panel with TTM calls below the first quartile, and their share."""
-    ds = views.doctor_summary(star)
+    ds = durable(views.doctor_summary(star))
     th = ranking.percentiles_of(ds, {"pan_med": ("patient_panel_size", 0.5), "call_q1": ("ttm_calls", 0.25)})
     pan_med, call_q1 = th.select("pan_med").scalar(), th.select("call_q1").scalar()
     high = F.col("patient_panel_size") > pan_med
@@ -130,7 +130,7 @@ def territory_coverage_flags(star: Star) -> DataFrame:
         F.sum("patient_panel_size").cast("long").alias("panel"), F.count(F.lit(1)).alias("n_doc"),
         F.sum("ttm_calls").cast("long").alias("calls"),
         F.count_if(F.coalesce(F.col("covered"), F.lit(False))).alias("covered"))
-    terr = terr.withColumn("coverage_pct", pct(F.col("covered"), F.col("n_doc")))
+    terr = durable(terr.withColumn("coverage_pct", pct(F.col("covered"), F.col("n_doc"))))
     th = ranking.percentiles_of(terr, {"pan_med": ("panel", 0.5), "cov_q1": ("coverage_pct", 0.25)})
     pan_med, cov_q1 = th.select("pan_med").scalar(), th.select("cov_q1").scalar()
     high = F.coalesce(F.col("panel") > pan_med, F.lit(False))

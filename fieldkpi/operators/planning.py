@@ -111,6 +111,7 @@ def calibrate_to_total(star: Star, target_cr: float) -> DataFrame:
     p = star.dim_product.select("product_id", "unit_price")
     pairs = (star.fact_prescriptions.filter(in_period(star.calendar.ttm)).join(F.broadcast(p), "product_id")
              .groupBy("doctor_id", "product_id", "unit_price").agg(F.sum("units_prescribed").cast("long").alias("units")))
+    pairs = durable(pairs)
     total = pairs.select(F.sum(F.col("units") * F.col("unit_price"))).scalar()
     scale = ratio(F.lit(float(target_cr) * 1e7), total)
     return pairs.select("doctor_id", "product_id", "units", "unit_price",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldkpi.functions import ranking
 from fieldkpi.operators import views
 from fieldkpi.operators.views import MONEY, view_sql
-from fieldkpi.sources.tables import Star
+from fieldkpi.sources.tables import Star, durable
 
 
 def top_doctors(star: Star, region_id: int | None = None, limit: int = 20) -> DataFrame:
@@ -24,7 +24,8 @@ def top_doctors(star: Star, region_id: int | None = None, limit: int = 20) -> Da
     if region_id is not None:
         dk = dk.filter(F.col("region_id") == region_id)
     names = star.dim_doctor.select("doctor_id", "doctor_name")
-    dk = dk.join(names, "doctor_id")
+    # The scope feeds a count, a cut and the ranking: aggregate the facts behind it once.
+    dk = durable(dk.join(names, "doctor_id"))
     n_scope = dk.select(F.count(F.lit(1))).scalar()
     cut = dk.orderBy(F.col("ttm_revenue").desc()).limit(limit).select(F.min("ttm_revenue")).scalar()
     kept = dk.filter(F.col("ttm_revenue") >= cut)
@@ -59,7 +60,7 @@ def hospital_values(star: Star) -> DataFrame:
 
 def underserved_territories(star: Star, limit: int = 20) -> DataFrame:
     """Territories above the median panel, least covered first; no coverage threshold."""
-    tk = views.territory_kpi(star)
+    tk = durable(views.territory_kpi(star))
     p50 = ranking.percentiles(tk, "total_panel", {"p50": 0.5}).select("p50").scalar()
     kept = tk.filter(F.col("total_panel") > p50)
     return kept.orderBy(F.col("coverage_pct").asc(), F.col("total_panel").desc(), F.col("territory_id").asc()) \
