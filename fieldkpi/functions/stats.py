@@ -41,8 +41,9 @@ def minmax_scale(df: DataFrame, column: str, name: str, *, by: Sequence[str] = (
     """
     x = F.col(column).cast("double")
     if not by:
-        bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-        lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+        # One struct-valued subquery carries both bounds, so the input is aggregated once.
+        bounds = df.agg(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi")).alias("b")).select("b").scalar()
+        lo, hi = bounds.getField("lo"), bounds.getField("hi")
         return df.withColumn(name, _scaled(x, lo, hi, eps))
     bounds = df.groupBy(*by).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
     out = df.join(bounds, list(by), "left")

@@ -254,10 +254,11 @@ def opportunity_score(star: Star, weights: dict[str, float] | None = None,
     df = durable(joined)
     raw = {"headroom": "white_space_value", "momentum": "momentum_raw", "accessibility": "ttm_calls",
            "competitive": "comp_raw"}
-    bounds = df.agg(*[F.min(F.col(c).cast("double")).alias(f"{k}_lo") for k, c in raw.items()],
-                    *[F.max(F.col(c).cast("double")).alias(f"{k}_hi") for k, c in raw.items()])
-    df = df.withColumns({k: scaled(F.col(c).cast("double"), bounds.select(f"{k}_lo").scalar(),
-                                   bounds.select(f"{k}_hi").scalar()) for k, c in raw.items()})
+    bounds = df.agg(F.struct(*[F.min(F.col(c).cast("double")).alias(f"{k}_lo") for k, c in raw.items()],
+                             *[F.max(F.col(c).cast("double")).alias(f"{k}_hi") for k, c in raw.items()])
+                    .alias("b")).select("b").scalar()
+    df = df.withColumns({k: scaled(F.col(c).cast("double"), bounds.getField(f"{k}_lo"), bounds.getField(f"{k}_hi"))
+                         for k, c in raw.items()})
     score = F.lit(100.0) * (F.lit(w["potential"]) * F.col("potential_index") + F.lit(w["headroom"]) * F.col("headroom")
                             + F.lit(w["momentum"]) * F.col("momentum")
                             + F.lit(w["accessibility"]) * F.col("accessibility")

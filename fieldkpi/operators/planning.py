@@ -101,9 +101,9 @@ def spend_intensity(star: Star) -> DataFrame:
     out = grid.join(spend, ["product_id", "region_id", "month_id"], "left").select(
         "product_id", "region_id", "month_id", F.coalesce(F.col("spend"), F.lit(0)).cast(MONEY).alias("spend"))
     out = durable(out)
-    b = out.agg(F.min("spend").cast("double").alias("lo"), F.max("spend").cast("double").alias("hi"))
-    return out.withColumn("intensity", scaled(F.col("spend").cast("double"), b.select("lo").scalar(),
-                                              b.select("hi").scalar()))
+    b = out.agg(F.struct(F.min("spend").cast("double").alias("lo"),
+                         F.max("spend").cast("double").alias("hi")).alias("b")).select("b").scalar()
+    return out.withColumn("intensity", scaled(F.col("spend").cast("double"), b.getField("lo"), b.getField("hi")))
 
 
 def calibrate_to_total(star: Star, target_cr: float) -> DataFrame:
