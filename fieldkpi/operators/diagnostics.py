@@ -201,8 +201,9 @@ def headline_kpis(star: Star, margin: float = MARGIN_PER_CONVERSION) -> DataFram
     bands = star.fact_prescriptions.agg(
         F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm"),
         F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py"))
-    ttm_cr = bands.select(crore(F.col("ttm"))).scalar()
-    yoy = bands.select(pct(F.col("ttm") - F.col("py"), F.col("py"))).scalar()
+    b = bands.select(F.struct(crore(F.col("ttm")).alias("ttm_cr"),
+                              pct(F.col("ttm") - F.col("py"), F.col("py")).alias("yoy")).alias("b")).select("b").scalar()
+    ttm_cr, yoy = b.getField("ttm_cr"), b.getField("yoy")
     top20 = revenue_concentration(star).filter("is_headline").select(F.max("cum_revenue_pct")).scalar()
     spend = star.fact_marketing_spend.agg(F.sum("conversions").alias("c"), F.sum("spend").alias("s"))
     blended = spend.select(ratio(F.col("c") * F.lit(margin), F.col("s"))).scalar()
