@@ -366,3 +366,35 @@ SELECT rep_id, doctor_id, priority_tier, ttm_calls AS current_calls,
        SUM(ttm_calls) OVER (PARTITION BY rep_id) * cad / SUM(cad) OVER (PARTITION BY rep_id) AS new_calls,
        SUM(cad) OVER (PARTITION BY rep_id) / NULLIF(12 * tgt, 0) AS workload
 FROM dr""")
+
+
+def territory_workload(star: Star, cadence: dict[str, float] | None = None, months: int = 12) -> DataFrame:
+    """Per rep's territory: calls a month the tier cadence requires against the rep's monthly target.
+
+    ``required_monthly_calls`` = sum of the doctors' yearly cadences / 12; ``workload`` = that / target
+    (NULL for a zero target); ``overloaded`` when above 1.
+    """
+    plan = reallocate_calls(star, cadence)
+    reps = star.dim_sales_rep.select("rep_id", "territory_id", "monthly_call_target")
+    per_rep = plan.groupBy("rep_id").agg(
+        F.count(F.lit(1)).alias("doctors"), F.count_if(F.col("priority_tier") == "P1").alias("p1_doctors"),
+        F.sum("current_calls").cast("long").alias("ttm_calls"), F.max("workload").alias("workload"))
+    out = per_rep.join(reps, "rep_id")
+    return out.select(
+        "territory_id", "rep_id", "doctors", "p1_doctors", "ttm_calls",
+        (F.col("workload") * F.col("monthly_call_target")).alias("required_monthly_calls"),
+        F.col("monthly_call_target").cast("int").alias("monthly_call_target"), "workload",
+        F.coalesce(F.col("workload") > 1, F.lit(False)).alias("overloaded"))
+
+
+TERRITORY_WORKLOAD_SQL = view_sql(opportunity.OPPORTUNITY_SCORE_SQL_CTE + """
+, dr AS (SELECT s.rep_id, s.territory_id, s.monthly_call_target AS tgt, o.priority_tier, ds.ttm_calls,
+                CASE o.priority_tier WHEN 'P1' THEN 18.0 WHEN 'P2' THEN 9.0 WHEN 'P3' THEN 3.0 END AS cad
+         FROM c_doctor d JOIN dim_sales_rep s ON s.territory_id = d.territory_id
+         JOIN doctor_summary ds ON ds.doctor_id = d.doctor_id JOIN os o ON o.doctor_id = d.doctor_id)
+SELECT territory_id, rep_id, COUNT(*) AS doctors, COUNT(*) FILTER (WHERE priority_tier = 'P1') AS p1_doctors,
+       CAST(SUM(ttm_calls) AS BIGINT) AS ttm_calls,
+       SUM(cad) / NULLIF(12 * MAX(tgt), 0) * MAX(tgt) AS required_monthly_calls,
+       CAST(MAX(tgt) AS INTEGER) AS monthly_call_target, SUM(cad) / NULLIF(12 * MAX(tgt), 0) AS workload,
+       COALESCE(SUM(cad) / NULLIF(12 * MAX(tgt), 0) > 1, FALSE) AS overloaded
+FROM dr GROUP BY territory_id, rep_id""")

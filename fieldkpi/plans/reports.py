@@ -444,3 +444,8 @@ def date_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales measures at therapeutic-area and product level with a grand total."""
     return measures.drill(load_clean_star(spark, data_dir), "product")
+
+
+def territory_workload(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Calls a month the priority-tier cadence requires in each rep's territory, against the rep's target."""
+    return planning.territory_workload(load_clean_star(spark, data_dir), **kw)

@@ -109,6 +109,7 @@ TWINS = {
     "spend_intensity": planning.SPEND_INTENSITY_SQL,
     "phase_budget": planning.PHASE_BUDGET_SQL,
     "reallocate_calls": planning.REALLOCATE_CALLS_SQL,
+    "territory_workload": planning.TERRITORY_WORKLOAD_SQL,
     "assign_fact_keys": jobs.ASSIGN_FACT_KEYS_SQL,
 }
 
