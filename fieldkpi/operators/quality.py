@@ -579,3 +579,44 @@ def contract_check(star: Star) -> DataFrame:
                              "violations"))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("violations") == 0)
+
+
+def _contract_check_sql() -> str:
+    """The constraint audit in DuckDB, generated from the same declared constraints."""
+    from fieldkpi.sources.schemas import RAW_SCHEMAS
+    source = {"dim_doctor": "c_doctor", "dim_month": "cal"}
+    parts = []
+    for table in RAW_SCHEMAS:
+        src = source.get(table, table)
+        for f in RAW_SCHEMAS[table].fields:
+            if f.name != "extracted_at" and (table, f.name) not in NULLABLE:
+                parts.append(f"SELECT '{table}.{f.name} NOT NULL', '{table}', 'not_null', "
+                             f"COUNT(*) FILTER (WHERE {f.name} IS NULL) FROM {src}")
+        for col, n in VARCHAR_LENGTHS.get(table, {}).items():
+            parts.append(f"SELECT '{table}.{col} length <= {n}', '{table}', 'length', "
+                         f"COUNT(*) FILTER (WHERE NOT COALESCE(length({col}) <= {n}, TRUE)) FROM {src}")
+        for (t, col), allowed in ENUMERATIONS.items():
+            if t == table:
+                values = ", ".join("'" + v + "'" for v in allowed)
+                parts.append(f"SELECT '{table}.{col} in enumeration', '{table}', 'enumeration', "
+                             f"COUNT(*) FILTER (WHERE NOT COALESCE({col} IN ({values}), TRUE)) FROM {src}")
+        for rule in RANGE_RULES.get(table, ()):
+            parts.append(f"SELECT '{table} {rule}', '{table}', 'range', "
+                         f"COUNT(*) FILTER (WHERE NOT COALESCE({rule}, TRUE)) FROM {src}")
+        for key in UNIQUE_KEYS.get(table, ()):
+            kind = "primary_key" if key[0] == RAW_SCHEMAS[table].fields[0].name and len(key) == 1 else "unique"
+            cols = ", ".join(key)
+            parts.append(f"SELECT '{table} unique ({cols})', '{table}', '{kind}', "
+                         f"(SELECT COUNT(*) - COUNT(DISTINCT ({cols})) FROM {src})")
+    for child, col, parent, key in DECLARED_FOREIGN_KEYS:
+        parts.append(f"SELECT 'FK {child}.{col} -> {parent}.{key}', '{child}', 'foreign_key', "
+                     f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN "
+                     f"(SELECT {key} FROM {source.get(parent, parent)} WHERE {key} IS NOT NULL)) "
+                     f"FROM {source.get(child, child)}")
+    body = " UNION ALL ".join(parts)
+    return view_sql(f", k(check_name, table_name, constraint_type, violations) AS ({body}) "
+                    "SELECT check_name, table_name, constraint_type, CAST(violations AS BIGINT) AS violations, "
+                    "violations = 0 AS passed FROM k")
+
+
+CONTRACT_CHECK_SQL = _contract_check_sql()

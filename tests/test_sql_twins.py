@@ -110,6 +110,7 @@ TWINS = {
     "phase_budget": planning.PHASE_BUDGET_SQL,
     "reallocate_calls": planning.REALLOCATE_CALLS_SQL,
     "territory_workload": planning.TERRITORY_WORKLOAD_SQL,
+    "contract_check": quality.CONTRACT_CHECK_SQL,
     "assign_fact_keys": jobs.ASSIGN_FACT_KEYS_SQL,
 }
 
