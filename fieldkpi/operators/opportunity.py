@@ -237,7 +237,6 @@ def opportunity_score(star: Star, weights: dict[str, float] | None = None,
     w = weights or {"potential": 0.30, "headroom": 0.30, "momentum": 0.15, "accessibility": 0.15,
                     "competitive": 0.10}
     cal = star.calendar
-    m = F.col("month_id")
     ds = views.doctor_summary(star).select("doctor_id", "ttm_units", "ttm_calls")
     py = star.fact_prescriptions.filter(in_period(cal.py)).groupBy("doctor_id").agg(
         F.sum("units_prescribed").alias("py_units"))
