@@ -220,3 +220,17 @@ def test_serial_key_is_dense_in_order(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
     out = with_serial_key(df, "row_id", [F.col("k").asc()]).orderBy("row_id").collect()
     assert [(r.row_id, r.k) for r in out] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_time_measures_by_hand(spark):
+    from fieldkpi.operators import measures
+    rows = {**geography(1), **catalogue()}
+    # Revenue in 2023-01, 2023-03 and 2024-01 only.
+    rows["fact_prescriptions"] = [rx(1, 202301, 1, 100), rx(1, 202303, 1, 300), rx(1, 202401, 1, 50)]
+    out = {r.month_id: r for r in measures.time_measures(star_of(spark, **rows)).collect()}
+    assert sorted(out) == [202301, 202303, 202401]
+    assert out[202303].rolling_12m == money(400) and out[202303].same_month_ly is None
+    assert out[202303].avg_3m == 200.0
+    # 2024-01 looks back to 2023-02, so 2023-01 drops out of the rolling year.
+    assert out[202401].rolling_12m == money(350) and out[202401].same_month_ly == money(100)
+    assert abs(out[202401].yoy_ratio - (-0.5)) < 1e-12 and out[202401].avg_3m == 50.0
