@@ -82,3 +82,14 @@ def test_a_hot_value_is_spread_over_range_partitions(spark):
     assert len(sizes) > 1
     assert max(sizes) < n / 3
     assert sorted(r.position for r in o.select("position").collect()) == list(range(1, n + 1))
+
+
+def test_ntile_formula_matches_sql_ntile_for_many_sizes(spark):
+    # NTILE puts the first (n mod k) tiles one row larger; compare with Spark's own ntile on small frames.
+    from pyspark.sql import Window
+    for n in (1, 2, 3, 7, 9, 10, 11, 19, 23, 100):
+        df = spark.range(1, n + 1).select(F.col("id").alias("position"), F.lit(n).alias("group_rows"))
+        got = [r.t for r in df.select(ranking.ntile(10).alias("t")).orderBy("position").collect()]
+        want = [r.t for r in df.select(F.ntile(10).over(Window.orderBy("position")).alias("t"))
+                .orderBy("position").collect()]
+        assert got == want, n
