@@ -398,3 +398,10 @@ SELECT territory_id, rep_id, COUNT(*) AS doctors, COUNT(*) FILTER (WHERE priorit
        CAST(MAX(tgt) AS INTEGER) AS monthly_call_target, SUM(cad) / NULLIF(12 * MAX(tgt), 0) AS workload,
        COALESCE(SUM(cad) / NULLIF(12 * MAX(tgt), 0) > 1, FALSE) AS overloaded
 FROM dr GROUP BY territory_id, rep_id""")
+
+VALUE_DECILES_BY_TA_SQL = view_sql("""
+, m AS (SELECT ta_id AS group_id, doctor_id, CAST(SUM(revenue) AS DECIMAL(24,2)) AS value
+        FROM rx_enriched WHERE month_id BETWEEN 202401 AND 202412 GROUP BY 1, 2)
+SELECT group_id, doctor_id, value,
+       CAST(ntile(10) OVER (PARTITION BY group_id ORDER BY value DESC, doctor_id) AS INTEGER) AS decile
+FROM m""")

@@ -150,3 +150,10 @@ JOB_TWINS = {
 def test_job_output_matches_sql_twin(spark, scratch_dir, name):
     folder = sf_dir("sf0.01")
     assert_same(getattr(jobs, name)(spark, folder, scratch_dir), JOB_TWINS[name], folder, tol=1e-6)
+
+
+def test_value_deciles_within_therapeutic_areas(spark):
+    from fieldkpi.plans.star import load_clean_star
+    folder = sf_dir("sf0.01")
+    out = planning.value_deciles(load_clean_star(spark, folder), within="ta")
+    assert_same(out, planning.VALUE_DECILES_BY_TA_SQL, folder, tol=1e-6)
