@@ -234,3 +234,17 @@ def test_time_measures_by_hand(spark):
     # 2024-01 looks back to 2023-02, so 2023-01 drops out of the rolling year.
     assert out[202401].rolling_12m == money(350) and out[202401].same_month_ly == money(100)
     assert abs(out[202401].yoy_ratio - (-0.5)) < 1e-12 and out[202401].avg_3m == 50.0
+
+
+def test_return_bands_are_strict_at_one_and_two(spark):
+    from fieldkpi.operators import diagnostics
+    rows = {**geography(1), **catalogue()}
+    rows["dim_campaign"] = [(1, 11, "A", "Print & Conferences", "O", 202401, 202412),
+                            (2, 11, "B", "Digital & CME", "O", 202401, 202412),
+                            (3, 11, "C", "Field Samples", "O", 202401, 202412)]
+    # ROI = conversions x 5000 / spend: exactly 1, exactly 2, and 0.5.
+    rows["fact_marketing_spend"] = [(1, 11, 1, 202401, money(5000), 9, 1, T0),
+                                    (2, 11, 1, 202401, money(5000), 9, 2, T0),
+                                    (3, 11, 1, 202401, money(10000), 9, 1, T0)]
+    bands = {r.channel: r.band for r in diagnostics.channel_economics(star_of(spark, **rows)).collect()}
+    assert bands == {"Print & Conferences": "between", "Digital & CME": "between", "Field Samples": "below 1"}
