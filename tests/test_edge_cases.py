@@ -248,3 +248,15 @@ def test_return_bands_are_strict_at_one_and_two(spark):
                                     (3, 11, 1, 202401, money(10000), 9, 1, T0)]
     bands = {r.channel: r.band for r in diagnostics.channel_economics(star_of(spark, **rows)).collect()}
     assert bands == {"Print & Conferences": "between", "Digital & CME": "between", "Field Samples": "below 1"}
+
+
+def test_white_space_folds_specialty_text_and_floors_at_zero(spark):
+    rows = {**geography(3, panel={1: 10, 2: 10, 3: 10}), **catalogue()}
+    rows["dim_doctor"] = [(1, None, 10, "Dr 1", " Physician ", 1, 10, False),
+                          (2, None, 10, "Dr 2", "physician", 1, 10, False),
+                          (3, None, 10, "Dr 3", "Physician", 1, 10, False)]
+    rows["fact_prescriptions"] = [rx(1, 202406, 10, 100), rx(2, 202406, 20, 200), rx(3, 202406, 30, 300)]
+    ws = {r.doctor_id: r for r in opportunity.doctor_white_space(star_of(spark, **rows)).collect()}
+    assert {r.spec for r in ws.values()} == {"physician"}
+    # Units per patient 1, 2, 3: the P75 is 2.5, so potentials are 25 units at a price of 10.
+    assert [round(ws[d].white_space_value, 9) for d in (1, 2, 3)] == [150.0, 50.0, 0.0]
