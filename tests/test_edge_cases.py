@@ -260,3 +260,17 @@ def test_white_space_folds_specialty_text_and_floors_at_zero(spark):
     assert {r.spec for r in ws.values()} == {"physician"}
     # Units per patient 1, 2, 3: the P75 is 2.5, so potentials are 25 units at a price of 10.
     assert [round(ws[d].white_space_value, 9) for d in (1, 2, 3)] == [150.0, 50.0, 0.0]
+
+
+def test_best_and_worst_grower_ties_go_to_the_smaller_brand(spark):
+    from fieldkpi.operators import diagnostics
+    rows = geography(1)
+    rows["dim_therapeutic_area"] = [(1, "Cardiometabolic", "Flat")]
+    rows["dim_product"] = [(p, 1, name, "M", "Tablet", money(10), money(4), dt.date(2015, 1, 1), "Mature")
+                           for p, name in ((11, "Beta"), (12, "Alpha"), (13, "Gamma"))]
+    # Beta and Alpha both double; Gamma halves.
+    rows["fact_prescriptions"] = [rx(1, 202306, 1, 100, product=11), rx(1, 202406, 1, 200, product=11),
+                                  rx(1, 202306, 1, 50, product=12), rx(1, 202406, 1, 100, product=12),
+                                  rx(1, 202306, 1, 100, product=13), rx(1, 202406, 1, 50, product=13)]
+    out = {r.brand_name: (r.is_best, r.is_worst) for r in diagnostics.brand_growth(star_of(spark, **rows)).collect()}
+    assert out == {"Alpha": (True, False), "Beta": (False, False), "Gamma": (False, True)}
