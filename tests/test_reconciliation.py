@@ -27,3 +27,14 @@ def test_totals_reconcile(spark):
                               .join(star.dim_region.select("region_id"), "region_id").select("doctor_id"))
     calls = star.fact_sales_calls.join(doctors_in_territories, "doctor_id").agg(F.sum("calls_made")).first()[0]
     assert territories == calls
+
+
+def test_histograms_and_grids_cover_every_doctor(spark):
+    from fieldkpi.operators import analysis, planning
+    star = load_clean_star(spark, sf_dir("sf0.01"))
+    cal = star.calendar
+    prescribers = star.fact_prescriptions.filter(F.col("month_id").isin(cal.months())).select("doctor_id").distinct()
+    assert analysis.decile_migration(star).agg(F.sum("doctors")).first()[0] == prescribers.count()
+    kpi_doctors = views.doctor_kpi(star).count()
+    assert planning.nine_box(star).agg(F.sum("doctors")).first()[0] == kpi_doctors
+    assert analysis.call_decile_response(star).agg(F.sum("doctors")).first()[0] == star.dim_doctor.count()
