@@ -274,3 +274,13 @@ def test_best_and_worst_grower_ties_go_to_the_smaller_brand(spark):
                                   rx(1, 202306, 1, 100, product=13), rx(1, 202406, 1, 50, product=13)]
     out = {r.brand_name: (r.is_best, r.is_worst) for r in diagnostics.brand_growth(star_of(spark, **rows)).collect()}
     assert out == {"Alpha": (True, False), "Beta": (False, False), "Gamma": (False, True)}
+
+
+def test_a_region_without_sales_is_led_by_a_zero_revenue_doctor(spark):
+    rows = {**geography(2), **catalogue()}
+    rows["dim_region"].append((2, 2, "Southern Highlands", "Region B", "State B", 101))
+    rows["dim_territory"].append((20, 2, 501, "T2", "City", "Metro"))
+    rows["dim_doctor"].append((7, None, 20, "Dr 7", "Physician", 3, 50, False))
+    rows["fact_prescriptions"] = [rx(1, 202406, 5, 50)]
+    leaders = {r.region_id: (r.doctor_id, r.ttm_rev_lakh) for r in analysis.region_leaders(star_of(spark, **rows)).collect()}
+    assert leaders == {1: (1, 0.0), 2: (7, 0.0)}
