@@ -71,3 +71,13 @@ def test_approximate_thresholds_are_near_rank_values(spark):
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         # Ranks are whole numbers, so the bound is never tighter than one rank.
         assert ranks and min(abs(k - r.p * n) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_incentive_table_is_replaced_by_the_latest_run(spark, scratch_dir):
+    folder = sf_dir("sf0.001")
+    first = jobs.rep_incentives(spark, folder, scratch_dir, high=1e12, low=1e12)
+    assert first.filter(F.col("incentive_bonus") != 0).count() == 0
+    second = jobs.rep_incentives(spark, folder, scratch_dir, high=0, low=0)
+    latest = snapshots.read_snapshot_table(spark, scratch_dir, "incentives", "rep_incentives")
+    assert latest.filter(F.col("incentive_bonus") == 0).count() == latest.filter(F.col("total_revenue") == 0).count()
+    assert second.count() == latest.count() == first.count()
