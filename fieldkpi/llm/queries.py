@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 from fieldkpi.llm.decontamination import find_benchmark_items
 from fieldkpi.llm.language import fit_languages, identify_languages
+from fieldkpi.llm.license_scan import find_licenses
 from fieldkpi.llm.mixing import Mix, plan_mix, repeating_weights
 from fieldkpi.llm.near_duplicates import near_duplicate_classes
 from fieldkpi.llm.packed_tokens import read_token_index, write_token_blocks
-from fieldkpi.sources.tables import ensure_checkpoint_dir, table_path
+from fieldkpi.llm.quality_model import fit_quality, score_quality
+from fieldkpi.llm.quality_rules import judge_quality
+from fieldkpi.llm.secret_scan import PATTERNS, RANDOM, labelled_tokens, scan_secrets, span_list, train
+from fieldkpi.llm.text_features import with_text_counts
+from fieldkpi.sources.tables import durable, ensure_checkpoint_dir, table_path
 
 SOURCE_MIX = Mix(repeating_weights(3, 1, 2), share=1.5, most_repeats=2)
 
@@ -74,3 +79,40 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "source")
     return plan_mix(docs, SOURCE_MIX).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = scan_secrets(docs, train(labelled_tokens(docs)))
+    return found.select(
+        "doc_id", *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(span_list(*PATTERNS), 256).alias("base_sha256"), span_list(*PATTERNS, RANDOM).alias("spans"),
+        F.size(RANDOM).cast("bigint").alias("n_random"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep or drop each document: two fixed limits first, then the posterior of all quality rules."""
+    counted = durable(with_text_counts(read(spark, folder, "documents").select("doc_id", "text")).drop("text"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judge_quality(counted).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("p_good") >= 0.5)).alias("kept"), "p_good", "votes")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being marked as good; a fifth of the documents is held out of the fit."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    held_out = fold(5) == 0
+    counted = durable(with_text_counts(docs).drop("text"))
+    model = fit_quality(counted.where(~held_out).join(labels, "doc_id"))
+    return score_quality(counted, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that name a licence, with its name and the sentences that show it."""
+    found = find_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.where("size(licenses) > 0").select("doc_id", "licenses", "license_sentences")
