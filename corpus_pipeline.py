@@ -17,17 +17,19 @@ from fieldkpi.llm.language import fit_languages, identify_languages
 from fieldkpi.llm.mixing import mix_documents
 from fieldkpi.llm.near_duplicates import keep_one_per_class
 from fieldkpi.llm.packed_tokens import read_token_index, write_token_blocks
-from fieldkpi.llm.queries import SOURCE_MIX, new_folder, read, tokenizer_file
+from fieldkpi.llm.queries import SOURCE_MIX, new_folder, read, send_few_texts_at_once, tokenizer_file
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language, judged by the labelled ones; fill in missing languages."""
+    send_few_texts_at_once(spark)
     found = identify_languages(docs, fit_languages(docs)).where("NOT lang_rejected")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate class."""
+    send_few_texts_at_once(spark)
     return keep_one_per_class(docs)
 
 
@@ -44,6 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the corpus as packed token ids and list what each document became."""
+    send_few_texts_at_once(spark)
     path = new_folder(spark, "tokens")
     write_token_blocks(docs, path, tokenizer_file())
     return read_token_index(spark, path)

@@ -21,7 +21,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -186,14 +185,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_per_pass:
 def _searcher(docs: DataFrame, index: BenchmarkIndex):
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    @F.pandas_udf(MATCHES)
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-            found = []
-            for part in text_slices([batch], max_bytes=1 << 18):
-                found += shared.value.search(part.column("text"))
-            yield pd.Series([[{"item_id": i, "start_word": s, "similarity": x} for i, s, x in row] for row in found],
-                            dtype=object)
+    @F.arrow_udf(MATCHES)
+    def search(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        match = pa.struct({"item_id": pa.int64(), "start_word": pa.int64(), "similarity": pa.float64()})
+        for part in text_slices((pa.RecordBatch.from_arrays([texts], ["text"]) for texts in arrays), max_bytes=1 << 18):
+            found = shared.value.search(part.column("text"))
+            yield pa.array([[dict(zip(match.names, x)) for x in row] for row in found], pa.list_(match))
 
     return search

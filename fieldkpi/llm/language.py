@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -128,20 +127,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                            F.lit(True).alias("lang_rejected"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few centroids for each language
 
-    @F.pandas_udf("lang_pred string, lang_score double, lang_rejected boolean")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, lang_score double, lang_rejected boolean")
+    def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = shared.value
         names = np.array(fitted.languages, dtype=object)
-        for texts in batches:
-            parts = []
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-            for part in text_slices([batch], max_bytes=1 << 20):
-                best, score, lettered = fitted.nearest(part.column("text"))
-                parts.append(pd.DataFrame({
-                    "lang_pred": np.where(lettered, names[best], UNDETERMINED),
-                    "lang_score": np.where(lettered, score, 0.0).astype(float),
-                    "lang_rejected": ~lettered | (score < fitted.least[best])}))
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
-                {"lang_pred": [], "lang_score": [], "lang_rejected": []})
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]) for texts in arrays):
+            best, score, lettered = fitted.nearest(part.column("text"))
+            yield pa.StructArray.from_arrays([
+                pa.array(np.where(lettered, names[best], UNDETERMINED), pa.string()),
+                pa.array(np.where(lettered, score, 0.0), pa.float64()),
+                pa.array(~lettered | (score < fitted.least[best])),
+            ], ["lang_pred", "lang_score", "lang_rejected"])
 
     return docs.withColumn("_l", predict("text")).select(*docs.columns, "_l.*")

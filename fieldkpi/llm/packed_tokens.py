@@ -32,7 +32,7 @@ END_ID = 0
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = """shard int, block bigint, shard_start bigint, bits int, first_doc bigint, last_doc bigint,
                   doc_ids array<bigint>, ends array<bigint>, ids binary"""
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 350_000
 # How byte-level BPE tokenizers split a text before they encode its parts.
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Their vocabulary spells each byte as one printable character: itself, or else the next one from 256 on.
@@ -87,16 +87,16 @@ class WordwiseEncoder:
         self.parts = regex.compile(BYTE_LEVEL_PARTS).findall
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = "|".join([f"[ \\n]{WHITE}", f"{WHITE}[ \\n]", r"\x00", *added])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """The place of each piece in ``starts``; pieces not met before are encoded now."""
         if len(self.known) > KNOWN_PIECES:
-            self._forget()
+            self.forget()
         new = [p for p in pieces if p not in self.known]
         if new:
             parts = "\0".join(self.parts("".join(new))).encode().decode("latin-1").translate(BYTE_SYMBOLS)
@@ -149,7 +149,7 @@ class WordwiseEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordwiseEncoder:
-    """One encoder for each Python worker, so that later tasks know the pieces of earlier ones."""
+    """One encoder for each Python worker, as reading a vocabulary takes a while."""
     return WordwiseEncoder(tokenizer_json)
 
 
@@ -180,6 +180,7 @@ def _pack(tokenizer_json: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                 held, block, start = [], block + 1, start + n
         if held:
             yield close()
+        encoder.forget()
 
     return blocks
 

@@ -17,6 +17,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Expected shares of votes on bad (0) and good (1) texts before any are seen: few good texts are voted down.
+EXPECTED = {0: {-1: 0.25, 0: 0.30, 1: 0.45}, 1: {-1: 0.005, 0: 0.395, 1: 0.60}}
+TRUST = 1.0
+
 
 def _vote(value: Column, good: Column, bad: Column) -> Column:
     return F.when(value.isNull(), 0).when(bad, -1).when(good, 1).otherwise(0)
@@ -51,21 +55,22 @@ def estimate(patterns: Mapping[tuple[int, ...], int], turns: int = 100) -> dict[
     ``patterns`` counts documents by votes. The estimate starts by believing votes
     against a document, since rules are written to catch faults, and then weighs every
     rule by how well it fits the others; it assumes that rules err independently.
+    What rules are expected to do counts like ``TRUST`` times as many documents again.
     """
     if not patterns:
         return {}
-    n_rules = len(next(iter(patterns)))
-    good = {p: 0.1 if -1 in p else 0.9 for p in patterns}
+    n_rules, trust = len(next(iter(patterns))), TRUST * sum(patterns.values())
+    good = {p: 0.01 if -1 in p else 0.99 for p in patterns}
     for _ in range(turns):
-        total = {y: 2.0 for y in (0, 1)}
-        votes = {(y, k, v): 1.0 for y in (0, 1) for k in range(n_rules) for v in (-1, 0, 1)}
+        total = {y: 1.0 for y in (0, 1)}
+        votes = {(y, k, v): 1 + trust * EXPECTED[y][v] for y in (0, 1) for k in range(n_rules) for v in (-1, 0, 1)}
         for pattern, n in patterns.items():
             for y, weight in ((1, n * good[pattern]), (0, n * (1 - good[pattern]))):
                 total[y] += weight
                 for k, v in enumerate(pattern):
                     votes[y, k, v] += weight
         odds = {p: math.log(total[1] / total[0]) + sum(
-            math.log(votes[1, k, v] / (total[1] + 1)) - math.log(votes[0, k, v] / (total[0] + 1))
+            math.log(votes[1, k, v] / (total[1] + trust + 2)) - math.log(votes[0, k, v] / (total[0] + trust + 2))
             for k, v in enumerate(p)) for p in patterns}
         good = {p: 1 / (1 + math.exp(-max(-500.0, min(500.0, x)))) for p, x in odds.items()}
     return good

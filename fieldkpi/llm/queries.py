@@ -29,9 +29,15 @@ SOURCE_MIX = Mix(repeating_weights(3, 1, 2), share=1.5, most_repeats=2)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    send_few_texts_at_once(spark)
     return spark.read.parquet(table_path(folder, table))
 
 
+def send_few_texts_at_once(spark: SparkSession) -> None:
+    """Let Spark hand 1,000 rows at a time to Python: its default of 10,000 whole texts takes much memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder not used before, in the storage that all executors share."""
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

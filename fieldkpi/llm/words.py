@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -37,6 +37,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # Python workers live on, beside the executor's own memory
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
