@@ -238,8 +238,8 @@ def mix_shift(star: Star) -> DataFrame:
     # The catalogue is small, so whole-table windows give the portfolio totals in the same pass.
     whole = Window.partitionBy()
     t_ttm, t_py = F.sum("ttm").over(whole), F.sum("py").over(whole)
-    shift = (F.col("ttm").cast("decimal(38,6)") * 100 / t_ttm.cast("decimal(38,6)")
-             - F.col("py").cast("decimal(38,6)") * 100 / t_py.cast("decimal(38,6)"))
+    shift = (F.try_divide(F.col("ttm").cast("decimal(38,6)") * 100, t_ttm.cast("decimal(38,6)"))
+             - F.try_divide(F.col("py").cast("decimal(38,6)") * 100, t_py.cast("decimal(38,6)")))
     return out.select(
         "product_id", "brand_name", "lifecycle_stage",
         exact_round(F.col("ttm"), t_ttm, 1, 100).alias("ttm_share_pct"),
@@ -259,8 +259,8 @@ def voice_vs_market(star: Star) -> DataFrame:
     t_units, t_spend = F.col("t_units"), F.col("t_spend")
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
     out = units.join(spend, "product_id").join(F.broadcast(p), "product_id")
-    sov = F.col("spend").cast("decimal(38,6)") * 100 / t_spend.cast("decimal(38,6)")
-    som = F.col("units").cast("decimal(38,6)") * 100 / t_units.cast("decimal(38,6)")
+    sov = F.try_divide(F.col("spend").cast("decimal(38,6)") * 100, t_spend.cast("decimal(38,6)"))
+    som = F.try_divide(F.col("units").cast("decimal(38,6)") * 100, t_units.cast("decimal(38,6)"))
     return out.select(
         "product_id", "brand_name", "lifecycle_stage",
         F.round(sov, 1).cast("double").alias("share_of_voice_pct"),
@@ -323,7 +323,7 @@ def call_decile_response(star: Star) -> DataFrame:
     dec = eff.withColumn("call_decile", ranking.ntile(10))
     return dec.groupBy("call_decile").agg(
         F.count(F.lit(1)).alias("doctors"),
-        F.round(F.avg(F.col("calls").cast("decimal(20,0)")), 1).cast("double").alias("avg_calls"),
+        exact_round(F.sum("calls"), F.count(F.lit(1)), 1).alias("avg_calls"),
         exact_round(F.sum("units"), F.sum("calls"), 1).alias("rx_per_call"),
     )
 

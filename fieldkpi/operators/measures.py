@@ -161,7 +161,7 @@ def field_measures(star: Star, by: Sequence[str] = ("territory_id",), where: Col
         ratio(z("units"), z("calls_made")).alias("rx_per_call"), z("doctors").alias("doctors"),
         z("doctors_covered").alias("doctors_covered"),
         ratio(z("doctors_covered"), z("doctors")).alias("coverage"),
-        ratio(F.col("ttm_revenue"), z("reps")).alias("revenue_per_rep"))
+        ratio(F.coalesce(F.col("ttm_revenue"), F.lit(0)), z("reps")).alias("revenue_per_rep"))
 
 
 MARKETING_COLUMNS = ("product_id", "region_id", "month_id")
@@ -306,7 +306,7 @@ SELECT k.territory_id, CAST(COALESCE(c.calls_made, 0) AS BIGINT) AS calls_made,
        COALESCE(r.units, 0)::DOUBLE / NULLIF(COALESCE(c.calls_made, 0), 0) AS rx_per_call,
        CAST(COALESCE(d.doctors, 0) AS BIGINT) AS doctors, CAST(COALESCE(c.doctors_covered, 0) AS BIGINT) AS doctors_covered,
        COALESCE(c.doctors_covered, 0)::DOUBLE / NULLIF(COALESCE(d.doctors, 0), 0) AS coverage,
-       r.ttm_revenue::DOUBLE / NULLIF(COALESCE(p.reps, 0), 0) AS revenue_per_rep
+       COALESCE(r.ttm_revenue, 0)::DOUBLE / NULLIF(COALESCE(p.reps, 0), 0) AS revenue_per_rep
 FROM k LEFT JOIN c ON c.territory_id = k.territory_id LEFT JOIN r ON r.territory_id = k.territory_id
 LEFT JOIN d ON d.territory_id = k.territory_id LEFT JOIN p ON p.territory_id = k.territory_id""")
 

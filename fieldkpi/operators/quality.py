@@ -207,7 +207,7 @@ def brand_divergence_check(star: Star, brand: str | None = None) -> DataFrame:
         a, b = change(sel)
         cols += [a.alias(f"{name}_a"), b.alias(f"{name}_b")]
     agg = rx.agg(*cols)
-    chg = {k: F.when(F.col(f"{k}_a") != 0, pct(F.col(f"{k}_b") - F.col(f"{k}_a"), F.col(f"{k}_a")))
+    chg = {k: F.when(F.col(f"{k}_a") != 0, pct(F.coalesce(F.col(f"{k}_b"), F.lit(0)) - F.col(f"{k}_a"), F.col(f"{k}_a")))
            for k in ("portfolio", "brand", "growth")}
     ok = ((chg["portfolio"] > -8) & (chg["portfolio"] < 4) & (chg["brand"] < -10) & (chg["growth"] > 15))
     return agg.select(F.lit("P4 Portfolio stagnation masks brand divergence").alias("check_name"),
@@ -430,8 +430,8 @@ a AS (
          SUM(x.revenue) FILTER (WHERE x.month_id BETWEEN 202201 AND 202212 AND p.lifecycle_stage = 'Growth')::DOUBLE AS ga,
          SUM(x.revenue) FILTER (WHERE x.month_id BETWEEN 202401 AND 202412 AND p.lifecycle_stage = 'Growth')::DOUBLE AS gb
   FROM c_rx x JOIN dim_product p ON p.product_id = x.product_id),
-c AS (SELECT 100 * (pb - pa) / NULLIF(pa, 0) AS portfolio_pct, 100 * (bb - ba) / NULLIF(ba, 0) AS brand_pct,
-             100 * (gb - ga) / NULLIF(ga, 0) AS growth_pct FROM a)
+c AS (SELECT 100 * (COALESCE(pb, 0) - pa) / NULLIF(pa, 0) AS portfolio_pct, 100 * (COALESCE(bb, 0) - ba) / NULLIF(ba, 0) AS brand_pct,
+             100 * (COALESCE(gb, 0) - ga) / NULLIF(ga, 0) AS growth_pct FROM a)
 SELECT 'P4 Portfolio stagnation masks brand divergence' AS check_name, portfolio_pct, brand_pct, growth_pct,
        COALESCE(portfolio_pct > -8 AND portfolio_pct < 4 AND brand_pct < -10 AND growth_pct > 15, FALSE) AS passed
 FROM c""")
@@ -498,7 +498,7 @@ RANGE_RULES = {
                      "annual_patient_volume >= 0"),
     "dim_doctor": ("years_in_practice >= 0",
                    "patient_panel_size >= 0"),
-    "dim_product": ("unit_price > cost_per_unit",
+    "dim_product": ("unit_price > 0", "unit_price > cost_per_unit",
                     "cost_per_unit >= 0"),
     "fact_prescriptions": ("units_prescribed >= 0", "revenue >= 0",
                            "new_patient_count >= 0"),
@@ -525,6 +525,8 @@ DECLARED_FOREIGN_KEYS = FOREIGN_KEYS + (
     ("dim_doctor", "hospital_id", "dim_hospital", "hospital_id"),
     ("dim_product", "ta_id", "dim_therapeutic_area", "ta_id"),
     ("dim_campaign", "product_id", "dim_product", "product_id"),
+    ("dim_campaign", "start_month_id", "dim_month", "month_id"),
+    ("dim_campaign", "end_month_id", "dim_month", "month_id"),
     ("fact_competitor_rx", "month_id", "dim_month", "month_id"),
     ("fact_sales_calls", "month_id", "dim_month", "month_id"),
     ("fact_marketing_spend", "product_id", "dim_product", "product_id"),

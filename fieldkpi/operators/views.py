@@ -10,6 +10,8 @@ to the optimizer, which broadcasts them only under its size threshold.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +26,21 @@ MARGIN_SUM = "decimal(32,2)"
 
 
 def exact_round(num: Column, den: Column, digits: int, scale: int = 1) -> Column:
-    """round(scale x num / den, digits) half up in decimal arithmetic, as a double; NULL on 0."""
-    n = num.cast("decimal(38,6)") * F.lit(scale)
-    d = den.cast("decimal(38,6)")
-    return F.round(F.try_divide(n, d), digits).cast("double")
+    """round(scale x num / den, digits) half up, as a double; NULL on 0.
+
+    The quotient's last digit is decided by the remainder, so a value just under a half
+    is not first rounded up to it.
+    """
+    n = F.abs(num.cast("decimal(30,6)")) * F.lit(scale * 10 ** digits)
+    d = F.nullif(F.abs(den.cast("decimal(30,6)")), F.lit(0))
+    whole = F.round(F.try_divide(n - n % d, d))
+    rounded = (whole + F.when((n % d) * 2 >= d, 1).otherwise(0)) / F.lit(float(10 ** digits))
+    return F.when((num < 0) != (den < 0), -rounded).otherwise(rounded)
 
 
 def money_round(amount: Column, unit: float, digits: int) -> Column:
     """An amount divided by a unit (1e5 lakh, 1e7 crore) and rounded half up, as a double."""
-    return F.round(amount.cast("decimal(38,2)") / F.lit(int(unit)), digits).cast("double")
+    return F.round(amount.cast("decimal(28,2)") * F.lit(1 / Decimal(int(unit))), digits).cast("double")
 
 
 def calendar(star: Star) -> DataFrame:
@@ -275,10 +283,6 @@ def monthly_portfolio(star: Star) -> DataFrame:
     )
 
 
-def roi_value(conversions: Column, spend: Column, margin: float = MARGIN_PER_CONVERSION) -> Column:
-    """conversions x margin / spend, unrounded, NULL on zero spend."""
-    return ratio(conversions * F.lit(margin), spend)
-
 
 # The KPI views as DuckDB common table expressions over the cleaned tables of
 # CLEANED_STAR_SQL; the SQL twins of the queries build on them.
