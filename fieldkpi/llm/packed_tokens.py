@@ -32,7 +32,7 @@ END_ID = 0
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = """shard int, block bigint, shard_start bigint, bits int, first_doc bigint, last_doc bigint,
                   doc_ids array<bigint>, ends array<bigint>, ids binary"""
-KNOWN_PIECES = 350_000
+KNOWN_PIECES = 280_000
 # How byte-level BPE tokenizers split a text before they encode its parts.
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Their vocabulary spells each byte as one printable character: itself, or else the next one from 256 on.
