@@ -120,15 +120,6 @@ def tie_first(df: DataFrame, value: str, *, group: str | None = None, name: str
     return _null_safe_join(df, firsts, keys)
 
 
-def tie_last_running(df: DataFrame, value: str, column: str, *, group: str | None = None,
-                     name: str | None = None) -> DataFrame:
-    """Running sum of ``column`` through the last row tied with this one (a RANGE frame)."""
-    keys = ([group] if group else []) + [value]
-    run = f"running_{column}"
-    lasts = df.groupBy(*keys).agg(F.max(run).alias(name or f"{run}_ties"))
-    return _null_safe_join(df, lasts, keys)
-
-
 def dense_rank(df: DataFrame, value: str, *, descending: bool = True, group: str | None = None,
                name: str = "dense_rnk") -> DataFrame:
     """DENSE_RANK of ``value``: the position of the value among the distinct values."""

@@ -148,14 +148,13 @@ def rx_bands_by_region(star: Star) -> DataFrame:
 def regional_scorecard(star: Star) -> DataFrame:
     """Per region: TTM revenue in crore, YoY growth, revenue rank and share of national TTM."""
     reg = rx_bands_by_region(star)
-    # Regions are few; a whole-table window gives the national total in the same pass.
-    national = F.sum("ttm").over(Window.partitionBy())
-    rank_w = Window.orderBy(F.col("ttm").desc_nulls_last())
-    return reg.select(
+    reg = ranking.ordered(reg, [F.col("ttm").desc_nulls_last(), F.col("region_id").asc()], running=["ttm"])
+    national = F.col("total_ttm")
+    return ranking.tie_first(reg, "ttm", name="revenue_rank").select(
         "region_id", "region_name", "zone_name",
         money_round(F.col("ttm"), CRORE, 1).alias("ttm_rev_cr"),
         F.when(F.col("py") != 0, exact_round(F.col("ttm") - F.col("py"), F.col("py"), 1, 100)).alias("yoy_growth_pct"),
-        F.rank().over(rank_w).cast("int").alias("revenue_rank"),
+        "revenue_rank",
         exact_round(F.col("ttm"), national, 1, 100).alias("pct_of_national"),
     )
 
@@ -234,7 +233,7 @@ def mix_shift(star: Star) -> DataFrame:
         F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm"),
         F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py"))
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
-    out = per_prod.join(F.broadcast(p), "product_id")
+    out = per_prod.join(p, "product_id")
     # The catalogue is small, so whole-table windows give the portfolio totals in the same pass.
     whole = Window.partitionBy()
     t_ttm, t_py = F.sum("ttm").over(whole), F.sum("py").over(whole)
@@ -258,7 +257,7 @@ def voice_vs_market(star: Star) -> DataFrame:
     spend = spend.withColumn("t_spend", F.sum("spend").over(whole))
     t_units, t_spend = F.col("t_units"), F.col("t_spend")
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
-    out = units.join(spend, "product_id").join(F.broadcast(p), "product_id")
+    out = units.join(spend, "product_id").join(p, "product_id")
     sov = F.try_divide(F.col("spend").cast("decimal(38,6)") * 100, t_spend.cast("decimal(38,6)"))
     som = F.try_divide(F.col("units").cast("decimal(38,6)") * 100, t_units.cast("decimal(38,6)"))
     return out.select(

@@ -45,7 +45,7 @@ def brand_growth(star: Star) -> DataFrame:
     cal = star.calendar
     m = F.col("month_id")
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
-    g = (star.fact_prescriptions.filter(in_period(cal.ttm + cal.py)).join(F.broadcast(p), "product_id")
+    g = (star.fact_prescriptions.filter(in_period(cal.ttm + cal.py)).join(p, "product_id")
          .groupBy("brand_name", "lifecycle_stage").agg(
              F.sum(F.when(m.isin(cal.ttm), F.col("revenue"))).alias("ttm"),
              F.sum(F.when(m.isin(cal.py), F.col("revenue"))).alias("py")))
@@ -62,7 +62,7 @@ def lifecycle_mix(star: Star, stages: tuple[str, ...] = LIFECYCLE_STAGES) -> Dat
     """Monthly revenue in crore per lifecycle stage; 0 for an absent stage, all NULL for an empty month."""
     months = views.calendar(star).filter(~F.col("is_forecast")).select("month_id")
     p = star.dim_product.select("product_id", "lifecycle_stage")
-    per_month = star.fact_prescriptions.join(F.broadcast(p), "product_id").groupBy("month_id").agg(
+    per_month = star.fact_prescriptions.join(p, "product_id").groupBy("month_id").agg(
         *[F.coalesce(F.sum(F.when(F.col("lifecycle_stage") == s, F.col("revenue"))), F.lit(0))
           .alias(s.lower()) for s in stages])
     out = months.join(per_month, "month_id", "left")
@@ -163,14 +163,14 @@ def pressured_cells(star: Star, months: list[int], zones=PRESSURED_ZONES, tas=PR
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
     p = star.dim_product.select("product_id", "ta_id")
     m = F.col("month_id").isin(months)
-    ours = (star.fact_prescriptions.filter(m).join(F.broadcast(p), "product_id")
+    ours = (star.fact_prescriptions.filter(m).join(p, "product_id")
             .groupBy("doctor_id", "ta_id", "month_id")
             .agg(F.sum("units_prescribed").alias("our"), F.sum("revenue").alias("rev"),
                  F.lit(None).cast("long").alias("comp")))
     comp = (star.fact_competitor_rx.filter(m).groupBy("doctor_id", "ta_id", "month_id")
             .agg(F.lit(None).cast("long").alias("our"), F.lit(None).cast(MONEY).alias("rev"),
                  F.sum("competitor_units").alias("comp")))
-    both = ours.unionByName(comp).join(geo, "doctor_id").join(F.broadcast(ta), "ta_id")
+    both = ours.unionByName(comp).join(geo, "doctor_id").join(ta, "ta_id")
     flag = F.col("zone_name").isin(list(zones)) & F.col("ta_name").isin(list(tas))
     return both.withColumn("pressured", flag)
 

@@ -52,7 +52,7 @@ def product_revenue_extract(star: Star) -> DataFrame:
     per = star.fact_prescriptions.groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name", "seasonality_profile")
     p = star.dim_product
-    out = p.join(F.broadcast(ta), "ta_id", "left").join(per, "product_id", "left")
+    out = p.join(ta, "ta_id", "left").join(per, "product_id", "left")
     return out.select(*p.columns, "ta_name", "seasonality_profile", F.col("revenue").cast(MONEY).alias("revenue"),
                       (F.col("revenue").cast("double") / CRORE).alias("revenue_cr"))
 
@@ -186,9 +186,10 @@ def opportunity_measures(star: Star, by: Sequence[str] = ("region_id",)) -> Data
     """White space in crore, mean opportunity score and P1 doctor count per geography."""
     _require(by, GEO_COLUMNS, "opportunity measures")
     geo = views.doctor_geo(star)
-    ws = opportunity.doctor_white_space(star).join(geo, "doctor_id").groupBy(*by).agg(
+    per_doctor = opportunity.doctor_white_space(star)
+    ws = per_doctor.join(geo, "doctor_id").groupBy(*by).agg(
         F.sum("white_space_value").alias("ws"))
-    sc = opportunity.opportunity_score(star).join(geo, "doctor_id").groupBy(*by).agg(
+    sc = opportunity.opportunity_score(star, white_space=per_doctor).join(geo, "doctor_id").groupBy(*by).agg(
         F.avg("opportunity_score").alias("avg_score"), F.count_if(F.col("priority_tier") == "P1").alias("p1"))
     out = _full_join([ws, sc], by)
     return out.select(*by, (F.coalesce(F.col("ws"), F.lit(0.0)) / CRORE).alias("white_space_cr"), "avg_score",
@@ -215,14 +216,16 @@ HIERARCHIES = {
 def drill(star: Star, hierarchy: str = "geography", where: Column | str | None = None) -> DataFrame:
     """Revenue, units and gross margin at every level of a hierarchy, with a grand total.
 
-    One rollup over rx_enriched; ``level`` names the deepest grouped column
+    Prescriptions are summed to the lowest level first, and only those sums are rolled up; ``level`` names the deepest grouped column
     ('all' for the total). Each level's sums equal the sums of its children.
     """
     levels = HIERARCHIES[hierarchy]
     cols = [c for c, _ in levels]
-    rx = _slice(views.rx_enriched(star), where)
-    rolled = rx.rollup(*cols).agg(
-        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units_prescribed").cast("long").alias("units"),
+    lowest = _slice(views.rx_enriched(star), where).groupBy(*cols).agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units_prescribed").alias("units"),
+        F.sum("margin").cast(MARGIN_SUM).alias("margin"))
+    rolled = lowest.rollup(*cols).agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units").cast("long").alias("units"),
         F.sum("margin").cast(MARGIN_SUM).alias("gross_margin"), F.grouping_id(*cols).alias("gid"))
     level = F.lit("all")
     for depth in range(len(cols)):
@@ -234,15 +237,7 @@ def drill(star: Star, hierarchy: str = "geography", where: Column | str | None =
 
 def geo_drill(star: Star) -> DataFrame:
     """Revenue, units and gross margin at territory, region, zone and total level (a rollup)."""
-    rx = views.rx_enriched(star)
-    rolled = rx.rollup("zone_name", "region_id", "territory_id").agg(
-        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units_prescribed").cast("long").alias("units"),
-        F.sum("margin").cast(MARGIN_SUM).alias("gross_margin"),
-        F.grouping_id("zone_name", "region_id", "territory_id").alias("gid"))
-    level = (F.when(F.col("gid") == 0, "territory").when(F.col("gid") == 1, "region")
-             .when(F.col("gid") == 3, "zone").otherwise("all"))
-    return rolled.select(level.alias("level"), "zone_name", "region_id", "territory_id", "revenue", "units",
-                         "gross_margin")
+    return drill(star, "geography")
 
 
 MONTHLY_REVENUE_EXTRACT_SQL = view_sql(

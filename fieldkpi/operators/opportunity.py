@@ -51,9 +51,13 @@ def doctor_white_space(star: Star, capture: float = 1.0, benchmark: float = 0.75
         F.when(potential.isNull(), F.lit(0.0)).otherwise(gap).alias("white_space_value")))
 
 
-def white_space_total(star: Star, capture: float = 1.0) -> DataFrame:
-    """Total white-space value in crore (0 without doctors)."""
-    ws = doctor_white_space(star, capture=capture)
+def white_space_total(star: Star, capture: float = 1.0, white_space: DataFrame | None = None) -> DataFrame:
+    """Total white-space value in crore (0 without doctors).
+
+    Here and below, ``white_space`` is a table like that of ``doctor_white_space``: one already
+    computed, or the caller's own segment of doctors.
+    """
+    ws = doctor_white_space(star, capture=capture) if white_space is None else white_space
     return ws.agg((F.coalesce(F.sum("white_space_value"), F.lit(0.0)) / CRORE).alias("white_space_cr"))
 
 
@@ -61,12 +65,12 @@ def market_by_ta(star: Star) -> DataFrame:
     """Per TA, TTM: our and competitor units, unit share, average price and market size in crore."""
     ttm = star.calendar.ttm
     p = star.dim_product.select("product_id", "ta_id")
-    ours = (star.fact_prescriptions.filter(in_period(ttm)).join(F.broadcast(p), "product_id")
+    ours = (star.fact_prescriptions.filter(in_period(ttm)).join(p, "product_id")
             .groupBy("ta_id").agg(F.sum("units_prescribed").alias("our_units"), F.sum("revenue").alias("our_rev")))
     comp = (star.fact_competitor_rx.filter(in_period(ttm)).groupBy("ta_id")
             .agg(F.sum("competitor_units").alias("comp_units")))
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
-    out = ours.join(comp, "ta_id").join(F.broadcast(ta), "ta_id")
+    out = ours.join(comp, "ta_id").join(ta, "ta_id")
     price = ratio(F.col("our_rev"), F.col("our_units"))
     market = F.col("our_units") + F.col("comp_units")
     return out.select(
@@ -109,12 +113,13 @@ def reallocation_uplift(star: Star, source: str = PRINT, dest: str = DIGITAL, fr
                      (F.lit(fraction) * F.col("ss").cast("double") * (d_roi - s_roi)).alias("uplift"))
 
 
-def opportunity_bridge(star: Star, fraction: float = 0.5) -> DataFrame:
+def opportunity_bridge(star: Star, fraction: float = 0.5, white_space: DataFrame | None = None) -> DataFrame:
     """Current TTM revenue + white space + share recapture = addressable revenue, in crore, with bar bases."""
     ttm = star.fact_prescriptions.filter(in_period(star.calendar.ttm))
     current = ttm.select(F.sum("revenue").cast("double") / CRORE).scalar()
-    ws = white_space_total(star).select("white_space_cr").scalar()
+    ws = white_space_total(star, white_space=white_space).select("white_space_cr").scalar()
     sr = share_recapture(star, fraction).select(F.col("value") / CRORE).scalar()
+
     def step(order: int, name: str, value: Column, base: Column) -> Column:
         return F.struct(F.lit(order).alias("step_order"), F.lit(name).alias("step"),
                         value.cast("double").alias("value_cr"), base.cast("double").alias("base_cr"))
@@ -126,7 +131,7 @@ def opportunity_bridge(star: Star, fraction: float = 0.5) -> DataFrame:
     return out.withColumn("upside_pct", pct(ws + sr, current))
 
 
-def region_metrics(star: Star) -> DataFrame:
+def region_metrics(star: Star, white_space: DataFrame | None = None) -> DataFrame:
     """Per region: TTM revenue, growth, TTM unit share and white space; regions missing an input drop out."""
     cal = star.calendar
     m = F.col("month_id")
@@ -140,7 +145,8 @@ def region_metrics(star: Star) -> DataFrame:
     comp = (star.fact_competitor_rx.filter(in_period(cal.ttm)).groupBy("doctor_id")
             .agg(F.sum("competitor_units").alias("comp")).join(geo.select("doctor_id", "region_id"), "doctor_id")
             .groupBy("region_id").agg(F.sum("comp").alias("comp")))
-    ws = (doctor_white_space(star).join(geo.select("doctor_id", "region_id"), "doctor_id")
+    ws = doctor_white_space(star) if white_space is None else white_space
+    ws = (ws.join(geo.select("doctor_id", "region_id"), "doctor_id")
           .groupBy("region_id").agg((F.sum("white_space_value") / CRORE).alias("white_space_cr")))
     out = (rx.filter(F.col("ttm_rev").isNotNull() & F.col("py_rev").isNotNull())
            .join(comp, "region_id").join(ws, "region_id"))
@@ -150,14 +156,14 @@ def region_metrics(star: Star) -> DataFrame:
         pct(F.col("our"), F.col("our") + F.col("comp")).alias("share_pct"), "white_space_cr")
 
 
-def laggard_regions(star: Star) -> DataFrame:
+def laggard_regions(star: Star, white_space: DataFrame | None = None) -> DataFrame:
     """Regions below the median share and the median growth, largest white space first."""
-    rm = region_metrics(star)
-    med = rm.agg(F.median("share_pct").alias("s"), F.median("growth_pct").alias("g"))
+    rm = durable(region_metrics(star, white_space))  # read for the medians and again for the regions below them
+    med = ranking.percentiles_of(rm, {"s": ("share_pct", 0.5), "g": ("growth_pct", 0.5)})
     kept = rm.filter((F.col("share_pct") < med.select("s").scalar()) & (F.col("growth_pct") < med.select("g").scalar()))
-    w = Window.orderBy(F.col("white_space_cr").desc(), F.col("region_id").asc())
+    kept = ranking.ordered(kept, [F.col("white_space_cr").desc(), F.col("region_id").asc()])
     return kept.select("region_id", "region_name", "share_pct", "growth_pct", "white_space_cr",
-                       F.row_number().over(w).alias("rank_order"))
+                       F.col(ranking.POSITION).cast("int").alias("rank_order"))
 
 
 def top_white_space_regions(star: Star, n: int = 12) -> DataFrame:
@@ -174,7 +180,7 @@ def product_metrics(star: Star) -> DataFrame:
     spend = (star.fact_marketing_spend.filter(in_period(star.calendar.ttm)).groupBy("product_id")
              .agg(F.sum("spend").alias("spend")))
     out = (p.join(bands.filter(F.col("ttm_revenue").isNotNull() & F.col("py_revenue").isNotNull()), "product_id")
-           .join(F.broadcast(ta), "ta_id", "left").join(spend, "product_id", "left"))
+           .join(ta, "ta_id", "left").join(spend, "product_id", "left"))
     growth = pct(F.col("ttm_revenue") - F.col("py_revenue"), F.col("py_revenue"))
     out = out.withColumn("growth_pct", growth)
     has = F.col("growth_pct").isNotNull()
@@ -208,9 +214,9 @@ def recommended_mix(star: Star, source: str = PRINT, fraction: float = 0.5,
                      cur.alias("cur_share_pct"), rec.alias("rec_share_pct"))
 
 
-def opportunity_register(star: Star, fraction: float = 0.5) -> DataFrame:
+def opportunity_register(star: Star, fraction: float = 0.5, white_space: DataFrame | None = None) -> DataFrame:
     """The three sized levers in crore, rounded half to even to 1 dp."""
-    ws = white_space_total(star).select("white_space_cr").scalar()
+    ws = white_space_total(star, white_space=white_space).select("white_space_cr").scalar()
     sr = share_recapture(star, fraction).select(F.col("value") / CRORE).scalar()
     up = reallocation_uplift(star, fraction=fraction).select(F.col("uplift") / CRORE).scalar()
     def lever(name: str, kind: str, value: Column) -> Column:
@@ -232,7 +238,7 @@ def potential_index(star: Star, kol_uplift: float = 0.15) -> DataFrame:
 
 
 def opportunity_score(star: Star, weights: dict[str, float] | None = None,
-                      cuts: tuple[float, float] = (0.8, 0.5)) -> DataFrame:
+                      cuts: tuple[float, float] = (0.8, 0.5), white_space: DataFrame | None = None) -> DataFrame:
     """0-100 doctor score from five min-max scaled components, priority tier and act-now flag."""
     w = weights or {"potential": 0.30, "headroom": 0.30, "momentum": 0.15, "accessibility": 0.15,
                     "competitive": 0.10}
@@ -243,7 +249,8 @@ def opportunity_score(star: Star, weights: dict[str, float] | None = None,
     comp = star.fact_competitor_rx.filter(in_period(cal.ttm)).groupBy("doctor_id").agg(
         F.sum("competitor_units").alias("comp"))
     pi = potential_index(star).select("doctor_id", "potential_index")
-    ws = doctor_white_space(star).select("doctor_id", "white_space_value")
+    ws = doctor_white_space(star) if white_space is None else white_space
+    ws = ws.select("doctor_id", "white_space_value")
     joined = (ds.join(py, "doctor_id", "left").join(comp, "doctor_id", "left").join(pi, "doctor_id", "left")
               .join(ws, "doctor_id", "left")
               .select("doctor_id", "ttm_calls", "potential_index", "white_space_value",

@@ -14,10 +14,14 @@ from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import pct, ratio, scaled, zscore
 from fieldkpi.operators import opportunity, views
+from fieldkpi.operators.clean import drop_impossible
 from fieldkpi.operators.views import MONEY, view_sql
 from fieldkpi.settings import MARGIN_PER_CONVERSION
+from fieldkpi.sources.schemas import FACT_MEASURES
 from fieldkpi.sources.tables import Star, durable
 
+CADENCE = {"P1": 18, "P2": 9, "P3": 3}  # calls a year for each priority tier
+
 
 def _month_idx(col: str) -> Column:
     return (F.floor(F.col(col) / 100) * 12 + F.col(col) % 100 - 1).cast("int")
@@ -109,7 +113,7 @@ def spend_intensity(star: Star) -> DataFrame:
 def calibrate_to_total(star: Star, target_cr: float) -> DataFrame:
     """TTM units per (doctor, product) scaled so that list-price revenue equals ``target_cr`` crore."""
     p = star.dim_product.select("product_id", "unit_price")
-    pairs = (star.fact_prescriptions.filter(in_period(star.calendar.ttm)).join(F.broadcast(p), "product_id")
+    pairs = (star.fact_prescriptions.filter(in_period(star.calendar.ttm)).join(p, "product_id")
              .groupBy("doctor_id", "product_id", "unit_price").agg(F.sum("units_prescribed").cast("long").alias("units")))
     pairs = durable(pairs)
     total = pairs.select(F.sum(F.col("units") * F.col("unit_price"))).scalar()
@@ -178,7 +182,7 @@ def efficiency_kpis(star: Star, margin: float = MARGIN_PER_CONVERSION) -> DataFr
 
 def reallocate_calls(star: Star, cadence: dict[str, float] | None = None) -> DataFrame:
     """Re-split each rep's TTM calls over its doctors by priority-tier cadence; rep workload."""
-    cadence = cadence or {"P1": 18, "P2": 9, "P3": 3}
+    cadence = cadence or CADENCE
     reps = star.dim_sales_rep.select("rep_id", "territory_id", "monthly_call_target")
     d = star.dim_doctor.select("doctor_id", "territory_id").join(reps, "territory_id")
     ds = views.doctor_summary(star).select("doctor_id", "ttm_calls")
@@ -224,23 +228,27 @@ def nine_box(star: Star) -> DataFrame:
 
 def approx_coverage_thresholds(star: Star, accuracy: int = 10000) -> DataFrame:
     """Approximate P25/P50 thresholds of the coverage and white-space screens (bounded memory)."""
-    ds = views.doctor_summary(star)
-    tk = views.territory_kpi(star)
-
-    def one(df: DataFrame, measure: str, col: str, p: float) -> DataFrame:
-        return df.agg(F.percentile_approx(F.col(col).cast("double"), p, accuracy).alias("value")).select(
-            F.lit(measure).alias("measure"), F.lit(p).alias("p"), "value")
+    def thresholds(df: DataFrame, *wanted: tuple[str, str, float]) -> DataFrame:
+        rows = [F.struct(F.lit(measure).alias("measure"), F.lit(p).alias("p"),
+                         F.percentile_approx(F.col(col).cast("double"), p, accuracy).alias("value"))
+                for measure, col, p in wanted]
+        return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
-    return (one(ds, "doctor_ttm_calls", "ttm_calls", 0.25).unionByName(
-        one(ds, "doctor_panel", "patient_panel_size", 0.5)).unionByName(
-        one(tk, "territory_coverage_pct", "coverage_pct", 0.25)).unionByName(
-        one(tk, "territory_total_panel", "total_panel", 0.5)))
+    doctors = thresholds(views.doctor_summary(star), ("doctor_ttm_calls", "ttm_calls", 0.25),
+                         ("doctor_panel", "patient_panel_size", 0.5))
+    return doctors.unionByName(
+        thresholds(views.territory_kpi(star), ("territory_coverage_pct", "coverage_pct", 0.25),
+                   ("territory_total_panel", "total_panel", 0.5)))
 
 
 def approx_active_doctors(star: Star, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct prescribing doctors per zone and month (mergeable sketches)."""
+    """HyperLogLog++ estimate of distinct prescribing doctors per zone and month (mergeable sketches).
+
+    Repeated rows do not change the count, so the fact may be raw: impossible rows are dropped here.
+    """
     geo = views.doctor_geo(star).select("doctor_id", "zone_name")
-    rx = star.fact_prescriptions.filter(in_period(star.calendar.months())).select("doctor_id", "month_id")
+    rx = drop_impossible(star.fact_prescriptions, FACT_MEASURES["fact_prescriptions"])
+    rx = rx.filter(in_period(star.calendar.months())).select("doctor_id", "month_id")
     return rx.join(geo, "doctor_id").groupBy("zone_name", "month_id").agg(
         F.approx_count_distinct("doctor_id", rsd).alias("active_doctors"))
 
@@ -374,15 +382,18 @@ def territory_workload(star: Star, cadence: dict[str, float] | None = None, mont
     ``required_monthly_calls`` = sum of the doctors' yearly cadences / 12; ``workload`` = that / target
     (NULL for a zero target); ``overloaded`` when above 1.
     """
+    cadence = cadence or CADENCE
     plan = reallocate_calls(star, cadence)
+    yearly = F.coalesce(*[F.when(F.col("priority_tier") == tier, F.lit(float(n))) for tier, n in cadence.items()])
     reps = star.dim_sales_rep.select("rep_id", "territory_id", "monthly_call_target")
     per_rep = plan.groupBy("rep_id").agg(
         F.count(F.lit(1)).alias("doctors"), F.count_if(F.col("priority_tier") == "P1").alias("p1_doctors"),
-        F.sum("current_calls").cast("long").alias("ttm_calls"), F.max("workload").alias("workload"))
+        F.sum("current_calls").cast("long").alias("ttm_calls"), F.max("workload").alias("workload"),
+        (F.sum(yearly) / months).alias("required_monthly_calls"))
     out = per_rep.join(reps, "rep_id")
     return out.select(
         "territory_id", "rep_id", "doctors", "p1_doctors", "ttm_calls",
-        (F.col("workload") * F.col("monthly_call_target")).alias("required_monthly_calls"),
+        "required_monthly_calls",
         F.col("monthly_call_target").cast("int").alias("monthly_call_target"), "workload",
         F.coalesce(F.col("workload") > 1, F.lit(False)).alias("overloaded"))
 
@@ -394,7 +405,7 @@ TERRITORY_WORKLOAD_SQL = view_sql(opportunity.OPPORTUNITY_SCORE_SQL_CTE + """
          JOIN doctor_summary ds ON ds.doctor_id = d.doctor_id JOIN os o ON o.doctor_id = d.doctor_id)
 SELECT territory_id, rep_id, COUNT(*) AS doctors, COUNT(*) FILTER (WHERE priority_tier = 'P1') AS p1_doctors,
        CAST(SUM(ttm_calls) AS BIGINT) AS ttm_calls,
-       SUM(cad) / NULLIF(12 * MAX(tgt), 0) * MAX(tgt) AS required_monthly_calls,
+       SUM(cad) / 12 AS required_monthly_calls,
        CAST(MAX(tgt) AS INTEGER) AS monthly_call_target, SUM(cad) / NULLIF(12 * MAX(tgt), 0) AS workload,
        COALESCE(SUM(cad) / NULLIF(12 * MAX(tgt), 0) > 1, FALSE) AS overloaded
 FROM dr GROUP BY territory_id, rep_id""")

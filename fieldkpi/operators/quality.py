@@ -183,7 +183,7 @@ def default_hero_brand(star: Star) -> Column:
     """The Decline-stage brand with the most all-history revenue (ties to the lower product_id)."""
     per = star.fact_prescriptions.groupBy("product_id").agg(F.sum("revenue").alias("rev"))
     p = star.dim_product.filter(F.col("lifecycle_stage") == "Decline").select("product_id", "brand_name")
-    best = per.join(F.broadcast(p), "product_id").agg(
+    best = per.join(p, "product_id").agg(
         F.max(F.struct(F.col("rev"), (-F.col("product_id")).alias("neg"), F.col("brand_name"))).alias("b"))
     return best.select("b.brand_name").scalar()
 
@@ -194,7 +194,7 @@ def brand_divergence_check(star: Star, brand: str | None = None) -> DataFrame:
     first, last = cal.oldest(12), cal.newest(12)
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
     hero = F.lit(brand) if brand is not None else default_hero_brand(star)
-    rx = star.fact_prescriptions.filter(in_period(first + last)).join(F.broadcast(p), "product_id")
+    rx = star.fact_prescriptions.filter(in_period(first + last)).join(p, "product_id")
     m = F.col("month_id")
 
     def change(sel: Column) -> tuple[Column, Column]:
@@ -243,14 +243,14 @@ def share_erosion_check(star: Star, zones=PRESSURED_ZONES, tas=PRESSURED_TAS) ->
     first, last = cal.oldest(6), cal.newest(6)
     months = first + last
     p = star.dim_product.select("product_id", "ta_id")
-    ours = (star.fact_prescriptions.filter(in_period(months)).join(F.broadcast(p), "product_id")
+    ours = (star.fact_prescriptions.filter(in_period(months)).join(p, "product_id")
             .groupBy("doctor_id", "ta_id", "month_id").agg(F.sum("units_prescribed").alias("our")))
     comp = (star.fact_competitor_rx.filter(in_period(months))
             .groupBy("doctor_id", "ta_id", "month_id").agg(F.sum("competitor_units").alias("comp")))
     geo = views.doctor_geo(star).select("doctor_id", "zone_name")
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
     cells = (ours.join(comp, ["doctor_id", "ta_id", "month_id"], "left").join(geo, "doctor_id")
-             .join(F.broadcast(ta), "ta_id"))
+             .join(ta, "ta_id"))
     pr = F.col("zone_name").isin(list(zones)) & F.col("ta_name").isin(list(tas))
     m = F.col("month_id")
     comp0 = F.coalesce(F.col("comp"), F.lit(0))

@@ -69,9 +69,9 @@ def rx_enriched(star: Star) -> DataFrame:
     d = star.dim_doctor.select("doctor_id", "specialty", "kol_flag").join(doctor_geo(star), "doctor_id")
     m = calendar(star).select("month_id", "year", "quarter", "month_num", "fiscal_year")
     rx = (star.fact_prescriptions
-          .join(F.broadcast(p), "product_id")
+          .join(p, "product_id")
           .join(d, "doctor_id")
-          .join(F.broadcast(m), "month_id"))
+          .join(m, "month_id"))
     margin = (F.col("units_prescribed") * (F.col("unit_price") - F.col("cost_per_unit"))).cast("decimal(22,2)")
     return rx.select(
         "doctor_id", "product_id", "month_id", "units_prescribed", "revenue", "new_patient_count",
@@ -191,7 +191,7 @@ def product_performance(star: Star) -> DataFrame:
     p = star.dim_product.select("product_id", "ta_id", "brand_name", "molecule", "lifecycle_stage",
                                 "unit_price", "cost_per_unit")
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
-    out = p.join(F.broadcast(ta), "ta_id").join(rx_bands_by_product(star), "product_id", "left")
+    out = p.join(ta, "ta_id").join(rx_bands_by_product(star), "product_id", "left")
     margin = (F.col("ttm_units").cast("decimal(20,0)") * (F.col("unit_price") - F.col("cost_per_unit")))
     growth = F.when(F.col("py_revenue") != 0,
                     exact_round(F.col("ttm_revenue") - F.col("py_revenue"), F.col("py_revenue"), 1, 100))
@@ -209,7 +209,7 @@ def units_by_doctor_ta(star: Star, months: list[int]) -> DataFrame:
     """Our units per (doctor, product's TA) over the months; products without a match drop out."""
     p = star.dim_product.select("product_id", "ta_id")
     return (star.fact_prescriptions.filter(in_period(months))
-            .join(F.broadcast(p), "product_id")
+            .join(p, "product_id")
             .groupBy("doctor_id", "ta_id")
             .agg(F.sum("units_prescribed").alias("our_units"), F.sum("revenue").alias("our_revenue")))
 
@@ -228,7 +228,7 @@ def region_market_share(star: Star) -> DataFrame:
     comp = competitor_by_doctor_ta(star, ttm).join(geo.select("doctor_id", "region_id"), "doctor_id") \
         .groupBy("region_id", "ta_id").agg(F.sum("competitor_units").alias("competitor_units"))
     ta = star.dim_therapeutic_area.select("ta_id", "ta_name")
-    out = ours.join(comp, ["region_id", "ta_id"], "left").join(F.broadcast(ta), "ta_id")
+    out = ours.join(comp, ["region_id", "ta_id"], "left").join(ta, "ta_id")
     our_u = F.col("our_units").cast("long")
     comp_u = F.coalesce(F.col("competitor_units"), F.lit(0)).cast("long")
     return out.select(
@@ -244,7 +244,7 @@ def spend_by_channel(star: Star, months: list[int] | None = None) -> DataFrame:
     if months is not None:
         s = s.filter(in_period(months))
     c = star.dim_campaign.select("campaign_id", "channel")
-    return s.join(F.broadcast(c), "campaign_id").groupBy("channel").agg(
+    return s.join(c, "campaign_id").groupBy("channel").agg(
         F.sum("spend").alias("spend"), F.sum("leads").cast("long").alias("leads"),
         F.sum("conversions").cast("long").alias("conversions"))
 

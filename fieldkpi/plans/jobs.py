@@ -8,9 +8,12 @@ summary DataFrame the job reports, read back from what it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldkpi.functions import ranking
 from fieldkpi.functions.calendar import build_calendar
 from fieldkpi.operators import clean, diagnostics, measures, opportunity, quality, routines, views
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
@@ -35,8 +38,8 @@ def clean_tables(spark: SparkSession, data_dir: str, root: str | None = None,
     written = Star(**{name: spark.read.parquet(snapshot_path(root, "clean", sid, name))
                       for name in cleaned.tables()}, calendar=calendar)
     counts = clean.clean_counts(raw, written)
-    write_snapshot(spark, root, "clean_counts", {"clean_counts": counts})
-    return read_snapshot_table(spark, root, "clean_counts", "clean_counts")
+    sid = write_snapshot(spark, root, "clean_counts", {"clean_counts": counts})
+    return read_snapshot_table(spark, root, "clean_counts", "clean_counts", sid)
 
 
 def validate_tables(spark: SparkSession, data_dir: str, root: str | None = None, *,
@@ -45,8 +48,8 @@ def validate_tables(spark: SparkSession, data_dir: str, root: str | None = None,
     root = root or default_root(spark)
     star = materialized_clean_star(spark, data_dir, calendar=calendar)
     report = quality.summarize_checks(quality.run_checks(star))
-    write_snapshot(spark, root, "checks", {"check_report": report})
-    out = read_snapshot_table(spark, root, "checks", "check_report")
+    sid = write_snapshot(spark, root, "checks", {"check_report": report})
+    out = read_snapshot_table(spark, root, "checks", "check_report", sid)
     if fail and not out.filter((F.col("check_name") == "all") & F.col("passed")).count():
         raise ChecksFailed("one or more data-quality checks failed")
     return out
@@ -54,7 +57,6 @@ def validate_tables(spark: SparkSession, data_dir: str, root: str | None = None,
 
 def assign_fact_keys(star: Star) -> DataFrame:
     """Dense 1..n serial key per cleaned fact, ascending in its grain, as (fact, fact_key, grain_1..3)."""
-    from fieldkpi.functions import ranking
     parts = []
     for table, grain in FACT_GRAINS.items():
         g = getattr(star, table).select(*[F.col(c).alias(f"grain_{i + 1}") for i, c in enumerate(grain)])
@@ -66,13 +68,9 @@ def assign_fact_keys(star: Star) -> DataFrame:
                     F.col("grain_3").cast("int").alias("grain_3"))
 
 
-def with_fact_key(star: Star, table: str, keys: DataFrame) -> DataFrame:
-    """The cleaned fact with its serial key as the first column."""
-    grain = FACT_GRAINS[table]
-    k = keys.filter(F.col("fact") == table).select(
-        F.col("fact_key").alias(FACT_KEYS[table]), *[F.col(f"grain_{i + 1}").alias(c) for i, c in enumerate(grain)])
-    df = getattr(star, table)
-    return k.join(df, list(grain)).select(FACT_KEYS[table], *df.columns)
+def with_fact_key(star: Star, table: str) -> DataFrame:
+    """The cleaned fact with its serial key, ascending in the grain, as the first column."""
+    return ranking.with_serial_key(getattr(star, table), FACT_KEYS[table], [F.col(c).asc() for c in FACT_GRAINS[table]])
 
 
 VIEW_BUILDERS = {
@@ -87,43 +85,71 @@ VIEW_BUILDERS = {
 }
 
 
+# The one KPI view of a fact's size: it stays a query over the published tables.
+RX_ENRICHED_VIEW = """
+SELECT doctor_id, product_id, month_id, units_prescribed, revenue, new_patient_count,
+       CAST(units_prescribed * (unit_price - cost_per_unit) AS DECIMAL(22,2)) AS margin, brand_name, ta_id,
+       lifecycle_stage, specialty, kol_flag, territory_id, region_id, region_name, zone_id, zone_name,
+       year, quarter, month_num, fiscal_year
+FROM {database}.fact_prescriptions
+JOIN (SELECT product_id, brand_name, ta_id, lifecycle_stage, unit_price, cost_per_unit FROM {database}.dim_product)
+     USING (product_id)
+JOIN (SELECT doctor_id, specialty, kol_flag, territory_id FROM {database}.dim_doctor) USING (doctor_id)
+JOIN (SELECT territory_id, region_id FROM {database}.dim_territory) USING (territory_id)
+JOIN (SELECT region_id, region_name, zone_id, zone_name FROM {database}.dim_region) USING (region_id)
+JOIN (SELECT month_id, year, quarter, month_num, fiscal_year FROM {database}.dim_month) USING (month_id)"""
+
+
+def published_database(spark: SparkSession, name: str = "fieldkpi_published") -> str:
+    """The database that holds the newest published tables and KPI views; ``USE`` it to query them by name."""
+    return spark.catalog.getDatabase(name).description
+
+
 def publish_warehouse(spark: SparkSession, data_dir: str, root: str | None = None, *,
                       database: str = "fieldkpi_published", calendar: Calendar = DEFAULT_CALENDAR,
                       sql_functions: bool = True) -> DataFrame:
-    """Publish calendar, dimensions and keyed facts together; register the KPI views; gather statistics.
-
-    The thirteen tables land in one committed snapshot, so readers switch from
-    the old set to the new set at once. The catalog tables of ``database`` are
-    then pointed at the snapshot (external tables: dropping one never touches
-    its files), analysed, and the eight KPI views registered over them, with the
-    SQL table functions fn_top_doctors, fn_top_hospitals and fn_underserved_territories.
+    """Publish calendar, dimensions, keyed facts and KPI views together, with statistics.
+
+    Every run builds a database of its own: thirteen external tables over one committed
+    snapshot, analysed, and the eight KPI views, which any later session can query.
+    ``database`` only names the newest such database in its comment (see
+    ``published_database``). Setting that comment is the last step and the only one that
+    readers notice, so they see the old set or the new set, and a run stopped midway
+    changes nothing for them. The KPI views and the SQL table functions
+    fn_top_doctors, fn_top_hospitals and fn_underserved_territories are also registered
+    in this session.
     """
     root = root or default_root(spark)
     star = materialized_clean_star(spark, data_dir, calendar=calendar)
-    keys = assign_fact_keys(star)
     tables = {"dim_month": build_calendar(spark, calendar)}
     tables.update({name: df for name, df in clean.declared_columns(star).items() if name.startswith("dim_")})
-    tables.update({name: with_fact_key(star, name, keys) for name in FACT_GRAINS})
+    tables.update({name: with_fact_key(star, name) for name in FACT_GRAINS})
     sid = write_snapshot(spark, root, "published", tables)
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    own = f"{database}_{sid.replace('-', '_').lower()}"
+    spark.sql(f"CREATE DATABASE {own}")
     for name in tables:
         path = snapshot_path(root, "published", sid, name)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{path}'")
-        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    published = Star(**{name: spark.table(f"{database}.{name}").drop(FACT_KEYS.get(name, "_none"))
+        spark.sql(f"CREATE TABLE {own}.{name} USING parquet LOCATION '{path}'")
+        spark.sql(f"ANALYZE TABLE {own}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    published = Star(**{name: spark.table(f"{own}.{name}").drop(FACT_KEYS.get(name, "_none"))
                         for name in tables if name != "dim_month"}, calendar=calendar)
-    for view, build in VIEW_BUILDERS.items():
-        build(published).createOrReplaceTempView(view)
+    results = {view: build(published) for view, build in VIEW_BUILDERS.items() if view != "rx_enriched"}
+    kpis = write_snapshot(spark, root, "published_kpis", results)
+    for view in results:
+        path = snapshot_path(root, "published_kpis", kpis, view)
+        spark.sql(f"CREATE VIEW {own}.{view} AS SELECT * FROM parquet.`{path}`")
+    spark.sql(f"CREATE VIEW {own}.rx_enriched AS {RX_ENRICHED_VIEW.format(database=own)}")
+    for view in VIEW_BUILDERS:
+        spark.table(f"{own}.{view}").createOrReplaceTempView(view)
     if sql_functions:
         register_sql_functions(spark, published)
-    counts = [spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"COMMENT ON DATABASE {database} IS '{own}'")
+
+    counts = [spark.table(f"{own}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 DIAGNOSTICS = {
@@ -148,16 +174,16 @@ def diagnostic_report(spark: SparkSession, data_dir: str, root: str | None = Non
     star = materialized_clean_star(spark, data_dir, calendar=calendar)
     tables = {name: build(star) for name, build in DIAGNOSTICS.items()}
     tables["headline_kpis"] = diagnostics.headline_kpis(star)
-    write_snapshot(spark, root, "diagnostics", tables)
-    return read_snapshot_table(spark, root, "diagnostics", "headline_kpis")
+    sid = write_snapshot(spark, root, "diagnostics", tables)
+    return read_snapshot_table(spark, root, "diagnostics", "headline_kpis", sid)
 
 
 def rep_incentives(spark: SparkSession, data_dir: str, root: str | None = None, **tiers) -> DataFrame:
     """Compute the rep incentive table and replace the published one; return it as written."""
     root = root or default_root(spark)
     star = clean.clean_star(read_star(spark, data_dir))
-    write_snapshot(spark, root, "incentives", {"rep_incentives": routines.rep_incentives(star, **tiers)})
-    return read_snapshot_table(spark, root, "incentives", "rep_incentives")
+    sid = write_snapshot(spark, root, "incentives", {"rep_incentives": routines.rep_incentives(star, **tiers)})
+    return read_snapshot_table(spark, root, "incentives", "rep_incentives", sid)
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -168,8 +194,8 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, root: str | None = No
               "product_revenue_extract": measures.product_revenue_extract(star),
               "region_revenue_extract": measures.region_revenue_extract(star),
               "kpi_extract": measures.kpi_extract(star)}
-    write_snapshot(spark, root, "dashboard", tables)
-    return read_snapshot_table(spark, root, "dashboard", "kpi_extract")
+    sid = write_snapshot(spark, root, "dashboard", tables)
+    return read_snapshot_table(spark, root, "dashboard", "kpi_extract", sid)
 
 
 def opportunity_register(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -177,12 +203,13 @@ def opportunity_register(spark: SparkSession, data_dir: str, root: str | None =
     """Write the opportunity register with region, laggard and product metrics; return the register."""
     root = root or default_root(spark)
     star = materialized_clean_star(spark, data_dir)
-    tables = {"opportunity_register": opportunity.opportunity_register(star, fraction),
-              "region_metrics": opportunity.region_metrics(star),
-              "laggard_regions": opportunity.laggard_regions(star),
+    per_doctor = opportunity.doctor_white_space(star)
+    tables = {"opportunity_register": opportunity.opportunity_register(star, fraction, per_doctor),
+              "region_metrics": opportunity.region_metrics(star, per_doctor),
+              "laggard_regions": opportunity.laggard_regions(star, per_doctor),
               "product_metrics": opportunity.product_metrics(star)}
-    write_snapshot(spark, root, "opportunity", tables)
-    return read_snapshot_table(spark, root, "opportunity", "opportunity_register")
+    sid = write_snapshot(spark, root, "opportunity", tables)
+    return read_snapshot_table(spark, root, "opportunity", "opportunity_register", sid)
 
 
 def _clean_count_sql() -> str:

@@ -413,7 +413,7 @@ def approx_coverage_thresholds(spark: SparkSession, data_dir: str, **kw) -> Data
 
 
 def approx_active_doctors(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return planning.approx_active_doctors(load_clean_star(spark, data_dir), **kw)
+    return planning.approx_active_doctors(read_star(spark, data_dir), **kw)
 
 
 def phase_budget(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,9 @@ def latest_snapshot(spark: SparkSession, root: str, dataset: str) -> str | None:
     """The newest committed snapshot id of ``dataset``, or None before the first commit."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{_dataset(root, dataset)}/_commits")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = commits.orderBy(F.col("committed_at").desc(), F.col("snapshot_id").desc()).select("snapshot_id").first()
     return row[0] if row else None
