@@ -81,10 +81,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     the identifiers of the known sentences found, repeats included. A null or empty text
     has neither.
     """
-    docs = docs.drop("licenses", "license_sentences", "_sequence")
-    ids = docs.withColumn("_sequence", sentence_ids(F.coalesce("text", F.lit(""))))
-    sequence = F.concat(F.lit(" "), F.array_join("_sequence", " "), F.lit(" "))
-    named = [F.when(sequence.contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES]
-    return ids.withColumns({
-        "licenses": F.array_distinct(F.array_compact(F.array(*named))),
-        "license_sentences": F.array_remove("_sequence", "-")}).drop("_sequence")
+    def joined(ids: Column) -> Column:
+        return F.struct(ids.alias("ids"), F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).alias("sequence"))
+
+    def matched(text: Column) -> Column:
+        named = [F.when(text["sequence"].contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES]
+        return F.struct(F.array_distinct(F.array_compact(F.array(*named))).alias("licenses"),
+                        F.array_remove(text["ids"], "-").alias("license_sentences"))
+
+    # One-element arrays bind the identifiers to a name, and the generator keeps later filters above it:
+    # written as plain columns, Spark would cut the text into sentences again for every rule.
+    found = F.transform(F.transform(F.array(sentence_ids(F.coalesce("text", F.lit("")))), joined), matched)
+    return docs.drop("licenses", "license_sentences").select("*", F.inline_outer(found))

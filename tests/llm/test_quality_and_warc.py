@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from fieldkpi.llm.license_scan import find_licenses
 from fieldkpi.llm.quality_model import fit, fit_quality, score_quality
 from fieldkpi.llm.quality_rules import estimate, judge_quality
 from fieldkpi.llm.text_features import with_text_counts
@@ -93,3 +94,13 @@ def test_derivatives_refer_to_their_response_and_survive_a_file(spark, scratch_d
     write_warc(derived, f"{scratch_dir}/warc")
     assert sorted(r["record"] for r in read_warc(spark, f"{scratch_dir}/warc").collect()) == sorted(r["record"] for r in found.values())
     assert plain_text("<!-- x --> a<br>b <b>c</b> &lt;d&gt; 1 < 2") == "a\nb c <d> 1 < 2"
+
+
+def test_licenses_are_matched_once_for_each_text_and_filters_stay_above(spark):
+    docs = spark.createDataFrame([(1, "Intro.\nReleased under the MIT License.\nMIT License"), (2, ""), (3, None),
+                                  (4, "No terms here.")], "doc_id long, text string")
+    found = find_licenses(docs)
+    rows = {r.doc_id: (r.licenses, r.license_sentences) for r in found.collect()}
+    assert rows == {1: (["MIT"], ["mit-reference", "mit-title"]), 2: ([], []), 3: ([], []), 4: ([], [])}
+    plan = found.where("size(licenses) > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
