@@ -3,6 +3,7 @@
 import pytest
 
 from fieldkpi.plans import reports
+from fieldkpi.plans.star import materialized_clean_star
 from tests.support import sf_dir
 
 JVM_ONLY = ["doctor_kpi", "territory_kpi", "top_prescribers", "regional_scorecard", "share_trend", "sales_measures",
@@ -35,3 +36,11 @@ def test_scans_read_only_needed_columns(spark):
     scan = next(line for line in plan.splitlines() if "FileScan" in line and "dim_region" in line)
     schema = scan[scan.index("ReadSchema"):]
     assert "region_name" in schema and "state" not in schema and "rm_id" not in schema
+
+
+def test_jobs_read_pruned_columns_and_months_of_the_cleaned_facts(spark):
+    star = materialized_clean_star(spark, sf_dir("sf0.001"))
+    kept = star.fact_prescriptions.filter("month_id >= 202401").groupBy("doctor_id").sum("revenue")
+    scan = next(line for line in _plan(kept).splitlines() if "FileScan" in line)
+    assert "GreaterThanOrEqual(month_id,202401)" in scan
+    assert "units_prescribed" not in scan[scan.index("ReadSchema"):]
