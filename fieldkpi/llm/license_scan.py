@@ -1,9 +1,11 @@
-"""Licences in documents, recognised sentence by sentence.
+"""Licences in documents, recognised by known sentences in order and by mentions of a licence's name.
 
-A text is cut into sentences and lines; each is normalised (lower case, words only) and
-looked up among known licence sentences, which gives the text a sequence of sentence
-identifiers. A licence is found where its rule, an ordered list of identifiers, occurs in
-that sequence in one piece. Everything runs as Spark SQL expressions within a row.
+One pattern marks every known sentence, mention and title in a text, whatever marks,
+line breaks and comment signs stand between the words. The marked pieces are looked up,
+which gives the text a sequence of identifiers; other text between them counts as
+unknown. A licence is found where a mention or a telling sentence names it, or where its
+rule, an ordered list of identifiers, occurs in the sequence in one piece. Everything
+runs as Spark SQL expressions within a row.
 """
 
 from __future__ import annotations
@@ -11,82 +13,119 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences as normalised text, by identifier.
+# Sentences of licence texts and notices in lower-case words, with their identifier. "..." stands for one to
+# twelve words of any kind.
+MIT_GRANT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+             "documentation files the software to deal in the software without restriction including without limitation "
+             "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
+             "permit persons to whom the software is furnished to do so")
+FREE_PROGRAM = "is free software you can redistribute it and or modify it under the terms of the gnu"
+PUBLISHED = "as published by the free software foundation"
+NO_ENDORSEMENT = "be used to endorse or promote products derived from this software without specific prior written permission"
 SENTENCES = {
-    "mit-reference": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "mit-title": "mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the software to deal in the software without restriction including "
-                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-                 "copies of the software and to permit persons to whom the software is furnished to do so subject to "
-                 "the following conditions",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or "
-                  "substantial portions of the software",
-    "apache-reference": "licensed under the apache license version 2 0",
-    "apache-the-license": "licensed under the apache license version 2 0 the license",
-    "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
-    "gpl3-reference": "this work is licensed under the gnu general public license version 3",
-    "gpl3-licensed": "licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version",
-    "cc-by-nc-reference": "licensed under cc by nc 4 0",
-    "cc-by-reference": "licensed under cc by 4 0",
-    "cc-by-sa-reference": "licensed under cc by sa 4 0",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
-                  "the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions "
-                  "and the following disclaimer in the documentation and or other materials provided with the "
-                  "distribution",
+    f"{MIT_GRANT} subject to the following conditions": "mit-grant",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "software": "mit-notice",
+    "the above copyright notice and this permission notice including the next paragraph shall be included in all copies or "
+    "substantial portions of the software": "mit-notice",
+    f"{FREE_PROGRAM} general public license {PUBLISHED} either version 3 of the license": "gpl-3.0-notice",
+    f"{FREE_PROGRAM} general public license {PUBLISHED} version 3": "gpl-3.0-notice",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met": "bsd-grant",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer": "bsd-source",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+    "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement this "
+    "product includes software developed by": "bsd-advertising",
+    f"neither the name of ... nor the names of its contributors may {NO_ENDORSEMENT}": "bsd-names",
+    f"neither the name of ... nor the names of contributors may {NO_ENDORSEMENT}": "bsd-names",
+    f"the name of ... may not {NO_ENDORSEMENT}": "bsd-names",
 }
-# Licence and the sentences that name it, in order; the longer of two rules for a licence comes first.
-RULES = (
-    ("MIT", ("mit-grant", "mit-notice")), ("MIT", ("mit-reference",)), ("MIT", ("mit-licensed",)), ("MIT", ("mit-title",)),
-    ("Apache-2.0", ("apache-the-license", "apache-compliance", "apache-copy")), ("Apache-2.0", ("apache-reference",)),
-    ("Apache-2.0", ("apache-the-license",)),
-    ("GPL-3.0", ("gpl-free",)), ("GPL-3.0", ("gpl3-reference",)), ("GPL-3.0", ("gpl3-licensed",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-reference",)), ("CC-BY-4.0", ("cc-by-reference",)), ("CC-BY-SA-4.0", ("cc-by-sa-reference",)),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary")), ("BSD-2-Clause", ("bsd-grant", "bsd-source")),
-)
-# Every known sentence has one of these words, so other texts need no look-up.
-HINT = r"(?i)licen[sc]ed?|permission|copyright|redistribut"
+# Rules over the sequence of identifiers, for licences that take several sentences; list numbers and "and" do not count.
+RULES = {
+    "MIT": "mit-grant mit-notice ",
+    "BSD-4-Clause": "bsd-grant bsd-source (?:bsd-binary )?bsd-advertising ",
+    "BSD-3-Clause": "bsd-grant bsd-source (?:bsd-binary )?bsd-names ",
+    "BSD-2-Clause": "bsd-grant bsd-source (?:bsd-binary )?+(?!bsd-names |bsd-advertising )",
+}
+# Sentences that tell the licence by themselves.
+TELLING = {"gpl-3.0-notice": "GPL-3.0"}
+# Names of licences in lower-case words, as they stand in mentions and titles.
+NAMES = {
+    "MIT": ["mit license"],
+    "Apache-2.0": ["apache license version 2 0"],
+    "GPL-3.0": ["gnu general public license version 3"],
+    "CC-BY-NC-4.0": ["cc by nc 4 0"],
+    "CC-BY-4.0": ["cc by 4 0"],
+    "CC-BY-SA-4.0": ["cc by sa 4 0"],
+}
+# What leads up to a name in a mention.
+MENTION = r"(?:licen[sc]ed|released)\s+under\s+(?:the\s+)?"
+# Every text with a known sentence, mention or title has one of these, so other texts need no look-up.
+HINT = r"(?i)licen[sc]|permission|redistribut|advertising|\bcc\b"
+WORD = r"[\p{L}\p{N}]"
+# Between the words of a sentence, and between those of a name: there no sentence may end, but "v. 2" is one name.
+GAP = r"[^\p{L}\p{N}]++"
+NAME_GAP = r"(?:(?!(?<!\bv)[.!?;]\s)[^\p{L}\p{N}]){1,80}+"
+# A title may go on with its date.
+DATE = r"(?:[\s,-]+(?:\d{1,2} )?[a-z]+ (?:\d{1,2}(?:st|nd|rd|th)?, )?\d{4})?"
+
+
+def known_pieces() -> str:
+    """The pattern of all known pieces: group 1 is a sentence (or its end, after "..."), 2 a name mentioned, 3 a title."""
+    def longest_first(texts: list[str], gap: str) -> str:
+        return "|".join(text.replace(" ", gap) for text in sorted(texts, key=len, reverse=True))
+
+    heads: dict[str, list[str]] = {}
+    for sentence in SENTENCES:
+        head, _, rest = sentence.rpartition(" ... ")
+        heads.setdefault(head, []).append(rest)
+    fillers = "|".join(head.replace(" ", GAP) + rf"{GAP}(?:{WORD}++{GAP}){{1,12}}?" for head in heads if head)
+    ends = longest_first([rest for found in heads.values() for rest in found], GAP)
+    names = longest_first([name for found in NAMES.values() for name in found], NAME_GAP)
+    return (rf"(?m)(?<!{WORD})(?:(?:{fillers})?({ends})|{MENTION}({names})"
+            rf"|^[^\p{{L}}\p{{N}}\n]*+({names}){DATE}[^\p{{L}}\p{{N}}\n]*+$)(?!{WORD})")
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences in a text, in order; unknown sentences count as ``-``.
+    """Identifiers of the known licence sentences, mentions and titles in a text, in order; other text counts as ``-``.
 
-    Sentences end at a line break, or at a full stop, colon or semicolon before white
-    space. Marks of lists and comments vanish with all other characters that are not
-    letters or digits, and blank lines are passed over.
+    Pieces without words, list numbers and an "and" or "or" between two sentences are passed over.
     """
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
+    ids = {f"{sentence.rpartition(' ... ')[2]}\2\2": name for sentence, name in SENTENCES.items()}
+    for licence, names in NAMES.items():
+        ids |= {f"\2{name}\2": f"{licence.lower()}-reference" for name in names}
+        ids |= {f"\2\2{name}": f"{licence.lower()}-title" for name in names}
+    known = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])
 
-    def identify(sentence: Column) -> Column:
-        words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-        return F.when(words != "", F.coalesce(F.try_element_at(known, words), F.lit("-")))
+    def identify(piece: Column) -> Column:
+        words = F.trim(F.regexp_replace(piece, r"[^\p{L}\p{N}\x02]+", " "))
+        return F.when(~words.rlike(r"^(?:(?:\d{1,2}|[a-z]|[ivx]{1,4}|and|or)(?: |$))*$"),
+                      F.when(words.contains("\2"), F.try_element_at(known, words)).otherwise("-"))
 
-    sentences = F.split(text, r"(?<=[.:;])\s+|[\r\n]+", -1)
-    return F.when(text.rlike(HINT), F.array_compact(F.transform(sentences, identify))).otherwise(
+    marked = F.regexp_replace(F.lower(F.translate(text, "\1\2", "  ")), F.lit(known_pieces()), F.lit("\1$1\2$2\2$3\1"))
+    return F.when(text.rlike(HINT), F.array_compact(F.transform(F.split(marked, "\1", -1), identify))).otherwise(
         F.array().cast("array<string>"))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``licenses`` (distinct names, in the order of the rules) and ``license_sentences`` added.
+    """``docs`` with ``licenses`` (distinct names) and ``license_sentences`` added.
 
-    ``docs`` needs ``text``; columns of these names are replaced. ``license_sentences`` lists
-    the identifiers of the known sentences found, repeats included. A null or empty text
-    has neither.
+    ``docs`` needs ``text``; columns of these names are replaced. ``licenses`` has those named by
+    a single piece first, in the order of the text, then those found by rules. ``license_sentences``
+    lists the identifiers of the known pieces found, repeats included. A null or empty text has neither.
     """
+    telling = TELLING | {f"{licence.lower()}-{kind}": licence for licence in NAMES for kind in ("reference", "title")}
+    named = F.create_map(*[F.lit(x) for pair in telling.items() for x in pair])
+
     def joined(ids: Column) -> Column:
         return F.struct(ids.alias("ids"), F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).alias("sequence"))
 
     def matched(text: Column) -> Column:
-        named = [F.when(text["sequence"].contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES]
-        return F.struct(F.array_distinct(F.array_compact(F.array(*named))).alias("licenses"),
+        ruled = [F.when(text["sequence"].rlike(f" {rule}"), F.lit(name)) for name, rule in RULES.items()]
+        single = F.transform(text["ids"], lambda x: F.try_element_at(named, x))
+        return F.struct(F.array_distinct(F.array_compact(F.concat(single, F.array(*ruled)))).alias("licenses"),
                         F.array_remove(text["ids"], "-").alias("license_sentences"))
 
     # One-element arrays bind the identifiers to a name, and the generator keeps later filters above it:
