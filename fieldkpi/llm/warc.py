@@ -21,7 +21,10 @@ from pyspark.sql.types import LongType, StringType, StructType
 VERSION = "WARC/1.1"
 GAP = "\r\n\r\n"
 BLOCK = StructType().add("block", StringType()).add("digest", StringType()).add("length", LongType())
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Comments, scripts and styles left open go on to the end of the page. The head needs no end tag: without these parts it
+# holds tags only, and any other text in it already belongs to the body.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(noscript|template|title)\b.*?</\2\s*>|<title\b[^>]*>[^<]*",
+                    re.S | re.I)
 BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|blockquote|pre)|br|hr)\b[^>]*>",
                    re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>?")

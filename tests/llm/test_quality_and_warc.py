@@ -96,6 +96,13 @@ def test_derivatives_refer_to_their_response_and_survive_a_file(spark, scratch_d
     assert plain_text("<!-- x --> a<br>b <b>c</b> &lt;d&gt; 1 < 2") == "a\nb c <d> 1 < 2"
 
 
+def test_a_head_left_open_ends_where_the_body_begins():
+    for page in ("<html><head><title>T</title><body><p>Hello world", "<head><title>T</title><meta name=a><p>Hello world</p>",
+                 "<head><script>'<body>'</script><title>a <b> c</title></head>Hello world", "<head><title>T<body>Hello world",
+                 "<title>T</title>Hello world<script>x"):
+        assert plain_text(page) == "Hello world"
+
+
 def test_licenses_are_matched_once_for_each_text_and_filters_stay_above(spark):
     docs = spark.createDataFrame([(1, "Intro.\nReleased under the MIT License.\nMIT License"), (2, ""), (3, None),
                                   (4, "No terms here.")], "doc_id long, text string")
