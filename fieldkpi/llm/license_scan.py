@@ -28,8 +28,29 @@ SENTENCES = {
     "software": "mit-notice",
     "the above copyright notice and this permission notice including the next paragraph shall be included in all copies or "
     "substantial portions of the software": "mit-notice",
-    f"{FREE_PROGRAM} general public license {PUBLISHED} either version 3 of the license": "gpl-3.0-notice",
-    f"{FREE_PROGRAM} general public license {PUBLISHED} version 3": "gpl-3.0-notice",
+    **{f"{FREE_PROGRAM} {kind}general public license {PUBLISHED} {text}": f"{short}-{version}-notice"
+       for kind, short, version in (("", "gpl", "1.0"), ("", "gpl", "2.0"), ("", "gpl", "3.0"), ("library ", "lgpl", "2.0"),
+                                    ("lesser ", "lgpl", "2.1"), ("lesser ", "lgpl", "3.0"), ("affero ", "agpl", "3.0"))
+       for number in [version.removesuffix(".0").replace(".", " ")]
+       for text in (f"either version {number} of the license", f"version {number} of the license", f"version {number}",
+                    f"either version {number}")},
+    # Sections in which one GNU licence speaks of the other.
+    "is covered by the gnu lesser general public license instead": "gpl-2.0-section",
+    "is covered by the gnu library general public license instead": "gpl-2.0-section",
+    "a work licensed under version 3 of the gnu affero general public license": "gpl-3.0-section",
+    "a work licensed under version 3 of the gnu general public license": "agpl-3.0-section",
+    MIT_GRANT: "mit-0-grant",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted":
+        "0bsd-grant",
+    "this is free and unencumbered software released into the public domain": "unlicense-grant",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it "
+    "and redistribute it freely subject to the following restrictions": "zlib-grant",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "bsl-1.0-grant",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following "
@@ -50,24 +71,69 @@ RULES = {
     "BSD-2-Clause": "bsd-grant bsd-source (?:bsd-binary )?+(?!bsd-names |bsd-advertising )",
 }
 # Sentences that tell the licence by themselves.
-TELLING = {"gpl-3.0-notice": "GPL-3.0"}
-# Names of licences in lower-case words, as they stand in mentions and titles.
+TELLING = {"gpl-1.0-notice": "GPL-1.0", "gpl-2.0-notice": "GPL-2.0", "gpl-3.0-notice": "GPL-3.0", "lgpl-2.0-notice": "LGPL-2.0",
+           "lgpl-2.1-notice": "LGPL-2.1", "lgpl-3.0-notice": "LGPL-3.0", "agpl-3.0-notice": "AGPL-3.0", "isc-grant": "ISC",
+           "0bsd-grant": "0BSD", "mit-0-grant": "MIT-0", "unlicense-grant": "Unlicense", "zlib-grant": "Zlib", "bsl-1.0-grant": "BSL-1.0"}
+
+
+def _gnu(kind: str, short: str, version: str = "") -> str:
+    """The pattern of a GNU licence's names; without ``version``, of those that leave it open."""
+    name = rf"(?:gnu )?(?:{kind}general public licen[sc]e(?: {short})?|{short})"
+    number = rf"(?:licen[sc]e |version |v )*v?{version}\b"
+    return rf"(?:{name} {number}|(?:gnu )?{short}v?{version}\b|version {version} (?:0 )?of the {name})" if version else rf"{name}\b"
+
+
+def _versioned(names: str, version: str) -> str:
+    return rf"(?:{names})(?: licen[sc]e| version| v)* ?v?{version}\b"
+
+
+NC, SA, ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv(?:ative)?s?)"
+CREATIVE_COMMONS = {"BY-NC-SA": f" {NC} {SA}", "BY-NC-ND": f" {NC} {ND}", "BY-NC": f" {NC}", "BY-SA": f" {SA}", "BY-ND": f" {ND}", "BY": ""}
+# Licences by the pattern with which their names begin, in lower-case words; the first that fits counts. A name that
+# leaves the version open gives the licence without one.
 NAMES = {
-    "MIT": ["mit license"],
-    "Apache-2.0": ["apache license version 2 0"],
-    "GPL-3.0": ["gnu general public license version 3"],
-    "CC-BY-NC-4.0": ["cc by nc 4 0"],
-    "CC-BY-4.0": ["cc by 4 0"],
-    "CC-BY-SA-4.0": ["cc by sa 4 0"],
+    "MIT-0": "mit (?:0|no attribution)", "MIT": "(?:mit|expat|x11 licen[sc]e)\\b",
+    **{f"Apache-{v}": _versioned("(?:apache|asl)(?: software| public)?", n) for v, n in (("2.0", "2"), ("1.1", "1 1"))},
+    "Apache": "apache(?: software| public)? licen[sc]e",
+    "AGPL-3.0": _gnu("affero ", "agpl", "3"), "AGPL": _gnu("affero ", "agpl"),
+    "LGPL-2.1": _gnu("lesser ", "lgpl", "2 1"), "LGPL-2.0": _gnu("(?:library|lesser) ", "lgpl", "2"),
+    "LGPL-3.0": _gnu("lesser ", "lgpl", "3"), "LGPL": _gnu("(?:library|lesser) ", "lgpl"),
+    **{f"GPL-{n}.0": _gnu("", "gpl", n) for n in "123"}, "GPL": _gnu("", "gpl"),
+    **{f"GFDL-1.{n}": _versioned("gnu free documentation|gfdl", f"1 {n}") for n in "123"}, "GFDL": "gnu free documentation|gfdl",
+    "MPL-1.1": _versioned("mozilla public licen[sc]e(?: mpl)?|mpl", "1 1"), "MPL-2.0": _versioned("mozilla public licen[sc]e(?: mpl)?|mpl", "2"),
+    "MPL": "mozilla public|mpl\\b", "EPL-1.0": _versioned("eclipse public|epl", "1"), "EPL-2.0": _versioned("eclipse public|epl", "2"),
+    "CDDL-1.0": "cddl|common development", "EUPL-1.2": _versioned("european union public|eupl", "1 2"), "ISC": "isc\\b",
+    "0BSD": "0bsd|zero clause bsd|bsd zero", "BSD-2-Clause": "(?:bsd (?:2|two)|(?:2|two) clause bsd|simplified bsd|freebsd licen[sc]e)",
+    "BSD-3-Clause": "(?:bsd (?:3|three)|(?:3|three) clause bsd|(?:new|modified|revised) bsd)",
+    "BSD-4-Clause": "(?:bsd (?:4|four)|(?:4|four) clause bsd|original bsd)", "BSD": "bsd\\b",
+    "BSL-1.0": "boost software|bsl 1", "Zlib": "zlib", "Unlicense": "unlicense", "WTFPL": "wtfpl",
+    "Artistic-1.0": _versioned("artistic", "1"), "Artistic-2.0": _versioned("artistic", "2"), "Artistic": "artistic licen[sc]e",
+    "PSF-2.0": "psf|python software foundation", "PostgreSQL": "postgresql", "OFL-1.1": "(?:sil )?open font|ofl",
+    "ODbL-1.0": "open database|odbl", "CC0-1.0": "(?:creative commons )?cc0|(?:creative commons|cc) zero",
+    **{f"CC-{kind}{end}": rf"(?:creative commons|cc|creative commons cc)? ?(?:by|attribution){more}\b{number}"
+       for kind, more in CREATIVE_COMMONS.items()
+       for end, number in [*((f"-{v}", rf"(?: licen[sc]e| version)* v?{v.replace('.', ' ')}\b") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")), ("", "")]},
 }
-# What leads up to a name in a mention.
-MENTION = r"(?:licen[sc]ed|released)\s+under\s+(?:the\s+)?"
+# The words that names consist of; a run of them is taken for a name and compared with the patterns.
+NAME_WORD = ("(?:licen[sc]e|version|v?[0-9]|v|mit|expat|x11|no|attribution|apache2?|asl|software|public|gnu|general|lesser|library|affero|"
+             "[al]?gpl(?:v?[123])?|free|documentation|gfdl|mozilla|mpl|eclipse|epl|cddl|common|development|european|union|eupl|isc|0?bsd|"
+             "zero|two|three|four|clause|simplified|freebsd|new|modified|revised|original|style|boost|bsl|zlib|libpng|unlicense|wtfpl|artistic|"
+             "psf|python|foundation|postgresql|sil|open|font|ofl|database|odbl|creative|commons|cc0?|by|nc|sa|nd|noncommercial|non|"
+             "commercial|sharealike|share|alike|noderivatives|noderivs|derivatives|derivs|international|unported|generic|universal)")
+# Alone on a line, these are no titles, as they stand for other things too.
+NO_TITLE = r"(?:general public licen[sc]e|mit|expat|apache|isc|bsd|zlib|postgresql|attribution|by|psf|python software foundation|no|open database|common development)( \d)*$"
+# What leads up to a name in a mention: a grant, a field such as "License: " or an SPDX line; further names follow "or" and "and".
+MENTION = (r"(?:(?<!\b(?:not|never)\s{1,3}(?:\w{1,15}\s{1,3})?)(?:(?:licen[sc]ed|released|distributed|redistributed|published|available|provided|offered|shared|issued|covered|"
+           r"governed|is|are|made|used|it)\s+(?:\w+\s+)?(?:under|by|with|subject\s+to)\s+|(?:subject\s+to|uses?|under)\s+(?=the\s+(?:terms|\w+\s+licen)))|"
+           r"licen[sc]es?(?:-identifier)?[\"'*_\s]*(?:::?|=)[^\p{L}\p{N}]*(?:osi\s+approved\W+)?|^\W*licen[sc]e[^\p{L}\p{N}\n]*\n\W*|"
+           r"\G(?:-or-later|-only|\+)?[^\p{L}\p{N}/.]*+(?:/|(?:or|and)(?:/or)?\W)\W*)"
+           r"(?:(?:the|a|an|either|both|of|terms|and|conditions|permissive|open[\s-]source)\W+){0,8}?")
 # Every text with a known sentence, mention or title has one of these, so other texts need no look-up.
-HINT = r"(?i)licen[sc]|permission|redistribut|advertising|\bcc\b"
+HINT = r"(?i)licen[sc]|permission|redistribut|advertising|unencumbered|\bcc|commons|gpl|gfdl|bsd|apache|mit\b|under|wtf|mpl|ofl|odbl"
 WORD = r"[\p{L}\p{N}]"
 # Between the words of a sentence, and between those of a name: there no sentence may end, but "v. 2" is one name.
 GAP = r"[^\p{L}\p{N}]++"
-NAME_GAP = r"(?:(?!(?<!\bv)[.!?;]\s)[^\p{L}\p{N}]){1,80}+"
+NAME_GAP = r"(?:(?!(?<!\bv)[.!?;]\s)[^\p{L}\p{N}/]){1,80}+"
 # A title may go on with its date.
 DATE = r"(?:[\s,-]+(?:\d{1,2} )?[a-z]+ (?:\d{1,2}(?:st|nd|rd|th)?, )?\d{4})?"
 
@@ -83,9 +149,9 @@ def known_pieces() -> str:
         heads.setdefault(head, []).append(rest)
     fillers = "|".join(head.replace(" ", GAP) + rf"{GAP}(?:{WORD}++{GAP}){{1,12}}?" for head in heads if head)
     ends = longest_first([rest for found in heads.values() for rest in found], GAP)
-    names = longest_first([name for found in NAMES.values() for name in found], NAME_GAP)
-    return (rf"(?m)(?<!{WORD})(?:(?:{fillers})?({ends})|{MENTION}({names})"
-            rf"|^[^\p{{L}}\p{{N}}\n]*+({names}){DATE}[^\p{{L}}\p{{N}}\n]*+$)(?!{WORD})")
+    name = rf"(?:version {{1,3}}[0-9](?:\.[0-9])?\s+of\s+the\s+)?{NAME_WORD}(?!{WORD})(?:{NAME_GAP}{NAME_WORD}(?!{WORD})){{0,14}}+"
+    return (rf"(?m)(?:(?<!{WORD})|\G)(?:(?:{fillers})?({ends})|{MENTION}({name})"
+            rf"|^[^\p{{L}}\p{{N}}\n]*+(?:the )?({name}){DATE}[^\p{{L}}\p{{N}}\n]*+$)(?!{WORD})")
 
 
 def sentence_ids(text: Column) -> Column:
@@ -93,19 +159,23 @@ def sentence_ids(text: Column) -> Column:
 
     Pieces without words, list numbers and an "and" or "or" between two sentences are passed over.
     """
-    ids = {f"{sentence.rpartition(' ... ')[2]}\2\2": name for sentence, name in SENTENCES.items()}
-    for licence, names in NAMES.items():
-        ids |= {f"\2{name}\2": f"{licence.lower()}-reference" for name in names}
-        ids |= {f"\2\2{name}": f"{licence.lower()}-title" for name in names}
-    known = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])
-
-    def identify(piece: Column) -> Column:
-        words = F.trim(F.regexp_replace(piece, r"[^\p{L}\p{N}\x02]+", " "))
+    known = F.create_map(*[F.lit(x) for sentence, name in SENTENCES.items() for x in (sentence.rpartition(" ... ")[2], name)])
+
+    def named(words: Column, kind: str) -> Column:
+        return F.coalesce(*[F.when(words.rlike(f"^(?:{name})"), F.lit(f"{licence.lower()}-{kind}")) for licence, name in NAMES.items()])
+
+    def in_words(piece: Column) -> Column:
+        return F.struct(piece.alias("piece"), F.trim(F.regexp_replace(piece, r"[^\p{L}\p{N}]+", " ")).alias("words"))
+
+    def identify(found: Column) -> Column:
+        piece, words = found["piece"], found["words"]
+        name = F.when(piece.startswith("\2\2"), F.when(~words.rlike(f"^{NO_TITLE}"), named(words, "title"))).when(
+            piece.startswith("\2"), named(words, "reference")).otherwise(F.try_element_at(known, words))
         return F.when(~words.rlike(r"^(?:(?:\d{1,2}|[a-z]|[ivx]{1,4}|and|or)(?: |$))*$"),
-                      F.when(words.contains("\2"), F.try_element_at(known, words)).otherwise("-"))
+                      F.when(piece.contains("\2"), F.coalesce(name, F.lit("-"))).otherwise("-"))
 
     marked = F.regexp_replace(F.lower(F.translate(text, "\1\2", "  ")), F.lit(known_pieces()), F.lit("\1$1\2$2\2$3\1"))
-    return F.when(text.rlike(HINT), F.array_compact(F.transform(F.split(marked, "\1", -1), identify))).otherwise(
+    return F.when(text.rlike(HINT), F.array_compact(F.transform(F.transform(F.split(marked, "\1", -1), in_words), identify))).otherwise(
         F.array().cast("array<string>"))
 
 
@@ -125,10 +195,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     def matched(text: Column) -> Column:
         ruled = [F.when(text["sequence"].rlike(f" {rule}"), F.lit(name)) for name, rule in RULES.items()]
         single = F.transform(text["ids"], lambda x: F.try_element_at(named, x))
-        return F.struct(F.array_distinct(F.array_compact(F.concat(single, F.array(*ruled)))).alias("licenses"),
+        return F.struct(F.array_distinct(F.array_compact(F.concat(single, F.array(*ruled)))).alias("names"),
                         F.array_remove(text["ids"], "-").alias("license_sentences"))
 
+    def precise(text: Column) -> Column:
+        """Without names that leave the version open where the text gives one."""
+        names = text["names"]
+        return F.struct(F.filter(names, lambda x: ~F.exists(names, lambda y: (y != x) & (
+            F.regexp_replace(y, r"-\d.*$", "") == x))).alias("licenses"), text["license_sentences"].alias("license_sentences"))
+
     # One-element arrays bind the identifiers to a name, and the generator keeps later filters above it:
     # written as plain columns, Spark would cut the text into sentences again for every rule.
-    found = F.transform(F.transform(F.array(sentence_ids(F.coalesce("text", F.lit("")))), joined), matched)
+    found = F.transform(F.transform(F.transform(F.array(sentence_ids(F.coalesce("text", F.lit("")))), joined), matched), precise)
     return docs.drop("licenses", "license_sentences").select("*", F.inline_outer(found))

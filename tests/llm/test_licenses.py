@@ -2,7 +2,7 @@
 
 import re
 
-from fieldkpi.llm.license_scan import HINT, NAMES, SENTENCES, find_licenses
+from fieldkpi.llm.license_scan import HINT, SENTENCES, find_licenses
 
 MIT = """MIT License
 
@@ -56,5 +56,21 @@ def test_official_texts_are_found_wrapped_on_one_line_and_in_comments(spark):
     assert licenses_of(spark, [BSD_2.replace("1. ", "1. Pay a fee.\n2. "), MIT]) == [[], ["MIT"]]
 
 
-def test_every_known_piece_has_a_hint():
-    assert all(re.search(HINT, piece) for piece in [*SENTENCES, *(name for names in NAMES.values() for name in names)])
+def test_every_known_sentence_has_a_hint():
+    assert all(re.search(HINT, piece) for piece in SENTENCES)
+
+
+def test_usual_mentions_name_their_licence(spark):
+    cases = {
+        "This project is released under the MIT License.": ["MIT"], "// SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)": ["GPL-2.0", "MIT"], "Text.\n\nCreative Commons Attribution 4.0 International": ["CC-BY-4.0"],
+        "Licensed under the Mozilla Public License, v. 2.0.": ["MPL-2.0"], "It is distributed under the terms of the GNU LGPL v2.1 or later.": ["LGPL-2.1"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "License: ISC": ["ISC"], '{"license": "AGPL-3.0-only"}': ["AGPL-3.0"], "License :: OSI Approved :: BSD License": ["BSD"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": ["CC-BY-NC-SA-3.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"], "released under the GPLv2": ["GPL-2.0"],
+        "## License\n\nMIT": ["MIT"], "This is not released under the MIT License.": [], "She studied at MIT and is under age.": [],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n": ["GPL-2.0"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n": ["Apache-2.0"],
+        GPL_3.replace("General", "Affero General"): ["AGPL-3.0"], GPL_3.replace("version 3", "version 2"): ["GPL-2.0"]}
+    assert dict(zip(cases, licenses_of(spark, list(cases)))) == cases
