@@ -1,16 +1,18 @@
 """Benchmark passages in documents, found by SimHash fingerprints of item-sized windows.
 
-For every benchmark item, a window of nine tenths of its words at most slides over
-every document (window sizes step by a quarter, so items share them). Each window's
-64-bit SimHash is looked up among the fingerprints of the items' first and last words.
+For every benchmark item, a window of at most 16 words slides over every document
+(window sizes step by a quarter, so items share them). Each window's 64-bit SimHash is
+looked up among the fingerprints of windows spread over the items.
 Fingerprints are indexed by four blocks of 16 bits, each with its one-bit neighbours:
 of two fingerprints that differ in up to seven bits, some block differs in one at most,
 so the index finds every fingerprint within that radius. Candidates are then checked
 word by word: the item and the passage must share five-word shingles to a weighted
 Jaccard similarity of 0.8 or more.
 
-Because either end of the item may match, changes at one end of a passage leave the
-other window whole. Words are compared in lower case.
+A passage of that similarity has at most a fifth of the item's shingles missing. In an item
+of fewer than 49 words no single change in the middle is that small, so its middle window
+stays whole; longer items have more windows side by side than such changes can reach.
+Words are compared in lower case.
 """
 
 from __future__ import annotations
@@ -32,17 +34,25 @@ SIMILARITY = 0.8
 RADIUS = 7
 ITEMS_PER_PASS = 20_000
 STRETCH_WORDS = 1900
+LONGEST_WINDOW = 16
 MATCHES = "array<struct<item_id:bigint,start_word:bigint,similarity:double>>"
 
 
 def window_size(words: int) -> int:
-    """The window for an item of ``words`` words: 4, 5, 6, 8, 10, 13, 16, ... up to nine tenths of it."""
+    """The window for an item of ``words`` words: 4, 5, 6, 8, 10, 13 or 16, up to six tenths of it."""
     size = 4
-    while (larger := math.floor(size * 1.25 + 0.5)) <= 0.9 * words:
+    while (larger := math.floor(size * 1.25 + 0.5)) <= min(0.6 * words, LONGEST_WINDOW):
         size = larger
     return size
 
 
+def window_starts(words: int) -> list[int]:
+    """Where the windows of an item begin: one in the middle of a short item, side by side in a longer one."""
+    size = window_size(words)
+    count = 1 if words < 49 else words // size
+    return [(words - count * size) // 2 + k * size for k in range(count)]
+
+
 def fingerprints(words: np.ndarray, sizes: Iterable[int]) -> dict[int, np.ndarray]:
     """The SimHash of every window of each size: a bit is set if it is in more than half of the words' hashes.
 
@@ -136,7 +146,7 @@ class BenchmarkIndex:
                 continue
             size = window_size(len(own))
             prints = fingerprints(own, [size])[size]
-            entries.setdefault(size, []).extend([(prints[0], item, 0), (prints[-1], item, len(own) - size)])
+            entries.setdefault(size, []).extend((prints[start], item, start) for start in window_starts(len(own)))
         self.by_size = {size: WindowIndex.build(*zip(*found)) for size, found in entries.items()}
 
     def search(self, texts: pa.Array) -> list[list[tuple[int, int, float]]]:

@@ -2,7 +2,9 @@
 
 import random
 
-from fieldkpi.llm.decontamination import find_benchmark_items
+import pyarrow as pa
+
+from fieldkpi.llm.decontamination import BenchmarkIndex, find_benchmark_items
 from fieldkpi.llm.language import fit_languages, identify_languages
 
 WORDS = {"aa": "ka ro mi tu sel bon dar".split(), "bb": "xe zy quo vix jaw zup wex".split()}
@@ -57,3 +59,15 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
         # Around a changed word, neighbouring places can be equally similar.
         assert all(abs(found[k][0][1] - at) <= 2 for k, (_, at) in expected.items())
     assert find_benchmark_items(table, benchmark.limit(0)).where("size(benchmark_matches) > 0").count() == 0
+
+
+def test_passages_changed_in_the_middle_or_at_both_ends_are_found():
+    rng = random.Random(4)
+    # Words of an item, and the places of those replaced; the similarity stays at 0.8 or more.
+    changes = [(22, [0, 21]), (59, [0, 1, 2, 56, 57, 58]), (100, range(47, 53)), (200, range(90, 107)), (60, [31, 32]), (104, [0, 51, 52, 103]),
+               (204, [0, 47, 48, 95, 96, 143, 144, 203]), (9, []), (5, [])]
+    for words, places in changes:
+        items = [[f"w{rng.randrange(10**6)}" for _ in range(words)] for _ in range(40)]
+        passages = [" ".join(["before"] * 9 + ["new" if k in places else w for k, w in enumerate(item)] + ["after"] * 9) for item in items]
+        found = BenchmarkIndex(list(range(40)), [" ".join(item) for item in items]).search(pa.array(passages))
+        assert [[item for item, _, _ in x] for x in found] == [[k] for k in range(40)], (words, places)
