@@ -4,8 +4,9 @@ A text becomes a TF-IDF vector of its character n-grams (one to three lower-case
 letters, words marked off by blanks), hashed into a fixed number of features and
 scaled to length one. Each language's labelled texts are clustered into a few
 centroids, so that one language may hold several styles. A text gets the language of
-the centroid with the highest cosine; if even that one is farther away than nearly
-all labelled texts of its language are from theirs, the text is rejected.
+the centroid with the highest cosine; if even that one is farther away than 99 in 100
+labelled texts of its language and of about this length are, when they are held out of
+the fit, the text is rejected.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ NGRAMS = (1, 2, 3)
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
+# Held-out texts are also cut to these numbers of characters, as short texts lie farther from their centroid.
+CUTS = (16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 16384)
+FOLDS = 4
 
 
 def ngram_counts(texts: pa.Array) -> np.ndarray:
@@ -54,22 +58,24 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages, feature weights, and each centroid's lowest accepted cosine."""
+    """Centroids with their languages, feature weights, and each language's lowest accepted cosines by n-grams in a text."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least: np.ndarray
-
-    def vectors(self, texts: pa.Array) -> np.ndarray:
-        return _unit(np.sqrt(ngram_counts(texts)) * self.weights)
+    least: dict[str, tuple[np.ndarray, np.ndarray]]
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nearest centroid of each text, its cosine, and whether the text has a letter."""
-        vectors = self.vectors(texts)
-        cosines = vectors @ self.centroids.T
+        """The nearest centroid of each text, its cosine, and the n-grams in the text."""
+        counts = ngram_counts(texts)
+        cosines = _unit(np.sqrt(counts) * self.weights) @ self.centroids.T
         best = cosines.argmax(axis=1)
-        return best, np.clip(cosines[np.arange(len(best)), best], 0, 1), vectors.any(axis=1)
+        return best, np.clip(cosines[np.arange(len(best)), best], 0, 1), counts.sum(axis=1)
+
+    def too_far(self, best: np.ndarray, cosines: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+        """Whether each text is farther from its nearest centroid than its language's texts of that length are."""
+        least = [np.interp(np.log1p(n), *self.least[self.languages[c]]) for c, n in zip(best, ngrams)]
+        return cosines < np.array(least)
 
 
 def _cluster(vectors: np.ndarray, k: int, turns: int = 15) -> np.ndarray:
@@ -83,6 +89,50 @@ def _cluster(vectors: np.ndarray, k: int, turns: int = 15) -> np.ndarray:
     return centres
 
 
+def _centroids(vectors: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """The centroids of all languages and the language of each."""
+    found = {lang: _cluster(vectors[langs == lang], CENTROIDS) for lang in sorted(set(langs))}
+    return np.vstack(list(found.values())).astype(np.float32), [lang for lang, own in found.items() for _ in own]
+
+
+def _lowest_usual(cosines: np.ndarray) -> float:
+    """What 99 in 100 texts reach; for few texts, whose lowest says little, also three deviations below the mean."""
+    low = np.quantile(cosines, 0.01)
+    return float(low if len(cosines) >= 200 else min(low, cosines.mean() - 3 * cosines.std()))
+
+
+def _limits(texts: np.ndarray, langs: np.ndarray, vectors: np.ndarray, weights: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each language, logarithms of n-gram numbers and the lowest usual cosine of held-out texts with so many."""
+    folds = np.zeros(len(langs), int)
+    for lang in set(langs):
+        folds[langs == lang] = np.arange((langs == lang).sum()) % FOLDS
+    fitted = []
+    for k in range(FOLDS):
+        # A language with a single text has nothing to hold out.
+        rest = (folds != k) | np.array([(langs == lang).sum() == 1 for lang in langs])
+        fitted.append(_centroids(vectors[rest], langs[rest]))
+    seen: dict[str, list[tuple[float, float]]] = {lang: [] for lang in set(langs)}
+    for cut in CUTS:
+        long = np.flatnonzero([len(text) >= cut for text in texts]) if cut > CUTS[0] else np.arange(len(texts))
+        sizes, cosines = np.zeros(len(long)), np.zeros(len(long))
+        for start in range(0, len(long), 500):
+            part = long[start:start + 500]
+            counts = ngram_counts(pa.array([texts[i][:cut] for i in part], pa.string()))
+            sizes[start:start + 500], cut_vectors = counts.sum(axis=1), _unit(np.sqrt(counts) * weights)
+            for k, (centroids, languages) in enumerate(fitted):
+                for lang in set(langs[part]):
+                    at = np.flatnonzero((folds[part] == k) & (langs[part] == lang))
+                    own = centroids[[x == lang for x in languages]]
+                    if len(at):
+                        cosines[start + at] = (cut_vectors[at] @ own.T).max(axis=1)
+        for lang in seen:
+            own = (langs[long] == lang) & (sizes > 0)
+            # A few long texts say less than the many shorter ones before them.
+            if own.sum() >= 20 or own.any() and not seen[lang]:
+                seen[lang].append((float(np.log1p(np.median(sizes[own]))), _lowest_usual(cosines[own])))
+    return {lang: tuple(np.array(sorted(points or [(0.0, 0.0)])).T) for lang, points in seen.items()}
+
+
 def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fit centroids to ``labelled`` (``text``, ``lang``), or return None if it has no labelled text with a letter.
 
@@ -100,18 +150,8 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     counts = np.vstack([ngram_counts(pa.array(sample["text"][i:i + 500])) for i in range(0, len(sample), 500)])
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors, langs = _unit(np.sqrt(counts) * weights), sample["lang"].to_numpy()
-    centroids, languages = [], []
-    for lang in sorted(set(langs)):
-        found = _cluster(vectors[langs == lang], CENTROIDS)
-        centroids.append(found)
-        languages += [lang] * len(found)
-    centroids = np.vstack(centroids).astype(np.float32)
-    cosines = vectors @ centroids.T
-    own = cosines.argmax(axis=1)
-    # A third of the cosine that all but one in a hundred sampled texts reach: far outside the cluster.
-    least = np.array([np.quantile(cosines[own == c, c], 0.01) / 3 if (own == c).any() else 0.0
-                      for c in range(len(centroids))])
-    return LanguageModel(languages, centroids, weights, least)
+    centroids, languages = _centroids(vectors, langs)
+    return LanguageModel(languages, centroids, weights, _limits(sample["text"].to_numpy(), langs, vectors, weights))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -132,11 +172,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         fitted = shared.value
         names = np.array(fitted.languages, dtype=object)
         for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]) for texts in arrays):
-            best, score, lettered = fitted.nearest(part.column("text"))
+            best, score, ngrams = fitted.nearest(part.column("text"))
+            lettered = ngrams > 0
             yield pa.StructArray.from_arrays([
                 pa.array(np.where(lettered, names[best], UNDETERMINED), pa.string()),
                 pa.array(np.where(lettered, score, 0.0), pa.float64()),
-                pa.array(~lettered | (score < fitted.least[best])),
+                pa.array(~lettered | fitted.too_far(best, score, ngrams)),
             ], ["lang_pred", "lang_score", "lang_rejected"])
 
     return docs.withColumn("_l", predict("text")).select(*docs.columns, "_l.*")

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from fieldkpi.llm.decontamination import BenchmarkIndex, find_benchmark_items
 from fieldkpi.llm.language import fit_languages, identify_languages
@@ -71,3 +72,19 @@ def test_passages_changed_in_the_middle_or_at_both_ends_are_found():
         passages = [" ".join(["before"] * 9 + ["new" if k in places else w for k, w in enumerate(item)] + ["after"] * 9) for item in items]
         found = BenchmarkIndex(list(range(40)), [" ".join(item) for item in items]).search(pa.array(passages))
         assert [[item for item, _, _ in x] for x in found] == [[k] for k in range(40)], (words, places)
+
+
+def test_an_unlearnt_language_in_the_same_letters_is_rejected(spark):
+    rng = random.Random(5)
+    # Made-up languages: the same letters, other syllables.
+    syllables = {"aa": "ka ro mi tu sel bon dar", "bb": "lo ne sta vi rum ged pa", "cc": "ak or im ut les nob rad"}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang].split(), k=3)) for _ in range(rng.choice([5, 20, 80, 400])))
+
+    known = [(text(lang), lang) for lang in ["aa", "bb"] * 600]
+    model = fit_languages(spark.createDataFrame(known[:800], "text string, lang string"))
+    rest = spark.createDataFrame(known[800:] + [(text("cc"), "cc") for _ in range(400)], "text string, lang string")
+    found = identify_languages(rest, model).groupBy("lang").agg(F.avg(F.col("lang_rejected").cast("int")).alias("share"))
+    share = {r["lang"]: r["share"] for r in found.collect()}
+    assert share["aa"] <= 0.04 and share["bb"] <= 0.04 and share["cc"] >= 0.95
