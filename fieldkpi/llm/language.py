@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldkpi.llm.words import mix, text_slices
@@ -136,17 +136,18 @@ def _limits(texts: np.ndarray, langs: np.ndarray, vectors: np.ndarray, weights:
 def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fit centroids to ``labelled`` (``text``, ``lang``), or return None if it has no labelled text with a letter.
 
-    The fit reads about ``sample_per_language`` texts of each language, drawn by a hash
+    The fit reads about ``sample_per_language`` different texts of each language, drawn by a hash
     of the text, so the driver receives a bounded number of rows for each language.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("text", "lang")
-    share = {r["lang"]: sample_per_language / r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not share:
+    labelled = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("text", "lang", F.xxhash64("text").alias("key"))
+    distinct = labelled.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()
+    if not distinct:
         return None
-    # A language with few texts gives them all.
-    wanted = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, v))) for k, v in share.items()])
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < wanted * 1_000_003)
-    sample = drawn.orderBy("lang", F.xxhash64("text")).limit(2 * sample_per_language * len(share)).toPandas()
+    # A language with few texts gives them all; half as many again are drawn, so that none comes out short.
+    wanted = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(min(1.0, (1.5 * sample_per_language + 20) / r["n"]))) for r in distinct])
+    drawn = labelled.where(F.pmod("key", F.lit(1_000_003)) < wanted * 1_000_003).dropDuplicates(["lang", "key"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    sample = drawn.withColumn("place", place).where(F.col("place") <= sample_per_language).orderBy("lang", "key").toPandas()
     counts = np.vstack([ngram_counts(pa.array(sample["text"][i:i + 500])) for i in range(0, len(sample), 500)])
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors, langs = _unit(np.sqrt(counts) * weights), sample["lang"].to_numpy()

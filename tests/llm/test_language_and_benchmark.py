@@ -88,3 +88,11 @@ def test_an_unlearnt_language_in_the_same_letters_is_rejected(spark):
     found = identify_languages(rest, model).groupBy("lang").agg(F.avg(F.col("lang_rejected").cast("int")).alias("share"))
     share = {r["lang"]: r["share"] for r in found.collect()}
     assert share["aa"] <= 0.04 and share["bb"] <= 0.04 and share["cc"] >= 0.95
+
+
+def test_copies_of_a_text_neither_hide_a_language_nor_push_others_out(spark):
+    rng = random.Random(6)
+    copied = [(invented("aa", rng), "aa") for _ in range(3)] * 700
+    labelled = spark.createDataFrame(copied + [(invented("bb", rng), "bb") for _ in range(50)], "text string, lang string")
+    assert set(fit_languages(labelled, 20).languages) == {"aa", "bb"}
+    assert set(fit_languages(labelled.where("lang = 'aa'"), 20).languages) == {"aa"}
