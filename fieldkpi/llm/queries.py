@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkpi.llm.decontamination import find_benchmark_items
+from fieldkpi.llm.fill_in_middle import fill_in_middle, restored_text
 from fieldkpi.llm.language import fit_languages, identify_languages
+from fieldkpi.llm.language_model import score_texts
 from fieldkpi.llm.license_scan import find_licenses
 from fieldkpi.llm.mixing import Mix, plan_mix, repeating_weights
 from fieldkpi.llm.near_duplicates import near_duplicate_classes
@@ -34,8 +36,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def send_few_texts_at_once(spark: SparkSession) -> None:
-    """Let Spark hand 1,000 rows at a time to Python: its default of 10,000 whole texts takes much memory on both sides."""
+    """Let Spark hand 1,000 rows or 16 MB at a time to Python: its default of 10,000 whole texts takes much memory on both sides."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -122,3 +125,17 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that name a licence, with its name and the sentences that show it."""
     found = find_licenses(read(spark, folder, "documents").select("doc_id", "text"))
     return found.where("size(licenses) > 0").select("doc_id", "licenses", "license_sentences")
+
+
+def middles_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of the new text and of the original rebuilt from it."""
+    made = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("fim_chars").alias("n"), F.col("fim_form").alias("form"), "prefix_chars", "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by a language model; a seventh of the documents is held out of it."""
+    scored = score_texts(read(spark, folder, "documents").select("doc_id", "text"), fold(7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
