@@ -21,6 +21,7 @@ from fieldkpi.llm.license_scan import find_licenses
 from fieldkpi.llm.mixing import Mix, plan_mix, repeating_weights
 from fieldkpi.llm.near_duplicates import near_duplicate_classes
 from fieldkpi.llm.packed_tokens import read_token_index, write_token_blocks
+from fieldkpi.llm.phrases import find_phrases
 from fieldkpi.llm.quality_model import fit_quality, score_quality
 from fieldkpi.llm.quality_rules import judge_quality
 from fieldkpi.llm.secret_scan import PATTERNS, RANDOM, labelled_tokens, scan_secrets, span_list, train
@@ -139,3 +140,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by a language model; a seventh of the documents is held out of it."""
     scored = score_texts(read(spark, folder, "documents").select("doc_id", "text"), fold(7) != 2)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, among phrases of two to five words that occur 100 times or more."""
+    return find_phrases(read(spark, folder, "documents").select("text", "lang"))
