@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldkpi.llm.words import text_slices
+from fieldkpi.llm.words import text_bytes, text_slices
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 MARKERS = {"prefix": b"<P>", "suffix": b"<S>", "middle": b"<M>"}
@@ -28,13 +28,6 @@ WIDTH = 3
 ADDED = ("fim_text", "fim_form", "fim_chars", "prefix_chars", "middle_chars")
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text begins and the last one ends."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    return data, offsets - offsets[0]
-
-
 def _texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 

@@ -26,13 +26,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldkpi.llm.words import text_slices
+from fieldkpi.llm.words import mix, text_bytes, text_slices
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = """shard int, block bigint, shard_start bigint, bits int, first_doc bigint, last_doc bigint,
                   doc_ids array<bigint>, ends array<bigint>, ids binary"""
-KNOWN_PIECES = 280_000
+# Each worker remembers pieces of up to KEY_BYTES bytes and PIECE_IDS ids in a table of fixed size, 41 or 57 bytes a place.
+KNOWN_PIECES, KEY_BYTES, PIECE_IDS = 1 << 21, 24, 8
+# For each length up to KEY_BYTES, which bytes of a key count.
+KEY_MASKS = (np.where(np.arange(KEY_BYTES) < np.arange(KEY_BYTES + 1)[:, None], 255, 0)).astype(np.uint8).view(np.uint64)
 # How byte-level BPE tokenizers split a text before they encode its parts.
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Their vocabulary spells each byte as one printable character: itself, or else the next one from 256 on.
@@ -87,31 +90,53 @@ class WordwiseEncoder:
         self.parts = regex.compile(BYTE_LEVEL_PARTS).findall
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = "|".join([f"[ \\n]{WHITE}", f"{WHITE}[ \\n]", r"\x00", *added])
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, pieces: list[str]) -> np.ndarray:
-        """The place of each piece in ``starts``; pieces not met before are encoded now."""
-        if len(self.known) > KNOWN_PIECES:
-            self.forget()
-        new = [p for p in pieces if p not in self.known]
-        if new:
-            parts = "\0".join(self.parts("".join(new))).encode().decode("latin-1").translate(BYTE_SYMBOLS)
-            parts = parts.split(BYTE_SYMBOLS[0])
-            encode = self.tokenizer.model.tokenize
-            ids_of = {p: [t.id for t in encode(p)] for p in set(parts)}
-            found = [ids_of[p] for p in parts]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            # A piece starts with a blank or line feed and has no other.
-            first = np.fromiter((p[0] in PIECE_STARTS for p in parts), bool, len(parts))
-            self.starts = np.concatenate(
-                [self.starts, self.starts[-1] + np.cumsum(np.add.reduceat(lengths, np.flatnonzero(first)))])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        narrow = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.keys = np.zeros((KNOWN_PIECES, KEY_BYTES // 8), np.uint64)
+        self.sizes, self.ids = np.zeros(KNOWN_PIECES, np.uint8), np.zeros((KNOWN_PIECES, PIECE_IDS), narrow)
+
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each piece, and all ids in order. A piece starts with a blank or line feed and has no other."""
+        parts = "\0".join(self.parts("".join(pieces))).encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        parts = parts.split(BYTE_SYMBOLS[0])
+        encode = self.tokenizer.model.tokenize
+        ids_of = {p: [t.id for t in encode(p)] for p in set(parts)}
+        found = [ids_of[p] for p in parts]
+        first = np.fromiter((p[0] in PIECE_STARTS for p in parts), bool, len(parts))
+        lengths = np.add.reduceat(np.fromiter(map(len, found), np.int64, len(found)), np.flatnonzero(first))
+        return lengths, np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pieces in a row, and where each piece's begin and the last one's end.
+
+        A piece's place in the table follows from its bytes, which are compared in full. A new piece
+        takes the place of the one before it, so the table stays useful from task to task.
+        """
+        data, offsets = text_bytes(pieces)
+        size = np.diff(offsets)
+        short = size <= KEY_BYTES
+        windows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(KEY_BYTES, np.uint8)), KEY_BYTES)
+        keys = windows[offsets[:-1]].view(np.uint64) & KEY_MASKS[np.minimum(size, KEY_BYTES)]
+        place, known = keys[:, 0], short
+        for k in range(1, keys.shape[1]):
+            place = mix(place) + keys[:, k]
+        place = (mix(place) % np.uint64(KNOWN_PIECES)).astype(np.int64)
+        there = self.keys[place]
+        for k in range(keys.shape[1]):
+            known = known & (there[:, k] == keys[:, k])
+        lengths = np.where(known, self.sizes[place], 0).astype(np.int64)
+        if not known.all():
+            lengths[~known], new_ids = self._encode_new(pieces.filter(pa.array(~known)).to_pylist())
+        ends = np.cumsum(lengths)
+        ids, of_known = np.empty(lengths.sum(), np.uint32), np.repeat(known, lengths)
+        ids[of_known] = self.ids[place[known]][np.arange(PIECE_IDS) < lengths[known][:, None]]
+        if not known.all():
+            ids[~of_known] = new_ids
+            kept = np.flatnonzero(~known & short & (lengths <= PIECE_IDS))
+            kept = kept[np.unique(place[kept], return_index=True)[1]]
+            at = (ends - lengths)[kept][:, None] + np.arange(PIECE_IDS)
+            self.ids[place[kept]] = ids[np.minimum(at, len(ids) - 1)]
+            self.keys[place[kept]], self.sizes[place[kept]] = keys[kept], lengths[kept]
+        return ids, np.concatenate(([0], ends))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, each text closed by ``END_ID``, and where each text ends. Null is empty."""
@@ -126,11 +151,12 @@ class WordwiseEncoder:
         parents, pieces = parents[later], pieces.filter(pa.array(later))
         blank = pc.if_else(pc.starts_with(pieces, "\n"), "", " ")
         coded = pc.binary_join_element_wise(blank, pieces, "").dictionary_encode()
-        piece = self._learn(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy(zero_copy_only=False)]
-        starts, ends = self.starts[piece], self.starts[piece + 1]
+        piece = coded.indices.to_numpy(zero_copy_only=False)
+        piece_ids, bounds = self._piece_ids(coded.dictionary)
+        starts, ends = bounds[piece], bounds[piece + 1]
         starts = starts + (np.diff(parents, prepend=-1) != 0)
         lengths = ends - starts
-        by_piece = self.ids[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)]
+        by_piece = piece_ids[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)]
 
         total = np.zeros(len(texts), np.int64)
         total[plain] = np.bincount(parents, lengths, int(plain.sum()))
@@ -180,7 +206,6 @@ def _pack(tokenizer_json: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                 held, block, start = [], block + 1, start + n
         if held:
             yield close()
-        encoder.forget()
 
     return blocks
 
