@@ -18,7 +18,7 @@ Words are compared in lower case.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -39,7 +39,9 @@ MATCHES = "array<struct<item_id:bigint,start_word:bigint,similarity:double>>"
 
 
 def window_size(words: int) -> int:
-    """The window for an item of ``words`` words: 4, 5, 6, 8, 10, 13 or 16, up to six tenths of it."""
+    """The window for an item of ``words`` words: 4, 5, 6, 8, 10, 13 or 16, up to six tenths of it; shorter items are one window."""
+    if words < SHINGLE_WORDS:
+        return words
     size = 4
     while (larger := math.floor(size * 1.25 + 0.5)) <= min(0.6 * words, LONGEST_WINDOW):
         size = larger
@@ -47,9 +49,12 @@ def window_size(words: int) -> int:
 
 
 def window_starts(words: int) -> list[int]:
-    """Where the windows of an item begin: one in the middle of a short item, side by side in a longer one."""
+    """Where the windows of an item begin: one in the middle of a short item, side by side in a longer one.
+
+    An item of fewer than 44 words is less than 0.8 similar once a word in its middle is changed, added or missing.
+    """
     size = window_size(words)
-    count = 1 if words < 49 else words // size
+    count = 1 if words < 44 else words // size
     return [(words - count * size) // 2 + k * size for k in range(count)]
 
 
@@ -83,8 +88,29 @@ def fingerprints(words: np.ndarray, sizes: Iterable[int]) -> dict[int, np.ndarra
 
 
 def _shingles(words: np.ndarray) -> Counter:
+    """Runs of five words; fewer words make a single run."""
     items = words.tolist()
-    return Counter(tuple(items[k:k + SHINGLE_WORDS]) for k in range(len(items) - SHINGLE_WORDS + 1))
+    return Counter(tuple(items[k:k + SHINGLE_WORDS]) for k in range(max(len(items) - SHINGLE_WORDS, 0) + 1) if items)
+
+
+def _spans(hits: list[tuple[int, int]], length: int) -> set[tuple[int, int]]:
+    """Passages to compare with an item of ``length`` words, given where its windows were found and where it would then begin.
+
+    Each window suggests a passage of the item's length. Where words are missing or added between
+    windows, they suggest shifted passages; these also count as one, from the first window's start to the last one's end.
+    """
+    spans = {(start, start + length) for _, start in hits}
+    if len(spans) > 1:
+        by_start = sorted(hits, key=lambda hit: hit[1])
+        group = [by_start[0]]
+        for hit in [*by_start[1:], None]:
+            if hit is None or hit[1] - group[-1][1] > length // 4:
+                span = min(group)[1], max(group)[1] + length
+                if 0.8 * length <= span[1] - span[0] <= 1.25 * length:
+                    spans.add(span)
+                group = []
+            group.append(hit)
+    return spans
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -142,7 +168,7 @@ class BenchmarkIndex:
         self.words = [hashes[a:b] for a, b in zip(cuts, cuts[1:])]
         self.shingles = [_shingles(w) for w in self.words]
         for item, own in enumerate(self.words):
-            if len(own) < SHINGLE_WORDS:
+            if not len(own):
                 continue
             size = window_size(len(own))
             prints = fingerprints(own, [size])[size]
@@ -154,20 +180,22 @@ class BenchmarkIndex:
         rows, words = split_words(pc.utf8_lower(texts))
         words = hash_words(words)
         first = np.searchsorted(rows, np.arange(len(texts) + 1))
-        candidates = set()
+        hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for size, prints in fingerprints(words, self.by_size).items():
             index = self.by_size[size]
             at, owner = index.within_radius(prints)
             inside = rows[at] == rows[at + size - 1]
-            start = at[inside] - index.offsets[owner[inside]]
-            candidates.update(zip(rows[at[inside]].tolist(), index.items[owner[inside]].tolist(), start.tolist()))
+            at, owner = at[inside], owner[inside]
+            for row, item, *hit in zip(rows[at].tolist(), index.items[owner].tolist(), at.tolist(), (at - index.offsets[owner]).tolist()):
+                hits[row, item].append(tuple(hit))
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
-        for row, item, start in candidates:
-            begin, end = max(start, first[row]), min(start + len(self.words[item]), first[row + 1])
-            alike = similarity(self.shingles[item], _shingles(words[begin:end]))
-            if alike >= SIMILARITY:
-                passage = (alike, int(first[row] - begin))
-                best[row][item] = max(best[row].get(item, passage), passage)
+        for (row, item), found in hits.items():
+            for start, stop in _spans(found, len(self.words[item])):
+                begin, end = max(start, first[row]), min(stop, first[row + 1])
+                alike = similarity(self.shingles[item], _shingles(words[begin:end]))
+                if alike >= SIMILARITY:
+                    passage = (alike, int(first[row] - begin))
+                    best[row][item] = max(best[row].get(item, passage), passage)
         return [[(self.item_ids[i], -start, alike) for i, (alike, start) in sorted(found.items())] for found in best]
 
 
@@ -175,9 +203,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, items_per_pass:
     """``docs`` with an array column ``benchmark_matches``: item_id, start_word and similarity of each item found.
 
     ``docs`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``. An item is listed
-    once for a document, at its most similar passage (the first of equals). A null or
-    empty text has no matches, nor has an item of fewer than five words; items with
-    repeated ids or texts count one by one. A column of that name in ``docs`` is
+    once for a document, at its most similar passage (the first of equals), whose start may lie a few words off where it is edited. A null or
+    empty text has no matches; an item of fewer than five words is found only where all its words
+    stand in order. Items with repeated ids or texts count one by one. A column of that name in ``docs`` is
     replaced. Documents are not shuffled. Items are the query set: they are sent to the
     tasks in passes of about ``items_per_pass``, whatever their number.
     """

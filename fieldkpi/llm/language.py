@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkpi.llm.columns import set_aside
 from fieldkpi.llm.words import mix, text_slices
 
 FEATURES = 4096
@@ -181,4 +182,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 pa.array(~lettered | fitted.too_far(best, score, ngrams)),
             ], ["lang_pred", "lang_score", "lang_rejected"])
 
-    return docs.withColumn("_l", predict("text")).select(*docs.columns, "_l.*")
+    own = set_aside(docs, "text")
+    found = own.withColumn("found", predict("text")).select(*own.columns, "found.*")
+    return found.toDF(*docs.columns, "lang_pred", "lang_score", "lang_rejected")

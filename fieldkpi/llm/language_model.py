@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldkpi.llm.ngrams import (BREAK, STREAM_WORDS, buckets_for, count_sorted, deal, gram_hashes, pack_stream, rows,
-                                 since_break, total, unpack_stream)
+from fieldkpi.llm.ngrams import (BREAK, STREAM_WORDS, buckets_for, count_sorted, deal, expand, expand_ascending, gram_hashes,
+                                 pack_stream, rows, since_break, squeeze, squeeze_ascending, total, unpack_stream)
 from fieldkpi.llm.words import hash_words, split_words, text_slices
 from fieldkpi.sources.tables import ensure_checkpoint_dir
 
@@ -39,7 +39,7 @@ STREAM_SCHEMA = """stream bigint, held_out boolean, n_learned bigint, n_words bi
                    doc_ids array<bigint>, learned array<boolean>, ends array<int>, words binary, codes binary"""
 REQUESTS = pa.schema([("bucket", pa.int32()), ("stream", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary()),
                       ("held_out", pa.bool_())])
-ANSWERS = pa.schema([("stream", pa.int64()), ("bucket", pa.int32()), ("counts", pa.binary()), ("held_out", pa.binary()),
+ANSWERS = pa.schema([("stream", pa.int64()), ("bucket", pa.int32()), ("tunes", pa.bool_()), ("counts", pa.binary()), ("held_out", pa.binary()),
                      ("vocabulary", pa.int64())])
 SCORE_SCHEMA = "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -96,16 +96,16 @@ def _requests(order: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]],
                 grams = [(g | learned)[_valid(stream, k + 1)] for k, g in enumerate(gram_hashes(stream, order))]
                 grams, _, counts = count_sorted(np.concatenate(grams))
                 for bucket, part in deal(grams, buckets):
-                    yield rows({"bucket": [bucket], "stream": [row["stream"]], "grams": [grams[part].tobytes()],
-                                "counts": [counts[part].astype("<u4").tobytes()], "held_out": [row["held_out"]]}, REQUESTS)
+                    yield rows({"bucket": [bucket], "stream": [row["stream"]], "grams": [squeeze_ascending(grams[part])],
+                                "counts": [squeeze(counts[part].astype("<u4"))], "held_out": [row["held_out"]]}, REQUESTS)
 
     return requests
 
 
 def _answers(bucket: pa.Table) -> pa.Table:
-    """Tell every stream how often its n-grams occur in all learning texts, and in those held out."""
-    grams = [np.frombuffer(x, "<u8") for x in bucket.column("grams").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in bucket.column("counts").to_pylist()]).astype(np.int64)
+    """Tell every stream how often its n-grams occur in all learning texts, and the held-out streams also how often in these."""
+    grams = [expand_ascending(x) for x in bucket.column("grams").to_pylist()]
+    counts = np.concatenate([expand(x, "<u4") for x in bucket.column("counts").to_pylist()]).astype(np.int64)
     sizes = [len(x) for x in grams]
     order = np.argsort(np.concatenate(grams))
     ordered = np.concatenate(grams)[order]
@@ -121,7 +121,8 @@ def _answers(bucket: pa.Table) -> pa.Table:
     own = [place[start:stop] for start, stop in zip(cuts, cuts[1:])]
     return pa.Table.from_batches([rows({
         "stream": bucket.column("stream").to_pylist(), "bucket": bucket.column("bucket").to_pylist(),
-        "counts": [learned[x].tobytes() for x in own], "held_out": [held_out[x].tobytes() for x in own],
+        "tunes": bucket.column("held_out").to_pylist(), "counts": [squeeze(learned[x]) for x in own],
+        "held_out": [squeeze(held_out[x]) if t else None for x, t in zip(own, bucket.column("held_out").to_pylist())],
         "vocabulary": [vocabulary] * len(own)}, ANSWERS)])
 
 
@@ -150,8 +151,8 @@ class Interpolation:
         return mixed
 
 
-def _looked_up(order: int, row: dict, answers: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """A stream, where its n-grams of each length are valid, and their counts in all learning texts and in held-out ones."""
+def _looked_up(order: int, row: dict, answers: pa.Table, *columns: str) -> tuple[list[np.ndarray], ...]:
+    """Where a stream's n-grams of each length are valid, and what the given columns of the answers count for them."""
     stream = unpack_stream(row["words"], row["codes"])
     grams = gram_hashes(stream, order)
     valid = [_valid(stream, k + 1) for k in range(order)]
@@ -161,9 +162,9 @@ def _looked_up(order: int, row: dict, answers: pa.Table) -> tuple[np.ndarray, li
     rank = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])))
     by_bucket = np.argsort(answers.column("bucket").to_numpy())
     found = []
-    for column in ("counts", "held_out"):
+    for column in columns:
         parts = answers.column(column).to_pylist()
-        known = np.concatenate([np.frombuffer(parts[i], "<i8") for i in by_bucket])
+        known = np.concatenate([expand(parts[i], "<i8") for i in by_bucket])
         flat = np.empty(len(every), np.int64)
         flat[place] = known[rank]
         each, start = [], 0
@@ -173,13 +174,13 @@ def _looked_up(order: int, row: dict, answers: pa.Table) -> tuple[np.ndarray, li
             start += v.sum()
             each.append(counts)
         found.append(each)
-    return stream, valid, *found
+    return valid, *found
 
 
 def _ratios(model: Interpolation, order: int, length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Counts a stream's words by context bucket and by how the estimate of this length compares with the shorter ones'."""
     def ratios(left: pa.Table, right: pa.Table) -> pa.Table:
-        _, valid, counts, tuned = _looked_up(order, left.to_pylist()[0], right)
+        valid, counts, tuned = _looked_up(order, left.to_pylist()[0], right, "counts", "held_out")
         kept = [a - b for a, b in zip(counts, tuned)]
         likely, bucket = model.estimates(kept, length)
         ratio = likely / model.probabilities(kept, valid)
@@ -237,19 +238,19 @@ def score_texts(docs: DataFrame, learned: Column, *, order: int = ORDER) -> Data
     requests = streams.drop("doc_ids", "n_learned", "n_words").mapInArrow(
         _requests(order, buckets), "bucket int, stream bigint, grams binary, counts binary, held_out boolean")
     answered = requests.groupBy("bucket").applyInArrow(
-        _answers, "stream bigint, bucket int, counts binary, held_out binary, vocabulary bigint")
+        _answers, "stream bigint, bucket int, tunes boolean, counts binary, held_out binary, vocabulary bigint")
     answered.write.option("compression", "zstd").parquet(f"{folder}/answers")
     answers = spark.read.schema(answered.schema).parquet(f"{folder}/answers")
 
     words, held_out = total(streams, "n_learned"), total(streams.where("held_out"), "n_learned")
     vocabulary = total(answers.groupBy("bucket").agg(F.max("vocabulary").alias("vocabulary")), "vocabulary")
-    tuning = streams.where("held_out")
-    weights = _learn_weights(tuning, answers.join(tuning.select("stream"), "stream", "left_semi"), order, words, held_out, vocabulary)
+    weights = _learn_weights(streams.where("held_out"), answers.where("tunes").select("stream", "bucket", "counts", "held_out"),
+                             order, words, held_out, vocabulary)
     model = Interpolation(words, vocabulary, weights)
 
     def scores(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        _, valid, counts, _ = _looked_up(order, row, right)
+        valid, counts = _looked_up(order, row, right, "counts")
         starts = np.concatenate(([0], row["ends"][:-1])).astype(np.int64)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": pa.array(row["learned"], pa.bool_()),
@@ -258,5 +259,6 @@ def score_texts(docs: DataFrame, learned: Column, *, order: int = ORDER) -> Data
             "base_score": np.add.reduceat(np.log10(model.single(counts[0])), starts),
             "score": np.add.reduceat(np.log10(model.probabilities(counts, valid)), starts)})
 
-    scored = streams.groupBy("stream").cogroup(answers.groupBy("stream")).applyInArrow(scores, SCORE_SCHEMA)
+    scored = (streams.drop("held_out", "n_learned", "n_words").groupBy("stream")
+              .cogroup(answers.select("stream", "bucket", "counts").groupBy("stream")).applyInArrow(scores, SCORE_SCHEMA))
     return scored.withColumn("train_tokens", F.lit(words).cast("bigint"))

@@ -22,10 +22,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkpi.llm.columns import set_aside
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARDS = 1024
 DOCS_PER_SHARD = 500
+ADDED = ("size", "source_size", "target", "taken", "parts")
 PLAN_SCHEMA = """_source string, _cell int, _shard int, _ring bigint, _first bigint, _run bigint,
                  source_size bigint, target double"""
 
@@ -100,9 +103,10 @@ def _plan(cells: list, mix: Mix) -> list[tuple]:
         docs[row["_source"]] += row["docs"]
     sizes = {s: sum(w.values()) for s, w in words.items()}
     targets = source_targets(sizes, mix.weigh(list(sizes)), mix.share * sum(sizes.values()), mix.most_repeats)
-    most = {s: mix.most_repeats * n // mix.block_words for s, n in sizes.items()}
-    quotas = dict(zip(sizes, apportion([targets[s] for s in sizes], round(sum(targets.values()) / mix.block_words),
-                                       [most[s] for s in sizes])))
+    # Blocks are small enough for the smallest source to get several.
+    block = int(max(1, min([mix.block_words, *[t // 8 for t in targets.values() if t > 0]])))
+    quotas = dict(zip(sizes, apportion([targets[s] for s in sizes], round(sum(targets.values()) / block),
+                                       [mix.most_repeats * n // block for n in sizes.values()])))
     plan = []
     for source, by_cell in words.items():
         # Shards are a power of two in number, so each is a union of cells.
@@ -110,12 +114,12 @@ def _plan(cells: list, mix: Mix) -> list[tuple]:
         ring = [0] * shards
         for cell, n in by_cell.items():
             ring[cell % shards] += n
-        runs = apportion([float(n) for n in ring], quotas[source], [mix.most_repeats * n // mix.block_words for n in ring])
+        runs = apportion([float(n) for n in ring], quotas[source], [mix.most_repeats * n // block for n in ring])
         for cell in by_cell:
             shard = cell % shards
-            blocks = -(-ring[shard] // mix.block_words)
-            first = (mix.seed * 1_000_003 + shard * 7_919 + 17) % blocks * mix.block_words if blocks else 0
-            plan.append((source, cell, shard, ring[shard], first, runs[shard] * mix.block_words, sizes[source],
+            blocks = -(-ring[shard] // block)
+            first = (mix.seed * 1_000_003 + shard * 7_919 + 17) % blocks * block if blocks else 0
+            plan.append((source, cell, shard, ring[shard], first, runs[shard] * block, sizes[source],
                          targets[source]))
     return plan
 
@@ -136,16 +140,17 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     are taken 0 times; equal rows are told apart by their place only. The same input and
     seed give the same mix. An empty table gives an empty result.
     """
-    docs = docs.drop("size", "source_size", "target", "taken", "parts")
+    docs = docs.drop(*ADDED)
+    own = set_aside(docs, "doc_id", "text", "source")
     spot = F.xxhash64(F.lit(mix.seed), F.col("doc_id"))
-    sized = docs.withColumns({"size": word_count(), "_source": F.col("source").cast("string"), "_spot": spot,
-                              "_cell": F.pmod(spot, F.lit(SHARDS)).cast("int")})
+    sized = own.withColumns({"size": word_count(), "_source": F.col("source").cast("string"), "_spot": spot,
+                             "_cell": F.pmod(spot, F.lit(SHARDS)).cast("int"), "_tie": F.xxhash64("text")})
     cells = sized.groupBy("_source", "_cell").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
     plan = docs.sparkSession.createDataFrame(_plan(cells.collect(), mix), PLAN_SCHEMA)
     # The plan has at most 1,024 rows for each source that the mix weighs.
     placed = sized.join(F.broadcast(plan).withColumnsRenamed({"_source": "_s", "_cell": "_c"}),
                         F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_cell") == F.col("_c")))
-    ring = (Window.partitionBy("_source", "_shard").orderBy("_spot", "doc_id", "size")
+    ring = (Window.partitionBy("_source", "_shard").orderBy("_spot", "doc_id", "size", "_tie")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = placed.withColumn("_end", F.sum("size").over(ring)).withColumn("_start", F.col("_end") - F.col("size"))
 
@@ -158,7 +163,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     parts = F.filter(F.array(*[lap(k) for k in range(mix.most_repeats + 1)]), lambda p: p["start"] < p["stop"])
     taken = F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, p: n + p["stop"] - p["start"])
     return placed.withColumn("parts", parts).withColumn("taken", taken).select(
-        *docs.columns, "size", "source_size", "target", "taken", "parts")
+        *own.columns, *ADDED).toDF(*docs.columns, *ADDED)
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -167,8 +172,10 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     A pass over part of a document keeps that part's words and the white space after
     them. Documents of which nothing is taken are left out.
     """
-    passes = plan_mix(docs, mix).withColumn("_part", F.explode("parts"))
+    own = set_aside(docs, "doc_id", "text", "source")
+    passes = plan_mix(own, mix).withColumn("part", F.explode("parts"))
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    length = F.col("_part.stop") - F.col("_part.start")
-    cut = F.array_join(F.slice(words, F.col("_part.start").cast("int") + 1, length.cast("int")), "")
-    return passes.withColumn("text", F.when(length == F.col("size"), F.col("text")).otherwise(cut)).select(*docs.columns)
+    length = F.col("part.stop") - F.col("part.start")
+    cut = F.array_join(F.slice(words, F.col("part.start").cast("int") + 1, length.cast("int")), "")
+    mixed = passes.withColumn("text", F.when(length == F.col("size"), F.col("text")).otherwise(cut))
+    return mixed.select(*own.columns).toDF(*docs.columns)

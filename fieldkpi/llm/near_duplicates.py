@@ -222,14 +222,14 @@ def text_key(text: Column | str = "text") -> Column:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``class_size`` and ``text_key``.
+    """One row per document: ``doc_id``, ``class_id``, ``class_size``, ``text_key`` and ``class_key``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``class_id`` is
     the smallest doc_id of the class and ``class_size`` its number of rows. Equal
     texts share a class, empty ones included; a null text is in a class of its own
     (``text_key`` null). Repeated rows are members like any other, and rows without
     doc_id are classed by their text, with a null ``class_id`` where no member has
-    an id. An empty table gives an empty result.
+    an id. ``class_key`` is what a class's texts share, ids or not. An empty table gives an empty result.
     """
     keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
     texts = durable(keyed.where("text IS NOT NULL").select("text_key", "text")
@@ -244,7 +244,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     carriers = (keyed.select("doc_id", "text_key").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
                 .join(families.withColumnRenamed("node", "text_key"), "text_key"))
     cells = meet_in_blocks(carriers, "component", "text_key").withColumnRenamed("text_key", "_key")
-    members = (cells.join(docs.select("doc_id", "text"), "doc_id").where(F.col("_key") == text_key())
+    # Of texts without an id, each is looked up once, however often it is there.
+    texts_of = docs.select("doc_id", "text").where("doc_id IS NOT NULL").unionByName(
+        docs.select("doc_id", "text").where("doc_id IS NULL").distinct())
+    members = (cells.join(texts_of, cells["doc_id"].eqNullSafe(texts_of["doc_id"]) & (F.col("_key") == text_key()))
                .select(F.col("_key").alias("text_key"), "text", "cell"))
     classes = connected_components(_spread(members).mapInArrow(_similar_texts, "a binary, b binary"))
 
@@ -254,11 +257,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     named = sizes.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
     named = named.withColumn("component", F.coalesce("component", "text_key"))
     whole = named.groupBy("component").agg(F.min("low").alias("class_id"), F.sum("n").alias("class_size"))
-    by_text = named.join(whole, "component").select("text_key", "class_id", "class_size")
+    by_text = named.join(whole, "component").select("text_key", "class_id", "class_size", F.col("component").alias("class_key"))
     return ids.join(by_text, "text_key", "left").select(
         "doc_id",
         F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"), "text_key")
+        F.coalesce("class_size", F.lit(1)).alias("class_size"), "text_key", "class_key")
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
@@ -267,10 +270,10 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     All columns are kept. Repeated rows count as duplicates of each other; documents
     with a null text stay, and so does one row of a class in which no row has an id.
     """
-    classes = near_duplicate_classes(docs)
-    kept = (classes.where("text_key IS NOT NULL AND doc_id <=> class_id").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    # A class keeps one text, also where rows with the same smallest doc_id hold different ones.
-    joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
-    unique = joined.dropDuplicates(["_id", "_key"]).select(*docs.columns)
-    return unique.unionByName(docs.where("text IS NULL"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    kept = near_duplicate_classes(docs).where("text_key IS NOT NULL").groupBy("class_key").agg(first.alias("kept")).select("kept.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_key().alias("text_key"))
+    same = F.col("row.doc_id").eqNullSafe(kept["doc_id"]) & (rows["text_key"] == kept["text_key"])
+    # The row is there more than once if both its id and its text are repeated.
+    unique = rows.join(kept, same).select("row", kept["doc_id"], kept["text_key"]).dropDuplicates(["doc_id", "text_key"])
+    return unique.select("row.*").unionByName(docs.where("text IS NULL"))

@@ -21,19 +21,39 @@ from pyspark.sql import functions as F
 from fieldkpi.llm.words import mix
 
 STREAM_WORDS = 1 << 21
-BUCKET_GRAMS = 1 << 22
+BUCKET_GRAMS = 1 << 21
 BREAK = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Integers, compressed; most n-grams are rare, so most counts take a bit or two."""
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def expand(packed: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True), kind)
+
+
+def squeeze_ascending(grams: np.ndarray) -> bytes:
+    """Ascending n-gram hashes: their steps are small, so the highest bytes, put side by side, take no room."""
+    return squeeze(np.ascontiguousarray(np.diff(grams, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T))
+
+
+def expand_ascending(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(expand(packed, np.uint8).reshape(8, -1).T).view("<u8")
+    return np.cumsum(steps.reshape(-1), dtype=np.uint64)
+
+
 def pack_stream(hashes: np.ndarray) -> dict[str, bytes]:
     """The distinct hashes of a stream in the order in which they appear, and each word's place among them."""
     coded = pa.array(hashes).dictionary_encode()
-    return {"words": coded.dictionary.to_numpy().tobytes(), "codes": coded.indices.to_numpy().astype("<u4").tobytes()}
+    return {"words": coded.dictionary.to_numpy().tobytes(), "codes": squeeze(coded.indices.to_numpy().astype("<u4"))}
 
 
 def unpack_stream(words: bytes, codes: bytes) -> np.ndarray:
-    return np.frombuffer(words, "<u8")[np.frombuffer(codes, "<u4")]
+    return np.frombuffer(words, "<u8")[expand(codes, "<u4")]
 
 
 def since_break(stream: np.ndarray) -> np.ndarray:

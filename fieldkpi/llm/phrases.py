@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldkpi.llm.ngrams import (BREAK, STREAM_WORDS, buckets_for, count_sorted, deal, gram_hashes, merge_counts,
-                                 rows, since_break, total)
+from fieldkpi.llm.ngrams import (BREAK, STREAM_WORDS, buckets_for, count_sorted, deal, expand, expand_ascending, gram_hashes,
+                                 merge_counts, rows, since_break, squeeze, squeeze_ascending, total)
 from fieldkpi.llm.words import hash_words, split_words, text_slices
 from fieldkpi.sources.tables import durable, ensure_checkpoint_dir
 
@@ -53,7 +53,7 @@ def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + made]), pa.array([lang]),
             pa.array([sizes.pop(lang) - int(ends[codes].sum())]), pa.array([" ".join(coded.dictionary.to_pylist())]),
-            pa.array([codes.astype("<u4").tobytes()])], ["stream", "lang", "n_words", "spelled", "codes"])
+            pa.array([squeeze(codes.astype("<u4"))])], ["stream", "lang", "n_words", "spelled", "codes"])
 
     for batch in text_slices(batches):
         for lang in pc.unique(batch.column("lang")).to_pylist():
@@ -75,7 +75,7 @@ def _hashes(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     spelled = pa.array(row["spelled"].split(" "), pa.string())
     own = hash_words(spelled) ^ hash_words(pa.array([row["lang"] + " "]))
     own[pc.equal(spelled, ".").to_numpy(zero_copy_only=False)] = BREAK
-    codes = np.frombuffer(row["codes"], "<u4")
+    codes = expand(row["codes"], "<u4")
     return spelled, codes, own[codes]
 
 
@@ -120,7 +120,7 @@ def _local_counts(lengths: range, buckets: int, shared) -> Callable[[Iterable[pa
                 grams, n, _ = count_sorted(np.concatenate([g for _, g, _ in found]))
                 for bucket, part in deal(grams, buckets):
                     yield rows({"bucket": [bucket], "shard": [row["shard"]], "least": [row["least"]],
-                                "grams": [grams[part].tobytes()], "counts": [n[part].astype("<u4").tobytes()]}, DEALT)
+                                "grams": [squeeze_ascending(grams[part])], "counts": [squeeze(n[part].astype("<u4"))]}, DEALT)
 
     return counts
 
@@ -132,7 +132,7 @@ def _frequent_somewhere(buckets: int) -> Callable[[pa.Table], pa.Table]:
         bits = np.zeros(FILTER_BITS // buckets, np.uint8)
         for key in {(r["shard"], r["least"]) for r in bucket.select(["shard", "least"]).to_pylist()}:
             own = bucket.filter(pc.and_(pc.equal(bucket.column("shard"), key[0]), pc.equal(bucket.column("least"), key[1])))
-            grams, n = merge_counts([(np.frombuffer(g, "<u8"), np.frombuffer(c, "<u4").astype(np.int64))
+            grams, n = merge_counts([(expand_ascending(g), expand(c, "<u4").astype(np.int64))
                                      for g, c in zip(own.column("grams").to_pylist(), own.column("counts").to_pylist())])
             bits[PhraseFilter.places(grams[n >= key[1]]) - number * len(bits)] = 1
         return pa.table({"bucket": pa.array([number], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})

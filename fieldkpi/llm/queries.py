@@ -54,7 +54,7 @@ def fold(parts: int) -> Column:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate class: ``class_id`` is the smallest doc_id in it."""
-    return near_duplicate_classes(read(spark, folder, "documents")).drop("text_key")
+    return near_duplicate_classes(read(spark, folder, "documents")).drop("text_key", "class_key")
 
 
 def token_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldkpi.llm.columns import set_aside
+
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits",
@@ -19,22 +21,28 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words``
     the words in three-word windows that the text holds twice or more, first ones
-    included, and ``n_marks`` characters of ``.,;:!?``. The work grows with the text's
+    included, ``n_marks`` characters of ``.,;:!?``, and ``n_letters`` and
+    ``n_capitals`` letters of any alphabet. The work grows with the text's
     length times its logarithm, so very long texts are no special case.
     """
-    kept = [c for c in docs.columns if c not in COUNTS]
+    names = [c for c in docs.columns if c not in COUNTS]
+    docs = set_aside(docs.drop(*COUNTS), "text")
+    kept = docs.columns
     text = F.coalesce("text", F.lit(""))
 
     def count(characters: str) -> Column:
         return F.length(text) - F.length(F.translate(text, characters, ""))
 
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, SPACE, "")) > 0)
+    def all_of(kind: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, rf"\p{{{kind}}}+", ""))
+
     split = docs.select(*kept, F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("_words"),
                         lines.alias("_lines"),
                         F.length(F.translate(text, SPACE, "")).alias("word_chars"),
                         count(SYMBOLS).alias("n_symbols"),
-                        count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"), count("0123456789").alias("n_digits"),
-                        count("abcdefghijklmnopqrstuvwxyz").alias("_small"), count(".,;:!?").alias("n_marks"))
+                        all_of("Lu").alias("n_capitals"), count("0123456789").alias("n_digits"),
+                        all_of("L").alias("n_letters"), count(".,;:!?").alias("n_marks"))
     starts = F.sequence(F.lit(0), F.size("_words") - 3)
     windows = F.transform(starts, lambda i: F.xxhash64(
         F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))
@@ -60,6 +68,6 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
         F.size("_lines").cast("bigint").alias("n_lines"), F.col("n_capitals").cast("bigint").alias("n_capitals"),
         F.col("n_digits").cast("bigint").alias("n_digits"),
-        (F.col("_small") + F.col("n_capitals")).cast("bigint").alias("n_letters"),
+        F.col("n_letters").cast("bigint").alias("n_letters"),
         F.col("n_marks").cast("bigint").alias("n_marks"),
-        F.size(F.array_distinct("_words")).cast("bigint").alias("n_distinct_words"))
+        F.size(F.array_distinct("_words")).cast("bigint").alias("n_distinct_words")).toDF(*names, *COUNTS)

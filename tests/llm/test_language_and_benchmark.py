@@ -50,7 +50,7 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
             expected[k] = (item, at)
         docs.append((k, "\n".join(body), 1))
     docs += [(500, None, 1), (501, "", 1), (502, "two words", 1), (503, " ".join(words(30_000)) + " " + items[7][1], 1)]
-    expected[503] = (7, 30_000)
+    expected[502], expected[503] = (90, 0), (7, 30_000)
     table = spark.createDataFrame(docs, "doc_id bigint, text string, benchmark_matches int")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     for per_pass in (1000, 9):
@@ -74,6 +74,18 @@ def test_passages_changed_in_the_middle_or_at_both_ends_are_found():
         assert [[item for item, _, _ in x] for x in found] == [[k] for k in range(40)], (words, places)
 
 
+def test_passages_with_missing_or_added_words_and_very_short_items_are_found():
+    rng = random.Random(8)
+    # Words of an item, where it is edited, and how many words are missing (below zero) or added there.
+    for words, at, change in ((200, 90, -20), (200, 90, 20), (100, 45, -9), (60, 30, -3), (300, 140, -30), (48, 24, 1), (1, 0, 0), (4, 0, 0)):
+        items = [[f"w{rng.randrange(10**6)}" for _ in range(words)] for _ in range(40)]
+        edited = [item[:at] + ["new"] * max(change, 0) + item[at + max(-change, 0):] for item in items]
+        passages = [" ".join(["before"] * 9 + item + ["after"] * 9) for item in edited]
+        found = BenchmarkIndex(list(range(40)), [" ".join(item) for item in items]).search(pa.array(passages))
+        assert [[item for item, _, _ in x] for x in found] == [[k] for k in range(40)], (words, at, change)
+        assert all(abs(x[0][1] - 9) <= 6 for x in found)
+
+
 def test_an_unlearnt_language_in_the_same_letters_is_rejected(spark):
     rng = random.Random(5)
     # Made-up languages: the same letters, other syllables.

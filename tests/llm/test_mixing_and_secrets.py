@@ -44,6 +44,18 @@ def test_sources_reach_their_targets_and_documents_are_cut_only_at_run_ends(spar
     assert mixing.plan_mix(docs.limit(0), mix).count() == 0
 
 
+def test_small_sources_are_taken_and_columns_keep_their_names(spark):
+    rows = [(1, "w " * 30, "tiny", "own"), (2, "v " * 4, "least", "own")] + [(k, "u " * 100, "large", "own") for k in range(3, 40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _source string")
+    mix = mixing.Mix(mixing.repeating_weights(1))
+    found = mixing.plan_mix(docs, mix).toPandas()
+    by_source = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(by_source.taken - by_source.target) <= 2).all() and (found.taken <= 2 * found["size"]).all()
+    assert set(found._source) == {"own"}
+    mixed = mixing.mix_documents(docs, mix)
+    assert mixed.columns == docs.columns and {r[0] for r in mixed.select("_source").distinct().collect()} == {"own"}
+
+
 def test_secrets_have_exact_places_and_random_strings_are_told_from_words(spark):
     rng = random.Random(6)
     digits = "0123456789abcdef"

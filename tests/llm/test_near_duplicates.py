@@ -76,6 +76,19 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert nd.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_ids_or_with_repeated_ones_are_one_class(spark):
+    near = [" ".join(["x"] * k + [f"w{i}" for i in range(200)]) for k in range(3)]
+    for ids in ((None, None, None), (1, 1, 2), (None, 1, 1), (5, None, 4)):
+        docs = spark.createDataFrame([*zip(ids, near, "abc"), (9, "another text", "d"), (None, None, "e")], "doc_id bigint, text string, _id string")
+        found = nd.near_duplicate_classes(docs).collect()
+        known = [i for i in ids if i is not None]
+        assert sorted((r["class_size"], r["class_id"] or 0) for r in found) == [(1, 0), (1, 9)] + 3 * [(3, min(known, default=0))]
+        kept = nd.keep_one_per_class(docs)
+        assert kept.columns == docs.columns
+        kept = kept.collect()
+        assert len(kept) == 3 and min(known, default=None) in {r["doc_id"] for r in kept if r["text"] in near}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = " ".join(["x y z u v"] * 40 + [f"a{k}" for k in range(100)])
     b = " ".join(["x y z u v"] * 30 + [f"a{k}" for k in range(100)] + [f"b{k}" for k in range(40)])
