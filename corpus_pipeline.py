@@ -21,9 +21,15 @@ from fieldkpi.llm.queries import SOURCE_MIX, new_folder, read, send_few_texts_at
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language, judged by the labelled ones; fill in missing languages."""
+    """Drop documents in no known language, judged by the labelled ones; fill in missing languages.
+
+    Without a labelled document no language is known, and all documents stay.
+    """
     send_few_texts_at_once(spark)
-    found = identify_languages(docs, fit_languages(docs)).where("NOT lang_rejected")
+    model = fit_languages(docs)
+    if model is None:
+        return docs
+    found = identify_languages(docs, model).where("NOT lang_rejected")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
