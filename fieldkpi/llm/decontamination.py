@@ -93,19 +93,23 @@ def _shingles(words: np.ndarray) -> Counter:
     return Counter(tuple(items[k:k + SHINGLE_WORDS]) for k in range(max(len(items) - SHINGLE_WORDS, 0) + 1) if items)
 
 
-def _spans(hits: list[tuple[int, int]], length: int) -> set[tuple[int, int]]:
-    """Passages to compare with an item of ``length`` words, given where its windows were found and where it would then begin.
+def _spans(hits: list[tuple[int, int, int]], length: int) -> set[tuple[int, int]]:
+    """Passages to compare with an item of ``length`` words, given for each window found where the item would
+    then begin, the window's place in the item, and how many bits of its fingerprint differ.
 
     Each window suggests a passage of the item's length. Where words are missing or added between
     windows, they suggest shifted passages; these also count as one, from the first window's start to the last one's end.
     """
-    spans = {(start, start + length) for _, start in hits}
+    spans = {(start, start + length) for start, _, _ in hits}
     if len(spans) > 1:
-        by_start = sorted(hits, key=lambda hit: hit[1])
+        by_start = sorted(hits)
         group = [by_start[0]]
         for hit in [*by_start[1:], None]:
-            if hit is None or hit[1] - group[-1][1] > length // 4:
-                span = min(group)[1], max(group)[1] + length
+            if hit is None or hit[0] - group[-1][0] > length // 4:
+                # A window is also found a word or two beside its place, but with more bits differing.
+                first = min(group, key=lambda h: (h[1], h[2]))
+                last = min(group, key=lambda h: (-h[1], h[2]))
+                span = first[0], last[0] + length
                 if 0.8 * length <= span[1] - span[0] <= 1.25 * length:
                     spans.add(span)
                 group = []
@@ -180,13 +184,14 @@ class BenchmarkIndex:
         rows, words = split_words(pc.utf8_lower(texts))
         words = hash_words(words)
         first = np.searchsorted(rows, np.arange(len(texts) + 1))
-        hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+        hits: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
         for size, prints in fingerprints(words, self.by_size).items():
             index = self.by_size[size]
             at, owner = index.within_radius(prints)
             inside = rows[at] == rows[at + size - 1]
             at, owner = at[inside], owner[inside]
-            for row, item, *hit in zip(rows[at].tolist(), index.items[owner].tolist(), at.tolist(), (at - index.offsets[owner]).tolist()):
+            offset, differ = index.offsets[owner], np.bitwise_count(prints[at] ^ index.fingerprints[owner])
+            for row, item, *hit in zip(*[x.tolist() for x in (rows[at], index.items[owner], at - offset, offset, differ)]):
                 hits[row, item].append(tuple(hit))
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
         for (row, item), found in hits.items():

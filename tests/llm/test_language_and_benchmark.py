@@ -83,7 +83,7 @@ def test_passages_with_missing_or_added_words_and_very_short_items_are_found():
         passages = [" ".join(["before"] * 9 + item + ["after"] * 9) for item in edited]
         found = BenchmarkIndex(list(range(40)), [" ".join(item) for item in items]).search(pa.array(passages))
         assert [[item for item, _, _ in x] for x in found] == [[k] for k in range(40)], (words, at, change)
-        assert all(abs(x[0][1] - 9) <= 6 for x in found)
+        assert all(abs(x[0][1] - 9) <= 2 for x in found)
 
 
 def test_an_unlearnt_language_in_the_same_letters_is_rejected(spark):
