@@ -17,7 +17,7 @@ from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions import ranking
 from fieldkpi.functions.stats import safe_corr
 from fieldkpi.operators import views
-from fieldkpi.operators.views import MONEY, exact_round, money_round
+from fieldkpi.operators.views import MONEY, exact_round, exact_share_change, money_round
 from fieldkpi.settings import CRORE, LAKH
 from fieldkpi.sources.tables import Star, durable
 
@@ -164,12 +164,12 @@ def portfolio_momentum(star: Star) -> DataFrame:
     mp = views.monthly_portfolio(star)
     w = Window.orderBy("month_id")
     prev = F.lag("revenue").over(w)
-    ma = F.avg("revenue").over(w.rowsBetween(-2, 0))
+    last3 = w.rowsBetween(-2, 0)
     return mp.select(
         "month_id",
         money_round(F.col("revenue"), CRORE, 2).alias("rev_cr"),
         F.when(prev != 0, exact_round(F.col("revenue") - prev, prev, 1, 100)).alias("mom_growth_pct"),
-        money_round(ma, CRORE, 2).alias("rev_cr_ma3"),
+        exact_round(F.sum("revenue").over(last3), F.count("revenue").over(last3) * int(CRORE), 2).alias("rev_cr_ma3"),
     ).orderBy("month_id")
 
 
@@ -237,13 +237,11 @@ def mix_shift(star: Star) -> DataFrame:
     # The catalogue is small, so whole-table windows give the portfolio totals in the same pass.
     whole = Window.partitionBy()
     t_ttm, t_py = F.sum("ttm").over(whole), F.sum("py").over(whole)
-    shift = (F.try_divide(F.col("ttm").cast("decimal(38,6)") * 100, t_ttm.cast("decimal(38,6)"))
-             - F.try_divide(F.col("py").cast("decimal(38,6)") * 100, t_py.cast("decimal(38,6)")))
     return out.select(
         "product_id", "brand_name", "lifecycle_stage",
         exact_round(F.col("ttm"), t_ttm, 1, 100).alias("ttm_share_pct"),
         exact_round(F.col("py"), t_py, 1, 100).alias("py_share_pct"),
-        F.round(shift, 1).cast("double").alias("share_shift_pts"),
+        exact_share_change(F.col("ttm"), t_ttm, F.col("py"), t_py).alias("share_shift_pts"),
     )
 
 
@@ -258,13 +256,11 @@ def voice_vs_market(star: Star) -> DataFrame:
     t_units, t_spend = F.col("t_units"), F.col("t_spend")
     p = star.dim_product.select("product_id", "brand_name", "lifecycle_stage")
     out = units.join(spend, "product_id").join(p, "product_id")
-    sov = F.try_divide(F.col("spend").cast("decimal(38,6)") * 100, t_spend.cast("decimal(38,6)"))
-    som = F.try_divide(F.col("units").cast("decimal(38,6)") * 100, t_units.cast("decimal(38,6)"))
     return out.select(
         "product_id", "brand_name", "lifecycle_stage",
-        F.round(sov, 1).cast("double").alias("share_of_voice_pct"),
-        F.round(som, 1).cast("double").alias("share_of_market_pct"),
-        F.round(sov - som, 1).cast("double").alias("sov_minus_som"),
+        exact_round(F.col("spend"), t_spend, 1, 100).alias("share_of_voice_pct"),
+        exact_round(F.col("units"), t_units, 1, 100).alias("share_of_market_pct"),
+        exact_share_change(F.col("spend"), t_spend, F.col("units"), t_units).alias("sov_minus_som"),
     )
 
 

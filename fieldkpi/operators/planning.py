@@ -65,7 +65,7 @@ def phase_budget(star: Star, budget: dict[str, float] | DataFrame) -> DataFrame:
     every region by doctor count (a region without doctors weighs 1).
 
     ``budget`` maps channel to a whole-history amount, or is a (channel, budget)
-    DataFrame. The campaign-month side is bounded by the campaign catalogue and
+    DataFrame; a channel without one gets 0. The campaign-month side is bounded by the campaign catalogue and
     the history length, so it is broadcast against the regions; the output is,
     by definition, one row per campaign, flight month and region.
     """
@@ -75,9 +75,9 @@ def phase_budget(star: Star, budget: dict[str, float] | DataFrame) -> DataFrame:
     camp = star.dim_campaign.select("campaign_id", "channel", "start_month_id", "end_month_id")
     n_camp = camp.groupBy("channel").agg(F.count(F.lit(1)).alias("n_campaigns"))
     months = F.sequence(_month_idx("start_month_id"), _month_idx("end_month_id"))
-    flights = (camp.join(n_camp, "channel").join(budget, "channel")
+    flights = (camp.join(n_camp, "channel").join(budget, "channel", "left")
                .withColumn("n_months", F.size(months))
-               .select("campaign_id", (F.col("budget") / F.col("n_campaigns") / F.col("n_months")).alias("per_month"),
+               .select("campaign_id", (F.coalesce("budget", F.lit(0.0)) / F.col("n_campaigns") / F.col("n_months")).alias("per_month"),
                        F.explode(months).alias("idx"))
                .select("campaign_id", "per_month", _month_of_idx(F.col("idx")).alias("month_id")))
     docs = (star.dim_doctor.select("territory_id").join(star.dim_territory.select("territory_id", "region_id"),
@@ -353,12 +353,14 @@ SELECT *, CASE WHEN MAX(spend) OVER () - MIN(spend) OVER () < 1e-12 THEN 0.5
 FROM g""")
 
 PHASE_BUDGET_SQL = view_sql("""
+, budget(channel, budget) AS (VALUES ('Print & Conferences', 3915000000 * 0.34::DOUBLE), ('Field Samples', 3915000000 * 0.24::DOUBLE),
+  ('Patient Programs', 3915000000 * 0.16::DOUBLE), ('KOL Engagement', 3915000000 * 0.14::DOUBLE), ('Digital & CME', 3915000000 * 0.12::DOUBLE))
 , nc AS (SELECT channel, COUNT(*) AS n FROM dim_campaign GROUP BY 1),
 ci AS (SELECT campaign_id, channel, (start_month_id // 100) * 12 + start_month_id % 100 - 1 AS si,
               (end_month_id // 100) * 12 + end_month_id % 100 - 1 AS ei FROM dim_campaign),
-fl AS (SELECT ci.campaign_id, ca.spend::DOUBLE / nc.n / (ci.ei - ci.si + 1) AS per_month,
+fl AS (SELECT ci.campaign_id, COALESCE(ca.budget, 0) / nc.n / (ci.ei - ci.si + 1) AS per_month,
               unnest(range(ci.si, ci.ei + 1)) AS idx
-       FROM ci JOIN nc ON nc.channel = ci.channel JOIN channel_all ca ON ca.channel = ci.channel),
+       FROM ci JOIN nc ON nc.channel = ci.channel LEFT JOIN budget ca ON ca.channel = ci.channel),
 dn AS (SELECT t.region_id, COUNT(*) AS n FROM c_doctor d JOIN dim_territory t ON t.territory_id = d.territory_id GROUP BY 1),
 wt AS (SELECT r.region_id, COALESCE(dn.n, 1)::DOUBLE AS w FROM dim_region r LEFT JOIN dn ON dn.region_id = r.region_id)
 SELECT fl.campaign_id, wt.region_id, CAST((fl.idx // 12) * 100 + fl.idx % 12 + 1 AS INTEGER) AS month_id,

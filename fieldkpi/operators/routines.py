@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldkpi.functions import ranking
 from fieldkpi.operators import views
-from fieldkpi.operators.views import MONEY, view_sql
+from fieldkpi.operators.views import MONEY, exact_round, view_sql
 from fieldkpi.sources.tables import Star, durable
 
 
@@ -74,7 +74,7 @@ def data_summary(star: Star) -> DataFrame:
     rx = star.fact_prescriptions.agg(F.count(F.lit(1)).alias("rx_rows"), F.sum("revenue").alias("revenue"))
     return rx.select(
         doctors.cast("long").alias("doctors"), F.col("rx_rows").cast("long"),
-        F.round(F.col("revenue").cast("decimal(38,2)") / F.lit(10_000_000), 0).cast("double").alias("revenue_cr"))
+        exact_round(F.col("revenue"), F.lit(10_000_000), 0).alias("revenue_cr"))
 
 
 def rep_incentives(star: Star, high: float = 500000, low: float = 200000,

@@ -25,19 +25,27 @@ MONEY = "decimal(24,2)"
 MARGIN_SUM = "decimal(32,2)"
 
 
-def exact_round(num: Column, den: Column, digits: int, scale: int = 1) -> Column:
+def exact_round(num: Column, den: Column, digits: int, scale: int = 1, kind: str = "decimal(30,6)") -> Column:
     """round(scale x num / den, digits) half up, as a double; NULL on 0.
 
+    ``kind`` is a decimal type that holds both numbers exactly.
+
     The quotient's last digit is decided by the remainder, so a value just under a half
     is not first rounded up to it.
     """
-    n = F.abs(num.cast("decimal(30,6)")) * F.lit(scale * 10 ** digits)
-    d = F.nullif(F.abs(den.cast("decimal(30,6)")), F.lit(0))
+    n = F.abs(num.cast(kind)) * F.lit(scale * 10 ** digits)
+    d = F.nullif(F.abs(den.cast(kind)), F.lit(0))
     whole = F.round(F.try_divide(n - n % d, d))
     rounded = (whole + F.when((n % d) * 2 >= d, 1).otherwise(0)) / F.lit(float(10 ** digits))
     return F.when((num < 0) != (den < 0), -rounded).otherwise(rounded)
 
 
+def exact_share_change(part: Column, whole: Column, part_before: Column, whole_before: Column, digits: int = 1) -> Column:
+    """Percentage points between two shares, rounded once; NULL if either has a zero whole. Amounts have up to two decimals."""
+    part, whole, part_before, whole_before = ((x * 100).cast("decimal(18,0)") for x in (part, whole, part_before, whole_before))
+    return exact_round(part * whole_before - part_before * whole, whole * whole_before, digits, 100, "decimal(38,0)")
+
+
 def money_round(amount: Column, unit: float, digits: int) -> Column:
     """An amount divided by a unit (1e5 lakh, 1e7 crore) and rounded half up, as a double."""
     return F.round(amount.cast("decimal(28,2)") * F.lit(1 / Decimal(int(unit))), digits).cast("double")

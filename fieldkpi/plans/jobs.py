@@ -8,6 +8,7 @@ summary DataFrame the job reports, read back from what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from fieldkpi.functions import ranking
 from fieldkpi.functions.calendar import build_calendar
-from fieldkpi.operators import clean, diagnostics, measures, opportunity, quality, routines, views
+from fieldkpi.operators import activity, arrivals, clean, diagnostics, measures, opportunity, quality, routines, views
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_KEYS
 from fieldkpi.sources.snapshots import default_root, read_snapshot_table, snapshot_path, write_snapshot
 from fieldkpi.plans.sql_functions import register_sql_functions
-from fieldkpi.plans.star import materialized_clean_star
+from fieldkpi.plans.star import load_clean_star, materialized_clean_star
 from fieldkpi.sources.tables import Star, read_star
 
 
@@ -212,6 +213,35 @@ def opportunity_register(spark: SparkSession, data_dir: str, root: str | None =
     return read_snapshot_table(spark, root, "opportunity", "opportunity_register", sid)
 
 
+def rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the rows that cleaning drops, for each fact with the reason; return their number by fact, month and reason."""
+    root = root or default_root(spark)
+    raw = read_star(spark, data_dir)
+    sid = write_snapshot(spark, root, "rejected", {t: arrivals.rejected_rows(getattr(raw, t), t) for t in FACT_GRAINS})
+    counts = [read_snapshot_table(spark, root, "rejected", t, sid).groupBy("month_id", "reason").agg(F.count("*").alias("rows_dropped"))
+              .select(F.lit(t).alias("table_name"), "month_id", "reason", "rows_dropped") for t in FACT_GRAINS]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def report_as_known(spark: SparkSession, data_dir: str, root: str | None = None,
+                    known_at: dt.datetime = dt.datetime(2024, 7, 10, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Write the cleaned facts as they were known at a moment; return each region's figures as known then beside today's."""
+    root = root or default_root(spark)
+    star = materialized_clean_star(spark, data_dir)
+    then = arrivals.facts_as_known(star, known_at)
+    sid = write_snapshot(spark, root, "as_known", {t: getattr(then, t) for t in FACT_GRAINS})
+    known = star.with_tables(**{t: read_snapshot_table(spark, root, "as_known", t, sid) for t in FACT_GRAINS})
+    return arrivals.report_as_known(known, star, known_at)
+
+
+def prescriber_reach(spark: SparkSession, data_dir: str, root: str | None = None, months: int = 12) -> DataFrame:
+    """Store a sketch of each zone's prescribers for every month, and answer every run of months from the sketches."""
+    root = root or default_root(spark)
+    star = load_clean_star(spark, data_dir)
+    sid = write_snapshot(spark, root, "reach", {"monthly_reach": activity.monthly_reach(star)})
+    return activity.reach_of_runs(read_snapshot_table(spark, root, "reach", "monthly_reach", sid), star.calendar, months)
+
+
 def _clean_count_sql() -> str:
     from fieldkpi.sources.schemas import DIMENSIONS
     cleaned = {"fact_prescriptions": "c_rx", "fact_competitor_rx": "c_comp", "fact_sales_calls": "c_calls",

@@ -1,17 +1,19 @@
 """One function per report, each taking a Spark session and a folder of raw extracts.
 
 These are the public entry points: ``top_prescribers(spark, "/data/latest")``
-returns a lazy DataFrame whose plan reads the folder, cleans the tables and
-computes the report. Keyword arguments pass through to the operator.
+returns a DataFrame whose plan reads the folder, cleans the tables and
+computes the report; reports that rank or score also run some jobs at once. Keyword arguments pass through to the operator.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldkpi.operators import (
+    activity,
     analysis,
+    arrivals,
+    campaigns,
     clean,
     diagnostics,
     forecasting,
@@ -23,7 +25,7 @@ from fieldkpi.operators import (
     segmentation,
     views,
 )
-from fieldkpi.settings import REVENUE_TARGET_CR
+from fieldkpi.settings import BUDGET_OF_REVENUE, BUDGET_SHARES, CRORE, REVENUE_TARGET_CR
 from fieldkpi.plans.star import load_clean_star
 from fieldkpi.sources.tables import read_star, read_table
 
@@ -417,10 +419,11 @@ def approx_active_doctors(spark: SparkSession, data_dir: str, **kw) -> DataFrame
 
 
 def phase_budget(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
-    """Phase per-channel budgets; by default each channel's actual all-history spend is re-phased."""
+    """Phase per-channel budgets for the whole history; by default the planned share of target revenue."""
     star = load_clean_star(spark, data_dir)
     if budget is None:
-        budget = views.spend_by_channel(star).select("channel", F.col("spend").cast("double").alias("budget"))
+        whole = REVENUE_TARGET_CR * CRORE * BUDGET_OF_REVENUE * star.calendar.history_months / 12
+        budget = {channel: whole * share for channel, share in BUDGET_SHARES.items()}
     return planning.phase_budget(star, budget)
 
 
@@ -449,3 +452,25 @@ def product_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_workload(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Calls a month the priority-tier cadence requires in each rep's territory, against the rep's target."""
     return planning.territory_workload(load_clean_star(spark, data_dir), **kw)
+
+
+# ---------------------------------------------------------------- campaigns, activity and arrivals
+
+def channel_mix(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return campaigns.channel_mix(load_clean_star(spark, data_dir), **kw)
+
+
+def campaign_scorecard(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return campaigns.campaign_scorecard(load_clean_star(spark, data_dir), **kw)
+
+
+def rep_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rep_activity(load_clean_star(spark, data_dir))
+
+
+def prescriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.prescriber_retention(load_clean_star(spark, data_dir))
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.month_completeness(load_clean_star(spark, data_dir))

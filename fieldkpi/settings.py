@@ -37,6 +37,10 @@ EXPECTED_REPS = 50
 # Annual revenue the plan targets, in crore.
 REVENUE_TARGET_CR = 1450.0
 
+# Marketing budget: its share of target revenue, and how the plan divides it between channels.
+BUDGET_OF_REVENUE = 0.09
+BUDGET_SHARES = {PRINT: 0.34, FIELD_SAMPLES: 0.24, PATIENT_PROGRAMS: 0.16, KOL: 0.14, DIGITAL: 0.12}
+
 
 def month_index(month_id: int) -> int:
     """Months since year 0 for a YYYYMM id, so months can be counted and compared."""

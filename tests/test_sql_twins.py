@@ -5,7 +5,10 @@ import os
 import pytest
 
 from fieldkpi.operators import (
+    activity,
     analysis,
+    arrivals,
+    campaigns,
     clean,
     diagnostics,
     measures,
@@ -112,6 +115,11 @@ TWINS = {
     "territory_workload": planning.TERRITORY_WORKLOAD_SQL,
     "contract_check": quality.CONTRACT_CHECK_SQL,
     "assign_fact_keys": jobs.ASSIGN_FACT_KEYS_SQL,
+    "channel_mix": campaigns.CHANNEL_MIX_SQL,
+    "campaign_scorecard": campaigns.CAMPAIGN_SCORECARD_SQL,
+    "rep_activity": activity.REP_ACTIVITY_SQL,
+    "prescriber_retention": activity.PRESCRIBER_RETENTION_SQL,
+    "month_completeness": arrivals.MONTH_COMPLETENESS_SQL,
 }
 
 
@@ -130,7 +138,8 @@ def test_matches_sql_twin(spark, name):
 
 
 @pytest.mark.parametrize("name", ["doctor_kpi", "territory_kpi", "top_prescribers", "clean_prescriptions",
-                                  "rep_scorecard", "share_trend", "fk_orphan_check", "decile_migration"])
+                                  "rep_scorecard", "share_trend", "fk_orphan_check", "decile_migration", "channel_mix",
+                                  "campaign_scorecard", "rep_activity", "month_completeness"])
 def test_matches_sql_twin_on_odd_rows(spark, name):
     folder = os.path.join(data_root(), "odd")
     assert_same(_plan(name)(spark, folder), TWINS[name], folder, tol=1e-6)
@@ -143,6 +152,8 @@ JOB_TWINS = {
     "diagnostic_report": jobs.DIAGNOSTIC_REPORT_SQL,
     "dashboard_extracts": jobs.DASHBOARD_EXTRACTS_SQL,
     "opportunity_register": jobs.OPPORTUNITY_REGISTER_SQL,
+    "rejected_rows": arrivals.REJECTED_ROWS_SQL,
+    "report_as_known": arrivals.REPORT_AS_KNOWN_SQL,
 }
 
 
