@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,24 @@ def _dataset(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{dataset}"
 
 
+def new_snapshot_id() -> str:
+    now = dt.datetime.now(dt.timezone.utc)
+    return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def commit_snapshot(spark: SparkSession, root: str, dataset: str, snapshot_id: str, tables: Iterable[str]) -> None:
+    """Make a snapshot whose tables are all written the one that readers take; the only step they notice."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    commit = spark.createDataFrame([(snapshot_id, now, sorted(tables))], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{_dataset(root, dataset)}/_commits")
+
+
 def write_snapshot(spark: SparkSession, root: str, dataset: str, tables: dict[str, DataFrame]) -> str:
     """Write every table into a new snapshot of ``dataset``, then commit it; returns the snapshot id."""
-    now = dt.datetime.now(dt.timezone.utc)
-    sid = now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    sid = new_snapshot_id()
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(snapshot_path(root, dataset, sid, name))
-    commit = spark.createDataFrame([(sid, now.replace(tzinfo=None), sorted(tables))], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{_dataset(root, dataset)}/_commits")
+    commit_snapshot(spark, root, dataset, sid, tables)
     return sid
 
 
