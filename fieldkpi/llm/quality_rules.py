@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # Expected shares of votes on bad (0) and good (1) texts before any are seen: few good texts are voted down.
 EXPECTED = {0: {-1: 0.25, 0: 0.30, 1: 0.45}, 1: {-1: 0.005, 0: 0.395, 1: 0.60}}
-TRUST = 1.0
+TRUST = 500
 
 
 def _vote(value: Column, good: Column, bad: Column) -> Column:
@@ -55,11 +55,11 @@ def estimate(patterns: Mapping[tuple[int, ...], int], turns: int = 100) -> dict[
     ``patterns`` counts documents by votes. The estimate starts by believing votes
     against a document, since rules are written to catch faults, and then weighs every
     rule by how well it fits the others; it assumes that rules err independently.
-    What rules are expected to do counts like ``TRUST`` times as many documents again.
+    What rules are expected to do counts like ``TRUST`` documents more, so in a larger corpus the documents decide.
     """
     if not patterns:
         return {}
-    n_rules, trust = len(next(iter(patterns))), TRUST * sum(patterns.values())
+    n_rules, trust = len(next(iter(patterns))), TRUST
     good = {p: 0.01 if -1 in p else 0.99 for p in patterns}
     for _ in range(turns):
         total = {y: 1.0 for y in (0, 1)}

@@ -1,5 +1,6 @@
 """Text counts against plain Python, quality models on made-up good and bad texts, and WARC derivatives."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -111,3 +112,32 @@ def test_licenses_are_matched_once_for_each_text_and_filters_stay_above(spark):
     assert rows == {1: (["MIT"], ["mit-reference", "mit-title"]), 2: ([], []), 3: ([], []), 4: ([], [])}
     plan = found.where("size(licenses) > 0")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_rule_accuracies_are_learned_from_votes_alone():
+    draw = random.Random(2)
+    # Made-up rules: how often each votes bad and good on bad and on good texts; the last one is of no use.
+    rates = {0: [(0.6, 0.2), (0.5, 0.3), (0.7, 0.1), (0.4, 0.2), (0.3, 0.3)], 1: [(0.02, 0.8), (0.05, 0.6), (0.01, 0.7), (0.03, 0.5), (0.3, 0.3)]}
+    seen = Counter()
+    for _ in range(30_000):
+        good = int(draw.random() < 0.8)
+        seen[tuple(-1 if (x := draw.random()) < bad else 1 if x < bad + fine else 0 for bad, fine in rates[good])] += 10
+
+    def true_chance(votes):
+        weight = {y: (0.8 if y else 0.2) * math.prod({-1: b, 1: g, 0: 1 - b - g}[v] for v, (b, g) in zip(votes, rates[y])) for y in (0, 1)}
+        return weight[1] / (weight[0] + weight[1])
+
+    found = estimate(seen)
+    assert sum(n * abs(found[v] - true_chance(v)) for v, n in seen.items()) / 300_000 < 0.02
+
+
+def test_texts_in_other_alphabets_are_judged_like_latin_ones(spark):
+    draw = random.Random(3)
+
+    def text(letters, junk):
+        words = ["".join(draw.choices(letters, k=draw.randrange(3, 9))) for _ in range(120)]
+        return " ".join("#$% " * 3 + w if junk else w + draw.choice(["", "", "", ","]) for w in words)
+
+    rows = [(k, text("абвгдежзиклмно" if k % 2 else "abcdefghiklmno", k % 10 < 2)) for k in range(400)]
+    judged = judge_quality(with_text_counts(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert all((r["p_good"] >= 0.5) == (r["doc_id"] % 10 >= 2) for r in judged)
