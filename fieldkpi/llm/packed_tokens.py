@@ -26,14 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldkpi.llm.words import mix, text_bytes, text_slices
+from fieldkpi.llm.words import mix, release_memory, text_bytes, text_slices
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = """shard int, block bigint, shard_start bigint, bits int, first_doc bigint, last_doc bigint,
                   doc_ids array<bigint>, ends array<bigint>, ids binary"""
 # Each worker remembers pieces of up to KEY_BYTES bytes and PIECE_IDS ids in a table of fixed size, 41 or 57 bytes a place.
-KNOWN_PIECES, KEY_BYTES, PIECE_IDS = 1 << 21, 24, 8
+KNOWN_PIECES, KEY_BYTES, PIECE_IDS = 1 << 19, 24, 8
 # For each length up to KEY_BYTES, which bytes of a key count.
 KEY_MASKS = (np.where(np.arange(KEY_BYTES) < np.arange(KEY_BYTES + 1)[:, None], 255, 0)).astype(np.uint8).view(np.uint64)
 # How byte-level BPE tokenizers split a text before they encode its parts.
@@ -206,6 +206,8 @@ def _pack(tokenizer_json: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                 held, block, start = [], block + 1, start + n
         if held:
             yield close()
+        held = []
+        release_memory()
 
     return blocks
 
