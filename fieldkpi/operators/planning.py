@@ -6,8 +6,9 @@ value deciles, the nine-box grid and approximate large-scale statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldkpi.functions.calendar import in_period
@@ -199,6 +200,48 @@ def reallocate_calls(star: Star, cadence: dict[str, float] | None = None) -> Dat
         ratio(F.col("cad_sum"), F.lit(12) * F.col("monthly_call_target")).alias("workload"))
 
 
+def share_out_calls(doctors: DataFrame, cap: int) -> DataFrame:
+    """Deal each rep's ``total`` calls to doctors in proportion to ``cadence``, none above ``cap``, in whole calls.
+
+    ``doctors`` has rep_id, doctor_id, cadence and total (whole numbers, total at most ``cap`` for each doctor). What the
+    cap cuts off goes to the rep's other doctors. Fractions are compared exactly, as remainders of one division per rep;
+    the largest ones, of equals those of smaller doctor ids, are rounded up until the calls sum to the total.
+    """
+    by_cadence = Window.partitionBy("rep_id").orderBy(F.desc("cadence"))
+    tiers = doctors.groupBy("rep_id", "total", "cadence").agg(F.count("*").alias("n"))
+    above = F.coalesce(F.sum("n").over(by_cadence.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tiers = tiers.select("rep_id", "cadence", (F.col("total") - cap * above).alias("rest"),
+                         F.sum(F.col("n") * F.col("cadence")).over(by_cadence.rowsBetween(0, Window.unboundedFollowing)).alias("weight"))
+    # The most frequent tier whose share stays within the cap; all tiers above it get the cap.
+    uncapped = tiers.where(F.col("rest") * F.col("cadence") <= cap * F.col("weight")).groupBy("rep_id").agg(
+        F.max(F.struct("cadence", "rest", "weight")).alias("u"))
+    dealt = doctors.join(uncapped, "rep_id")
+    capped, part = F.col("cadence") > F.col("u.cadence"), F.col("u.rest") * F.col("cadence")
+    dealt = dealt.select("rep_id", "doctor_id", "total", F.when(capped, cap).otherwise(F.floor((part - part % F.col("u.weight")) / F.col("u.weight"))).alias("whole"),
+                         F.when(capped, 0).otherwise(part % F.col("u.weight")).alias("left"))
+    rep = Window.partitionBy("rep_id")
+    place = F.row_number().over(rep.orderBy(F.desc("left"), "doctor_id"))
+    short = F.col("total") - F.sum("whole").over(rep)
+    return dealt.select("rep_id", "doctor_id", (F.col("whole") + F.when(place <= short, 1).otherwise(0)).cast("int").alias("calls_planned"))
+
+
+def doctor_call_plan(star: Star, cap: int = 6, cadence: dict[str, int] | None = None) -> DataFrame:
+    """A month's calls on every doctor of each rep's territory, using the rep's full target (half of it on leave, none if vacant)."""
+    tiers = opportunity.opportunity_score(star).select("doctor_id", "priority_tier")
+    calls = views.doctor_summary(star).select("doctor_id", (F.col("ttm_calls") / 12).alias("current_calls"))
+    often = reduce(lambda c, tier: F.when(F.col("priority_tier") == tier[0], int(tier[1])).otherwise(c), (cadence or CADENCE).items(), F.lit(0))
+    target = F.greatest(F.col("monthly_call_target").cast("int"), F.lit(0))
+    target = F.when(F.col("employment_status") == "Vacant", 0).when(F.col("employment_status") == "On-Leave", F.floor(target / 2)).otherwise(target)
+    reps = star.dim_sales_rep.select("rep_id", "territory_id", F.coalesce(target, F.lit(0)).cast("bigint").alias("target"))
+    sizes = star.dim_doctor.groupBy("territory_id").agg(F.count("*").alias("n"))
+    doctors = durable(star.dim_doctor.select("doctor_id", "territory_id").join(reps, "territory_id").join(sizes, "territory_id")
+                      .join(tiers, "doctor_id").join(calls, "doctor_id")
+                      .select("rep_id", "doctor_id", "priority_tier", "current_calls", often.cast("bigint").alias("cadence"),
+                              F.least("target", F.col("n") * cap).alias("total")))
+    return doctors.join(share_out_calls(doctors, cap), ["rep_id", "doctor_id"]).select(
+        "rep_id", "doctor_id", "priority_tier", "current_calls", "calls_planned")
+
+
 def value_deciles(star: Star, within: str = "region") -> DataFrame:
     """Doctor value deciles (NTILE by value descending, ties by doctor_id) within each region or TA."""
     if within == "region":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldkpi.functions import ranking
 from fieldkpi.functions.calendar import build_calendar
-from fieldkpi.operators import activity, arrivals, clean, diagnostics, measures, opportunity, quality, routines, views
+from fieldkpi.operators import activity, arrivals, clean, diagnostics, measures, opportunity, planning, quality, routines, views
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_KEYS
 from fieldkpi.sources.snapshots import default_root, read_snapshot_table, snapshot_path, write_snapshot
@@ -242,6 +242,14 @@ def prescriber_reach(spark: SparkSession, data_dir: str, root: str | None = None
     return activity.reach_of_runs(read_snapshot_table(spark, root, "reach", "monthly_reach", sid), star.calendar, months)
 
 
+def doctor_call_plan(spark: SparkSession, data_dir: str, root: str | None = None, **plan) -> DataFrame:
+    """Write the monthly call plan, replacing the last one; return it as written."""
+    root = root or default_root(spark)
+    star = materialized_clean_star(spark, data_dir)
+    sid = write_snapshot(spark, root, "call_plan", {"doctor_call_plan": planning.doctor_call_plan(star, **plan)})
+    return read_snapshot_table(spark, root, "call_plan", "doctor_call_plan", sid)
+
+
 def _clean_count_sql() -> str:
     from fieldkpi.sources.schemas import DIMENSIONS
     cleaned = {"fact_prescriptions": "c_rx", "fact_competitor_rx": "c_comp", "fact_sales_calls": "c_calls",

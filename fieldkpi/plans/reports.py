@@ -17,6 +17,7 @@ from fieldkpi.operators import (
     clean,
     diagnostics,
     forecasting,
+    growth,
     measures,
     opportunity,
     planning,
@@ -474,3 +475,11 @@ def prescriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.month_completeness(load_clean_star(spark, data_dir))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.growth_drivers(load_clean_star(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str, segments: DataFrame | None = None) -> DataFrame:
+    return segmentation.segment_summary(load_clean_star(spark, data_dir), segments)

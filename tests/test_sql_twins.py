@@ -11,6 +11,7 @@ from fieldkpi.operators import (
     campaigns,
     clean,
     diagnostics,
+    growth,
     measures,
     opportunity,
     planning,
@@ -119,6 +120,7 @@ TWINS = {
     "campaign_scorecard": campaigns.CAMPAIGN_SCORECARD_SQL,
     "rep_activity": activity.REP_ACTIVITY_SQL,
     "prescriber_retention": activity.PRESCRIBER_RETENTION_SQL,
+    "growth_drivers": growth.GROWTH_DRIVERS_SQL,
     "month_completeness": arrivals.MONTH_COMPLETENESS_SQL,
 }
 
