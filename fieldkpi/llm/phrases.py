@@ -36,7 +36,8 @@ FILTER_BITS = 1 << 27
 PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]"
 STREAM_SCHEMA = "stream bigint, lang string, n_words bigint, spelled string, codes binary"
 DEALT = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("least", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
-COUNTED = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("lang", pa.string()), ("phrase", pa.string())])
+COUNTED = pa.schema([("bucket", pa.int32()), ("lang", pa.string()), ("grams", pa.binary()), ("counts", pa.binary()), ("spells", pa.binary()),
+                     ("phrases", pa.list_(pa.string()))])
 
 
 def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,7 @@ def _mine(streams: DataFrame, lengths: range, known: PhraseFilter | None, words:
     return PhraseFilter(bits)
 
 
-def _exact_counts(longest: int, shared) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _exact_counts(longest: int, buckets: int, shared) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How often a stream holds each phrase of the filter, and the phrase itself where it is frequent for the stream's size.
 
     A phrase frequent in the whole corpus is so in at least one stream, which spells it.
@@ -167,6 +168,7 @@ def _exact_counts(longest: int, shared) -> Callable[[Iterable[pa.RecordBatch]],
         for batch in batches:
             for row in batch.to_pylist():
                 spelled, codes, stream = _hashes(row)
+                found, phrases = [], []
                 for length, grams, at in _wanted(stream, range(1, longest + 1), known):
                     held = known.holds(grams)
                     grams, at = grams[held], at[held]
@@ -174,19 +176,44 @@ def _exact_counts(longest: int, shared) -> Callable[[Iterable[pa.RecordBatch]],
                     grams, at = grams[order], at[order]
                     first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))) if len(grams) else at
                     n = np.diff(first, append=len(grams))
-                    spells = np.flatnonzero(n >= row["stream_least"])
+                    spells = n >= row["stream_least"]
                     ends = at[first[spells]]
                     words = [spelled.take(pa.array(codes[ends - k])) for k in range(length - 1, -1, -1)]
-                    places = np.full(len(n), -1)
-                    places[spells] = np.arange(len(spells))
-                    phrases = pc.binary_join_element_wise(*words, " ").take(pa.array(places, mask=places < 0))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(grams[first].view(np.int64)), pa.array(n.astype(np.int64)),
-                        pc.if_else(phrases.is_valid(), row["lang"], None), phrases], schema=COUNTED)
+                    place = np.where(spells, np.cumsum(spells) - 1 + sum(map(len, phrases)), -1)
+                    phrases.append(pc.binary_join_element_wise(*words, " "))
+                    found.append((grams[first], n, place))
+                grams, n, place = (np.concatenate(x) for x in zip(*found))
+                order, phrases = np.argsort(grams), pa.concat_arrays(phrases)
+                grams, n, place = grams[order], n[order], place[order]
+                for bucket, part in deal(grams, buckets):
+                    own = place[part]
+                    yield rows({"bucket": [bucket], "lang": [row["lang"]], "grams": [squeeze_ascending(grams[part])],
+                                "counts": [squeeze(n[part].astype("<u4"))], "spells": [squeeze((own >= 0).astype(np.uint8))],
+                                "phrases": [phrases.take(pa.array(own[own >= 0])).to_pylist()]}, COUNTED)
 
     return counts
 
 
+def _frequent_phrases(support: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up a bucket's counts and keep the phrases that reach ``support``."""
+    def frequent(bucket: pa.Table) -> pa.Table:
+        grams = np.concatenate([expand_ascending(x) for x in bucket.column("grams").to_pylist()])
+        counts = np.concatenate([expand(x, "<u4") for x in bucket.column("counts").to_pylist()]).astype(np.int64)
+        spells = np.concatenate([expand(x, np.uint8) for x in bucket.column("spells").to_pylist()]) > 0
+        lists = bucket.column("phrases").combine_chunks()
+        phrases, langs = pc.list_flatten(lists), bucket.column("lang").combine_chunks().take(pc.list_parent_indices(lists))
+        place = np.where(spells, np.cumsum(spells) - 1, -1)
+        order = np.argsort(grams)
+        grams = grams[order]
+        first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+        total, spelled = np.add.reduceat(counts[order], first), np.maximum.reduceat(place[order], first)
+        kept = total >= support
+        at = pa.array(spelled[kept])
+        return pa.table({"lang": langs.take(at), "phrase": phrases.take(at), "a": total[kept]})
+
+    return frequent
+
+
 def count_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> DataFrame:
     """All phrases of up to ``longest`` words, single words included, with ``support`` or more occurrences in their language.
 
@@ -214,9 +241,9 @@ def count_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> Data
         known = _mine(sized, range(3, longest + 1), known, words)
     shared = spark.sparkContext.broadcast(known)
     counted = sized.select("lang", "spelled", "codes", "stream_least").mapInArrow(
-        _exact_counts(longest, shared), "gram bigint, n bigint, lang string, phrase string")
-    frequent = (counted.groupBy("gram").agg(F.sum("n").alias("a"), F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-                .where(F.col("a") >= support))
+        _exact_counts(longest, buckets_for(words), shared),
+        "bucket int, lang string, grams binary, counts binary, spells binary, phrases array<string>")
+    frequent = counted.groupBy("bucket").applyInArrow(_frequent_phrases(support), "lang string, phrase string, a bigint")
     return frequent.join(shards.select("lang", "n").distinct(), "lang").select(
         "lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "a", "n")
 
