@@ -19,6 +19,7 @@ JOBS = {
     "opportunity": "opportunity_register",
     "dashboard": "dashboard_extracts",
     "incentives": "rep_incentives",
+    "plan": "publish_plan",
 }
 
 

@@ -4,6 +4,9 @@ A measure's filter context becomes two arguments: ``by`` (grouping columns)
 and ``where`` (a slicer, as a Column or SQL text). Each fact is summed to
 ``by`` on its own and the sums are then full-joined on ``by``; ratios are
 taken from the summed parts. Asking for a column a fact cannot reach raises.
+
+Field and dashboard measures also take a list of conditions: each filters the facts
+that reach its columns, as slicers on a dashboard page do, and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -11,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkpi.functions.calendar import in_period
 from fieldkpi.functions.stats import pct, ratio
 from fieldkpi.operators import opportunity, views
 from fieldkpi.operators.views import MARGIN_SUM, MONEY, view_sql
@@ -29,6 +34,38 @@ def _slice(df: DataFrame, where: Column | str | None) -> DataFrame:
     return df.filter(F.expr(where) if isinstance(where, str) else where)
 
 
+def _reaches(source: DataFrame, condition: Column | str) -> bool:
+    """Whether the condition's columns are all among those of ``source``.
+
+    Asked of an empty table, because a filter on ``source`` itself would also find columns that it has dropped.
+    """
+    try:
+        source.sparkSession.createDataFrame([], source.schema).filter(condition).schema
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return False
+    return True
+
+
+def in_context(sources: dict[str, DataFrame], where: Column | str | Sequence[Column | str] | None,
+               measures: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Each source filtered by those conditions of ``where`` that it reaches; one that none reaches raises.
+
+    ``measures`` are columns that are summed, not sliced by.
+    """
+    conditions = [] if where is None else [where] if isinstance(where, (str, Column)) else list(where)
+    unused = list(conditions)
+    out = {}
+    for name, source in sources.items():
+        reached = [c for c in conditions if _reaches(source.drop(*measures), c)]
+        unused = [c for c in unused if not any(c is r for r in reached)]
+        out[name] = reduce(DataFrame.filter, reached, source)
+    if unused:
+        raise ValueError(f"no source has the columns of these conditions: {[str(c) for c in unused]}")
+    return out
+
+
 def _require(by: Sequence[str], allowed: Sequence[str], what: str) -> None:
     bad = [c for c in by if c not in allowed]
     if bad:
@@ -132,24 +169,28 @@ def market_measures(star: Star, by: Sequence[str] = ("region_id", "ta_id"),
 FIELD_COLUMNS = ("territory_id", "region_id", "region_name", "zone_id", "zone_name")
 
 
-def field_measures(star: Star, by: Sequence[str] = ("territory_id",), where: Column | str | None = None) -> DataFrame:
-    """Calls, adherence, Rx per call, doctor coverage and TTM revenue per rep, per geography."""
+def field_measures(star: Star, by: Sequence[str] = ("territory_id",),
+                   where: Column | str | Sequence[Column | str] | None = None) -> DataFrame:
+    """Calls, adherence, Rx per call, doctor coverage and TTM revenue per rep, per geography.
+
+    A condition on months filters calls and prescriptions; doctors and reps are counted all the same.
+    """
     _require(by, FIELD_COLUMNS, "field measures")
     geo = views.doctor_geo(star)
-    calls = _slice(star.fact_sales_calls.join(geo, "doctor_id"), where)
-    per_doc = calls.groupBy(*by, "doctor_id").agg(
+    rgeo = star.dim_territory.select("territory_id", "region_id").join(
+        star.dim_region.select("region_id", "region_name", "zone_id", "zone_name"), "region_id")
+    sources = in_context({"calls": star.fact_sales_calls.drop("rep_id").join(geo, "doctor_id"), "rx": views.rx_enriched(star), "doctors": geo,
+                          "reps": star.dim_sales_rep.select("rep_id", "territory_id").join(rgeo, "territory_id")}, where)
+    per_doc = sources["calls"].groupBy(*by, "doctor_id").agg(
         F.sum("calls_made").alias("made"), F.sum("calls_planned").alias("planned"),
         F.max(F.col("calls_made") > 0).alias("covered"))
     c = per_doc.groupBy(*by).agg(F.sum("made").alias("calls_made"), F.sum("planned").alias("calls_planned"),
                                  F.count_if("covered").alias("doctors_covered"))
-    rx = _slice(views.rx_enriched(star), where).groupBy(*by).agg(
+    rx = sources["rx"].groupBy(*by).agg(
         F.sum("units_prescribed").alias("units"),
         F.sum(F.when(F.col("month_id").isin(star.calendar.ttm), F.col("revenue"))).alias("ttm_revenue"))
-    docs = _slice(geo, where).groupBy(*by).agg(F.count_distinct("doctor_id").alias("doctors"))
-    rgeo = star.dim_territory.select("territory_id", "region_id").join(
-        star.dim_region.select("region_id", "region_name", "zone_id", "zone_name"), "region_id")
-    reps = _slice(star.dim_sales_rep.select("rep_id", "territory_id").join(rgeo, "territory_id"), where) \
-        .groupBy(*by).agg(F.count_distinct("rep_id").alias("reps"))
+    docs = sources["doctors"].groupBy(*by).agg(F.count_distinct("doctor_id").alias("doctors"))
+    reps = sources["reps"].groupBy(*by).agg(F.count_distinct("rep_id").alias("reps"))
     out = _full_join([c, rx, docs, reps], by)
 
     def z(name: str) -> Column:
@@ -182,14 +223,49 @@ def marketing_measures(star: Star, by: Sequence[str] = ("region_id",), where: Co
                       ratio(spend, F.col("revenue")).alias("spend_to_revenue"))
 
 
+PAGE_COLUMNS = ("month_id", "region_id", "region_name", "zone_id", "zone_name")
+PAGE_SUMS = {"revenue": MONEY, "units": "long", "competitor_units": "long", "calls_made": "long", "spend": MONEY, "conversions": "long"}
+
+
+def dashboard_measures(star: Star, by: Sequence[str] = ("region_id",), where: Column | str | Sequence[Column | str] | None = None,
+                       margin: float = MARGIN_PER_CONVERSION) -> DataFrame:
+    """Sales, market, field and marketing measures side by side under one set of slicers.
+
+    Each condition of ``where`` filters the facts that reach its columns: months and regions reach all four, therapeutic areas all
+    but calls, products only prescriptions and spend. By default the page shows respiratory products in the TTM. Spend belongs to its own region, other rows
+    to their doctor's. Every value of ``by`` found in any fact has a row, with sums of 0 where a fact has none.
+    """
+    _require(by, PAGE_COLUMNS, "dashboard measures")
+    if where is None:
+        where = [in_period(star.calendar.ttm), F.col("ta_name") == "Respiratory"]
+    geo = views.doctor_geo(star)
+    regions = star.dim_region.select("region_id", "region_name", "zone_id", "zone_name")
+    areas = F.broadcast(star.dim_therapeutic_area.select("ta_id", "ta_name"))
+    products = F.broadcast(star.dim_product.select("product_id", "ta_id"))
+    facts = in_context({
+        "rx": views.rx_enriched(star).withColumnRenamed("units_prescribed", "units").join(areas, "ta_id", "left"),
+        "market": star.fact_competitor_rx.drop("extracted_at").join(geo, "doctor_id").join(areas, "ta_id", "left"),
+        "calls": star.fact_sales_calls.drop("extracted_at").join(geo, "doctor_id"),
+        "spend": star.fact_marketing_spend.drop("extracted_at").join(regions, "region_id").join(products, "product_id", "left").join(areas, "ta_id", "left"),
+    }, where, measures=list(PAGE_SUMS))
+    # Each fact is summed by itself, so that only the small sums are put side by side.
+    sums = [fact.groupBy(*by).agg(*[F.sum(c).alias(c) for c in PAGE_SUMS if c in fact.columns]) for fact in facts.values()]
+    page = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums).groupBy(*by).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in PAGE_SUMS.items()])
+    return page.select(
+        *by, "revenue", "units", "competitor_units", ratio("units", F.col("units") + F.col("competitor_units")).alias("share"), "calls_made",
+        ratio("units", "calls_made").alias("rx_per_call"), "spend", "conversions", ratio(F.col("conversions") * F.lit(margin), "spend").alias("roi"))
+
+
 def opportunity_measures(star: Star, by: Sequence[str] = ("region_id",)) -> DataFrame:
     """White space in crore, mean opportunity score and P1 doctor count per geography."""
     _require(by, GEO_COLUMNS, "opportunity measures")
     geo = views.doctor_geo(star)
-    per_doctor = opportunity.doctor_white_space(star)
+    sales = opportunity.doctor_sales(star)
+    per_doctor = opportunity.doctor_white_space(star, sales=sales)
     ws = per_doctor.join(geo, "doctor_id").groupBy(*by).agg(
         F.sum("white_space_value").alias("ws"))
-    sc = opportunity.opportunity_score(star, white_space=per_doctor).join(geo, "doctor_id").groupBy(*by).agg(
+    sc = opportunity.opportunity_score(star, white_space=per_doctor, sales=sales).join(geo, "doctor_id").groupBy(*by).agg(
         F.avg("opportunity_score").alias("avg_score"), F.count_if(F.col("priority_tier") == "P1").alias("p1"))
     out = _full_join([ws, sc], by)
     return out.select(*by, (F.coalesce(F.col("ws"), F.lit(0.0)) / CRORE).alias("white_space_cr"), "avg_score",
@@ -315,6 +391,27 @@ SELECT region_id, spend, conversions, revenue, conversions * 5000.0 / NULLIF(spe
        spend::DOUBLE / NULLIF(conversions, 0) AS cost_per_conversion,
        spend::DOUBLE / NULLIF(revenue::DOUBLE, 0) AS spend_to_revenue FROM j""")
 
+DASHBOARD_MEASURES_SQL = view_sql("""
+, f AS (
+  SELECT x.region_id, x.revenue, x.units_prescribed AS units, 0 AS comp, 0 AS calls, 0 AS spend, 0 AS conv
+  FROM rx_enriched x JOIN dim_therapeutic_area a ON a.ta_id = x.ta_id
+  WHERE a.ta_name = 'Respiratory' AND x.month_id BETWEEN 202401 AND 202412
+  UNION ALL SELECT g.region_id, 0, 0, c.competitor_units, 0, 0, 0
+  FROM c_comp c JOIN doctor_geo g ON g.doctor_id = c.doctor_id JOIN dim_therapeutic_area a ON a.ta_id = c.ta_id
+  WHERE a.ta_name = 'Respiratory' AND c.month_id BETWEEN 202401 AND 202412
+  UNION ALL SELECT g.region_id, 0, 0, 0, c.calls_made, 0, 0
+  FROM c_calls c JOIN doctor_geo g ON g.doctor_id = c.doctor_id WHERE c.month_id BETWEEN 202401 AND 202412
+  UNION ALL SELECT s.region_id, 0, 0, 0, 0, s.spend, s.conversions
+  FROM c_spend s JOIN dim_region r ON r.region_id = s.region_id JOIN dim_product p ON p.product_id = s.product_id
+  JOIN dim_therapeutic_area a ON a.ta_id = p.ta_id WHERE a.ta_name = 'Respiratory' AND s.month_id BETWEEN 202401 AND 202412),
+p AS (SELECT region_id, CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(24,2)) AS revenue, CAST(COALESCE(SUM(units), 0) AS BIGINT) AS units,
+             CAST(COALESCE(SUM(comp), 0) AS BIGINT) AS competitor_units, CAST(COALESCE(SUM(calls), 0) AS BIGINT) AS calls_made,
+             CAST(COALESCE(SUM(spend), 0) AS DECIMAL(24,2)) AS spend, CAST(COALESCE(SUM(conv), 0) AS BIGINT) AS conversions
+      FROM f GROUP BY 1)
+SELECT region_id, revenue, units, competitor_units, units::DOUBLE / NULLIF(units + competitor_units, 0) AS share, calls_made,
+       units::DOUBLE / NULLIF(calls_made, 0) AS rx_per_call, spend, conversions, conversions * 5000.0 / NULLIF(spend::DOUBLE, 0) AS roi
+FROM p""")
+
 GEO_DRILL_SQL = view_sql("""
 SELECT CASE GROUPING(zone_name, region_id, territory_id) WHEN 0 THEN 'territory' WHEN 1 THEN 'region'
             WHEN 3 THEN 'zone' ELSE 'all' END AS level,

@@ -25,25 +25,34 @@ from fieldkpi.settings import (
 from fieldkpi.sources.tables import Star, durable
 
 
-def _ttm_price(star: Star) -> Column:
-    """Average TTM price per unit over all cleaned Rx rows (a scalar subquery)."""
-    ttm = star.fact_prescriptions.filter(in_period(star.calendar.ttm))
-    return ttm.agg(ratio(F.sum("revenue"), F.sum("units_prescribed")).alias("p")).select("p").scalar()
+def doctor_sales(star: Star) -> DataFrame:
+    """TTM units and revenue and PY units of every doctor with prescriptions, known or not, written once.
+
+    Operators below take it as ``sales``, so a job that runs several of them reads the prescriptions once.
+    """
+    cal = star.calendar
+    now, before = F.col("month_id").isin(cal.ttm), F.col("month_id").isin(cal.py)
+    return durable(star.fact_prescriptions.filter(in_period(cal.ttm + cal.py)).groupBy("doctor_id").agg(
+        F.sum(F.when(now, F.col("units_prescribed"))).alias("ttm_units"), F.sum(F.when(now, F.col("revenue"))).alias("ttm_revenue"),
+        F.sum(F.when(before, F.col("units_prescribed"))).alias("py_units")))
 
 
-def doctor_white_space(star: Star, capture: float = 1.0, benchmark: float = 0.75) -> DataFrame:
+def doctor_white_space(star: Star, capture: float = 1.0, benchmark: float = 0.75, sales: DataFrame | None = None) -> DataFrame:
     """Per doctor: potential units against the specialty's P75 units per patient, and the gap's value.
 
     Specialties are trimmed and case-folded. The benchmark percentile is exact
     and computed per specialty from positions, so a specialty holding a third
     of all doctors is still spread over many tasks.
     """
-    ds = views.doctor_summary(star).withColumn("spec", F.lower(F.trim(F.col("specialty"))))
+    sales = doctor_sales(star) if sales is None else sales
+    units = F.coalesce(F.col("ttm_units"), F.lit(0)).cast("long")
+    ds = star.dim_doctor.join(sales, "doctor_id", "left").select(
+        "doctor_id", "patient_panel_size", F.lower(F.trim(F.col("specialty"))).alias("spec"), units.alias("ttm_units"))
     ds = ds.withColumn("upp", ratio(F.col("ttm_units"), F.col("patient_panel_size")))
     p75 = ranking.percentiles(ds, "upp", {"p75": benchmark}, group="spec")
     out = ds.join(p75, "spec", "left")
     potential = F.col("patient_panel_size").cast("double") * F.col("p75")
-    price = _ttm_price(star)
+    price = sales.select(ratio(F.sum("ttm_revenue"), F.sum("ttm_units"))).scalar()
     gap = F.greatest(potential - F.col("ttm_units"), F.lit(0.0)) * price * F.lit(capture)
     return durable(out.select(
         "doctor_id", "spec", potential.alias("potential_units"),
@@ -237,25 +246,27 @@ def potential_index(star: Star, kol_uplift: float = 0.15) -> DataFrame:
     return minmax_scale(raw, "raw", "potential_index")
 
 
-def opportunity_score(star: Star, weights: dict[str, float] | None = None,
-                      cuts: tuple[float, float] = (0.8, 0.5), white_space: DataFrame | None = None) -> DataFrame:
+def opportunity_score(star: Star, weights: dict[str, float] | None = None, cuts: tuple[float, float] = (0.8, 0.5),
+                      white_space: DataFrame | None = None, sales: DataFrame | None = None) -> DataFrame:
     """0-100 doctor score from five min-max scaled components, priority tier and act-now flag."""
     w = weights or {"potential": 0.30, "headroom": 0.30, "momentum": 0.15, "accessibility": 0.15,
                     "competitive": 0.10}
     cal = star.calendar
-    ds = views.doctor_summary(star).select("doctor_id", "ttm_units", "ttm_calls")
-    py = star.fact_prescriptions.filter(in_period(cal.py)).groupBy("doctor_id").agg(
-        F.sum("units_prescribed").alias("py_units"))
+    sales = doctor_sales(star) if sales is None else sales
+    calls = views.calls_by_doctor(star, cal.ttm).select("doctor_id", "calls")
     comp = star.fact_competitor_rx.filter(in_period(cal.ttm)).groupBy("doctor_id").agg(
         F.sum("competitor_units").alias("comp"))
     pi = potential_index(star).select("doctor_id", "potential_index")
-    ws = doctor_white_space(star) if white_space is None else white_space
+    ws = doctor_white_space(star, sales=sales) if white_space is None else white_space
     ws = ws.select("doctor_id", "white_space_value")
-    joined = (ds.join(py, "doctor_id", "left").join(comp, "doctor_id", "left").join(pi, "doctor_id", "left")
+
+    def known(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("long")
+
+    joined = (pi.join(sales, "doctor_id", "left").join(calls, "doctor_id", "left").join(comp, "doctor_id", "left")
               .join(ws, "doctor_id", "left")
-              .select("doctor_id", "ttm_calls", "potential_index", "white_space_value",
-                      (F.col("ttm_units") - F.coalesce(F.col("py_units"), F.lit(0))).alias("momentum_raw"),
-                      F.coalesce(F.col("comp"), F.lit(0)).alias("comp_raw")))
+              .select("doctor_id", known("calls").alias("ttm_calls"), "potential_index", "white_space_value",
+                      (known("ttm_units") - known("py_units")).alias("momentum_raw"), known("comp").alias("comp_raw")))
     # One doctor-level frame feeds all bounds and percentiles below; materialise it once.
     df = durable(joined)
     raw = {"headroom": "white_space_value", "momentum": "momentum_raw", "accessibility": "ttm_calls",

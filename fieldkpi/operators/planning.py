@@ -17,7 +17,7 @@ from fieldkpi.functions.stats import pct, ratio, scaled, zscore
 from fieldkpi.operators import opportunity, views
 from fieldkpi.operators.clean import drop_impossible
 from fieldkpi.operators.views import MONEY, view_sql
-from fieldkpi.settings import MARGIN_PER_CONVERSION
+from fieldkpi.settings import CRORE, MARGIN_PER_CONVERSION
 from fieldkpi.sources.schemas import FACT_MEASURES
 from fieldkpi.sources.tables import Star, durable
 
@@ -225,9 +225,13 @@ def share_out_calls(doctors: DataFrame, cap: int) -> DataFrame:
     return dealt.select("rep_id", "doctor_id", (F.col("whole") + F.when(place <= short, 1).otherwise(0)).cast("int").alias("calls_planned"))
 
 
-def doctor_call_plan(star: Star, cap: int = 6, cadence: dict[str, int] | None = None) -> DataFrame:
-    """A month's calls on every doctor of each rep's territory, using the rep's full target (half of it on leave, none if vacant)."""
-    tiers = opportunity.opportunity_score(star).select("doctor_id", "priority_tier")
+def doctor_call_plan(star: Star, cap: int = 6, cadence: dict[str, int] | None = None, scores: DataFrame | None = None) -> DataFrame:
+    """A month's calls on every doctor of each rep's territory, using the rep's full target (half of it on leave, none if vacant).
+
+    ``scores``, here and below, is a table like that of ``opportunity_score``, if one is already computed.
+    """
+    scores = opportunity.opportunity_score(star) if scores is None else scores
+    tiers = scores.select("doctor_id", "priority_tier")
     calls = views.doctor_summary(star).select("doctor_id", (F.col("ttm_calls") / 12).alias("current_calls"))
     often = reduce(lambda c, tier: F.when(F.col("priority_tier") == tier[0], int(tier[1])).otherwise(c), (cadence or CADENCE).items(), F.lit(0))
     target = F.greatest(F.col("monthly_call_target").cast("int"), F.lit(0))
@@ -242,6 +246,53 @@ def doctor_call_plan(star: Star, cap: int = 6, cadence: dict[str, int] | None =
         "rep_id", "doctor_id", "priority_tier", "current_calls", "calls_planned")
 
 
+def territory_plan(star: Star, scores: DataFrame | None = None, white_space: DataFrame | None = None) -> DataFrame:
+    """Which territories need a rep, more calls or fewer calls, given what their doctors could still prescribe.
+
+    ``Deploy`` where the post has no rep or is vacant; ``Reinforce`` where white space is above the median and calls per doctor in the
+    lowest quarter; ``Trim`` where white space is below the median and calls per doctor in the highest quarter; else ``Keep``.
+    Medians and quarters are those of the territories with doctors.
+    """
+    if scores is None or white_space is None:
+        sales = opportunity.doctor_sales(star)
+        white_space = opportunity.doctor_white_space(star, sales=sales) if white_space is None else white_space
+        scores = opportunity.opportunity_score(star, white_space=white_space, sales=sales) if scores is None else scores
+    calls = views.calls_by_doctor(star, star.calendar.ttm).select("doctor_id", "calls")
+    doctors = (star.dim_doctor.select("doctor_id", "territory_id").join(calls, "doctor_id", "left")
+               .join(scores.select("doctor_id", "priority_tier"), "doctor_id", "left")
+               .join(white_space.select("doctor_id", "white_space_value"), "doctor_id", "left")
+               .groupBy("territory_id").agg(F.count("*").alias("doctors"), F.coalesce(F.sum("calls"), F.lit(0)).alias("calls"),
+                                            F.count_if(F.col("priority_tier") == "P1").alias("p1_doctors"), F.sum("white_space_value").alias("value")))
+    posts = (star.dim_territory.select("territory_id", "region_id").join(star.dim_region.select("region_id"), "region_id")
+             .join(star.dim_sales_rep.select("territory_id", "rep_id", "employment_status"), "territory_id", "left"))
+    # Read for the percentiles and again for the territories they are compared with.
+    plan = durable(posts.join(doctors, "territory_id", "left").select(
+        "territory_id", "region_id", "rep_id", "employment_status", F.coalesce("doctors", F.lit(0)).alias("doctors"),
+        ratio("calls", "doctors").alias("calls_per_doctor"), F.coalesce("p1_doctors", F.lit(0)).alias("p1_doctors"),
+        (F.coalesce("value", F.lit(0.0)) / CRORE).alias("white_space_cr")))
+    cuts = ranking.percentiles_of(plan.where("doctors > 0"), {
+        "middle": ("white_space_cr", 0.5), "few": ("calls_per_doctor", 0.25), "many": ("calls_per_doctor", 0.75)})
+    cut = cuts.select(F.struct("middle", "few", "many")).scalar()
+    space, effort = F.col("white_space_cr"), F.col("calls_per_doctor")
+    action = (F.when(F.col("rep_id").isNull() | (F.col("employment_status") == "Vacant"), "Deploy")
+              .when((space > cut["middle"]) & (effort < cut["few"]), "Reinforce")
+              .when((space < cut["middle"]) & (effort > cut["many"]), "Trim").otherwise("Keep"))
+    return plan.select("territory_id", "region_id", "rep_id", "doctors", "calls_per_doctor", "p1_doctors", "white_space_cr", action.alias("action"))
+
+
+HOSPITAL_TIERS = ("Platinum", "Gold", "Silver", "Bronze")
+
+
+def hospital_segments(star: Star) -> DataFrame:
+    """Every hospital with its doctors' TTM revenue and its tier: a quarter of the hospitals each, the most valuable first."""
+    revenue = views.doctor_kpi(star).select("doctor_id", "ttm_revenue")
+    value = star.dim_doctor.select("doctor_id", "hospital_id").join(revenue, "doctor_id").groupBy("hospital_id").agg(F.sum("ttm_revenue").alias("value"))
+    hospitals = star.dim_hospital.select("hospital_id").join(value, "hospital_id", "left").select(
+        "hospital_id", F.coalesce("value", F.lit(0)).cast(MONEY).alias("value"))
+    placed = ranking.ordered(hospitals, [F.col("value").desc(), F.col("hospital_id").asc()])
+    return placed.select("hospital_id", "value", F.element_at(F.array(*map(F.lit, HOSPITAL_TIERS)), ranking.ntile(4)).alias("tier"))
+
+
 def value_deciles(star: Star, within: str = "region") -> DataFrame:
     """Doctor value deciles (NTILE by value descending, ties by doctor_id) within each region or TA."""
     if within == "region":
@@ -455,6 +506,22 @@ SELECT territory_id, rep_id, COUNT(*) AS doctors, COUNT(*) FILTER (WHERE priorit
        COALESCE(SUM(cad) / NULLIF(12 * MAX(tgt), 0) > 1, FALSE) AS overloaded
 FROM dr GROUP BY territory_id, rep_id""")
 
+TERRITORY_PLAN_SQL = view_sql(opportunity.OPPORTUNITY_SCORE_SQL_CTE + """
+, td AS (SELECT d.territory_id, COUNT(*) AS doctors, SUM(d.ttm_calls)::DOUBLE AS calls, COUNT(*) FILTER (WHERE o.priority_tier = 'P1') AS p1,
+                SUM(w.white_space_value) AS value
+         FROM doctor_summary d JOIN os o ON o.doctor_id = d.doctor_id JOIN dws w ON w.doctor_id = d.doctor_id GROUP BY 1),
+tp AS (SELECT t.territory_id, t.region_id, s.rep_id, s.employment_status, COALESCE(td.doctors, 0) AS doctors,
+              td.calls / td.doctors AS calls_per_doctor, COALESCE(td.p1, 0) AS p1_doctors, COALESCE(td.value, 0) / 1e7 AS white_space_cr
+       FROM dim_territory t JOIN dim_region r ON r.region_id = t.region_id
+       LEFT JOIN dim_sales_rep s ON s.territory_id = t.territory_id LEFT JOIN td ON td.territory_id = t.territory_id),
+tc AS (SELECT quantile_cont(white_space_cr, 0.5) AS middle, quantile_cont(calls_per_doctor, 0.25) AS few,
+              quantile_cont(calls_per_doctor, 0.75) AS many FROM tp WHERE doctors > 0)
+SELECT territory_id, region_id, rep_id, doctors, calls_per_doctor, p1_doctors, white_space_cr,
+       CASE WHEN rep_id IS NULL OR employment_status = 'Vacant' THEN 'Deploy'
+            WHEN white_space_cr > middle AND calls_per_doctor < few THEN 'Reinforce'
+            WHEN white_space_cr < middle AND calls_per_doctor > many THEN 'Trim' ELSE 'Keep' END AS action
+FROM tp, tc""")
+
 VALUE_DECILES_BY_TA_SQL = view_sql("""
 , m AS (SELECT ta_id AS group_id, doctor_id, CAST(SUM(revenue) AS DECIMAL(24,2)) AS value
         FROM rx_enriched WHERE month_id BETWEEN 202401 AND 202412 GROUP BY 1, 2)

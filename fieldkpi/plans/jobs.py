@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from fieldkpi.functions import ranking
 from fieldkpi.functions.calendar import build_calendar
-from fieldkpi.operators import activity, arrivals, clean, diagnostics, measures, opportunity, planning, quality, routines, views
+from fieldkpi.operators import activity, arrivals, clean, diagnostics, measures, opportunity, planning, quality, routines, segmentation, views
 from fieldkpi.settings import DEFAULT_CALENDAR, Calendar
 from fieldkpi.sources.schemas import FACT_GRAINS, FACT_KEYS
-from fieldkpi.sources.snapshots import default_root, read_snapshot_table, snapshot_path, write_snapshot
+from fieldkpi.sources.snapshots import default_root, latest_snapshot, read_snapshot_table, snapshot_path, write_snapshot
 from fieldkpi.plans.sql_functions import register_sql_functions
 from fieldkpi.plans.star import load_clean_star, materialized_clean_star
-from fieldkpi.sources.tables import Star, read_star
+from fieldkpi.sources.tables import Star, durable, read_star
 
 
 class ChecksFailed(RuntimeError):
@@ -250,6 +250,45 @@ def doctor_call_plan(spark: SparkSession, data_dir: str, root: str | None = None
     return read_snapshot_table(spark, root, "call_plan", "doctor_call_plan", sid)
 
 
+def territory_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the field deployment plan, replacing the last one; return it as written."""
+    root = root or default_root(spark)
+    star = materialized_clean_star(spark, data_dir)
+    sid = write_snapshot(spark, root, "territory_plan", {"territory_plan": planning.territory_plan(star)})
+    return read_snapshot_table(spark, root, "territory_plan", "territory_plan", sid)
+
+
+# The decision tables of a monthly plan, each with the column that classes its rows.
+PLAN_TABLES = {"doctor_segments": "segment_name", "hospital_segments": "tier", "doctor_opportunity_score": "priority_tier",
+               "territory_plan": "action", "doctor_call_plan": "priority_tier"}
+
+
+def published_plan(spark: SparkSession, root: str | None = None) -> dict[str, DataFrame]:
+    """The five decision tables of the newest complete planning run; all of them are from the same run."""
+    root = root or default_root(spark)
+    sid = latest_snapshot(spark, root, "plan")
+    return {table: read_snapshot_table(spark, root, "plan", table, sid) for table in PLAN_TABLES}
+
+
+def publish_plan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The monthly planning run: segments, hospital tiers, opportunity scores, territory and call plans, replaced together.
+
+    Readers (``published_plan``) see the new tables once all five are written. Returns the number of rows by table and class.
+    """
+    root = root or default_root(spark)
+    star = materialized_clean_star(spark, data_dir)
+    sales = opportunity.doctor_sales(star)
+    white_space = opportunity.doctor_white_space(star, sales=sales)
+    scores = durable(opportunity.opportunity_score(star, white_space=white_space, sales=sales))
+    tables = {"doctor_segments": segmentation.doctor_segmentation(star), "hospital_segments": planning.hospital_segments(star),
+              "doctor_opportunity_score": scores, "territory_plan": planning.territory_plan(star, scores, white_space),
+              "doctor_call_plan": planning.doctor_call_plan(star, scores=scores)}
+    sid = write_snapshot(spark, root, "plan", tables)
+    counts = [read_snapshot_table(spark, root, "plan", table, sid).groupBy(F.col(column).alias("class")).agg(F.count("*").alias("row_count"))
+              .select(F.lit(table).alias("table_name"), "class", "row_count") for table, column in PLAN_TABLES.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _clean_count_sql() -> str:
     from fieldkpi.sources.schemas import DIMENSIONS
     cleaned = {"fact_prescriptions": "c_rx", "fact_competitor_rx": "c_comp", "fact_sales_calls": "c_calls",

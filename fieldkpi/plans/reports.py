@@ -368,6 +368,10 @@ def marketing_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return measures.marketing_measures(load_clean_star(spark, data_dir), **kw)
 
 
+def dashboard_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return measures.dashboard_measures(load_clean_star(spark, data_dir), **kw)
+
+
 def opportunity_measures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return measures.opportunity_measures(load_clean_star(spark, data_dir), **kw)
 

@@ -122,6 +122,7 @@ TWINS = {
     "prescriber_retention": activity.PRESCRIBER_RETENTION_SQL,
     "growth_drivers": growth.GROWTH_DRIVERS_SQL,
     "month_completeness": arrivals.MONTH_COMPLETENESS_SQL,
+    "dashboard_measures": measures.DASHBOARD_MEASURES_SQL,
 }
 
 
@@ -141,7 +142,7 @@ def test_matches_sql_twin(spark, name):
 
 @pytest.mark.parametrize("name", ["doctor_kpi", "territory_kpi", "top_prescribers", "clean_prescriptions",
                                   "rep_scorecard", "share_trend", "fk_orphan_check", "decile_migration", "channel_mix",
-                                  "campaign_scorecard", "rep_activity", "month_completeness"])
+                                  "campaign_scorecard", "rep_activity", "month_completeness", "dashboard_measures"])
 def test_matches_sql_twin_on_odd_rows(spark, name):
     folder = os.path.join(data_root(), "odd")
     assert_same(_plan(name)(spark, folder), TWINS[name], folder, tol=1e-6)
@@ -156,6 +157,7 @@ JOB_TWINS = {
     "opportunity_register": jobs.OPPORTUNITY_REGISTER_SQL,
     "rejected_rows": arrivals.REJECTED_ROWS_SQL,
     "report_as_known": arrivals.REPORT_AS_KNOWN_SQL,
+    "territory_plan": planning.TERRITORY_PLAN_SQL,
 }
 
 
