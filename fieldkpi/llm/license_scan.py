@@ -3,9 +3,10 @@
 One pattern marks every known sentence, mention and title in a text, whatever marks,
 line breaks and comment signs stand between the words. The marked pieces are looked up,
 which gives the text a sequence of identifiers; other text between them counts as
-unknown. A licence is found where a mention or a telling sentence names it, or where its
-rule, an ordered list of identifiers, occurs in the sequence in one piece. Everything
-runs as Spark SQL expressions within a row.
+unknown. A licence is found where a mention or a telling sentence names it, or where the
+identifiers of its rule follow one another in the sequence: for short licences in one
+piece, for long ones, whose rules name a few of their sections, with other text between.
+Everything runs as Spark SQL expressions within a row.
 """
 
 from __future__ import annotations
@@ -22,7 +23,45 @@ MIT_GRANT = ("permission is hereby granted free of charge to any person obtainin
 FREE_PROGRAM = "is free software you can redistribute it and or modify it under the terms of the gnu"
 PUBLISHED = "as published by the free software foundation"
 NO_ENDORSEMENT = "be used to endorse or promote products derived from this software without specific prior written permission"
+PLACED = "which contains a notice placed by the copyright holder"
+APACHE_GRANT = ("subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive "
+                "no charge royalty free irrevocable")
+CC_4_KINDS = {"by": "attribution", "by-sa": "attribution sharealike", "by-nd": "attribution noderivatives", "by-nc": "attribution noncommercial",
+              "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives"}
 SENTENCES = {
+    # Sections by which the long licences are known, even without their titles.
+    "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document":
+        "apache-2.0-terms",
+    f"{APACHE_GRANT} copyright license": "apache-2.0-copyright",
+    f"{APACHE_GRANT} except as stated in this section patent license": "apache-2.0-patents",
+    f"this license agreement applies to any program or other work {PLACED} saying it may be distributed under the terms of this general public "
+    "license": "gpl-1.0-scope",
+    f"this license applies to any program or other work {PLACED} saying it may be distributed under the terms of this general public license":
+        "gpl-2.0-scope",
+    "you may copy and distribute verbatim copies of the program s source code as you receive it": "gpl-copies",
+    f"this license agreement applies to any software library {PLACED} or other authorized party saying it may be distributed under the terms of "
+    "this library general public license": "lgpl-2.0-scope",
+    f"this license agreement applies to any software library or other program {PLACED} or other authorized party saying it may be distributed "
+    "under the terms of this lesser general public license": "lgpl-2.1-scope",
+    "you may copy and distribute verbatim copies of the library s complete source code as you receive it": "lgpl-copies",
+    "this license refers to version 3 of the gnu general public license": "gpl-3.0-scope",
+    "this license refers to version 3 of the gnu affero general public license": "agpl-3.0-scope",
+    "you may convey verbatim copies of the program s source code as you receive it": "gpl-3.0-copies",
+    "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license":
+        "lgpl-3.0-scope",
+    "you may convey a covered work under sections 3 and 4 of this license without being bound by section 3 of the gnu gpl": "lgpl-3.0-exception",
+    "each contributor hereby grants you a world wide royalty free non exclusive license": "mpl-2.0-grant",
+    "all distribution of covered software in source code form including any modifications that you create or to which you contribute must be "
+    "under the terms of this license": "mpl-2.0-source",
+    "permission is hereby granted free of charge to any person obtaining a copy of the font software to use study copy merge embed modify "
+    "redistribute and sell modified and unmodified copies of the font software": "ofl-1.1-grant",
+    "the font software modified or unmodified in part or in whole must be distributed entirely under this license": "ofl-1.1-share",
+    "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written "
+    "agreement is hereby granted": "postgresql-grant",
+    **{f"you accept and agree to be bound by the terms and conditions of this creative commons {words} 4 0 international public license":
+       f"cc-{kind}-4.0-terms" for kind, words in CC_4_KINDS.items()},
+    "subject to the terms and conditions of this public license the licensor hereby grants you a worldwide royalty free non sublicensable non "
+    "exclusive irrevocable license": "cc-4.0-grant",
     f"{MIT_GRANT} subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
     "software": "mit-notice",
@@ -64,7 +103,20 @@ SENTENCES = {
     f"the name of ... may not {NO_ENDORSEMENT}": "bsd-names",
 }
 # Rules over the sequence of identifiers, for licences that take several sentences; list numbers and "and" do not count.
+# Other text may stand where a rule has LATER.
+LATER = "(?:.* )?"
 RULES = {
+    "Apache-2.0": f"apache-2.0-terms {LATER}apache-2.0-copyright {LATER}apache-2.0-patents ",
+    "GPL-1.0": f"gpl-1.0-scope {LATER}gpl-copies ",
+    "GPL-2.0": f"gpl-2.0-scope {LATER}gpl-copies ",
+    "GPL-3.0": f"gpl-3.0-scope {LATER}gpl-3.0-copies ",
+    "LGPL-2.0": f"lgpl-2.0-scope {LATER}lgpl-copies ",
+    "LGPL-2.1": f"lgpl-2.1-scope {LATER}lgpl-copies ",
+    "LGPL-3.0": f"lgpl-3.0-scope {LATER}lgpl-3.0-exception ",
+    "AGPL-3.0": f"agpl-3.0-scope {LATER}gpl-3.0-copies ",
+    "MPL-2.0": f"mpl-2.0-grant {LATER}mpl-2.0-source ",
+    "OFL-1.1": f"ofl-1.1-grant {LATER}ofl-1.1-share ",
+    **{f"CC-{kind.upper()}-4.0": f"cc-{kind}-4.0-terms {LATER}cc-4.0-grant " for kind in CC_4_KINDS},
     "MIT": "mit-grant mit-notice ",
     "BSD-4-Clause": "bsd-grant bsd-source (?:bsd-binary )?bsd-advertising ",
     "BSD-3-Clause": "bsd-grant bsd-source (?:bsd-binary )?bsd-names ",
@@ -73,7 +125,8 @@ RULES = {
 # Sentences that tell the licence by themselves.
 TELLING = {"gpl-1.0-notice": "GPL-1.0", "gpl-2.0-notice": "GPL-2.0", "gpl-3.0-notice": "GPL-3.0", "lgpl-2.0-notice": "LGPL-2.0",
            "lgpl-2.1-notice": "LGPL-2.1", "lgpl-3.0-notice": "LGPL-3.0", "agpl-3.0-notice": "AGPL-3.0", "isc-grant": "ISC",
-           "0bsd-grant": "0BSD", "mit-0-grant": "MIT-0", "unlicense-grant": "Unlicense", "zlib-grant": "Zlib", "bsl-1.0-grant": "BSL-1.0"}
+           "0bsd-grant": "0BSD", "mit-0-grant": "MIT-0", "unlicense-grant": "Unlicense", "zlib-grant": "Zlib", "bsl-1.0-grant": "BSL-1.0",
+           "postgresql-grant": "PostgreSQL"}
 
 
 def _gnu(kind: str, short: str, version: str = "") -> str:
@@ -129,7 +182,7 @@ MENTION = (r"(?:(?<!\b(?:not|never)\s{1,3}(?:\w{1,15}\s{1,3})?)(?:(?:licen[sc]ed
            r"\G(?:-or-later|-only|\+)?[^\p{L}\p{N}/.]*+(?:/|(?:or|and)(?:/or)?\W)\W*)"
            r"(?:(?:the|a|an|either|both|of|terms|and|conditions|permissive|open[\s-]source)\W+){0,8}?")
 # Every text with a known sentence, mention or title has one of these, so other texts need no look-up.
-HINT = r"(?i)licen[sc]|permission|redistribut|advertising|unencumbered|\bcc|commons|gpl|gfdl|bsd|apache|mit\b|under|wtf|mpl|ofl|odbl"
+HINT = r"(?i)licen[sc]|permission|redistribut|advertising|unencumbered|verbatim|\bcc|commons|gpl|gfdl|bsd|apache|mit\b|under|wtf|mpl|ofl|odbl"
 WORD = r"[\p{L}\p{N}]"
 # Between the words of a sentence, and between those of a name: there no sentence may end, but "v. 2" is one name.
 GAP = r"[^\p{L}\p{N}]++"

@@ -25,9 +25,10 @@ BLOCK = StructType().add("block", StringType()).add("digest", StringType()).add(
 # holds tags only, and any other text in it already belongs to the body.
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(noscript|template|title)\b.*?</\2\s*>|<title\b[^>]*>[^<]*",
                     re.S | re.I)
-BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|blockquote|pre)|br|hr)\b[^>]*>",
-                   re.I)
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>?")
+# The rest of a tag; a quoted value may hold ">".
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|blockquote|pre)|br|hr)\b" + ATTRIBUTES + ">", re.I)
+TAG = re.compile(r"</?[a-zA-Z!?]" + ATTRIBUTES + ">?")
 SPACES, BLANK_LINES = re.compile(r"[^\S\n]+"), re.compile(r"\s*\n\s*")
 
 
@@ -110,7 +111,10 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed WARC files, one row each, in column ``record``; large files are split."""
+    """The records of WARC files, one row each, in column ``record``.
+
+    Files that end in ``.gz`` are unpacked, each in one task; large uncompressed files are split.
+    """
     parts = spark.read.text(path, lineSep=GAP + "WARC/")
     whole = F.regexp_replace("value", r"^(?!WARC/)", "WARC/")
     return parts.select(F.regexp_replace(whole, r"\r\n\r\n$", "").alias("record"))

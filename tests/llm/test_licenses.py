@@ -56,6 +56,45 @@ def test_official_texts_are_found_wrapped_on_one_line_and_in_comments(spark):
     assert licenses_of(spark, [BSD_2.replace("1. ", "1. Pay a fee.\n2. "), MIT]) == [[], ["MIT"]]
 
 
+# Sections of official texts in their order, without the titles; "[...]" stands for the sections between them.
+SECTIONS = {
+    "Apache-2.0": """"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1
+        through 9 of this document. [...] 2. Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor
+        hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce,
+        prepare Derivative Works of, and distribute the Work. 3. Grant of Patent License. Subject to the terms and conditions of this License,
+        each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable (except as stated in
+        this section) patent license to make, have made, use, and otherwise transfer the Work. [...]""",
+    "GPL-2.0": """0. This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be
+        distributed under the terms of this General Public License. [...] 1. You may copy and distribute verbatim copies of the Program's
+        source code as you receive it, in any medium.""",
+    "GPL-3.0": """0. Definitions. "This License" refers to version 3 of the GNU General Public License. [...] 4. Conveying Verbatim Copies.
+        You may convey verbatim copies of the Program's source code as you receive it, in any medium.""",
+    "AGPL-3.0": """"This License" refers to version 3 of the GNU Affero General Public License. [...]
+        You may convey verbatim copies of the Program's source code as you receive it, in any medium.""",
+    "LGPL-2.1": """0. This License Agreement applies to any software library or other program which contains a notice placed by the copyright
+        holder or other authorized party saying it may be distributed under the terms of this Lesser General Public License (also called "this
+        License"). [...] 1. You may copy and distribute verbatim copies of the Library's complete source code as you receive it.""",
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General
+        Public License, supplemented by the additional permissions listed below. [...] 1. Exception to Section 3 of the GNU GPL. You may convey a
+        covered work under sections 3 and 4 of this License without being bound by section 3 of the GNU GPL.""",
+    "MPL-2.0": """2.1. Grants Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: [...] 3.1. Distribution of
+        Source Form All distribution of Covered Software in Source Code Form, including any Modifications that You create or to which You
+        contribute, must be under the terms of this License.""",
+    "CC-BY-NC-SA-4.0": """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this
+        Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License ("Public License"). [...] Subject to the terms and
+        conditions of this Public License, the Licensor hereby grants You a worldwide, royalty-free, non-sublicensable, non-exclusive,
+        irrevocable license to exercise the Licensed Rights in the Licensed Material to: [...]""",
+}
+
+
+def test_long_licences_are_found_by_their_sections_in_order(spark):
+    texts = [text.replace("[...]", "Other sections, such as this one, follow here. They have no known sentence.") for text in SECTIONS.values()]
+    assert licenses_of(spark, texts) == [[name] for name in SECTIONS]
+    # One section alone is a quotation, and so are sections in another order.
+    halves = [text.split("[...]") for name, text in SECTIONS.items() if name in ("GPL-2.0", "MPL-2.0")]
+    assert licenses_of(spark, [half[0] for half in halves] + [half[1] + half[0] for half in halves]) == [[]] * 4
+
+
 def test_every_known_sentence_has_a_hint():
     assert all(re.search(HINT, piece) for piece in SENTENCES)
 

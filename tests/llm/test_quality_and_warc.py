@@ -1,5 +1,6 @@
 """Text counts against plain Python, quality models on made-up good and bad texts, and WARC derivatives."""
 
+import gzip
 import math
 import random
 import re
@@ -97,6 +98,22 @@ def test_derivatives_refer_to_their_response_and_survive_a_file(spark, scratch_d
     assert plain_text("<!-- x --> a<br>b <b>c</b> &lt;d&gt; 1 < 2") == "a\nb c <d> 1 < 2"
 
 
+def test_attributes_may_hold_the_end_of_a_tag():
+    cases = {'<a title="x > y" href="u">link</a>': "link", "<p class = 'a>b'>one</p><p>two": "one\ntwo", '<img alt="a > b"/>x': "x",
+             "<b data-x=>bold</b>": "bold", "<a href=x=y>link</a>": "link", '<p title="left open>text</p>': "text", "it's <i>don't</i>": "it's don't"}
+    assert {page: plain_text(page) for page in cases} == cases
+    # A long made-up page of half-open tags takes no longer than its length.
+    assert plain_text('<a b="c' * 50_000) == ""
+
+
+def test_compressed_files_are_read_record_by_record(spark, scratch_dir):
+    records = [f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{k}>\r\n\r\nHTTP/1.1 200 OK\r\n\r\npage {k}" for k in range(50)]
+    with open(f"{scratch_dir}/crawl.warc.gz", "wb") as file:
+        for record in records:
+            file.write(gzip.compress(f"{record}\r\n\r\n".encode()))
+    assert sorted(r["record"] for r in read_warc(spark, scratch_dir).collect()) == sorted(records)
+
+
 def test_a_head_left_open_ends_where_the_body_begins():
     for page in ("<html><head><title>T</title><body><p>Hello world", "<head><title>T</title><meta name=a><p>Hello world</p>",
                  "<head><script>'<body>'</script><title>a <b> c</title></head>Hello world", "<head><title>T<body>Hello world",
