@@ -167,6 +167,11 @@ def test_job_output_matches_sql_twin(spark, scratch_dir, name):
     assert_same(getattr(jobs, name)(spark, folder, scratch_dir), JOB_TWINS[name], folder, tol=1e-6)
 
 
+def test_territory_plan_matches_sql_twin_on_odd_rows(spark, scratch_dir):
+    folder = os.path.join(data_root(), "odd")
+    assert_same(jobs.territory_plan(spark, folder, scratch_dir), planning.TERRITORY_PLAN_SQL, folder, tol=1e-6)
+
+
 def test_value_deciles_within_therapeutic_areas(spark):
     from fieldkpi.plans.star import load_clean_star
     folder = sf_dir("sf0.01")
