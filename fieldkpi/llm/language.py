@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldkpi.llm.columns import set_aside
-from fieldkpi.llm.words import mix, text_slices
+from fieldkpi.llm.words import mix, release_memory, text_slices
 
 FEATURES = 4096
 NGRAMS = (1, 2, 3)
@@ -53,6 +53,23 @@ def ngram_counts(texts: pa.Array) -> np.ndarray:
     return counts
 
 
+def _counts_of(texts: pa.Array, at_once: int = 50) -> np.ndarray:
+    """``ngram_counts`` of all texts; only a few are taken apart at once, as that takes many times the memory of their counts."""
+    counts, done = np.empty((len(texts), FEATURES), np.float32), 0
+    for part in text_slices(pa.RecordBatch.from_arrays([texts[i:i + at_once]], ["text"]) for i in range(0, len(texts), at_once)):
+        counts[done:done + part.num_rows] = ngram_counts(part.column("text"))
+        done += part.num_rows
+    return counts
+
+
+def _weigh(counts: np.ndarray, weights: np.ndarray, at_once: int = 500) -> np.ndarray:
+    """Turn counts into vectors of length one, in place."""
+    for start in range(0, len(counts), at_once):
+        part = counts[start:start + at_once]
+        part[:] = _unit(np.sqrt(part) * weights)
+    return counts
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
@@ -90,9 +107,9 @@ def _cluster(vectors: np.ndarray, k: int, turns: int = 15) -> np.ndarray:
     return centres
 
 
-def _centroids(vectors: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """The centroids of all languages and the language of each."""
-    found = {lang: _cluster(vectors[langs == lang], CENTROIDS) for lang in sorted(set(langs))}
+def _centroids(vectors: np.ndarray, langs: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, list[str]]:
+    """The centroids of all languages and the language of each, by the vectors that are ``used``."""
+    found = {lang: _cluster(vectors[used & (langs == lang)], CENTROIDS) for lang in sorted(set(langs[used]))}
     return np.vstack(list(found.values())).astype(np.float32), [lang for lang, own in found.items() for _ in own]
 
 
@@ -111,15 +128,16 @@ def _limits(texts: np.ndarray, langs: np.ndarray, vectors: np.ndarray, weights:
     for k in range(FOLDS):
         # A language with a single text has nothing to hold out.
         rest = (folds != k) | np.array([(langs == lang).sum() == 1 for lang in langs])
-        fitted.append(_centroids(vectors[rest], langs[rest]))
+        fitted.append(_centroids(vectors, langs, rest))
     seen: dict[str, list[tuple[float, float]]] = {lang: [] for lang in set(langs)}
     for cut in CUTS:
         long = np.flatnonzero([len(text) >= cut for text in texts]) if cut > CUTS[0] else np.arange(len(texts))
         sizes, cosines = np.zeros(len(long)), np.zeros(len(long))
         for start in range(0, len(long), 500):
             part = long[start:start + 500]
-            counts = ngram_counts(pa.array([texts[i][:cut] for i in part], pa.string()))
-            sizes[start:start + 500], cut_vectors = counts.sum(axis=1), _unit(np.sqrt(counts) * weights)
+            counts = _counts_of(pa.array([texts[i][:cut] for i in part], pa.string()))
+            sizes[start:start + 500] = counts.sum(axis=1)
+            cut_vectors = _weigh(counts, weights)
             for k, (centroids, languages) in enumerate(fitted):
                 for lang in set(langs[part]):
                     at = np.flatnonzero((folds[part] == k) & (langs[part] == lang))
@@ -149,11 +167,15 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     drawn = labelled.where(F.pmod("key", F.lit(1_000_003)) < wanted * 1_000_003).dropDuplicates(["lang", "key"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     sample = drawn.withColumn("place", place).where(F.col("place") <= sample_per_language).orderBy("lang", "key").toPandas()
-    counts = np.vstack([ngram_counts(pa.array(sample["text"][i:i + 500])) for i in range(0, len(sample), 500)])
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors, langs = _unit(np.sqrt(counts) * weights), sample["lang"].to_numpy()
-    centroids, languages = _centroids(vectors, langs)
-    return LanguageModel(languages, centroids, weights, _limits(sample["text"].to_numpy(), langs, vectors, weights))
+    texts, langs = sample["text"].to_numpy(), sample["lang"].to_numpy()
+    counts = _counts_of(pa.array(texts, pa.string()))
+    weights = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1).astype(np.float32)
+    vectors = _weigh(counts, weights)
+    centroids, languages = _centroids(vectors, langs, np.full(len(langs), True))
+    model = LanguageModel(languages, centroids, weights, _limits(texts, langs, vectors, weights))
+    del sample, texts, counts, vectors
+    release_memory()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

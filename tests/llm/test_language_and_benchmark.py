@@ -1,12 +1,13 @@
 """Language identification on held-out texts, and benchmark passages planted in made-up documents."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fieldkpi.llm.decontamination import BenchmarkIndex, find_benchmark_items
-from fieldkpi.llm.language import fit_languages, identify_languages
+from fieldkpi.llm.language import FEATURES, fit_languages, identify_languages
 
 WORDS = {"aa": "ka ro mi tu sel bon dar".split(), "bb": "xe zy quo vix jaw zup wex".split()}
 
@@ -108,3 +109,18 @@ def test_copies_of_a_text_neither_hide_a_language_nor_push_others_out(spark):
     labelled = spark.createDataFrame(copied + [(invented("bb", rng), "bb") for _ in range(50)], "text string, lang string")
     assert set(fit_languages(labelled, 20).languages) == {"aa", "bb"}
     assert set(fit_languages(labelled.where("lang = 'aa'"), 20).languages) == {"aa"}
+
+
+def test_the_fit_holds_little_more_than_one_vector_for_each_text(spark):
+    # Made-up words, so that all texts differ.
+    rows = [(f"{'abcdef'[n % 6]}{'ghijkl'[n // 6 % 6]} {'mnopqr'[n // 36 % 6]}{'stuvwx'[n // 216 % 6]} {lang}", lang)
+            for n in range(600) for lang in ("aa", "bb", "cc", "dd")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    tracemalloc.start()
+    try:
+        model = fit_languages(labelled)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(model.languages) == {"aa", "bb", "cc", "dd"}
+    assert peak < 3 * len(rows) * FEATURES * 4
