@@ -16,20 +16,21 @@ manifest already holds is passed over. Old parts stay until an operator prunes t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fieldkpi.functions import ranking
 from fieldkpi.functions.calendar import build_calendar
-from fieldkpi.operators.clean import clean_doctors, clean_fact
+from fieldkpi.operators.clean import clean_doctors, drop_impossible
 from fieldkpi.plans.jobs import RX_ENRICHED_VIEW, VIEW_BUILDERS
 from fieldkpi.settings import DEFAULT_CALENDAR
-from fieldkpi.sources.schemas import CLEAN_SCHEMAS, DIMENSIONS, FACT_GRAINS, FACT_KEYS, RAW_SCHEMAS
+from fieldkpi.sources.schemas import CLEAN_SCHEMAS, DIMENSIONS, FACT_GRAINS, FACT_KEYS, FACT_MEASURES, RAW_SCHEMAS
 from fieldkpi.sources.snapshots import commit_snapshot, latest_snapshot, new_snapshot_id
 from fieldkpi.sources.tables import Star, durable, read_table, table_path
 
@@ -106,33 +107,58 @@ def create_warehouse(spark: SparkSession, dimensions: str, root: str, database:
 
 
 def _merged(current: DataFrame, arrived: DataFrame, table: str, last_key: int) -> tuple[DataFrame, int]:
-    """The first load of every grain with its key, and the last key given."""
-    grain, key = FACT_GRAINS[table], FACT_KEYS[table]
-    rest = [c for c in arrived.columns if c not in grain and c != "extracted_at"]
-    rows = current.unionByName(arrived, allowMissingColumns=True)
-    best = durable(rows.groupBy(*grain).agg(F.min(F.struct("extracted_at", *rest)).alias("best"), F.max(key).alias(key)).select(key, *grain, "best.*"))
-    known, new = best.where(F.col(key).isNotNull()), best.where(F.col(key).isNull()).drop(key)
-    numbered = ranking.with_serial_key(new, key, [F.col(c).asc() for c in grain]).withColumn(key, F.col(key) + last_key)
-    return known.unionByName(numbered), last_key + new.count()
-
+    """The first load of every grain with its key, and the last key given.
 
-def _apply(root: str, progress: str) -> Callable[[DataFrame, int], None]:
+    New grains get their keys by month, then by the rest of the grain. The result lies in that order too: a range partition
+    holds rows of few months, so it can be written by month as it is.
+    """
+    key = FACT_KEYS[table]
+    grain = sorted(FACT_GRAINS[table], key=lambda c: c != "month_id")
+    rest = [c for c in arrived.columns if c not in grain and c != "extracted_at"]
+    rows = current.unionByName(arrived, allowMissingColumns=True).repartitionByRange(*grain)
+    best = rows.groupBy(*grain).agg(F.min(F.struct("extracted_at", *rest)).alias("best"), F.max(key).alias(key)).select(key, *grain, "best.*")
+    # New grains come first in each partition, so that their row numbers have no gaps.
+    placed = durable(best.sortWithinPartitions(F.col(key).isNotNull(), *grain)
+                     .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")))
+    counts = placed.where(F.col(key).isNull()).groupBy("_part").agg(F.count("*").alias("n"), F.min("_row").alias("first")).orderBy("_part").collect()
+    starts = []
+    for part, n, first in counts:
+        starts.append((part, last_key + 1 - first))
+        last_key += n
+    # One row for each partition with new grains.
+    shifts = F.broadcast(placed.sparkSession.createDataFrame(starts, "_part int, _shift bigint"))
+    keyed = placed.join(shifts, "_part", "left").withColumn(key, F.coalesce(key, F.col("_row") + F.col("_shift")))
+    return keyed.drop("_part", "_row", "_shift"), last_key
+
+
+def _arrived(spark: SparkSession, arrivals: str, table: str, files: list[str]) -> DataFrame:
+    """The possible rows of a fact's extract files, given as ``_metadata.file_path`` has them."""
+    # Spark gives the paths URL-encoded, and takes them as patterns.
+    paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(f)) for f in files]
+    rows = spark.read.schema(RAW_SCHEMAS[table]).option("basePath", table_path(arrivals, table)).parquet(*paths)
+    return drop_impossible(rows, FACT_MEASURES[table])
+
+
+def _apply(arrivals: str, root: str, progress: str) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         manifest = _manifest(spark, root)
         if any(r["progress"] == progress and r["batch"] >= number for r in manifest):
             return
-        refresh, batch = new_snapshot_id(), durable(batch)
+        refresh, files = new_snapshot_id(), batch.distinct().collect()
         parts = {(r["table_name"], r["month_id"]): r["part"] for r in manifest}
         last_keys = {r["table_name"]: r["last_key"] for r in manifest}
         for table in FACT_GRAINS:
-            arrived = clean_fact(batch.where(F.col(table).isNotNull()).select(f"{table}.*"), table)
+            own = [r["file"] for r in files if r["table_name"] == table]
+            if not own:
+                continue
+            arrived = _arrived(spark, arrivals, table, own)
             months = {r["month_id"] for r in arrived.select("month_id").distinct().collect()}
             if not months:
                 continue
             merged, last_keys[table] = _merged(_read(spark, root, manifest, table, months), arrived, table, last_keys[table])
             # Files hold one month each; a month with many rows gets several.
-            (merged.withColumn("part", F.concat(F.lit(f"{refresh}."), F.coalesce(F.col("month_id").cast("string"), F.lit("none")))).hint("rebalance", "part")
+            (merged.withColumn("part", F.concat(F.lit(f"{refresh}."), F.coalesce(F.col("month_id").cast("string"), F.lit("none"))))
              .write.mode("append").partitionBy("part").parquet(f"{_folder(root, 'parts')}/{table}"))
             parts |= {(table, m): f"{refresh}.{'none' if m is None else m}" for m in months}
         _publish(spark, root, refresh, [(t, m, part, last_keys[t], progress, number) for (t, m), part in parts.items()])
@@ -146,10 +172,11 @@ def start_refresh(spark: SparkSession, arrivals: str, root: str, progress: str,
 
     ``progress`` keeps what has been read; a restart with the same folder goes on from there.
     """
-    facts = [spark.readStream.schema(RAW_SCHEMAS[t]).option("maxFilesPerTrigger", files_per_batch).parquet(table_path(arrivals, t))
-             .select(F.struct("*").alias(t)) for t in FACT_GRAINS]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
-    writer = rows.writeStream.foreachBatch(_apply(root, progress)).option("checkpointLocation", progress)
+    # The stream only tells which files are new; each fact's columns are then read from its own files.
+    files = reduce(DataFrame.unionByName, [
+        spark.readStream.schema(RAW_SCHEMAS[t]).option("maxFilesPerTrigger", files_per_batch).parquet(table_path(arrivals, t))
+        .select(F.lit(t).alias("table_name"), F.col("_metadata.file_path").alias("file")) for t in FACT_GRAINS])
+    writer = files.writeStream.foreachBatch(_apply(arrivals, root, progress)).option("checkpointLocation", progress)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 day")).start()
 
 

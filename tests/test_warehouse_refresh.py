@@ -1,6 +1,7 @@
 """The refreshed warehouse equals cleaning in one go; keys last, and readers never see half a refresh. All rows are made up."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from fieldkpi.sources.tables import table_path
 from fieldkpi.streaming import warehouse_refresh as wr
 from tests.builders import catalogue, geography, money, star_of
 
+RX = "doctor_id bigint, product_id bigint, month_id int, units_prescribed int, revenue decimal(14,2), new_patient_count int, extracted_at timestamp"
+
 
 def load(day):
     return dt.datetime(2024, 12, day)
@@ -65,3 +68,24 @@ def test_refreshes_equal_cleaning_and_resume_after_a_stop(spark, scratch_dir, mo
     for name, build in (("doctor_kpi", views.doctor_kpi), ("rx_enriched", views.rx_enriched), ("marketing_roi", views.marketing_roi)):
         assert sorted(map(str, other.table(f"live_test.{name}").collect())) == sorted(map(str, build(star).collect()))
     assert other.table("live_test.fact_prescriptions").agg(F.sum("units_prescribed")).first()[0] == 6 + 4 + 7
+
+
+def test_merged_rows_are_written_without_another_shuffle_and_new_keys_follow_on(spark):
+    known = spark.createDataFrame([(7, 2, 11, 202411, 5, money(50), 0, load(3))], f"rx_id bigint, {RX}")
+    arrived = spark.createDataFrame([(1, 11, 202412, 1, money(10), 0, load(4)), (3, 11, 202411, 2, money(20), 0, load(4)), (None, 11, None, 3, money(30), 0, load(4)),
+                                     (2, 11, 202411, 9, money(90), 0, load(2)), (1, 11, 202412, 8, money(80), 0, load(5))], RX)
+    merged, last = wr._merged(known, arrived, "fact_prescriptions", 7)
+    rows = {r["rx_id"]: (r["doctor_id"], r["month_id"], r["units_prescribed"]) for r in merged.collect()}
+    assert last == 10 and rows == {7: (2, 202411, 9), 8: (None, None, 3), 9: (3, 202411, 2), 10: (1, 202412, 1)}
+    assert "partitioning(" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_extracts_are_found_under_any_file_name(spark, scratch_dir):
+    row = (1, 11, 202411, 5, money(50), 0, load(3))
+    folder = table_path(f"{scratch_dir}/odd names", "fact_prescriptions")
+    spark.createDataFrame([row], RX).coalesce(1).write.parquet(folder)
+    written = next(Path(folder).glob("*.parquet"))
+    for name in ("load 1%20.parquet", "load [2].parquet", "load {3}*.parquet"):
+        (Path(folder) / name).write_bytes(written.read_bytes())
+    files = [r[0] for r in spark.read.schema(RX).parquet(folder).select("_metadata.file_path").collect()]
+    assert wr._arrived(spark, f"{scratch_dir}/odd names", "fact_prescriptions", files).collect() == [row] * 4
