@@ -204,6 +204,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 pa.array(~lettered | fitted.too_far(best, score, ngrams)),
             ], ["lang_pred", "lang_score", "lang_rejected"])
 
+    # Spark would copy a deterministic function into a filter on its result, and run it twice, in twice as many Python workers.
+    once = predict.asNondeterministic()
     own = set_aside(docs, "text")
-    found = own.withColumn("found", predict("text")).select(*own.columns, "found.*")
+    found = own.withColumn("found", once("text")).select(*own.columns, "found.*")
     return found.toDF(*docs.columns, "lang_pred", "lang_score", "lang_rejected")

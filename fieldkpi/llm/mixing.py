@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ BLOCK_WORDS = 64
 SHARDS = 1024
 DOCS_PER_SHARD = 500
 ADDED = ("size", "source_size", "target", "taken", "parts")
-PLAN_SCHEMA = """_source string, _cell int, _shard int, _ring bigint, _first bigint, _run bigint,
-                 source_size bigint, target double"""
+PLAN_SCHEMA = pa.schema({"_source": pa.string(), "_cell": pa.int32(), "_shard": pa.int32(), "_ring": pa.int64(), "_first": pa.int64(),
+                         "_run": pa.int64(), "source_size": pa.int64(), "target": pa.float64()})
 
 
 def source_targets(sizes: dict[str | None, int], weights: dict[str | None, float], total: float,
@@ -146,7 +147,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     sized = own.withColumns({"size": word_count(), "_source": F.col("source").cast("string"), "_spot": spot,
                              "_cell": F.pmod(spot, F.lit(SHARDS)).cast("int"), "_tie": F.xxhash64("text")})
     cells = sized.groupBy("_source", "_cell").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
-    plan = docs.sparkSession.createDataFrame(_plan(cells.collect(), mix), PLAN_SCHEMA)
+    # As an Arrow table the plan needs no Python workers on the executors; a list of rows would start some.
+    rows = [dict(zip(PLAN_SCHEMA.names, row)) for row in _plan(cells.collect(), mix)]
+    plan = docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, PLAN_SCHEMA))
     # The plan has at most 1,024 rows for each source that the mix weighs.
     placed = sized.join(F.broadcast(plan).withColumnsRenamed({"_source": "_s", "_cell": "_c"}),
                         F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_cell") == F.col("_c")))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldkpi.llm.words import mix, release_memory, text_bytes, text_slices
 
 END_ID = 0
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 17
 BLOCK_SCHEMA = """shard int, block bigint, shard_start bigint, bits int, first_doc bigint, last_doc bigint,
                   doc_ids array<bigint>, ends array<bigint>, ids binary"""
 # Each worker remembers pieces of up to KEY_BYTES bytes and PIECE_IDS ids in a table of fixed size, 41 or 57 bytes a place.
@@ -224,7 +224,9 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     order = ["doc_id", "_tie"]
     ordered = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("_tie"))
                .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text"))
-    ordered.mapInArrow(_pack(Path(tokenizer_file).read_text("utf-8")), BLOCK_SCHEMA).write.parquet(path)
+    blocks = ordered.mapInArrow(_pack(Path(tokenizer_file).read_text("utf-8")), BLOCK_SCHEMA)
+    # Parquet looks at a page's size after 100 rows only, and would hold 100 blocks in memory for one page.
+    blocks.write.option("parquet.page.size.row.check.min", 1).parquet(path)
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,9 +37,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def send_few_texts_at_once(spark: SparkSession) -> None:
-    """Let Spark hand 1,000 rows or 16 MB at a time to Python: its default of 10,000 whole texts takes much memory on both sides."""
+    """Let Spark hand 1,000 rows or 4 MB at a time to Python: its default of 10,000 whole texts takes much memory on both sides."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -124,3 +124,12 @@ def test_the_fit_holds_little_more_than_one_vector_for_each_text(spark):
         tracemalloc.stop()
     assert set(model.languages) == {"aa", "bb", "cc", "dd"}
     assert peak < 3 * len(rows) * FEATURES * 4
+
+
+def test_a_filter_on_the_language_does_not_identify_it_twice(spark, capsys):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(invented(lang, rng), lang) for lang in ["aa", "bb"] * 30], "text string, lang string")
+    known = identify_languages(docs, fit_languages(docs)).where("NOT lang_rejected")
+    known.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert known.where("lang_pred = lang").count() >= 50

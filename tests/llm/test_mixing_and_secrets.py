@@ -44,6 +44,15 @@ def test_sources_reach_their_targets_and_documents_are_cut_only_at_run_ends(spar
     assert mixing.plan_mix(docs.limit(0), mix).count() == 0
 
 
+def test_the_plan_reaches_spark_without_python_workers(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "w " * 50, "ab"[k % 2]) for k in range(40)], "doc_id bigint, text string, source string")
+    docs = docs.localCheckpoint()
+    # No worker can start with this program, which does not exist.
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    found = mixing.plan_mix(docs, mixing.Mix(mixing.repeating_weights(1))).agg({"taken": "sum"}).collect()
+    assert abs(found[0][0] - 3000) <= 2 * mixing.BLOCK_WORDS
+
+
 def test_small_sources_are_taken_and_columns_keep_their_names(spark):
     rows = [(1, "w " * 30, "tiny", "own"), (2, "v " * 4, "least", "own")] + [(k, "u " * 100, "large", "own") for k in range(3, 40)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _source string")

@@ -45,3 +45,10 @@ def test_written_blocks_read_back_in_document_order(spark, scratch_dir):
     assert found == expected
     pt.write_token_blocks(docs.limit(0), f"{scratch_dir}/none", FILE)
     assert pt.read_token_index(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_blocks_stay_small_whatever_a_task_holds(spark, scratch_dir):
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 1000) AS text").coalesce(1)
+    pt.write_token_blocks(docs, f"{scratch_dir}/blocks", FILE)
+    blocks = spark.read.parquet(f"{scratch_dir}/blocks").selectExpr("length(ids) AS bytes", "size(doc_ids) AS docs").collect()
+    assert sum(b["docs"] for b in blocks) == 600 and max(b["bytes"] for b in blocks) <= 1 << 20
